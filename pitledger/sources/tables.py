@@ -1,0 +1,22 @@
+"""A folder of Parquet tables named ``<table>.parquet``, each one file or a folder of files.
+
+The ``queries`` module of every package runs its jobs on such a folder.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The tables that hold a single snapshot don't carry its run date.
+BRONZE_TRIPS_RUN = date(2026, 9, 30)
+NANO_TRIPS_RUN = date(2026, 5, 31)
+
+
+def table_path(tables: str, name: str) -> str:
+    """Where the named table lies."""
+    return f"{str(tables).rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """The named table."""
+    return spark.read.parquet(table_path(tables, name))
