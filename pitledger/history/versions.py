@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.operators.columns import column, with_known
+from pitledger.operators.columns import quoted, with_known
 from pitledger.operators.joins import lookup
 from pitledger.operators.runs import RunCalendar
 from pitledger.schema import RUN_DATE
@@ -19,7 +19,7 @@ def version_history(snapshots: DataFrame, runs: RunCalendar) -> DataFrame:
     ``valid_from`` is the stretch's first run, and ``valid_to`` the run after its last, or null.
     The runs that hold a row are gathered as a bit set, so the snapshots are shuffled just once.
     """
-    values = [column(name) for name in snapshots.columns if name != RUN_DATE]
+    values = [quoted(name) for name in snapshots.columns if name != RUN_DATE]
     after_last = len(runs.dates) + 1
 
     def word(run: Column) -> Column:
@@ -103,5 +103,5 @@ def _outlasts(day: Column) -> Column:
 
 def _as_text(name: str, kind: str) -> Column:
     """Text that is equal exactly when the values are. Local clock times wouldn't be."""
-    value = F.unix_micros(column(name)) if kind == "timestamp" else column(name)
+    value = F.unix_micros(quoted(name)) if kind == "timestamp" else F.col(quoted(name))
     return value.cast("string").alias(name)

@@ -104,17 +104,14 @@ def snapshot_overwrite(spark: SparkSession, tables: str, out: str | None = None)
     snapshots = read_table(spark, tables, "trip_snapshots")
     dates = run_dates(snapshots)
     bronze = Lake(spark, out).bronze
-    bronze.write_runs(snapshots, dates)
-    for latest in dates[-1:]:
-        bronze.write_part(read_table(spark, tables, "bronze_trips"), latest)
-    return (
-        bronze.read_runs()
-        .groupBy(RUN_DATE)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("trip_ref").alias("tickets"),
-            F.sum(VOLUME).alias("volume_bcm"),
-        )
+    if dates:
+        bronze.write_runs(snapshots, dates)
+        bronze.write_part(read_table(spark, tables, "bronze_trips"), dates[-1])
+        snapshots = bronze.read_runs()
+    return snapshots.groupBy(RUN_DATE).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("trip_ref").alias("tickets"),
+        F.sum(VOLUME).alias("volume_bcm"),
     )
 
 

@@ -3,15 +3,15 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.errors import MissingColumns
 
 
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A name in the form that finds its column even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -23,9 +23,7 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 
 def with_known(rows: DataFrame, *names: str) -> DataFrame:
     """The rows with a value in all named columns. Unlike ``dropna``, this reaches the scan."""
-    for name in names:
-        rows = rows.where(column(name).isNotNull())
-    return rows
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.operators.columns import column
+from pitledger.operators.columns import quoted
 
 COPIES = "_copies"
 DIGEST = ("_digest_1", "_digest_2")
@@ -17,11 +17,10 @@ def digest(names: Sequence[str]) -> list[Column]:
     ``xxhash64`` skips nulls, so which columns are null is hashed as well: otherwise a value
     that moved to an empty neighbouring cell would go unnoticed.
     """
-    values = [column(name) for name in names]
-    nulls = [F.isnull(value) for value in values]
+    cells = [f"isnull({name}), {name}" for name in map(quoted, names)]
     return [
-        F.xxhash64(F.lit(1), *nulls, *values).alias(DIGEST[0]),
-        F.xxhash64(F.lit(2), *reversed(values), *nulls).alias(DIGEST[1]),
+        F.expr(f"xxhash64(1, {', '.join(cells)})").alias(DIGEST[0]),
+        F.expr(f"xxhash64(2, {', '.join(reversed(cells))})").alias(DIGEST[1]),
     ]
 
 
@@ -34,7 +33,7 @@ def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     """
     kept = rows.columns if keep is None else list(dict.fromkeys(keep))
     others = [name for name in rows.columns if name not in kept]
-    identity = [column(name) for name in kept] + (digest(others) if others else [])
+    identity = [quoted(name) for name in kept] + (digest(others) if others else [])
     return rows.groupBy(*identity).agg(F.count("*").alias(COPIES)).drop(*DIGEST)
 
 

@@ -29,6 +29,8 @@ def rebuild_runs(
 
     Silver gets the standard column types, whichever types these snapshots had.
     """
+    if not run_dates:
+        return
     trips = silver.clean(snapshots)
     standard_types = {
         name: F.col(name).try_cast(CLEAN_TRIP_TYPES[name])

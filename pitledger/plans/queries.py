@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.concurrency import run_each
-from pitledger.layers import gold
+from pitledger.layers import gold, silver
 from pitledger.operators.columns import stack
 from pitledger.operators.runs import run_dates
 from pitledger.plans.backfill import rebuild_runs
@@ -45,18 +45,21 @@ def mixed_snapshot_backfill(spark: SparkSession, tables: str, out: str | None =
     The tables differ in their column types, and each gets a lake of its own below the root.
     """
     root = Lake(spark, out).root
-    only_run = {"nano_trips": NANO_TRIPS_RUN, "bronze_trips": BRONZE_TRIPS_RUN}
+    runs = {
+        "nano_trips": [NANO_TRIPS_RUN],
+        "trip_snapshots": run_dates(read_table(spark, tables, "trip_snapshots")),
+        "bronze_trips": [BRONZE_TRIPS_RUN],
+    }
 
     def backfill(source: str) -> tuple[str, DataFrame]:
         snapshots = read_table(spark, tables, source)
-        if source in only_run:
-            snapshots = snapshots.withColumn(RUN_DATE, F.lit(only_run[source]))
-        dates = [only_run[source]] if source in only_run else run_dates(snapshots)
+        if RUN_DATE not in snapshots.columns:
+            snapshots = snapshots.withColumn(RUN_DATE, F.lit(runs[source][0]))
         lake = Lake(spark, f"{root}/{source}")
-        rebuild_runs(snapshots, lake, dates, [gold.DAILY])
-        return source, lake.gold(gold.DAILY.table).read_runs(dates)
+        rebuild_runs(snapshots, lake, runs[source], [gold.DAILY])
+        return source, lake.gold(gold.DAILY.table).read_runs(runs[source])
 
-    marts = dict(run_each(spark, backfill, ["nano_trips", "trip_snapshots", "bronze_trips"]))
+    marts = dict(run_each(spark, backfill, [source for source in runs if runs[source]]))
     return stack(marts, "source").select(
         "source", F.col(RUN_DATE).alias("run_date"), *gold.DAILY.groups, *gold.DAILY.measures
     )
@@ -73,9 +76,10 @@ def incremental_route_refresh(
     last_two = run_dates(snapshots)[-2:]
     lake = Lake(spark, out)
     rebuild_runs(snapshots, lake, last_two, marts=[])
-    before, after = (
-        lake.silver.read_runs(dates).drop(RUN_DATE) for dates in (last_two[:-1], last_two[-1:])
-    )
+    stored = [lake.silver.read(run_date) for run_date in last_two]
+    while len(stored) < 2:
+        stored.insert(0, silver.clean(snapshots.drop(RUN_DATE).limit(0)))
+    before, after = stored
     mart = DatedMart(spark, f"{lake.root}/current/{gold.ROUTES.table}", gold.ROUTES)
     mart.store(before)
     refreshed = mart.refresh(before, after)

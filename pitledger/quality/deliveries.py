@@ -57,9 +57,11 @@ def column_census(exports: DataFrame) -> DataFrame:
         .when(cell.isin(*MISSING_MARKERS), "marker_cells")
         .otherwise("empty_cells")
     )
+    # For a plain explode, Spark would push a test for emptiness down to the scan, and split each
+    # file anew for every header name in it.
     cells = (
         records(content_blocks(exports).withColumn("places", places))
-        .select("cells", F.explode("places").alias("column_name", "place"))
+        .select("cells", F.explode_outer("places").alias("column_name", "place"))
         .select("column_name", kind.alias("kind"))
     )
     headers = split_content(exports).select(
@@ -70,5 +72,6 @@ def column_census(exports: DataFrame) -> DataFrame:
         headers.unionByName(cells)
         .groupBy("column_name")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
+        .where(F.col("files") > 0)
         .withColumn("dropped", F.col("filled_cells") == 0)
     )

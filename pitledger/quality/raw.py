@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.layers import silver
-from pitledger.operators.columns import column, stack
+from pitledger.operators.columns import quoted, stack
 from pitledger.operators.repeats import drop_repeats
 from pitledger.schema import FILE_COLUMNS, VOLUME
 
@@ -43,7 +43,7 @@ def _profile(rows: DataFrame, names: list[str], kind: str) -> DataFrame:
             F.max(F.length(value)).alias("max_length"),
         ]
     frequencies = (
-        rows.unpivot([], list(map(column, names)), "column_name", "value")
+        rows.unpivot([], list(map(quoted, names)), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("rows"))
     )

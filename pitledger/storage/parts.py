@@ -12,6 +12,9 @@ from pitledger.storage import files
 _MARKER = "_SUCCESS"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Ancient dates, which mistyped cells produce, are read back as they were written.
+_CALENDAR_OPTIONS = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
+
 
 class Parts:
     """A folder of parts named ``<column>=<id>``: snapshots, table versions or stream batches.
@@ -62,13 +65,12 @@ class Parts:
         """The rows of several finished parts, each with its id in a last column."""
         if not parts:
             return self._no_rows().withColumn(self.column, F.lit(None).cast(self.column_type))
-        rows = self._reader().option("basePath", self.folder).parquet(*self._finished_paths(parts))
+        reader = self._reader().options(basePath=self.folder, mergeSchema=len(parts) > 1)
+        rows = reader.parquet(*self._finished_paths(parts))
         return rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.options(
-            mergeSchema=True, datetimeRebaseMode="CORRECTED", int96RebaseMode="CORRECTED"
-        )
+        reader = self.spark.read.options(**_CALENDAR_OPTIONS)
         return reader.schema(self.schema) if self.schema else reader
 
     def _no_rows(self) -> DataFrame:

@@ -7,9 +7,10 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
-from itertools import takewhile
+from itertools import chain, repeat, takewhile
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitledger.layers.metrics import report_table
 from pitledger.operators.columns import stack
@@ -21,6 +22,8 @@ from pitledger.warehouse.load import table_totals
 
 log = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = "dt date, mart string, status string, table_rows bigint, table_trips bigint"
+
 
 def load_strictly(lake: Lake, warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
     """Load the runs in date order; return each table's ``status`` and size after each run.
@@ -30,50 +33,47 @@ def load_strictly(lake: Lake, warehouse: Warehouse, run_dates: Sequence[date]) -
     in the lake's ``broken_rules`` quarantine.
     """
     warehouse.create_missing(TABLES)
-    broken = _broken_rules(lake, run_dates)
+    if not run_dates:
+        return report_table(lake.spark, [], _REPORT_SCHEMA)
+
+    screened = {
+        table.mart.name: table.screen(lake.gold(table.mart.table).read_runs(run_dates))
+        for table in TABLES
+    }
+    broken = _broken_rules(screened, lake, run_dates)
+    updates = [(table, table.conform(screened[table.mart.name])) for table in TABLES]
+    sizes = _table_sizes(warehouse, TABLES)
     report = []
     for run_date in sorted(run_dates):
-        statuses = _load_until_broken(lake, warehouse, run_date, broken[run_date])
-        report += [
-            (run_date, size.mart, statuses[size.mart], size.table_rows, size.total_trips or 0)
-            for size in table_totals(warehouse).collect()
-        ]
-    schema = "dt date, mart string, status string, table_rows bigint, table_trips bigint"
-    return report_table(lake.spark, report, schema)
+        sound = list(takewhile(lambda table: table.mart.name not in broken[run_date], TABLES))
+        of_run = F.col(RUN_DATE) == run_date
+        warehouse.upsert_in_order(
+            [(table, rows.where(of_run)) for table, rows in updates if table in sound]
+        )
+        sizes |= _table_sizes(warehouse, sound)
+        statuses = chain(["committed"] * len(sound), ["rolled_back"], repeat("skipped"))
+        for mart, status in zip(screened, statuses):
+            report.append((run_date, mart, status, *sizes[mart]))
+            if status == "rolled_back":
+                log.error("Load %s: table %s rolled back: %s", run_date, mart, broken[run_date][mart])
+    return report_table(lake.spark, report, _REPORT_SCHEMA)
 
 
-def _broken_rules(lake: Lake, run_dates: Sequence[date]) -> dict[date, dict[str, list[Row]]]:
-    """Per run and mart, one line for each broken rule and column. One job checks all runs."""
-    violations = {
-        contract.mart.name: count_violations(
-            contract.screen(lake.gold(contract.mart.table).read_runs(run_dates)), [RUN_DATE]
-        )
-        for contract in TABLES
-    }
+def _broken_rules(
+    screened: dict[str, DataFrame], lake: Lake, run_dates: Sequence[date]
+) -> dict[date, dict[str, list[str]]]:
+    """Per run and mart, a line for each broken rule and column. One job checks all runs."""
+    violations = {mart: count_violations(rows, [RUN_DATE]) for mart, rows in screened.items()}
     stored = lake.quarantine("broken_rules")
     stored.write_runs(stack(violations, "mart"), run_dates)
     broken = defaultdict(dict)
-    for line in stored.read_runs(run_dates).collect():
-        broken[line[RUN_DATE]].setdefault(line.mart, []).append(line)
+    for mart, rule, column, bad_rows, run_date in stored.read_runs(run_dates).collect():
+        broken[run_date].setdefault(mart, []).append(f"{bad_rows} x {rule} in {column}")
     return broken
 
 
-def _load_until_broken(
-    lake: Lake, warehouse: Warehouse, run_date: date, broken: dict[str, list[Row]]
-) -> dict[str, str]:
-    def updates(contract: TableContract) -> DataFrame:
-        return contract.conform(contract.screen(lake.gold(contract.mart.table).read(run_date)))
-
-    sound = list(takewhile(lambda contract: contract.mart.name not in broken, TABLES))
-    committed = warehouse.upsert_in_order([(contract, updates(contract)) for contract in sound])
-    statuses = {contract.mart.name: "skipped" for contract in TABLES}
-    statuses |= dict.fromkeys(committed, "committed")
-    if broken:
-        failed = TABLES[len(sound)].mart
-        statuses[failed.name] = "rolled_back"
-        for line in broken[failed.name]:
-            log.error(
-                "Load %s: %s rolled back, %d row(s) break %s on %s",
-                run_date, failed.table, line.bad_rows, line.rule, line.column_name,
-            )
-    return statuses
+def _table_sizes(
+    warehouse: Warehouse, tables: Sequence[TableContract]
+) -> dict[str, tuple[int, int]]:
+    totals = table_totals(warehouse, tables=tables).collect() if tables else []
+    return {line.mart: (line.table_rows, line.total_trips or 0) for line in totals}
