@@ -30,3 +30,8 @@ def run_each(
 ) -> list[Result]:
     """Like :func:`attempt_each`, but return the results, or raise the first failure."""
     return [outcome.result() for outcome in attempt_each(spark, job, items)]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """:func:`run_each` for jobs that differ from each other and take no argument."""
+    return run_each(spark, lambda job: job(), jobs)

@@ -24,6 +24,15 @@ class UnfinishedData(PitledgerError):
     """A stored snapshot or table is absent, or its write never finished."""
 
 
+class BrokenContract(PitledgerError):
+    """A strict load met a mart with rows that its table can't take."""
+
+    def __init__(self, mart: str, run_date: date, rules: Sequence[str]):
+        super().__init__(f"table {mart} of run {run_date} was rolled back: {', '.join(rules)}")
+        self.mart = mart
+        self.run_date = run_date
+
+
 class StageFailed(PitledgerError):
     """A stage of the daily run still failed after its retries."""
 

@@ -26,4 +26,4 @@ def sample_tickets(trips: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     drawn = tickets.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
     counts = tickets.groupBy(*stratum).agg(F.count("*").alias("tickets"))
     weight = F.col("tickets") / F.least("tickets", F.lit(size))
-    return drawn.join(counts, stratum).select(*stratum, "trip_ref", "tickets", weight.alias("weight"))
+    return drawn.join(counts, stratum).drop("draw").withColumn("weight", weight)

@@ -35,7 +35,7 @@ class SiteRhythm:
 
     @classmethod
     def fit(cls, totals: dict[date, float], start: date) -> "SiteRhythm":
-        """Ridge regression on the totals of the days before ``start``, recent ones weighing more."""
+        """Ridge regression on the daily totals before ``start``, recent ones weighing more."""
         features = np.array([_features(day, start) for day in totals])
         weighted = features.T * [_recency((start - day).days) for day in totals]
         priors = np.diag([0.0, TREND_PRIOR, *[WEEKDAY_PRIOR] * 7])

@@ -52,7 +52,8 @@ class MaterialModel:
     def estimate(self, trips: DataFrame) -> DataFrame:
         """Add ``estimated_group``, always a group that was seen in training."""
         default = F.struct(
-            F.lit(-1.0).alias("reliability"), F.lit(self.default_group).cast("string").alias("group")
+            F.lit(-1.0).alias("reliability"),
+            F.lit(self.default_group).cast("string").alias("group")
         )
         judged = trips.withColumn("best", default)
         for evidence, rules in zip(EVIDENCE, self.rules):

@@ -5,11 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.estimates import audit, forecast, materials, segments, sketches, suspects, volumes
-from pitledger.layers.queries import read_trips, read_trips_with_repeats
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
-from pitledger.sources.tables import BRONZE_TRIPS_RUN
 from pitledger.storage.lake import Lake
 from pitledger.storage.scratch import materialise
+from pitledger.tables import BRONZE_TRIPS_RUN, read_trips, read_trips_with_repeats
 
 # Models are tested on the snapshot's last month, and the forecast on its last two weeks.
 LAST_MONTH = BRONZE_TRIPS_RUN.replace(day=1)

@@ -78,5 +78,6 @@ def busiest_routes(trips: DataFrame, share: float = 0.005) -> DataFrame:
         .agg(F.count("*").alias("all_trips"), most_frequent.alias("routes"))
         .select("all_trips", F.inline("routes"))
         .where(F.col("count") >= cut * F.col("all_trips"))
-        .select(*(route[name].alias(name) for name in ROUTE), F.col("count").alias("estimated_trips"))
+        .withColumn("route", route)
+        .select("route.*", F.col("count").alias("estimated_trips"))
     )

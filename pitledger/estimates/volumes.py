@@ -80,8 +80,8 @@ class VolumeModel:
             *FACTORS[1:],
         )
         least, greatest = map(F.lit, self.log_range)
-        estimate = F.exp(F.greatest(least, F.least("prediction", greatest)))
-        return self.regression.transform(completed).select("trip.*", estimate.alias("estimated_bcm"))
+        estimate = F.exp(F.greatest(least, F.least("prediction", greatest))).alias("estimated_bcm")
+        return self.regression.transform(completed).select("trip.*", estimate)
 
 
 def backtest_and_fill(trips: DataFrame, test_from: date) -> DataFrame:

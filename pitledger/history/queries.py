@@ -6,10 +6,10 @@ from pitledger.history import lateness, versions
 from pitledger.layers import silver
 from pitledger.operators.runs import RunCalendar, run_dates
 from pitledger.schema import RUN_DATE, VOLUME
-from pitledger.sources.tables import read_table
 from pitledger.storage.lake import Lake
 from pitledger.storage.scratch import materialise
 from pitledger.storage.versions import VersionedTable
+from pitledger.tables import read_table
 
 
 def trip_version_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -18,11 +18,13 @@ FROM (
 
 _VALUE_SETS = ", ".join(f"list_sort(list(DISTINCT {name})) AS all_{name}" for name in TRIP_COLUMNS)
 _DIFFERING = ", ".join(
-    f"if(a.all_{name} IS DISTINCT FROM b.all_{name}, '{name}', NULL)" for name in sorted(TRIP_COLUMNS)
+    f"if(a.all_{name} IS DISTINCT FROM b.all_{name}, '{name}', NULL)"
+    for name in sorted(TRIP_COLUMNS)
 )
 SNAPSHOT_CHANGES_SQL = f"""{WITH_RUNS},
 tickets AS MATERIALIZED (
-    SELECT dt, trip_ref, list_sort(list(DISTINCT to_json(({_ALL_COLUMNS})))) AS entries, {_VALUE_SETS}
+    SELECT dt, trip_ref, list_sort(list(DISTINCT to_json(({_ALL_COLUMNS})))) AS entries,
+           {_VALUE_SETS}
     FROM trip_snapshots WHERE trip_ref IS NOT NULL GROUP BY dt, trip_ref),
 b AS (SELECT t.* REPLACE (next_dt AS dt) FROM tickets t JOIN runs USING (dt) WHERE next_dt NOTNULL),
 a AS (SELECT t.* FROM tickets t JOIN runs USING (dt) WHERE run > 1)

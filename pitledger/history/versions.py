@@ -54,7 +54,7 @@ def rows_as_of(history: DataFrame, run_date: Column) -> DataFrame:
 
 
 def ticket_changes(history: DataFrame, runs: RunCalendar) -> DataFrame:
-    """Per run but the first, the tickets ``added``, ``changed`` or ``removed`` since the one before.
+    """Per run but the first, the tickets that it ``added``, ``changed`` or ``removed``.
 
     For a changed ticket, ``changed_columns`` lists the columns whose set of values differs. A
     ticket may have any number of rows, so those sets are compared by grouping, never collected.

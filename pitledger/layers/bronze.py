@@ -46,6 +46,19 @@ def ingest_workbooks(
     return {**publish(blocks, lake, run_date), "files_unreadable": failures}
 
 
+def ingest_parquet(path: str, lake: Lake, run_date: date) -> dict[str, int]:
+    """Store a raw snapshot that another tool wrote as Parquet, in whatever types it has.
+
+    Of a table that holds several runs, told apart by ``dt``, only this run's rows are taken.
+    """
+    records = lake.spark.read.parquet(str(path))
+    if RUN_DATE in records.columns:
+        records = records.where(F.col(RUN_DATE) == run_date).drop(RUN_DATE)
+    if records.isEmpty():
+        raise UnusableInput(f"the snapshot for run {run_date} holds no record")
+    return {"records_read": lake.bronze.write(records, run_date)}
+
+
 def publish(blocks: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
     """Write the records of sheet blocks, without the columns that no record fills.
 
@@ -89,7 +102,7 @@ def _further_headers(cells: DataFrame) -> list[str]:
 
 
 def _column_names(headers: list[str]) -> dict[str, str]:
-    """Each header's column name: itself, plus underscores if Spark would confuse it with another."""
+    """Each header's column name: itself, plus underscores if Spark would take it for another."""
     taken = set(_RESERVED_NAMES)
     names = {}
     for header in headers:

@@ -8,18 +8,8 @@ from pitledger.layers.metrics import metrics_table
 from pitledger.operators.columns import stack
 from pitledger.operators.runs import run_dates
 from pitledger.schema import RUN_DATE, VOLUME
-from pitledger.sources.tables import BRONZE_TRIPS_RUN, NANO_TRIPS_RUN, read_table
 from pitledger.storage.lake import Lake
-
-
-def read_trips(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """The Silver trips of ``bronze_trips``, cleaned on the fly: the named columns, or all."""
-    return silver.clean(read_table(spark, tables, "bronze_trips"), columns or None)
-
-
-def read_trips_with_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Like :func:`read_trips` but without its shuffle, for jobs that repeats can't affect."""
-    return silver.tidy(read_table(spark, tables, "bronze_trips"))
+from pitledger.tables import BRONZE_TRIPS_RUN, NANO_TRIPS_RUN, read_table, read_trips
 
 
 def silver_trips(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -102,4 +102,5 @@ def _origins(legs: DataFrame) -> DataFrame:
     """Each ``origin``, placed in its own ``area``."""
     receivers = legs.select(F.col("next_area").alias("area")).distinct()
     senders = legs.select("area").distinct()
-    return senders.join(receivers, "area", "left_anti").select(F.col("area").alias("origin"), "area")
+    origins = senders.join(receivers, "area", "left_anti")
+    return origins.select(F.col("area").alias("origin"), "area")

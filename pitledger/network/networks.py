@@ -22,7 +22,7 @@ def haul_networks(trips: DataFrame) -> DataFrame:
     be planned and balanced on its own.
     """
     legs = materialise(between_named_areas(trips).groupBy(*ROUTE).agg(F.count("*").alias("trips")))
-    departures = legs.groupBy(F.col("loading_area").alias("area")).agg(F.sum("trips").alias("trips"))
+    departures = legs.groupBy("loading_area").sum("trips").toDF("area", "trips")
     components = connected_components(legs.select(*ROUTE)).toDF("area", "component")
     areas = materialise(components.join(departures, "area", "left"))
     networks = areas.groupBy("component").agg(

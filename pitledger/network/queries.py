@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitledger.layers.queries import read_trips
 from pitledger.network import flows, networks
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
+from pitledger.tables import read_trips
 
 
 def haul_networks(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,9 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import count
 
+from pitledger.concurrency import run_together
 from pitledger.errors import PitledgerError, StageFailed
 from pitledger.layers import bronze, gold, silver
 from pitledger.sources.sheets import HEADER_ROW
@@ -18,11 +20,12 @@ from pitledger.storage import files
 from pitledger.storage.lake import Lake
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.load import load_run
+from pitledger.warehouse.strict import load_run_strictly
 
 log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold", "load")
-SOURCE_FORMATS = {"csv": bronze.ingest_exports, "xlsx": bronze.ingest_workbooks}
+SOURCE_FORMATS = ("csv", "xlsx", "parquet")
 
 Counts = dict[str, int]
 
@@ -31,6 +34,7 @@ Counts = dict[str, int]
 class DailyRun:
     """One run date's work on a folder of sheets.
 
+    Mart rows that their table can't take are quarantined, or fail the load if it is ``strict``.
     ``on_failure`` is called once when a stage has failed for good; hook alerts to it.
     """
 
@@ -40,10 +44,15 @@ class DailyRun:
     run_date: date
     source_format: str = "csv"
     header_row: int = HEADER_ROW
+    strict: bool = False
     retries: int = 3
     retry_delay: timedelta = timedelta(minutes=5)
     on_failure: Callable[[StageFailed], None] | None = None
 
+    def __post_init__(self):
+        if self.source_format not in SOURCE_FORMATS:
+            raise ValueError(f"the source format must be one of {', '.join(SOURCE_FORMATS)}")
+
     def run(self, resume: bool = False) -> dict[str, Counts]:
         """Run the stages in order and return their row counts. A failed stage stops the rest.
 
@@ -74,33 +83,43 @@ class DailyRun:
             finished[stage] = json.loads(noted)
         return finished
 
-    def attempt(self, stage: str) -> Counts:
-        """One try at a stage, without retries or bookkeeping."""
-        lake, run_date = self.lake, self.run_date
-        if stage == "bronze":
-            return SOURCE_FORMATS[self.source_format](self.source, lake, run_date, self.header_row)
-        if stage == "silver":
-            raw = lake.bronze.read(run_date)
-            counts = silver.publish(raw, lake, run_date)
-            silver.publish_rejected(raw, lake, run_date)
-            return counts
-        if stage == "gold":
-            return gold.publish(lake.silver.read(run_date), lake, run_date)
-        loaded = load_run(lake, self.warehouse, run_date)
+    def _ingest(self) -> Counts:
+        if self.source_format == "parquet":
+            return bronze.ingest_parquet(self.source, self.lake, self.run_date)
+        ingest = bronze.ingest_workbooks if self.source_format == "xlsx" else bronze.ingest_exports
+        return ingest(self.source, self.lake, self.run_date, self.header_row)
+
+    def _clean(self) -> Counts:
+        raw = self.lake.bronze.read(self.run_date)
+        counts, _ = run_together(
+            self.lake.spark,
+            lambda: silver.publish(raw, self.lake, self.run_date),
+            lambda: silver.publish_rejected(raw, self.lake, self.run_date),
+        )
+        return counts
+
+    def _build_marts(self) -> Counts:
+        return gold.publish(self.lake.silver.read(self.run_date), self.lake, self.run_date)
+
+    def _load(self) -> Counts:
+        load = load_run_strictly if self.strict else load_run
+        loaded = load(self.lake, self.warehouse, self.run_date)
         return {f"{mart}_{name}": rows for mart in loaded for name, rows in loaded[mart].items()}
 
     def _with_retries(self, stage: str) -> Counts:
         """Retry whatever may pass next time. Input that was refused would be refused again."""
-        for attempt in range(1, self.retries + 2):
+        work = dict(zip(STAGES, (self._ingest, self._clean, self._build_marts, self._load)))[stage]
+        for attempt in count(1):
             try:
-                return self.attempt(stage)
+                return work()
             except Exception as error:
                 if attempt > self.retries or isinstance(error, PitledgerError):
-                    raise self._report(StageFailed(stage, self.run_date, attempt), error) from error
+                    raise self._give_up(stage, attempt, error) from error
                 log.warning("Stage %s of run %s will be retried: %s", stage, self.run_date, error)
                 time.sleep(self.retry_delay.total_seconds())
 
-    def _report(self, failure: StageFailed, cause: Exception) -> StageFailed:
+    def _give_up(self, stage: str, attempts: int, cause: Exception) -> StageFailed:
+        failure = StageFailed(stage, self.run_date, attempts)
         log.error("%s: %s", failure, cause)
         if self.on_failure:
             self.on_failure(failure)

@@ -12,12 +12,12 @@ from pitledger.operators.runs import run_dates
 from pitledger.plans.backfill import rebuild_runs
 from pitledger.plans.refresh import DatedMart, on_dates
 from pitledger.schema import RUN_DATE
-from pitledger.sources.tables import BRONZE_TRIPS_RUN, NANO_TRIPS_RUN, read_table
 from pitledger.storage.lake import Lake
+from pitledger.tables import BRONZE_TRIPS_RUN, NANO_TRIPS_RUN, read_table
 from pitledger.warehouse.contracts import EQUIPMENT, TABLES
 from pitledger.warehouse.load import load_runs
 from pitledger.warehouse.parquet import ParquetWarehouse
-from pitledger.warehouse.strict import load_strictly
+from pitledger.warehouse.strict import load_runs_strictly
 
 
 def run_history_replay(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def run_history_replay(spark: SparkSession, tables: str, out: str | None = None)
     """
     lake = Lake(spark, out)
     dates = _rebuild_snapshots(tables, lake)
-    warehouse = ParquetWarehouse(spark, f"{lake.root}/warehouse")
+    warehouse = ParquetWarehouse.within(lake)
     load_runs(lake, warehouse, dates, [table.with_run_lineage() for table in TABLES])
     return warehouse.read(EQUIPMENT.with_run_lineage())
 
@@ -36,7 +36,7 @@ def warehouse_strict_load(spark: SparkSession, tables: str, out: str | None = No
     """Load the runs of ``trip_snapshots`` without quarantine; return how each table fared."""
     lake = Lake(spark, out)
     dates = _rebuild_snapshots(tables, lake)
-    return load_strictly(lake, ParquetWarehouse(spark, f"{lake.root}/warehouse"), dates)
+    return load_runs_strictly(lake, ParquetWarehouse.within(lake), dates)
 
 
 def mixed_snapshot_backfill(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

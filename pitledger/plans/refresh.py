@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitledger.layers.gold import Mart
 from pitledger.operators.columns import stack
 from pitledger.operators.repeats import digest
+from pitledger.storage import files
 
 DATE = "operation_date"
 
@@ -46,19 +47,17 @@ class DatedMart:
         self.mart = mart
 
     def store(self, trips: DataFrame) -> None:
-        """Build the whole mart. The null date always has a folder, so even no trips can be read."""
-        written = self._write(self.mart.build(trips), "static")
-        self._clear(trips, {None} - written)
+        """Build the whole mart. The null date always has a folder, so even no rows can be read."""
+        self._replace(trips, {None, *self._stored_dates()})
 
     def refresh(self, before: DataFrame, after: DataFrame) -> list[date | None]:
-        """Bring the mart of the trips ``before`` up to the trips ``after``; return the dates redone.
+        """Bring the mart of the trips ``before`` up to those ``after``; return the dates redone.
 
         A refresh that was stopped is completed by running it again.
         """
         dates = changed_dates(before, after)
         if dates:
-            written = self._write(self.mart.build(after.where(on_dates(dates))), "dynamic")
-            self._clear(after, set(dates) - written)
+            self._replace(after.where(on_dates(dates)), set(dates))
         return dates
 
     def read(self) -> DataFrame:
@@ -66,21 +65,24 @@ class DatedMart:
         rows = self.spark.read.parquet(self.folder).withColumn(DATE, F.col(DATE).cast("date"))
         return rows.select(*self.mart.groups, *self.mart.measures)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> set[date | None]:
-        """Write few files per date, though several for a large one; return the dates written."""
-        observed = Observation()
+    def _replace(self, trips: DataFrame, dates: set[date | None]) -> None:
+        """Write the dates that the trips have, and empty those of ``dates`` that they lack.
+
+        Rebalancing gives a date few files, though several if it is large.
+        """
+        rows, observed = self.mart.build(trips), Observation()
         (
             rows.hint("rebalance", DATE)
             .observe(observed, F.collect_set(F.struct(DATE)).alias("dates"))
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(DATE)
             .parquet(self.folder)
         )
-        return {row[DATE] for row in observed.get["dates"]}
-
-    def _clear(self, trips: DataFrame, dates: set[date | None]) -> None:
-        """Dates that lost all their trips are replaced by no rows."""
-        no_rows = self.mart.build(trips).drop(DATE).limit(0)
-        for day in dates:
+        no_rows = rows.drop(DATE).limit(0)
+        for day in dates - {row[DATE] for row in observed.get["dates"]}:
             no_rows.write.mode("overwrite").parquet(f"{self.folder}/{DATE}={day or _NULL_FOLDER}")
+
+    def _stored_dates(self) -> list[date]:
+        folders = files.find(self.spark, self.folder, f"{DATE}=[0-9]*")
+        return [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]

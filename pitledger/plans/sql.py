@@ -38,7 +38,8 @@ WAREHOUSE_STRICT_LOAD_SQL = f"""{WITH_RUNS},
 mart_rows AS MATERIALIZED ({_ALL_MART_ROWS}),
 outcomes AS (
     SELECT dt, place,
-           CASE sign(place - (SELECT min(place) FROM mart_rows m WHERE m.dt = r.dt AND broken <> []))
+           CASE sign(place - (SELECT min(place) FROM mart_rows m
+                              WHERE m.dt = r.dt AND broken <> []))
                WHEN 0 THEN 'rolled_back' WHEN 1 THEN 'skipped' ELSE 'committed' END AS status
     FROM (SELECT dt, unnest(range(1, 6)) AS place FROM runs) r),
 loaded AS (SELECT * FROM mart_rows JOIN outcomes USING (dt, place) WHERE status = 'committed'),

@@ -7,7 +7,7 @@ from pitledger.functions.text import MISSING_MARKERS, csv_cells, is_filled
 from pitledger.operators.joins import lookup
 from pitledger.schema import REQUIRED_COLUMNS
 from pitledger.sources.exports import content_blocks, split_content
-from pitledger.sources.sheets import is_record, place_of, records
+from pitledger.sources.sheets import is_record, places_of, records
 from pitledger.storage.scratch import materialise
 
 
@@ -50,7 +50,7 @@ def column_census(exports: DataFrame) -> DataFrame:
     ``dropped`` tells that no cell is filled, so that Bronze leaves the column out.
     """
     names = F.array_except("header", F.lit([""]))
-    places = F.map_from_arrays(names, F.transform(names, place_of))
+    places = F.map_from_arrays(names, places_of(names))
     cell = F.get("cells", "place")
     kind = (
         F.when(is_filled(cell), "filled_cells")

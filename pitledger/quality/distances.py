@@ -20,6 +20,7 @@ def fill_missing(trips: DataFrame) -> DataFrame:
     """
     route_day = [*ROUTE, "operation_date"]
     distance = F.col(DISTANCE)
+    trips = materialise(trips.select(*INPUTS))
     days = (
         with_known(trips, *route_day)
         .groupBy(*route_day)
@@ -45,17 +46,17 @@ def fill_missing(trips: DataFrame) -> DataFrame:
 def outliers(trips: DataFrame, tolerance: float = 5) -> DataFrame:
     """The trips further than ``tolerance`` median absolute deviations from their route's median.
 
-    Both medians are exact, and unlike a mean they aren't dragged along by the errors sought.
+    Both medians are exact, and unlike a mean they aren't dragged along by the errors sought. They
+    are found on each route's distinct distances, so the trips are joined only once.
     """
-
-    def route_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        return distribution(rows, ROUTE, value).groupBy(*ROUTE).agg(quantile(value, 0.5).alias(name))
-
     measured = materialise(with_known(trips, *ROUTE, DISTANCE).select(*INPUTS))
-    centred = lookup(measured, materialise(route_median(measured, DISTANCE, "median_m")), ROUTE)
-    centred = centred.withColumn("deviation", F.abs(F.col(DISTANCE) - F.col("median_m")))
-    return (
-        lookup(centred, materialise(route_median(centred, "deviation", "mad_m")), ROUTE)
-        .where(F.col("deviation") > tolerance * F.col("mad_m"))
-        .drop("deviation")
+    deviation = F.abs(F.col(DISTANCE) - F.col("median_m"))
+    distances = distribution(measured, ROUTE, DISTANCE)
+    medians = distances.groupBy(*ROUTE).agg(quantile(DISTANCE, 0.5).alias("median_m"))
+    deviations = lookup(distances, medians, ROUTE).withColumn("deviation", deviation)
+    spreads = (
+        distribution(deviations, medians.columns, "deviation", weight="occurrences")
+        .groupBy(*medians.columns)
+        .agg(quantile("deviation", 0.5).alias("mad_m"))
     )
+    return lookup(measured, spreads, ROUTE).where(deviation > tolerance * F.col("mad_m"))

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.layers import gold
-from pitledger.layers.queries import read_trips
 from pitledger.quality import deliveries, distances, machines, names, raw, reconciliation, tickets
 from pitledger.schema import VOLUME
-from pitledger.sources.tables import read_table
+from pitledger.tables import read_table, read_target, read_trips
 from pitledger.warehouse.contracts import ROUTES
-from pitledger.warehouse.queries import given_table
 
 
 def sheet_header_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,4 +73,4 @@ def layer_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 def warehouse_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Where the warehouse's route table differs from the current snapshot."""
     routes = gold.ROUTES.build(read_trips(spark, tables, *gold.ROUTES.inputs))
-    return reconciliation.warehouse_drift(given_table(spark, tables, ROUTES), routes, ROUTES)
+    return reconciliation.warehouse_drift(read_target(spark, tables, ROUTES), routes, ROUTES)

@@ -69,7 +69,8 @@ def unreadable_dates(bronze: DataFrame) -> DataFrame:
         .alias(name)
         for name, typed in silver.DATE_COLUMNS.items()
     ]
-    losing = bronze.drop(*FILE_COLUMNS).where(silver.is_valid() & F.coalesce(*lost_texts).isNotNull())
+    loses_a_date = F.coalesce(*lost_texts).isNotNull()
+    losing = bronze.drop(*FILE_COLUMNS).where(silver.is_valid() & loses_a_date)
     return (
         drop_repeats(losing, [VOLUME, *silver.DATE_COLUMNS])
         .select(VOLUME, *lost_texts)

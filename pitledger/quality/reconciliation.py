@@ -52,7 +52,9 @@ def warehouse_drift(stored: DataFrame, mart_rows: DataFrame, contract: TableCont
 
     current = contract.conform(contract.screen(mart_rows))
     status = (
-        F.when(F.isnull("current"), "stale").when(F.isnull("stored"), "missing").otherwise("changed")
+        F.when(F.isnull("current"), "stale")
+        .when(F.isnull("stored"), "missing")
+        .otherwise("changed")
     )
     return (
         figures(stored, "stored")

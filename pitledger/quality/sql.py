@@ -42,13 +42,16 @@ count(*) FILTER (trim(value, ' ') = '') AS blank_rows,
 count(*) FILTER (trim(value, ' ') <> '' AND (value LIKE ' %' OR value LIKE '% ')) AS padded_rows,
 max(length(value))::INT AS max_length
 """
-_NO_TEXT_PROFILE = "NULL::BIGINT AS blank_rows, NULL::BIGINT AS padded_rows, NULL::INT AS max_length"
+_NO_TEXT_PROFILE = """
+NULL::BIGINT AS blank_rows, NULL::BIGINT AS padded_rows, NULL::INT AS max_length
+"""
 BRONZE_COLUMN_PROFILE_SQL = union_all(
     f"""
     SELECT '{name}' AS column_name, count(*) - count(value) AS null_rows,
            count(DISTINCT value) AS distinct_values, coalesce(max(alike), 0) AS top_rows,
            {_TEXT_PROFILE if kind == "string" else _NO_TEXT_PROFILE}
-    FROM (SELECT {name} AS value, count({name}) OVER (PARTITION BY {name}) AS alike FROM bronze_trips)
+    FROM (SELECT {name} AS value, count({name}) OVER (PARTITION BY {name}) AS alike
+          FROM bronze_trips)
     """
     for name, kind in RAW_TRIP_TYPES.items()
 )
@@ -82,7 +85,8 @@ QUALIFY 1 = row_number() OVER (PARTITION BY trip_ref ORDER BY sample_updated_at
 EQUIPMENT_MODEL_CONFLICTS_SQL = f"""{WITH_TRIPS},
 used AS (FROM trips WHERE operation_date IS NOT NULL AND excavator_code IS NOT NULL),
 usual AS (
-    SELECT excavator_code, excavator_model AS usual_model FROM used WHERE excavator_model IS NOT NULL
+    SELECT excavator_code, excavator_model AS usual_model
+    FROM used WHERE excavator_model IS NOT NULL
     GROUP BY excavator_code, excavator_model
     QUALIFY row_number() OVER (PARTITION BY excavator_code ORDER BY count(*) DESC, usual_model) = 1)
 SELECT operation_date, excavator_code, excavator_model, count(*) AS trips, usual_model
@@ -97,7 +101,8 @@ CODE_SPELLING_VARIANTS_SQL = WITH_TRIPS + union_all(
                AS usual_spelling
     FROM (
         SELECT '{name}' AS column_name, {name} AS spelling,
-               upper(regexp_replace({name}, '[^A-Za-z0-9]', '', 'g')) AS plain_code, count(*) AS trips
+               upper(regexp_replace({name}, '[^A-Za-z0-9]', '', 'g')) AS plain_code,
+               count(*) AS trips
         FROM trips GROUP BY {name})
     WHERE plain_code <> '' QUALIFY count(*) OVER (PARTITION BY plain_code) > 1
     """
@@ -131,7 +136,8 @@ donors AS (
     SELECT loading_area, dumping_area, operation_date AS source_date,
            avg(hauling_distance_m) AS filled_distance_m
     FROM trips WHERE hauling_distance_m > 0 GROUP BY ALL),
-gaps AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM trips WHERE hauling_distance_m ISNULL)
+gaps AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS id FROM trips WHERE hauling_distance_m ISNULL)
 SELECT trip_ref, operation_date, g.loading_area, g.dumping_area, source_date, filled_distance_m
 FROM gaps g LEFT JOIN donors d ON d.loading_area = g.loading_area
     AND d.dumping_area = g.dumping_area AND source_date <= operation_date

@@ -28,7 +28,8 @@ def top_producers(trips: DataFrame, places: int = 10) -> DataFrame:
     best_first = Window.partitionBy(*contest).orderBy(
         comparable(F.col("volume_bcm")).desc(), "excavator_code"
     )
-    best = output.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    placed = output.withColumn("place", F.row_number().over(best_first))
+    best = placed.where(F.col("place") <= places)
     totals = output.groupBy(*contest).agg(F.sum("volume_bcm").alias("all_bcm"))
     share = F.try_divide("volume_bcm", "all_bcm").alias("volume_share")
     return best.join(totals, contest).select(
@@ -61,8 +62,8 @@ def peak_hour(trips: DataFrame) -> DataFrame:
         .where(~F.col("borrowed"))
     )
     period = F.struct(F.timestamp_micros("at").alias("peak_start"), "peak_bcm", "peak_trips")
-    best = F.min_by(period, F.struct(-comparable(F.col("peak_bcm")), "at"))
-    return periods.groupBy("excavator_code").agg(best.alias("best")).select("excavator_code", "best.*")
+    best = F.min_by(period, F.struct(-comparable(F.col("peak_bcm")), "at")).alias("best")
+    return periods.groupBy("excavator_code").agg(best).select("excavator_code", "best.*")
 
 
 def idle_spells(trips: DataFrame, min_days: int = 3) -> DataFrame:

@@ -44,7 +44,9 @@ def sampling_turnaround(trips: DataFrame) -> DataFrame:
     waits = (
         trips.withColumn("hours", F.when(wait >= 0, wait / MICROS_PER_HOUR))
         .groupBy(*group, "hours")
-        .agg(F.count("*").alias("trips"), F.count("hours").alias("timed"), F.sum(VOLUME).alias("bcm"))
+        .agg(
+            F.count("*").alias("trips"), F.count("hours").alias("timed"), F.sum(VOLUME).alias("bcm")
+        )
     )
     statuses = (
         running_total(waits, group, ["hours"], "timed")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitledger.layers.queries import read_trips, read_trips_with_repeats
 from pitledger.reports import excavators, loads, people, production, trucks
 from pitledger.schema import DISTANCE, LOAD_CLASS, ROUTE, VOLUME
+from pitledger.tables import read_trips, read_trips_with_repeats
 
 
 def production_rollup(spark: SparkSession, tables: str) -> DataFrame:

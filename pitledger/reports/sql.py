@@ -24,7 +24,8 @@ SELECT *,
            AS month_to_date_bcm,
        avg(volume_bcm) OVER (PARTITION BY loading_area ORDER BY operation_date ROWS 6 PRECEDING)
            AS mean_7d_bcm,
-       lag(volume_bcm, 7) OVER (PARTITION BY loading_area ORDER BY operation_date) AS week_before_bcm
+       lag(volume_bcm, 7) OVER (PARTITION BY loading_area ORDER BY operation_date)
+           AS week_before_bcm
 FROM days
 """
 
@@ -164,7 +165,8 @@ SELECT truck_category, material_group, count(*) AS trips, quantile_cont(bcm, 0.1
        count(*) FILTER (bcm > 1.25 * middle) AS overloaded
 FROM (
     SELECT *, production_volume_bcm AS bcm,
-           median(production_volume_bcm) OVER (PARTITION BY truck_category, material_group) AS middle
+           median(production_volume_bcm) OVER (PARTITION BY truck_category, material_group)
+               AS middle
     FROM trips WHERE production_volume_bcm > 0)
 GROUP BY ALL
 """

@@ -4,8 +4,9 @@ Spark's CSV reader can neither skip title lines nor follow a column order that c
 to file, so exports are read as text and cut into cells by SQL expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pitledger.functions.text import csv_cells
 from pitledger.operators.joins import lookup
@@ -14,33 +15,50 @@ from pitledger.sources.sheets import HEADER_ROW, ROWS_PER_BLOCK, file_columns
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_BYTE_ORDER_MARK = "\ufeff"
 
-def read_exports(
-    spark: SparkSession,
+
+def read_exports(spark: SparkSession, folder: str, header_row: int = HEADER_ROW) -> DataFrame:
+    """The sheet blocks of all exports in a folder."""
+    return text_blocks(scan_texts(spark.read, folder), header_row)
+
+
+def scan_texts(
+    reader: DataFrameReader | DataStreamReader,
     folder: str,
-    header_row: int = HEADER_ROW,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The sheet blocks of all exports in a folder.
+    """The ``text`` of a folder's exports with their ``path``, as a batch or as a stream.
 
-    Files up to ``whole_file_bytes`` are read in one piece, which needs no shuffle. Larger ones
-    are split over many tasks, so one huge export is no slower than many small ones.
+    A file up to ``whole_file_bytes`` is one row with a null ``split``, and needs no shuffle later
+    on. A larger one is read by many tasks, as one row per line with the offset of the task's
+    ``split``, so one huge export is no slower than many small ones.
     """
+    path = F.col("_metadata.file_path").alias("path")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small_files = (
-        spark.read.text(str(folder), wholetext=True)
-        .where(is_small)
-        .select(*file_columns(F.col("_metadata.file_path")), F.col("value").alias("content"))
+    files = reader.text(str(folder), wholetext=True).where(is_small)
+    lines = reader.text(str(folder), wholetext=False, lineSep="\n").where(~is_small)
+    return (
+        lines.select(path, "value", F.col("_metadata.file_block_start").alias("split"))
+        .unionByName(files.select(path, "value"), allowMissingColumns=True)
+        .withColumnRenamed("value", "text")
     )
-    large_lines = locate_lines(spark.read.text(str(folder), lineSep="\n").where(~is_small))
-    return content_blocks(small_files, header_row).unionByName(line_blocks(large_lines, header_row))
+
+
+def text_blocks(texts: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """The sheet blocks of a batch of :func:`scan_texts`."""
+    is_whole = F.isnull("split")
+    files = texts.where(is_whole).select(*file_columns("path"), F.col("text").alias("content"))
+    from_lines = _line_blocks(texts.where(~is_whole), header_row)
+    return content_blocks(files, header_row).unionByName(from_lines)
 
 
 def split_content(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """Replace each file's ``content`` by its ``header``, empty if it has none, and ``body`` lines."""
-    lines = F.col("lines")
+    """Replace each file's ``content`` by its ``header``, empty if absent, and ``body`` lines."""
+    lines, line_end = F.col("lines"), F.lit("\n")
+    plain_ends = F.replace(F.concat("content", line_end), F.lit("\r\n"), line_end)
     return (
-        files.withColumn("lines", F.split("content", r"\r?\n|\r\z"))
+        files.withColumn("lines", F.split(plain_ends, "\n"))
         .withColumn("header", _header(F.get(lines, header_row - 1)))
         .withColumn("body", F.slice(lines, header_row + 1, F.size(lines)))
         .drop("content", "lines")
@@ -58,33 +76,25 @@ def content_blocks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     )
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Each ``line`` of a text scan with its file's ``path`` and the offset of its ``split``."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-
-
-def line_blocks(lines: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """The sheet blocks of exports read line by line, as :func:`locate_lines` returns them.
+def _line_blocks(lines: DataFrame, header_row: int) -> DataFrame:
+    """Lines are numbered within their split only, so no task sees more of a file than that.
 
-    Lines are numbered within their split only, so no task sees more than one split of a file.
     The title lines and the header must therefore lie within the file's first split.
     """
     in_split = Window.partitionBy("path", "split").orderBy("scan_order")
     numbered = lines.withColumn("scan_order", F.monotonically_increasing_id()).withColumn(
         "number", F.row_number().over(in_split)
     )
+    line = F.regexp_replace("text", r"\r\z", "")
     headers = numbered.where((F.col("split") == 0) & (F.col("number") == header_row)).select(
-        "path", *file_columns(F.col("path")), _header(F.col("line")).alias("header")
+        "path", *file_columns("path"), _header(line).alias("header")
     )
     body = numbered.where((F.col("split") > 0) | (F.col("number") > header_row))
     return lookup(body, headers, ["path"]).select(
-        *FILE_COLUMNS, "header", F.array(csv_cells(F.col("line"))).alias("rows")
+        *FILE_COLUMNS, "header", F.array(csv_cells(line)).alias("rows")
     )
 
 
 def _header(line: Column) -> Column:
-    return F.when(line != "", csv_cells(line)).otherwise(F.array())
+    names = F.ltrim(line, F.lit(_BYTE_ORDER_MARK))
+    return F.when(names != "", csv_cells(names)).otherwise(F.array())

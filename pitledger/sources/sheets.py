@@ -22,7 +22,7 @@ ROWS_PER_BLOCK = 2000
 FURTHER_CELLS = "further_cells"
 
 
-def file_columns(path: Column) -> list[Column]:
+def file_columns(path: str) -> list[Column]:
     """``file_id`` and ``file_name`` from a file's URL. The id is the first number in the name."""
     encoded = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
     name = F.url_decode(encoded)
@@ -40,29 +40,35 @@ def records(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("cells", F.explode(F.filter("rows", is_record))).drop("rows")
 
 
-def place_of(name: Column | str) -> Column:
-    """The index of the first header cell with this name; -1, where no cell is, if there's none."""
-    return (F.array_position("header", name) - 1).cast("int")
+def places_of(names: Column) -> Column:
+    """For each name, the index of the first header cell that has it, or else -1."""
+    return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
 
 def trip_cells(blocks: DataFrame) -> DataFrame:
     """One row per record: its file, the trip columns as text or null, and the further cells."""
+
+    def values_at(places: str) -> Column:
+        return F.transform(places, lambda place: null_if_missing(F.get("cells", place)))
+
     further_names = F.array_except("header", F.lit(["", *TRIP_COLUMNS]))
     located = blocks.withColumns(
         {
-            "trip_places": F.array(*map(place_of, TRIP_COLUMNS)),
-            "further_places": F.map_from_arrays(
-                further_names, F.transform(further_names, place_of)
-            ),
+            "trip_places": places_of(F.lit(list(TRIP_COLUMNS))),
+            "further_names": further_names,
+            "further_places": places_of(further_names),
         }
     )
-    named_cells = [
-        null_if_missing(F.get("cells", F.col("trip_places")[index])).alias(name)
-        for index, name in enumerate(TRIP_COLUMNS)
-    ]
-    further = F.transform_values("further_places", lambda _, place: F.get("cells", place))
-    filled_further = F.map_filter(further, lambda _, cell: is_filled(cell))
-    return records(located).select(*FILE_COLUMNS, *named_cells, filled_further.alias(FURTHER_CELLS))
+    further = F.map_from_arrays("further_names", values_at("further_places"))
+    return (
+        records(located)
+        .withColumn("trip", values_at("trip_places"))
+        .select(
+            *FILE_COLUMNS,
+            *(F.get("trip", index).alias(name) for index, name in enumerate(TRIP_COLUMNS)),
+            F.map_filter(further, lambda _, value: value.isNotNull()).alias(FURTHER_CELLS),
+        )
+    )
 
 
 def type_cells(cells: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ SELECT file_id, cells AS header FROM ({EXPORT_LINES_SQL}) WHERE number = 4 AND l
 
 EXPORT_RECORDS_SQL = f"""
 SELECT file_id, header, cells,
-       list_transform(cells[:len(header)], lambda c: if(c IN ('', {MARKERS_SQL}), NULL, c)) AS filled
+       list_transform(cells[:len(header)], lambda c: if(c IN ('', {MARKERS_SQL}), NULL, c))
+           AS filled
 FROM ({EXPORT_LINES_SQL}) JOIN ({EXPORT_HEADERS_SQL}) USING (file_id)
-WHERE number > 4 AND len(list_filter(cells[:len(header)], lambda c: c NOT IN ('', {MARKERS_SQL}))) > 0
+WHERE number > 4
+  AND len(list_filter(cells[:len(header)], lambda c: c NOT IN ('', {MARKERS_SQL}))) > 0
 """

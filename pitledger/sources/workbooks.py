@@ -60,7 +60,7 @@ def read_workbooks(
 
     files = spark.read.format("binaryFile").load(str(folder)).select("path", "content")
     opened = materialise(files.mapInArrow(open_files, from_arrow_schema(_OPENED))).select(
-        *file_columns(F.col("path")), "header", "rows", "error"
+        *file_columns("path"), "header", "rows", "error"
     )
     blocks = opened.where(F.col("error").isNull()).drop("error")
     return blocks, opened.where(F.col("error").isNotNull()).select(*FILE_COLUMNS, "error")

@@ -31,7 +31,7 @@ def first_sheet(content: bytes) -> dict[int, list[str]]:
 
 
 class _Workbook:
-    """What cells refer to: the shared strings, the date styles and the day that dates count from."""
+    """What cells refer to: shared strings, date styles and the day that dates count from."""
 
     def __init__(self, archive: ZipFile):
         book = fromstring(archive.read("xl/workbook.xml"))
@@ -44,7 +44,7 @@ class _Workbook:
         (link_id,) = (value for name, value in sheet.items() if name.endswith("}id"))
         self.first_sheet_part = parts[link_id]
         self.value_tag = book.tag.removesuffix("workbook") + "v"
-        self.strings = [_text(item) for item in _elements(archive, parts.get("sharedStrings"), "si")]
+        self.strings = list(map(_text, _elements(archive, parts.get("sharedStrings"), "si")))
         self.date_styles = _date_styles(archive, parts.get("styles"))
         settings = book.find("{*}workbookPr")
         from_1904 = settings is not None and settings.get("date1904") in ("1", "true")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a job changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -32,7 +36,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` so often, as in '1 minute', or else stop when all is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_settings(self.stream.sparkSession):
+        with _STARTING, _state_settings(self.stream.sparkSession):
             return (
                 self.stream.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoint")

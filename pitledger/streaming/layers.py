@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.layers import silver
-from pitledger.operators.repeats import DIGEST, digest
 from pitledger.schema import RAW_TRIP_TYPES, VOLUME, ddl
-from pitledger.sources.exports import line_blocks, locate_lines
+from pitledger.sources.exports import scan_texts, text_blocks
 from pitledger.sources.sheets import FURTHER_CELLS, trip_cells, type_cells
 from pitledger.streaming.job import StreamJob, held
+from pitledger.streaming.repeats import first_arrivals
 from pitledger.streaming.tables import BatchLog
 
 # Exports are small, so a batch takes many more of them than it would take Parquet files.
@@ -31,14 +31,13 @@ def ingest_exports(
     table always has all trip columns, and keeps other cells in a map.
     """
     bronze = BatchLog(spark, f"{folder}/bronze", ddl(_BRONZE_TYPES))
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    arrivals = scan_texts(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with held(lines):
-            bronze.append(type_cells(trip_cells(line_blocks(lines))), batch_id)
+    def write_batch(texts: DataFrame, batch_id: int) -> None:
+        with held(texts):
+            bronze.append(type_cells(trip_cells(text_blocks(texts))), batch_id)
 
-    lines = locate_lines(reader.text(str(landing), lineSep="\n"))
-    return StreamJob(lines, folder, write_batch, bronze.read)
+    return StreamJob(arrivals, folder, write_batch, bronze.read)
 
 
 def records_per_file(bronze: DataFrame) -> DataFrame:
@@ -50,11 +49,6 @@ def records_per_file(bronze: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(raw: DataFrame) -> DataFrame:
-    """Each distinct row once, however late its repeats come. The state keeps only its digest."""
-    return raw.select("*", *digest(raw.columns)).dropDuplicates(list(DIGEST)).drop(*DIGEST)
-
-
 def rejected_trips(spark: SparkSession, folder: str) -> BatchLog:
     """The quarantine of the :func:`clean_trips` job in ``folder``."""
     return BatchLog(spark, f"{folder}/quarantine")

@@ -1,7 +1,7 @@
 """Keyed tables kept current from a stream of raw trips.
 
-Each job is a streaming aggregation whose changed groups are upserted after every batch. They
-hold whole figures and not increments, so neither the order of arrival nor a repeated batch matters.
+Each job is a streaming aggregation whose changed groups are upserted after every batch. These are
+whole figures, not increments, so neither the order of arrival nor a repeated batch matters.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,7 @@ from pitledger.operators.columns import with_known
 from pitledger.operators.repeats import DIGEST, digest
 from pitledger.schema import ORE, VOLUME
 from pitledger.streaming.job import StreamJob
-from pitledger.streaming.layers import first_arrivals
+from pitledger.streaming.repeats import first_arrivals, new_trips
 from pitledger.streaming.tables import KeyedTable
 
 # The sample statuses that still need work from the lab.
@@ -26,14 +26,15 @@ OPEN_STATUSES = ("PENDING", "RESAMPLE")
 
 def shift_production(raw: DataFrame, folder: str) -> StreamJob:
     """The shift mart without its null keys. A late trip revises its shift, however old."""
-    trips = with_known(silver.tidy(first_arrivals(raw)), *gold.SHIFT.groups)
+    trips = with_known(new_trips(raw, gold.SHIFT.inputs), *gold.SHIFT.groups)
     return _keep_current(gold.SHIFT.build(trips), folder, gold.SHIFT.groups)
 
 
 def hourly_output(raw: DataFrame, folder: str) -> StreamJob:
     """Trips, volume and ore per loading area and UTC clock hour of loading."""
+    trips = new_trips(raw, ["loading_area", "loaded_at", "material_group", VOLUME])
     hours = (
-        with_known(silver.tidy(first_arrivals(raw)), "loaded_at")
+        with_known(trips, "loaded_at")
         .groupBy("loading_area", hour_start("loaded_at").alias("hour_start"))
         .agg(
             F.count("*").alias("trips"),
@@ -52,22 +53,24 @@ def supervisor_performance(raw: DataFrame, folder: str) -> StreamJob:
     used this truck. Only the first statement of a fact passes, and those are counted.
     """
     group = gold.SUPERVISOR.groups
-    machines = {"total_excavators": "excavator_code", "total_trucks": "truck_code"}
-    no_code, no_digest = F.lit(""), [F.lit(0).cast("bigint").alias(part) for part in DIGEST]
-    facts = [F.struct(F.lit("total_trips").alias("fact"), no_code.alias("code"), *DIGEST)] + [
-        F.struct(F.lit(fact).alias("fact"), F.col(code).alias("code"), *no_digest)
-        for fact, code in machines.items()
-    ]
-    fact = F.col("fact")
-    mart = (
+    subjects = {
+        "total_trips": F.concat_ws(":", *DIGEST),
+        "total_excavators": F.col("excavator_code"),
+        "total_trucks": F.col("truck_code"),
+    }
+    statements = (
         silver.tidy(raw.select("*", *digest(raw.columns)))
-        .select(*group, VOLUME, F.inline(F.array(*facts)))
-        .where(F.col("code").isNotNull())
-        .dropDuplicates([*group, "fact", "code", *DIGEST])
+        .withColumns(subjects)
+        .unpivot([*group, VOLUME], list(subjects), "fact", "subject")
+        .where(F.col("subject").isNotNull())
+        .withColumn(VOLUME, F.when(F.col("fact") == "total_trips", F.col(VOLUME)))
+    )
+    mart = (
+        first_arrivals(statements, [*group, "fact", VOLUME])
         .groupBy(*group)
         .agg(
-            F.sum(F.when(fact == "total_trips", F.col(VOLUME))).alias("total_volume_bcm"),
-            *(F.count_if(fact == name).alias(name) for name in ("total_trips", *machines)),
+            F.sum(VOLUME).alias("total_volume_bcm"),
+            *(F.count_if(F.col("fact") == fact).alias(fact) for fact in subjects),
         )
     )
     return _keep_current(mart, folder, group)
@@ -90,7 +93,8 @@ def open_samples(raw: DataFrame, folder: str) -> StreamJob:
         .agg(F.min(entry).alias("newest"))
         .select("trip_ref", "newest.sampling_status", "newest.open_since")
     )
-    return _keep_current(states, folder, ["trip_ref"], F.col("sampling_status").isin(*OPEN_STATUSES))
+    is_open = F.col("sampling_status").isin(*OPEN_STATUSES)
+    return _keep_current(states, folder, ["trip_ref"], keep=is_open)
 
 
 def truck_sessions(raw: DataFrame, folder: str) -> StreamJob:
@@ -100,8 +104,9 @@ def truck_sessions(raw: DataFrame, folder: str) -> StreamJob:
     truck and hour, and reading joins those up. A late trip thus changes one small row, even
     when it bridges two spells, and a busy truck is spread over all its hours.
     """
+    trips = new_trips(raw, ["truck_code", "loaded_at", VOLUME])
     hours = (
-        with_known(silver.tidy(first_arrivals(raw)), "truck_code", "loaded_at")
+        with_known(trips, "truck_code", "loaded_at")
         .groupBy("truck_code", hour_start("loaded_at").alias("hour_start"))
         .agg(
             F.min("loaded_at").alias("first_load"),

@@ -8,11 +8,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitledger.sources.tables import table_path
 from pitledger.storage.scratch import scratch_path
 from pitledger.streaming import layers, marts, snapshots
 from pitledger.streaming.job import StreamJob
 from pitledger.streaming.sources import snapshot_stream, trip_stream
+from pitledger.tables import table_path
 
 
 def stream_silver_trips(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

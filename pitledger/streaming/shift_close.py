@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from pitledger.functions.aggregates import sum_or_zero
 from pitledger.functions.shifts import micros_outside_shift, shift_end_micros
-from pitledger.layers import gold, silver
+from pitledger.layers import gold
 from pitledger.operators.columns import stack
 from pitledger.schema import VOLUME
 from pitledger.streaming.job import StreamJob, held
-from pitledger.streaming.layers import first_arrivals
+from pitledger.streaming.repeats import new_trips
 from pitledger.streaming.tables import BatchLog
 
 SHIFT = gold.SHIFT.groups
@@ -34,7 +34,7 @@ class ShiftBooks:
     """
 
     def __init__(self, raw: DataFrame, folder: str, grace: timedelta = timedelta(hours=12)):
-        spark, trips = raw.sparkSession, silver.tidy(first_arrivals(raw))
+        spark, trips = raw.sparkSession, new_trips(raw)
         self.grace_micros = grace // timedelta(microseconds=1)
         self.published = BatchLog(spark, f"{folder}/published", _FIGURES)
         self.adjustments = BatchLog(spark, f"{folder}/adjustments", trips.schema)

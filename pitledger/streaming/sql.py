@@ -29,7 +29,8 @@ loadings AS (
                           + INTERVAL 60 MINUTE AS after_break
     FROM trips WHERE truck_code IS NOT NULL AND loaded_at IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY truck_code ORDER BY loaded_at) AS spell
+    SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY truck_code ORDER BY loaded_at)
+                  AS spell
     FROM loadings)
 SELECT truck_code, min(loaded_at) AS first_load, max(loaded_at) AS last_load, count(*) AS trips,
        coalesce(sum(production_volume_bcm), 0) AS volume_bcm

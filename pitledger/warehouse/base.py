@@ -35,6 +35,11 @@ class Warehouse(ABC):
     def stage(self, contract: TableContract, updates: DataFrame) -> StagedUpsert:
         """Prepare the upsert of typed rows with unique, non-null keys."""
 
+    def adopt(self, contract: TableContract, rows: DataFrame) -> None:
+        """Start a table from the rows of one that already keeps its contract."""
+        self.create_missing([contract])
+        self.upsert_in_order([(contract, rows)])
+
     def upsert_in_order(
         self, updates: Sequence[tuple[TableContract, DataFrame]]
     ) -> dict[str, dict[str, int]]:

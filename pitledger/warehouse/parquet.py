@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitledger.concurrency import run_each
 from pitledger.operators.upsert import ACTIONS, upsert
+from pitledger.storage.lake import Lake
 from pitledger.storage.versions import VersionedTable
 from pitledger.warehouse.base import StagedUpsert, Warehouse
 from pitledger.warehouse.contracts import TableContract
@@ -19,12 +20,16 @@ class ParquetWarehouse(Warehouse):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @classmethod
+    def within(cls, lake: Lake) -> "ParquetWarehouse":
+        """The warehouse that lies beside the layers, below the lake's root."""
+        return cls(lake.spark, f"{lake.root}/warehouse")
+
     def table(self, contract: TableContract) -> VersionedTable:
         """The stored versions of one table."""
         return VersionedTable(self.spark, f"{self.folder}/{contract.mart.table}", contract.schema)
 
     def adopt(self, contract: TableContract, rows: DataFrame) -> None:
-        """Start a table from a copy of one that already keeps its contract."""
         self.table(contract).replace(rows.to(contract.schema))
 
     def create_missing(self, contracts: Sequence[TableContract]) -> None:

@@ -9,18 +9,18 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitledger.concurrency import run_each
+from pitledger.concurrency import run_each, run_together
 from pitledger.layers import gold
 from pitledger.layers.metrics import report_table
-from pitledger.layers.queries import read_trips
 from pitledger.operators.columns import stack
 from pitledger.operators.runs import run_dates
 from pitledger.schema import DISTANCE, RUN_DATE, VOLUME
-from pitledger.sources.tables import BRONZE_TRIPS_RUN, read_table
 from pitledger.storage.lake import Lake
 from pitledger.storage.scratch import materialise
 from pitledger.storage.versions import VersionedTable
+from pitledger.tables import BRONZE_TRIPS_RUN, copy_targets, read_table, read_trips
 from pitledger.warehouse import contracts
+from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract
 from pitledger.warehouse.corrections import apply_corrections, keyed_rows
 from pitledger.warehouse.database import DatabaseWarehouse, embedded_warehouse
@@ -31,21 +31,6 @@ from pitledger.warehouse.parquet import ParquetWarehouse
 CORRECTABLE = (VOLUME, DISTANCE, "sampling_status", "sample_updated_at")
 
 
-def given_table(spark: SparkSession, tables: str, contract: TableContract) -> DataFrame:
-    """A warehouse table as it stands before the run."""
-    return read_table(spark, tables, f"wh_{contract.mart.table}")
-
-
-def copy_warehouse(
-    tables: str, lake: Lake, copied: Sequence[TableContract] = TABLES
-) -> ParquetWarehouse:
-    """A warehouse below the lake's root that starts with copies of the given tables."""
-    spark = lake.spark
-    warehouse = ParquetWarehouse(spark, f"{lake.root}/warehouse")
-    run_each(spark, lambda table: warehouse.adopt(table, given_table(spark, tables, table)), copied)
-    return warehouse
-
-
 def contract_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Count the mart rows that a load would quarantine, per mart, rule and column."""
     trips = materialise(read_trips(spark, tables, *gold.MART_INPUTS))
@@ -84,17 +69,16 @@ def upsert_supervisor(spark: SparkSession, tables: str, out: str | None = None)
 def warehouse_load(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Load all five marts; return per table what became of the rows, and its new totals."""
     lake = Lake(spark, out)
-    _publish_marts(tables, lake)
-    warehouse = copy_warehouse(tables, lake)
+    warehouse = ParquetWarehouse.within(lake)
     lines = [
         (mart, counts.get("inserted", 0), counts.get("updated", 0), counts["quarantined"])
-        for mart, counts in load_run(lake, warehouse, BRONZE_TRIPS_RUN).items()
+        for mart, counts in _load(tables, lake, warehouse).items()
     ]
     schema = "mart string, inserted bigint, updated bigint, quarantined bigint"
-    kept = F.col("table_rows") - F.col("inserted") - F.col("updated")
+    kept = F.zeroifnull("table_rows") - F.col("inserted") - F.col("updated")
     return (
-        table_totals(warehouse)
-        .join(report_table(spark, lines, schema), "mart")
+        report_table(spark, lines, schema)
+        .join(table_totals(warehouse), "mart", "left")
         .withColumn("kept", kept)
         .select(
             "mart", "inserted", "updated", "kept", "quarantined", "total_trips", "total_volume_bcm"
@@ -113,11 +97,7 @@ def warehouse_database_load(
     Without a ``database``, an in-process one stands in, which works on a local session only.
     """
     with nullcontext(database) if database else embedded_warehouse(spark) as warehouse:
-        lake = Lake(spark, out)
-        _publish_marts(tables, lake)
-        warehouse.create_missing(TABLES)
-        warehouse.upsert_in_order([(table, given_table(spark, tables, table)) for table in TABLES])
-        load_run(lake, warehouse, BRONZE_TRIPS_RUN)
+        _load(tables, Lake(spark, out), warehouse)
         return materialise(table_totals(warehouse, ["operation_date"]))
 
 
@@ -151,17 +131,24 @@ def upsert_trips(
     return table.read()
 
 
-def _publish_marts(tables: str, lake: Lake) -> None:
-    trips = materialise(read_trips(lake.spark, tables, *gold.MART_INPUTS))
-    gold.publish(trips, lake, BRONZE_TRIPS_RUN)
+def _load(
+    tables: str, lake: Lake, warehouse: Warehouse, loaded: Sequence[TableContract] = TABLES
+) -> dict[str, dict[str, int]]:
+    """Publish the marts of ``bronze_trips`` while the warehouse is filled, then load them."""
+    marts = [table.mart for table in loaded]
+
+    def publish_marts() -> None:
+        trips = read_trips(lake.spark, tables, *(name for mart in marts for name in mart.inputs))
+        gold.publish(materialise(trips) if len(marts) > 1 else trips, lake, BRONZE_TRIPS_RUN, marts)
+
+    run_together(lake.spark, publish_marts, lambda: copy_targets(tables, warehouse, loaded))
+    return load_run(lake, warehouse, BRONZE_TRIPS_RUN, loaded)
 
 
 def _loaded_table(
     spark: SparkSession, tables: str, out: str | None, contract: TableContract
 ) -> DataFrame:
     lake = Lake(spark, out)
-    trips = read_trips(spark, tables, *contract.mart.inputs)
-    gold.publish(trips, lake, BRONZE_TRIPS_RUN, [contract.mart])
-    warehouse = copy_warehouse(tables, lake, [contract])
-    load_run(lake, warehouse, BRONZE_TRIPS_RUN, [contract])
+    warehouse = ParquetWarehouse.within(lake)
+    _load(tables, lake, warehouse, [contract])
     return warehouse.read(contract)

@@ -12,6 +12,7 @@ from itertools import chain, repeat, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitledger.errors import BrokenContract
 from pitledger.layers.metrics import report_table
 from pitledger.operators.columns import stack
 from pitledger.schema import RUN_DATE
@@ -25,55 +26,71 @@ log = logging.getLogger(__name__)
 _REPORT_SCHEMA = "dt date, mart string, status string, table_rows bigint, table_trips bigint"
 
 
-def load_strictly(lake: Lake, warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
+class CheckedRuns:
+    """The Gold marts of one or more runs, checked in a single job and ready to be committed.
+
+    The rules that they break are kept in the lake's ``broken_rules`` quarantine.
+    """
+
+    def __init__(self, lake: Lake, run_dates: Sequence[date]):
+        self._updates, violations = {}, {}
+        for table in TABLES:
+            screened = table.screen(lake.gold(table.mart.table).read_runs(run_dates))
+            self._updates[table.mart.name] = table.conform(screened)
+            violations[table.mart.name] = count_violations(screened, [RUN_DATE])
+
+        stored = lake.quarantine("broken_rules")
+        stored.write_runs(stack(violations, "mart"), run_dates)
+        # One line per run, mart, rule and column, however many rows break it.
+        self._broken = defaultdict(list)
+        for mart, rule, column, bad_rows, run_date in sorted(stored.read_runs(run_dates).collect()):
+            self._broken[run_date, mart].append(f"{bad_rows} x {rule} in {column}")
+
+    def sound_tables(self, run_date: date) -> list[TableContract]:
+        """The tables that come before the run's first broken mart."""
+        return list(takewhile(lambda table: not self._broken[run_date, table.mart.name], TABLES))
+
+    def commit(self, warehouse: Warehouse, run_date: date) -> dict[str, dict[str, int]]:
+        """Upsert the run's sound tables; then raise if a mart is broken, or else return counts."""
+        sound, of_run = self.sound_tables(run_date), F.col(RUN_DATE) == run_date
+        warehouse.create_missing(TABLES)
+        counts = warehouse.upsert_in_order(
+            [(table, self._updates[table.mart.name].where(of_run)) for table in sound]
+        )
+        if len(sound) < len(TABLES):
+            mart = TABLES[len(sound)].mart.name
+            raise BrokenContract(mart, run_date, self._broken[run_date, mart])
+        return counts
+
+
+def load_run_strictly(
+    lake: Lake, warehouse: Warehouse, run_date: date
+) -> dict[str, dict[str, int]]:
+    """Load one run's marts in order, and fail at the first that breaks its table's contract."""
+    return CheckedRuns(lake, [run_date]).commit(warehouse, run_date)
+
+
+def load_runs_strictly(lake: Lake, warehouse: Warehouse, run_dates: Sequence[date]) -> DataFrame:
     """Load the runs in date order; return each table's ``status`` and size after each run.
 
     Tables before the first broken mart are ``committed``, its own is ``rolled_back`` and later
-    ones are ``skipped``. The next run goes ahead regardless. Broken rules are logged, and kept
-    in the lake's ``broken_rules`` quarantine.
+    ones are ``skipped``. The failure is logged, and the next run goes ahead regardless.
     """
-    warehouse.create_missing(TABLES)
     if not run_dates:
+        warehouse.create_missing(TABLES)
         return report_table(lake.spark, [], _REPORT_SCHEMA)
 
-    screened = {
-        table.mart.name: table.screen(lake.gold(table.mart.table).read_runs(run_dates))
-        for table in TABLES
-    }
-    broken = _broken_rules(screened, lake, run_dates)
-    updates = [(table, table.conform(screened[table.mart.name])) for table in TABLES]
-    sizes = _table_sizes(warehouse, TABLES)
+    runs = CheckedRuns(lake, run_dates)
+    sizes = {table.mart.name: (0, 0) for table in TABLES}
     report = []
     for run_date in sorted(run_dates):
-        sound = list(takewhile(lambda table: table.mart.name not in broken[run_date], TABLES))
-        of_run = F.col(RUN_DATE) == run_date
-        warehouse.upsert_in_order(
-            [(table, rows.where(of_run)) for table, rows in updates if table in sound]
-        )
-        sizes |= _table_sizes(warehouse, sound)
-        statuses = chain(["committed"] * len(sound), ["rolled_back"], repeat("skipped"))
-        for mart, status in zip(screened, statuses):
-            report.append((run_date, mart, status, *sizes[mart]))
-            if status == "rolled_back":
-                log.error("Load %s: table %s rolled back: %s", run_date, mart, broken[run_date][mart])
+        try:
+            runs.commit(warehouse, run_date)
+        except BrokenContract as failure:
+            log.error("%s", failure)
+        for line in table_totals(warehouse).collect():
+            sizes[line.mart] = (line.table_rows, line.total_trips or 0)
+        committed = ["committed"] * len(runs.sound_tables(run_date))
+        statuses = chain(committed, ["rolled_back"], repeat("skipped"))
+        report += [(run_date, mart, status, *sizes[mart]) for mart, status in zip(sizes, statuses)]
     return report_table(lake.spark, report, _REPORT_SCHEMA)
-
-
-def _broken_rules(
-    screened: dict[str, DataFrame], lake: Lake, run_dates: Sequence[date]
-) -> dict[date, dict[str, list[str]]]:
-    """Per run and mart, a line for each broken rule and column. One job checks all runs."""
-    violations = {mart: count_violations(rows, [RUN_DATE]) for mart, rows in screened.items()}
-    stored = lake.quarantine("broken_rules")
-    stored.write_runs(stack(violations, "mart"), run_dates)
-    broken = defaultdict(dict)
-    for mart, rule, column, bad_rows, run_date in stored.read_runs(run_dates).collect():
-        broken[run_date].setdefault(mart, []).append(f"{bad_rows} x {rule} in {column}")
-    return broken
-
-
-def _table_sizes(
-    warehouse: Warehouse, tables: Sequence[TableContract]
-) -> dict[str, tuple[int, int]]:
-    totals = table_totals(warehouse, tables=tables).collect() if tables else []
-    return {line.mart: (line.table_rows, line.total_trips or 0) for line in totals}
