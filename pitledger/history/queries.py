@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitledger.history import lateness, versions
+from pitledger.history import health, lateness, versions
 from pitledger.layers import silver
 from pitledger.operators.runs import RunCalendar, run_dates
 from pitledger.schema import RUN_DATE, VOLUME
@@ -37,6 +37,11 @@ def late_entry_lag(spark: SparkSession, tables: str) -> DataFrame:
     return lateness.entry_lag(*_snapshots(spark, tables))
 
 
+def snapshot_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Each run's size and faults, with an alert where they are out of line with the run before."""
+    return health.snapshot_health(read_table(spark, tables, "trip_snapshots"))
+
+
 def _snapshots(spark: SparkSession, tables: str) -> tuple[DataFrame, RunCalendar]:
     snapshots = read_table(spark, tables, "trip_snapshots")
     return snapshots, RunCalendar(run_dates(snapshots))

@@ -57,3 +57,20 @@ SELECT (dt - dated)::INT AS lag_days, count(*) AS tickets,
 FROM first_seen WHERE dated IS NOT NULL AND dt > (SELECT min(dt) FROM trip_snapshots)
 GROUP BY lag_days
 """
+
+SNAPSHOT_HEALTH_SQL = f"""
+WITH runs AS (
+    SELECT dt, count(*) AS row_count,
+           count(*) FILTER (production_volume_bcm < 0) / count(*) AS rejected_share,
+           count(*) FILTER (production_volume_bcm IS NULL) / count(*) AS unmeasured_share,
+           count(*) FILTER ({date_sql("operation_date")} || work_shift || material_group
+               || excavator_code || excavator_model || loading_area || dumping_area
+               || supervisor_name IS NULL) / count(*) AS unkeyed_share
+    FROM trip_snapshots GROUP BY dt)
+SELECT r.*, concat_ws(',',
+           if(r.row_count < 0.95 * p.row_count, 'row_count', NULL),
+           if(r.rejected_share > p.rejected_share + 0.01, 'rejected_share', NULL),
+           if(r.unmeasured_share > p.unmeasured_share + 0.01, 'unmeasured_share', NULL),
+           if(r.unkeyed_share > p.unkeyed_share + 0.01, 'unkeyed_share', NULL)) AS alerts
+FROM runs r ASOF LEFT JOIN runs p ON r.dt > p.dt
+"""

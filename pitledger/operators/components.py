@@ -3,63 +3,76 @@
 After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions".
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.operators.joins import lookup
+from pitledger.operators.joins import substitute
 from pitledger.storage.scratch import materialise, materialise_counting
 
+# A task looks at this many Arrow batches of links at a time: by default, a million links.
+BATCHES_PER_LOT = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected ``links`` of two columns, one row per ``node`` with its ``component``.
 
     A component is named after an arbitrary one of its nodes. In each pass every node moves to
-    the neighbour with the lowest hash, and nodes that land together merge. A constant share of
-    the nodes is expected to vanish per pass, so the number of passes grows with the logarithm
-    of the graph's size, however long its chains are, and each pass has less to do than the last.
+    the lowest-hashed node that any task can connect it to, and nodes that land together merge.
+    At worst that is its lowest neighbour, by which a constant share of the nodes is expected to
+    vanish. So the passes grow with the logarithm of the graph's size, however long its chains
+    are, and each has less to do than the last.
     """
     links = materialise(links.toDF("one", "other"))
     passes = []
     remaining = True
     while remaining:
-        moves = materialise(_lowest_neighbours(links, seed=len(passes)))
+        moves = materialise(_moves(links, seed=len(passes)))
         passes.append(moves)
         links, counts = materialise_counting(_contract(links, moves), F.count("*").alias("links"))
         remaining = counts["links"] > 0
 
     components = passes.pop()
     for moves in reversed(passes):
-        components = _follow(moves, "component", components)
+        components = substitute(moves, "component", components)
     return components
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in links.columns
-        )
-    )
-    return (
-        links.select(lower_end.alias("lower_end"), F.explode(F.array("one", "other")).alias("node"))
-        .groupBy("node")
-        .agg(F.min("lower_end")["node"].alias("component"))
-    )
+def _moves(links: DataFrame, seed: int) -> DataFrame:
+    def lowest_reachable(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+        lowest = np.arange(nodes)
+        while (one != other).any():
+            np.minimum.at(lowest, np.maximum(one, other), np.minimum(one, other))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+            one, other = lowest[one], lowest[other]
+        return lowest
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in batched(batches, BATCHES_PER_LOT):
+            one, other, *hashes = pa.concat_batches(lot).columns
+            by_hash = np.argsort(np.concatenate(hashes))
+            ends = pa.concat_arrays([one, other]).take(by_hash).dictionary_encode()
+            numbers = np.empty_like(by_hash)
+            numbers[by_hash] = ends.indices
+            nodes = ends.dictionary
+            lowest = lowest_reachable(*np.split(numbers, 2), len(nodes))
+            yield pa.record_batch({"node": nodes, "component": nodes.take(lowest)})
+
+    hashed = links.select("*", *(F.xxhash64(F.lit(seed), end) for end in links.columns))
+    proposals = hashed.mapInArrow(propose, links.toDF("node", "component").schema)
+    best = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))
+    return proposals.groupBy("node").agg(best["component"].alias("component"))
 
 
 def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
     return (
-        _follow(_follow(links, "one", moves), "other", moves)
+        substitute(substitute(links, "one", moves), "other", moves)
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .distinct()
     )
-
-
-def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
-    """Replace the node in column ``name`` by the one it moved to, if it moved."""
-    return (
-        lookup(rows, moves.toDF(name, "_moved_to"), [name], "left")
-        .withColumn(name, F.coalesce("_moved_to", name))
-        .drop("_moved_to")
-    )

@@ -17,3 +17,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     aliases = {key: f"_looked_up_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def substitute(rows: DataFrame, name: str, replacements: DataFrame) -> DataFrame:
+    """In column ``name``, replace the values that a table of old and new values lists."""
+    return (
+        lookup(rows, replacements.toDF(name, "_replacement"), [name], "left")
+        .withColumn(name, F.coalesce("_replacement", name))
+        .drop("_replacement")
+    )

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pitledger.functions.aggregates import commonest
 from pitledger.operators.columns import with_known
-from pitledger.operators.joins import lookup
+from pitledger.operators.joins import lookup, substitute
 from pitledger.storage.scratch import materialise
 
+CODES = ("truck_code", "excavator_code")
+
 
 def model_conflicts(trips: DataFrame) -> DataFrame:
     """The excavator days with several models, which the warehouse refuses, and the likely model.
@@ -19,13 +21,7 @@ def model_conflicts(trips: DataFrame) -> DataFrame:
         with_known(trips, *day).groupBy(*day, "excavator_model").agg(F.count("*").alias("trips"))
     )
     conflicts = models.groupBy(*day).count().where(F.col("count") > 1).select(*day)
-    usual = (
-        models.groupBy("excavator_code", "excavator_model")
-        .agg(F.sum("trips").alias("trips"))
-        .groupBy("excavator_code")
-        .agg(commonest("excavator_model", "trips").alias("usual_model"))
-    )
-    return lookup(lookup(models, conflicts, day), usual, ["excavator_code"])
+    return lookup(lookup(models, conflicts, day), _usual_models(models), ["excavator_code"])
 
 
 def spelling_variants(trips: DataFrame) -> DataFrame:
@@ -36,7 +32,7 @@ def spelling_variants(trips: DataFrame) -> DataFrame:
     """
     plain = F.upper(F.regexp_replace("spelling", "[^A-Za-z0-9]", ""))
     spellings = materialise(
-        trips.unpivot([], ["truck_code", "excavator_code"], "column_name", "spelling")
+        trips.unpivot([], list(CODES), "column_name", "spelling")
         .groupBy("column_name", "spelling")
         .agg(plain.alias("plain_code"), F.count("*").alias("trips"))
     )
@@ -49,3 +45,30 @@ def spelling_variants(trips: DataFrame) -> DataFrame:
         .drop("ways")
     )
     return lookup(spellings, usual, machine)
+
+
+def repair(trips: DataFrame) -> DataFrame:
+    """The trips with every code in its usual spelling, and every excavator with its usual model.
+
+    Marts built from these count each machine once, and no excavator day repeats its key.
+    ``trips`` is read several times and should be a stored table.
+    """
+    variants = spelling_variants(trips).where(F.col("spelling") != F.col("usual_spelling"))
+    for code in CODES:
+        usual = variants.where(F.col("column_name") == code).select("spelling", "usual_spelling")
+        trips = substitute(trips, code, usual)
+    models = _usual_models(with_known(trips, "excavator_code").withColumn("trips", F.lit(1)))
+    return (
+        lookup(trips, models, ["excavator_code"], "left")
+        .withColumn("excavator_model", F.coalesce("usual_model", "excavator_model"))
+        .drop("usual_model")
+    )
+
+
+def _usual_models(sightings: DataFrame) -> DataFrame:
+    return (
+        sightings.groupBy("excavator_code", "excavator_model")
+        .agg(F.sum("trips").alias("trips"))
+        .groupBy("excavator_code")
+        .agg(commonest("excavator_model", "trips").alias("usual_model"))
+    )

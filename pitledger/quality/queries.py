@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitledger.layers import gold
 from pitledger.quality import deliveries, distances, machines, names, raw, reconciliation, tickets
 from pitledger.schema import VOLUME
+from pitledger.storage.scratch import materialise
 from pitledger.tables import read_table, read_target, read_trips
 from pitledger.warehouse.contracts import ROUTES
 
@@ -40,6 +41,11 @@ def latest_trip_entries(spark: SparkSession, tables: str) -> DataFrame:
     return tickets.latest_entries(trips)
 
 
+def impossible_truck_cycles(spark: SparkSession, tables: str) -> DataFrame:
+    """The trips after which the truck was loaded again sooner than it could have returned."""
+    return tickets.impossible_cycles(materialise(read_trips(spark, tables, *tickets.CYCLE_INPUTS)))
+
+
 def equipment_model_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """The excavator days that show several models, and the model that is likely right."""
     return machines.model_conflicts(read_trips(spark, tables, *gold.EQUIPMENT.groups))
@@ -50,6 +56,12 @@ def code_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
     return machines.spelling_variants(read_trips(spark, tables, "truck_code", "excavator_code"))
 
 
+def repaired_equipment_mart(spark: SparkSession, tables: str) -> DataFrame:
+    """The equipment mart with usual spellings and models, so that no key is repeated."""
+    trips = materialise(read_trips(spark, tables, *gold.EQUIPMENT.inputs))
+    return gold.EQUIPMENT.build(machines.repair(trips))
+
+
 def driver_name_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Truck drivers' names with their misspellings gathered under one usual name."""
     return names.name_clusters(read_trips(spark, tables, "driver_name", "truck_code"))

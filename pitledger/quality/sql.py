@@ -82,6 +82,15 @@ QUALIFY 1 = row_number() OVER (PARTITION BY trip_ref ORDER BY sample_updated_at
     production_volume_bcm DESC NULLS LAST, sampling_status NULLS LAST)
 """
 
+IMPOSSIBLE_TRUCK_CYCLES_SQL = f"""{WITH_TRIPS},
+cycles AS (
+    SELECT t.*, epoch_us(n.loaded_at) - epoch_us(t.loaded_at) AS gap
+    FROM trips t ASOF JOIN trips n ON t.truck_code = n.truck_code AND t.loaded_at < n.loaded_at)
+SELECT trip_ref, truck_code, loaded_at, hauling_distance_m, gap / 60e6 AS cycle_minutes,
+       2 * hauling_distance_m * 3.6e6 / gap AS speed_kmh
+FROM cycles WHERE cycle_minutes <= 120 AND speed_kmh > 60
+"""
+
 EQUIPMENT_MODEL_CONFLICTS_SQL = f"""{WITH_TRIPS},
 used AS (FROM trips WHERE operation_date IS NOT NULL AND excavator_code IS NOT NULL),
 usual AS (
@@ -95,7 +104,7 @@ GROUP BY operation_date, excavator_code, excavator_model, usual_model
 QUALIFY count(*) OVER (PARTITION BY operation_date, excavator_code) > 1
 """
 
-CODE_SPELLING_VARIANTS_SQL = WITH_TRIPS + union_all(
+_VARIANTS = union_all(
     f"""
     SELECT *, first_value(spelling) OVER (PARTITION BY plain_code ORDER BY trips DESC, spelling)
                AS usual_spelling
@@ -108,6 +117,24 @@ CODE_SPELLING_VARIANTS_SQL = WITH_TRIPS + union_all(
     """
     for name in ("truck_code", "excavator_code")
 )
+CODE_SPELLING_VARIANTS_SQL = WITH_TRIPS + _VARIANTS
+
+REPAIRED_EQUIPMENT_MART_SQL = f"""{WITH_TRIPS},
+variants AS MATERIALIZED ({_VARIANTS}),
+respelt AS (
+    SELECT operation_date, coalesce(e.usual_spelling, excavator_code) AS code, excavator_model,
+           coalesce(t.usual_spelling, truck_code) AS truck, production_volume_bcm AS volume
+    FROM trips
+    LEFT JOIN variants e ON e.column_name = 'excavator_code' AND e.spelling = excavator_code
+    LEFT JOIN variants t ON t.column_name = 'truck_code' AND t.spelling = truck_code),
+usual AS (
+    SELECT code, excavator_model AS model FROM respelt WHERE model IS NOT NULL GROUP BY code, model
+    QUALIFY row_number() OVER (PARTITION BY code ORDER BY count(*) DESC, model) = 1)
+SELECT operation_date, code AS excavator_code, coalesce(model, excavator_model) AS excavator_model,
+       sum(volume) AS total_volume_bcm, count(*) AS total_trips, avg(volume) AS avg_volume_per_trip,
+       count(DISTINCT truck) AS total_trucks_used
+FROM respelt LEFT JOIN usual USING (code) GROUP BY ALL
+"""
 
 # DuckDB's own edit distance counts bytes, so one edit is spelt out in characters.
 DRIVER_NAME_CLUSTERS_SQL = f"""{WITH_TRIPS},

@@ -1,12 +1,17 @@
-"""Trips that stand in Silver more than once."""
+"""Tickets that stand in Silver more than once, or for a trip that can't have taken place."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.functions.aggregates import sum_or_zero
+from pitledger.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from pitledger.operators.columns import with_known
+from pitledger.operators.joins import lookup
 from pitledger.operators.repeats import COPIES, count_copies
-from pitledger.schema import VOLUME
+from pitledger.operators.timeline import with_gap_to_next
+from pitledger.schema import DISTANCE, VOLUME
+
+CYCLE_INPUTS = ("trip_ref", "truck_code", "loaded_at", DISTANCE)
 
 
 def double_counted(trips: DataFrame) -> DataFrame:
@@ -53,3 +58,21 @@ def latest_entries(trips: DataFrame) -> DataFrame:
         )
         .select("trip_ref", "entries", "newest.*")
     )
+
+
+def impossible_cycles(trips: DataFrame, top_speed_kmh: float = 60) -> DataFrame:
+    """The trips whose truck was loaded again before it could have driven there and back.
+
+    Either the ticket is invented, or its truck, time or distance is mistyped. Only a next
+    loading within two hours counts. ``trips`` is read twice and should be a stored table.
+    """
+    loading = ["truck_code", "at"]
+    timed = with_known(trips.withColumn("at", F.unix_micros("loaded_at")), *loading)
+    gaps = with_gap_to_next(timed.select(*loading).distinct(), *loading, 2 * MICROS_PER_HOUR)
+    minutes = F.col("gap") / MICROS_PER_MINUTE
+    speed = 2 * F.col(DISTANCE) * (MICROS_PER_HOUR / 1000) / F.col("gap")
+    return (
+        lookup(timed, gaps, loading)
+        .where(speed > top_speed_kmh)
+        .select(*CYCLE_INPUTS, minutes.alias("cycle_minutes"), speed.alias("speed_kmh"))
+    )

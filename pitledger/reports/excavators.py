@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitledger.functions.aggregates import sum_or_zero
-from pitledger.functions.dates import MICROS_PER_HOUR, operation_month
+from pitledger.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, operation_month
 from pitledger.functions.numbers import comparable
+from pitledger.functions.shifts import (
+    SHIFT_HOURS,
+    micros_outside_shift,
+    shift_end_micros,
+    shift_start_micros,
+)
 from pitledger.operators.columns import with_known
 from pitledger.operators.joins import lookup
 from pitledger.operators.timeline import in_time_blocks
@@ -90,3 +96,26 @@ def idle_spells(trips: DataFrame, min_days: int = 3) -> DataFrame:
         )
         .where(F.col("idle_days") >= min_days)
     )
+
+
+def shift_change_losses(trips: DataFrame) -> DataFrame:
+    """Per month, excavator and shift: the mean minutes before the first load and after the last.
+
+    ``loading_share`` is the part of the shift that lies between those two loads. Loadings outside
+    their shift's hours are mistyped, and don't count.
+    """
+    loaded = F.unix_micros("loaded_at")
+    shifts = (
+        with_known(trips, "excavator_code")
+        .where(F.col("work_shift").isin(*SHIFT_HOURS) & (micros_outside_shift() == 0))
+        .groupBy("operation_date", "excavator_code", "work_shift")
+        .agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"))
+    )
+    start, end = shift_start_micros(), shift_end_micros()
+    first, last = F.col("first"), F.col("last")
+    return shifts.groupBy(operation_month(), "excavator_code", "work_shift").agg(
+        F.count("*").alias("shifts"),
+        F.avg((first - start) / MICROS_PER_MINUTE).alias("late_start_minutes"),
+        F.avg((end - last) / MICROS_PER_MINUTE).alias("early_finish_minutes"),
+        F.avg((last - first) / (end - start)).alias("loading_share"),
+    )

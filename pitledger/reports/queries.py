@@ -52,6 +52,11 @@ def excavator_idle_spells(spark: SparkSession, tables: str) -> DataFrame:
     return excavators.idle_spells(read_trips_with_repeats(spark, tables))
 
 
+def shift_change_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """How late each excavator starts loading in a shift, and how early it stops."""
+    return excavators.shift_change_losses(read_trips_with_repeats(spark, tables))
+
+
 def truck_utilisation(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly use and output of each truck."""
     columns = ("operation_date", "truck_code", "work_shift", VOLUME, DISTANCE)

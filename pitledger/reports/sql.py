@@ -116,6 +116,20 @@ FROM pauses JOIN (SELECT DISTINCT operation_date FROM active)
 GROUP BY ALL HAVING idle_days >= 3
 """
 
+SHIFT_CHANGE_LOSSES_SQL = f"""{WITH_TRIPS},
+loadings AS (
+    SELECT *, (epoch_us(loaded_at) - epoch_us(operation_date)) / 60e6
+              - CASE work_shift WHEN 'DAY' THEN 360 WHEN 'NIGHT' THEN 1080 END AS minute
+    FROM trips WHERE excavator_code IS NOT NULL),
+spans AS (
+    SELECT operation_date, excavator_code, work_shift, min(minute) AS began, max(minute) AS ended
+    FROM loadings WHERE minute BETWEEN 0 AND 720 GROUP BY ALL)
+SELECT {MONTH} AS month, excavator_code, work_shift, count(*) AS shifts,
+       avg(began) AS late_start_minutes, avg(720 - ended) AS early_finish_minutes,
+       avg(ended - began) / 720 AS loading_share
+FROM spans GROUP BY ALL
+"""
+
 TRUCK_UTILISATION_SQL = f"""{WITH_TRIPS},
 used AS (
     SELECT *, {MONTH} AS month FROM trips WHERE operation_date NOTNULL AND truck_code NOTNULL),

@@ -1,6 +1,6 @@
 """How the trucks are used. The marts only count them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.functions.aggregates import sum_or_zero
@@ -8,7 +8,7 @@ from pitledger.functions.dates import MICROS_PER_MINUTE, days_of_month, operatio
 from pitledger.operators.columns import with_known
 from pitledger.operators.joins import lookup
 from pitledger.operators.running import distribution, quantile
-from pitledger.operators.timeline import in_time_blocks
+from pitledger.operators.timeline import with_gap_to_next
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
 from pitledger.storage.scratch import materialise
 
@@ -56,16 +56,8 @@ def cycle_times(trips: DataFrame, longest_minutes: int = 120) -> DataFrame:
         .groupBy("truck_code", F.unix_micros("loaded_at").alias("at"), *ROUTE)
         .agg(F.count("*").alias("trips"))
     )
-    later = (
-        Window.partitionBy("truck_code", "block")
-        .orderBy(F.desc("at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    cycles = (
-        in_time_blocks(loadings, "at", longest)
-        .withColumn("gap", F.min("at").over(later) - F.col("at"))
-        .where(~F.col("borrowed") & (F.col("gap") <= longest))
-        .withColumn("minutes", F.col("gap") / MICROS_PER_MINUTE)
+    cycles = with_gap_to_next(loadings, "truck_code", "at", longest).withColumn(
+        "minutes", F.col("gap") / MICROS_PER_MINUTE
     )
     count = F.sum("occurrences")
     return (

@@ -9,13 +9,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitledger.schema import FILE_COLUMNS
+from pitledger.operators.columns import with_known
 from pitledger.sources import xlsx
 from pitledger.sources.sheets import HEADER_ROW, ROWS_PER_BLOCK, file_columns
+from pitledger.storage.files import empty_files
 from pitledger.storage.scratch import materialise
 
 # The cell reader travels with the task, so executors don't need this package installed.
@@ -58,9 +59,17 @@ def read_workbooks(
                 for block in blocks_of(content.as_py()):
                     yield pa.RecordBatch.from_pylist([{"path": path.as_py(), **block}], _OPENED)
 
-    files = spark.read.format("binaryFile").load(str(folder)).select("path", "content")
-    opened = materialise(files.mapInArrow(open_files, from_arrow_schema(_OPENED))).select(
-        *file_columns("path"), "header", "rows", "error"
+    observed = Observation()
+    scan = spark.read.format("binaryFile").load(str(folder)).select("path", "content")
+    opened = materialise(
+        scan.observe(observed, F.count("*").alias("files")).mapInArrow(
+            open_files, from_arrow_schema(_OPENED)
+        )
+    )
+    skipped = empty_files(spark, str(folder), observed.get["files"])
+    empty = pa.Table.from_pylist([{"path": url, "error": "empty file"} for url in skipped], _OPENED)
+    failed = with_known(opened, "error").unionByName(spark.createDataFrame(empty))
+    return (
+        opened.where(F.isnull("error")).select(*file_columns("path"), "header", "rows"),
+        failed.select(*file_columns("path"), "error"),
     )
-    blocks = opened.where(F.col("error").isNull()).drop("error")
-    return blocks, opened.where(F.col("error").isNotNull()).select(*FILE_COLUMNS, "error")

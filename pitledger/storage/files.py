@@ -17,6 +17,24 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
+def empty_files(spark: SparkSession, folder: str, files_read: int) -> list[str]:
+    """The URLs of a folder's files of no bytes, which Spark's readers skip without a word.
+
+    The files are gone through only if the folder holds more than a reader has found.
+    """
+    file_system, located = _locate(spark, folder)
+    if not file_system.isDirectory(located):
+        return []
+    if file_system.getContentSummary(located).getFileCount() == files_read:
+        return []
+    empty = (status.getPath() for status in file_system.listStatus(located) if not status.getLen())
+    return [
+        path.toUri().toString()
+        for path in empty
+        if file_system.isFile(path) and not path.getName().startswith(("_", "."))
+    ]
+
+
 def escape_glob(path: str) -> str:
     """``path`` in the form that Spark's readers, which expand patterns, take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
