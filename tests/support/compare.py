@@ -5,7 +5,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from pitledger.catalogue import Query
+from pitledger.concurrency import run_each
 
 
 def run_sql(statement: str, tables: Path) -> pa.Table:
@@ -17,6 +20,21 @@ def run_sql(statement: str, tables: Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Query, statement: str, *folders: Path
+) -> None:
+    """A query agrees with a statement on each folder of tables. The folders run side by side."""
+
+    def check(tables: Path) -> None:
+        try:
+            assert_matches_sql(query(spark, str(tables)), statement, tables)
+        except Exception as error:
+            error.add_note(f"on the tables in {tables}")
+            raise
+
+    run_each(spark, check, folders)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, tables: Path) -> None:
     """The same columns, types and rows, in any order."""
     assert_same_table(result.toArrow(), run_sql(statement, tables))
@@ -24,8 +42,7 @@ def assert_matches_sql(result: DataFrame, statement: str, tables: Path) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_utc(actual), _in_utc(expected)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
