@@ -18,6 +18,9 @@ QUANTILE_ACCURACY = 2000
 # A frequent-items sketch with this many counters is off by less than 0.03% of all trips.
 ROUTE_COUNTERS = 10_000
 
+# The tasks' sketches first merge in this many lots, so no one task has to merge them all.
+MERGE_LOTS = 256
+
 
 def daily_fleet_sketches(trips: DataFrame) -> DataFrame:
     """Per day and material group: its trips, and a sketch each of its trucks, excavators, drivers.
@@ -69,13 +72,19 @@ def busiest_routes(trips: DataFrame, share: float = 0.005) -> DataFrame:
     The cut lies a tenth below ``share``, so the sketch's error can't make it miss a route.
     """
     cut = 0.9 * share
-    most_frequent = F.call_function(
-        "approx_top_k", F.to_json(F.struct(*ROUTE)), F.lit(round(2 / cut)), F.lit(ROUTE_COUNTERS)
-    )
+    item, counters = F.to_json(F.struct(*ROUTE)), F.lit(ROUTE_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", item, counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    most_frequent = F.call_function("approx_top_k_estimate", merged, F.lit(round(2 / cut)))
     route = F.from_json("item", "loading_area string, dumping_area string")
     return (
         with_known(trips, *ROUTE)
-        .agg(F.count("*").alias("all_trips"), most_frequent.alias("routes"))
+        .withColumn("lot", F.spark_partition_id() % MERGE_LOTS)
+        .groupBy("lot")
+        .agg(F.count("*").alias("trips"), sketch.alias("sketch"))
+        # Without a group, Spark would also merge where there is no sketch, and fail.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("trips").alias("all_trips"), most_frequent.alias("routes"))
         .select("all_trips", F.inline("routes"))
         .where(F.col("count") >= cut * F.col("all_trips"))
         .withColumn("route", route)

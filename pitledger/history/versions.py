@@ -1,6 +1,6 @@
 """Full snapshots folded into row versions, and the change log that follows from those."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitledger.operators.columns import quoted, with_known
@@ -56,44 +56,50 @@ def rows_as_of(history: DataFrame, run_date: Column) -> DataFrame:
 def ticket_changes(history: DataFrame, runs: RunCalendar) -> DataFrame:
     """Per run but the first, the tickets that it ``added``, ``changed`` or ``removed``.
 
-    For a changed ticket, ``changed_columns`` lists the columns whose set of values differs. A
-    ticket may have any number of rows, so those sets are compared by grouping, never collected.
-    ``history`` is read twice and should be a stored table.
+    Which of the three it is follows from how many of the ticket's versions are valid before and
+    after the run. For a changed ticket, ``changed_columns`` lists the columns whose set of values
+    differs. ``history`` is read twice and should be a stored table.
     """
-    run_date = F.col(RUN_DATE)
     versions = with_known(history, "trip_ref")
-    touched = (
-        versions.select("trip_ref", F.explode(F.array(*VALIDITY)).alias(RUN_DATE))
+    so_far = Window.partitionBy("trip_ref").orderBy(RUN_DATE)
+    valid, gained = F.col("valid"), F.col("gained")
+    change = F.when(valid == gained, "added").when(valid == 0, "removed").otherwise("changed")
+    changes = (
+        versions.unpivot("trip_ref", list(VALIDITY), "bound", RUN_DATE)
+        .where(F.col(RUN_DATE).isNotNull())
+        .groupBy(RUN_DATE, "trip_ref")
+        .agg(F.sum(F.when(F.col("bound") == "valid_from", 1).otherwise(-1)).alias("gained"))
+        .withColumn("valid", F.sum(gained).over(so_far))
         .where(runs.number() > 1)
-        .distinct()
+        .select(RUN_DATE, "trip_ref", change.alias("change"))
     )
+    is_changed = F.col("change") == "changed"
+    explained = _with_changed_columns(changes.where(is_changed), versions)
+    return changes.where(~is_changed).unionByName(explained, allowMissingColumns=True)
+
+
+def _with_changed_columns(changes: DataFrame, versions: DataFrame) -> DataFrame:
+    """A ticket may have any number of rows, so its values are grouped and never collected."""
+    run_date, before, after = F.col(RUN_DATE), F.col("_before"), F.col("_after")
+    names = [name for name in versions.columns if name not in ("trip_ref", *VALIDITY)]
+    types = dict(versions.dtypes)
     cells = (
-        lookup(versions, touched, ["trip_ref"])
+        lookup(versions, changes, ["trip_ref"])
         .where((F.col("valid_from") <= run_date) & _outlasts(F.date_sub(run_date, 1)))
         .select(
-            RUN_DATE,
-            F.col("trip_ref").alias("_ticket"),
+            *changes.columns,
             (F.col("valid_from") < run_date).alias("_before"),
             _outlasts(run_date).alias("_after"),
-            *(_as_text(name, kind) for name, kind in history.dtypes if name not in VALIDITY),
+            *(_as_text(name, types[name]) for name in names),
         )
-        .unpivot([RUN_DATE, "_ticket", "_before", "_after"], None, "name", "value")
+        .unpivot([*changes.columns, "_before", "_after"], None, "name", "value")
     )
-    before, after = F.col("_before"), F.col("_after")
-    on_either_side = [F.bool_or(before).alias("_before"), F.bool_or(after).alias("_after")]
+    differing = F.collect_set(F.when(before != after, F.col("name")))
     return (
-        cells.groupBy(RUN_DATE, "_ticket", "name", "value")
-        .agg(*on_either_side)
-        .groupBy(RUN_DATE, F.col("_ticket").alias("trip_ref"))
-        .agg(*on_either_side, F.collect_set(F.when(before != after, F.col("name"))).alias("names"))
-        .select(
-            RUN_DATE,
-            "trip_ref",
-            F.when(~before, "added").when(~after, "removed").otherwise("changed").alias("change"),
-            F.when(before & after, F.array_join(F.sort_array("names"), ",")).alias(
-                "changed_columns"
-            ),
-        )
+        cells.groupBy(*changes.columns, "name", "value")
+        .agg(F.bool_or(before).alias("_before"), F.bool_or(after).alias("_after"))
+        .groupBy(*changes.columns)
+        .agg(F.array_join(F.sort_array(differing), ",").alias("changed_columns"))
     )
 
 

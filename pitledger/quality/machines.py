@@ -54,15 +54,29 @@ def repair(trips: DataFrame) -> DataFrame:
     ``trips`` is read several times and should be a stored table.
     """
     variants = spelling_variants(trips).where(F.col("spelling") != F.col("usual_spelling"))
-    for code in CODES:
-        usual = variants.where(F.col("column_name") == code).select("spelling", "usual_spelling")
-        trips = substitute(trips, code, usual)
-    models = _usual_models(with_known(trips, "excavator_code").withColumn("trips", F.lit(1)))
-    return (
-        lookup(trips, models, ["excavator_code"], "left")
-        .withColumn("excavator_model", F.coalesce("usual_model", "excavator_model"))
-        .drop("usual_model")
+
+    def respelt(rows: DataFrame, code: str) -> DataFrame:
+        of_code = variants.where(F.col("column_name") == code)
+        return substitute(rows, code, of_code.select("spelling", "usual_spelling"))
+
+    sightings = (
+        with_known(trips, "excavator_code")
+        .groupBy("excavator_code", "excavator_model")
+        .agg(F.count("*").alias("trips"), F.col("excavator_code").alias("as_typed"))
+    )
+    sightings = materialise(respelt(sightings, "excavator_code"))
+    excavators = (
+        lookup(sightings, _usual_models(sightings), ["excavator_code"])
+        .select("as_typed", "excavator_code", "usual_model")
+        .distinct()
+        .toDF("excavator_code", "usual_code", "usual_model")
     )
+    repairs = {
+        "excavator_code": F.col("usual_code"),
+        "excavator_model": F.coalesce("usual_model", "excavator_model"),
+    }
+    repaired = lookup(respelt(trips, "truck_code"), excavators, ["excavator_code"], "left")
+    return repaired.withColumns(repairs).select(*trips.columns)
 
 
 def _usual_models(sightings: DataFrame) -> DataFrame:

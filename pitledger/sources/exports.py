@@ -59,7 +59,7 @@ def split_content(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     plain_ends = F.replace(F.concat("content", line_end), F.lit("\r\n"), line_end)
     return (
         files.withColumn("lines", F.split(plain_ends, "\n"))
-        .withColumn("header", _header(F.get(lines, header_row - 1)))
+        .withColumn("header", _header(F.get(lines, header_row - 1), header_row))
         .withColumn("body", F.slice(lines, header_row + 1, F.size(lines)))
         .drop("content", "lines")
     )
@@ -87,7 +87,7 @@ def _line_blocks(lines: DataFrame, header_row: int) -> DataFrame:
     )
     line = F.regexp_replace("text", r"\r\z", "")
     headers = numbered.where((F.col("split") == 0) & (F.col("number") == header_row)).select(
-        "path", *file_columns("path"), _header(line).alias("header")
+        "path", *file_columns("path"), _header(line, header_row).alias("header")
     )
     body = numbered.where((F.col("split") > 0) | (F.col("number") > header_row))
     return lookup(body, headers, ["path"]).select(
@@ -95,6 +95,6 @@ def _line_blocks(lines: DataFrame, header_row: int) -> DataFrame:
     )
 
 
-def _header(line: Column) -> Column:
-    names = F.ltrim(line, F.lit(_BYTE_ORDER_MARK))
+def _header(line: Column, number: int) -> Column:
+    names = F.ltrim(line, F.lit(_BYTE_ORDER_MARK)) if number == 1 else line
     return F.when(names != "", csv_cells(names)).otherwise(F.array())

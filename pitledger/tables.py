@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitledger.concurrency import run_each
 from pitledger.layers import silver
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract
@@ -48,5 +47,4 @@ def copy_targets(
     tables: str, warehouse: Warehouse, copied: Sequence[TableContract] = TABLES
 ) -> None:
     """Start a warehouse from copies of the ``wh_*`` tables, which themselves never change."""
-    spark = warehouse.spark
-    run_each(spark, lambda table: warehouse.adopt(table, read_target(spark, tables, table)), copied)
+    warehouse.adopt([(table, read_target(warehouse.spark, tables, table)) for table in copied])

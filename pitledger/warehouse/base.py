@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitledger.concurrency import attempt_each
 from pitledger.warehouse.contracts import TableContract
 
+TableRows = tuple[TableContract, DataFrame]
+
 
 @dataclass(frozen=True)
 class StagedUpsert:
@@ -35,14 +37,12 @@ class Warehouse(ABC):
     def stage(self, contract: TableContract, updates: DataFrame) -> StagedUpsert:
         """Prepare the upsert of typed rows with unique, non-null keys."""
 
-    def adopt(self, contract: TableContract, rows: DataFrame) -> None:
-        """Start a table from the rows of one that already keeps its contract."""
-        self.create_missing([contract])
-        self.upsert_in_order([(contract, rows)])
+    def adopt(self, tables: Sequence[TableRows]) -> None:
+        """Start new tables from rows that already keep their contracts."""
+        self.create_missing([contract for contract, _ in tables])
+        self.upsert_in_order(tables)
 
-    def upsert_in_order(
-        self, updates: Sequence[tuple[TableContract, DataFrame]]
-    ) -> dict[str, dict[str, int]]:
+    def upsert_in_order(self, updates: Sequence[TableRows]) -> dict[str, dict[str, int]]:
         """Stage all upserts side by side, then commit them one by one; return counts per mart.
 
         At the first table that fails, the error is raised. The tables before it stay committed,

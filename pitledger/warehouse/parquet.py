@@ -9,7 +9,7 @@ from pitledger.concurrency import run_each
 from pitledger.operators.upsert import ACTIONS, upsert
 from pitledger.storage.lake import Lake
 from pitledger.storage.versions import VersionedTable
-from pitledger.warehouse.base import StagedUpsert, Warehouse
+from pitledger.warehouse.base import StagedUpsert, TableRows, Warehouse
 from pitledger.warehouse.contracts import TableContract
 
 
@@ -29,8 +29,11 @@ class ParquetWarehouse(Warehouse):
         """The stored versions of one table."""
         return VersionedTable(self.spark, f"{self.folder}/{contract.mart.table}", contract.schema)
 
-    def adopt(self, contract: TableContract, rows: DataFrame) -> None:
-        self.table(contract).replace(rows.to(contract.schema))
+    def adopt(self, tables: Sequence[TableRows]) -> None:
+        def copy(contract: TableContract, rows: DataFrame) -> None:
+            self.table(contract).replace(rows.to(contract.schema))
+
+        run_each(self.spark, lambda table: copy(*table), tables)
 
     def create_missing(self, contracts: Sequence[TableContract]) -> None:
         missing = [table for table in map(self.table, contracts) if not table.finished()]

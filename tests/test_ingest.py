@@ -133,6 +133,11 @@ class TestWorkbooks:
         assert values(lake.bronze.read(RUN), "trip_ref") == [1]
         assert values(lake.quarantine("unreadable_files").read(RUN), "file_id") == [2, 3, 4]
 
+    @pytest.mark.parametrize("files", [{}, {"1.xlsx": b""}, {"1.xlsx": trip_workbook([])}])
+    def test_a_folder_without_records_is_refused(self, lake, tmp_path, files):
+        with pytest.raises(UnusableInput):
+            bronze.ingest_workbooks(land(tmp_path / "landing", files), lake, RUN)
+
 
 def test_one_run_of_a_parquet_table_can_be_ingested(lake, tmp_path):
     source = tmp_path / "snapshots.parquet"
