@@ -21,12 +21,8 @@ from pitledger.storage.scratch import materialise
 FEATURES = ("production_activity", *ROUTE)
 INPUTS = ("trip_ref", "operation_date", *FEATURES, "material_group")
 
-EVIDENCE = (
-    ("production_activity",),
-    ("loading_area",),
-    ("dumping_area",),
-    ("production_activity", "dumping_area"),
-)
+ACTIVITY = ("production_activity",)
+EVIDENCE = (ACTIVITY, ("loading_area",), ("dumping_area",), (*ACTIVITY, "dumping_area"))
 
 
 @dataclass(frozen=True)
@@ -65,10 +61,12 @@ class MaterialModel:
 def _rules(tallies: DataFrame, evidence: tuple[str, ...]) -> DataFrame:
     """Per value of the evidence, its commonest group and how far that can be trusted.
 
-    An excavator digs one material all shift, so a route's days, not its trips, are what counts
-    as independent observations.
+    The activity says what is being dug, so its rule is taken at face value, however rare it is.
+    An area's rule must beat that beyond doubt. An excavator digs one material all shift, so a
+    route's days, not its trips, are what counts as independent observations.
     """
-    reliability = _wilson_lower_bound(F.max("trips") / F.sum("trips"), F.sum("days"))
+    share = F.max("trips") / F.sum("trips")
+    reliability = share if evidence == ACTIVITY else _wilson_lower_bound(share, F.sum("days"))
     rule = F.struct(
         reliability.alias("reliability"), commonest("material_group", "trips").alias("group")
     )

@@ -20,7 +20,8 @@ def shortest_chains(trips: DataFrame) -> DataFrame:
     """Per origin and area that it reaches: the ``fewest_legs`` and the ``shortest_m`` of any chain.
 
     A leg is as long as its trips' mean distance. This is Bellman-Ford from all origins at once,
-    in which only the rows that just improved travel on, until none does.
+    in which only the rows that just improved travel on, until none does. They travel a few legs
+    before they are held against all that is known, so a long chain's last steps are cheap.
     """
     legs = _legs(trips.where(F.col(DISTANCE) > 0), F.avg(DISTANCE).alias("metres"))
     stays = legs.select(F.explode(F.array("area", "next_area")).alias("area")).distinct()
@@ -34,33 +35,46 @@ def shortest_chains(trips: DataFrame) -> DataFrame:
     )
     improving = True
     while improving:
+        explored = best.where("improved")
         for _ in range(STEPS_PER_WRITE):
-            best = _extend_chains(best, moves)
-        best, counts = materialise_counting(best, F.count_if("improved").alias("improved"))
+            explored = _extend_chains(explored, moves)
+        known = best.withColumns({"known": F.lit(True), "improved": F.lit(False)})
+        merged = _best_chains(known.unionByName(explored.withColumn("known", F.lit(False))))
+        best, counts = materialise_counting(merged, F.count_if("improved").alias("improved"))
         improving = counts["improved"] > 0
     return best.where(F.col("fewest_legs") > 0).drop("improved")
 
 
-def _extend_chains(best: DataFrame, moves: DataFrame) -> DataFrame:
+def _extend_chains(chains: DataFrame, moves: DataFrame) -> DataFrame:
     """One step. Each area has a move of no legs to itself, which carries the known best along."""
     stayed = F.col("legs") == 0
-    legs, metres = F.col("fewest_legs") + F.col("legs"), F.col("shortest_m") + F.col("metres")
-
-    def is_new_best(cost: Column) -> Column:
-        return ~F.min(cost).eqNullSafe(F.min(F.when(stayed, cost)))
-
-    return (
-        lookup(best, moves, ["area"])
+    return _best_chains(
+        lookup(chains, moves, ["area"])
         .where(stayed | F.col("improved"))
-        .groupBy("origin", F.col("next_area").alias("area"))
-        .agg(
-            F.min(legs).alias("fewest_legs"),
-            F.min(metres).alias("shortest_m"),
-            (is_new_best(legs) | is_new_best(metres)).alias("improved"),
+        .select(
+            "origin",
+            F.col("next_area").alias("area"),
+            (F.col("fewest_legs") + F.col("legs")).alias("fewest_legs"),
+            (F.col("shortest_m") + F.col("metres")).alias("shortest_m"),
+            stayed.alias("known"),
+            (~stayed).alias("improved"),
         )
     )
 
 
+def _best_chains(chains: DataFrame) -> DataFrame:
+    """Per origin and area, the least costs, and whether they have yet to travel on.
+
+    They have if they beat the ``known`` ones, unless all their chains have done so already.
+    """
+    costs = ("fewest_legs", "shortest_m")
+    fewer, shorter = (~F.min(c).eqNullSafe(F.min(F.when(F.col("known"), F.col(c)))) for c in costs)
+    return chains.groupBy("origin", "area").agg(
+        *(F.min(cost).alias(cost) for cost in costs),
+        (F.bool_or("improved") & (fewer | shorter)).alias("improved"),
+    )
+
+
 def origin_shares(trips: DataFrame, steps: int = 20) -> DataFrame:
     """Per area that receives ore, the ``share`` of it that came from each origin.
 

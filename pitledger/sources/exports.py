@@ -4,9 +4,8 @@ Spark's CSV reader can neither skip title lines nor follow a column order that c
 to file, so exports are read as text and cut into cells by SQL expressions.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from pitledger.functions.text import csv_cells
 from pitledger.operators.joins import lookup
@@ -18,39 +17,26 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_exports(spark: SparkSession, folder: str, header_row: int = HEADER_ROW) -> DataFrame:
-    """The sheet blocks of all exports in a folder."""
-    return text_blocks(scan_texts(spark.read, folder), header_row)
-
-
-def scan_texts(
-    reader: DataFrameReader | DataStreamReader,
+def read_exports(
+    spark: SparkSession,
     folder: str,
+    header_row: int = HEADER_ROW,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The ``text`` of a folder's exports with their ``path``, as a batch or as a stream.
+    """The sheet blocks of all exports in a folder.
 
-    A file up to ``whole_file_bytes`` is one row with a null ``split``, and needs no shuffle later
-    on. A larger one is read by many tasks, as one row per line with the offset of the task's
-    ``split``, so one huge export is no slower than many small ones.
+    Files up to ``whole_file_bytes`` are read in one piece, which needs no shuffle. Larger ones
+    are split over many tasks, so one huge export is no slower than many small ones.
     """
-    path = F.col("_metadata.file_path").alias("path")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    files = reader.text(str(folder), wholetext=True).where(is_small)
-    lines = reader.text(str(folder), wholetext=False, lineSep="\n").where(~is_small)
-    return (
-        lines.select(path, "value", F.col("_metadata.file_block_start").alias("split"))
-        .unionByName(files.select(path, "value"), allowMissingColumns=True)
-        .withColumnRenamed("value", "text")
+    small_files = (
+        spark.read.text(str(folder), wholetext=True)
+        .where(is_small)
+        .select(*file_columns("_metadata.file_path"), F.col("value").alias("content"))
     )
-
-
-def text_blocks(texts: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """The sheet blocks of a batch of :func:`scan_texts`."""
-    is_whole = F.isnull("split")
-    files = texts.where(is_whole).select(*file_columns("path"), F.col("text").alias("content"))
-    from_lines = _line_blocks(texts.where(~is_whole), header_row)
-    return content_blocks(files, header_row).unionByName(from_lines)
+    blocks = content_blocks(small_files, header_row)
+    lines = read_lines(spark, str(folder)).where(~is_small)
+    return blocks if lines.isEmpty() else blocks.unionByName(line_blocks(lines, header_row))
 
 
 def split_content(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
@@ -76,16 +62,25 @@ def content_blocks(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     )
 
 
-def _line_blocks(lines: DataFrame, header_row: int) -> DataFrame:
-    """Lines are numbered within their split only, so no task sees more of a file than that.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of exports, for :func:`line_blocks`. A carriage return alone ends no line."""
+    return spark.read.text(paths, lineSep="\n")
+
 
-    The title lines and the header must therefore lie within the file's first split.
+def line_blocks(lines: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """The sheet blocks of exports that are read line by line.
+
+    Lines are numbered within their split only, so no task sees more of a file than that. The
+    title lines and the header must therefore lie within the file's first split.
     """
     in_split = Window.partitionBy("path", "split").orderBy("scan_order")
-    numbered = lines.withColumn("scan_order", F.monotonically_increasing_id()).withColumn(
-        "number", F.row_number().over(in_split)
-    )
-    line = F.regexp_replace("text", r"\r\z", "")
+    numbered = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("scan_order"),
+    ).withColumn("number", F.row_number().over(in_split))
+    line = F.regexp_replace("value", r"\r\z", "")
     headers = numbered.where((F.col("split") == 0) & (F.col("number") == header_row)).select(
         "path", *file_columns("path"), _header(line, header_row).alias("header")
     )

@@ -60,12 +60,12 @@ def read_workbooks(
                     yield pa.RecordBatch.from_pylist([{"path": path.as_py(), **block}], _OPENED)
 
     observed = Observation()
-    scan = spark.read.format("binaryFile").load(str(folder)).select("path", "content")
-    opened = materialise(
-        scan.observe(observed, F.count("*").alias("files")).mapInArrow(
-            open_files, from_arrow_schema(_OPENED)
-        )
+    files = (
+        spark.read.load(str(folder), "binaryFile")
+        .select(F.col("_metadata.file_path").alias("path"), "content")
+        .observe(observed, F.count("*").alias("files"))
     )
+    opened = materialise(files.mapInArrow(open_files, from_arrow_schema(_OPENED)))
     skipped = empty_files(spark, str(folder), observed.get["files"])
     empty = pa.Table.from_pylist([{"path": url, "error": "empty file"} for url in skipped], _OPENED)
     failed = with_known(opened, "error").unionByName(spark.createDataFrame(empty))

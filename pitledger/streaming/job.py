@@ -8,13 +8,15 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State grows with the trips, so it belongs on the executors' disks and not on their heaps.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State grows with the trips, so it belongs on the executors' disks and not on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A held batch is read only a few times, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # Starting a job changes the session's settings for a moment, so jobs start one at a time.
@@ -36,7 +38,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` so often, as in '1 minute', or else stop when all is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _STARTING, _state_settings(self.stream.sparkSession):
+        with _STARTING, _stream_settings(self.stream.sparkSession):
             return (
                 self.stream.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -52,11 +54,11 @@ class StreamJob:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, while a query starts and copies them."""
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    added = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, STREAM_SETTINGS[name])
     try:
         yield
     finally:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.layers import silver
+from pitledger.operators.columns import with_known
 from pitledger.schema import RAW_TRIP_TYPES, VOLUME, ddl
-from pitledger.sources.exports import scan_texts, text_blocks
-from pitledger.sources.sheets import FURTHER_CELLS, trip_cells, type_cells
+from pitledger.sources.exports import WHOLE_FILE_BYTES, content_blocks, line_blocks, read_lines
+from pitledger.sources.sheets import FURTHER_CELLS, file_columns, trip_cells, type_cells
+from pitledger.storage.files import escape_glob
 from pitledger.streaming.job import StreamJob, held
 from pitledger.streaming.repeats import first_arrivals
 from pitledger.streaming.tables import BatchLog
@@ -14,6 +16,7 @@ from pitledger.streaming.tables import BatchLog
 # Exports are small, so a batch takes many more of them than it would take Parquet files.
 EXPORTS_PER_BATCH = 50_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BRONZE_TYPES = {
     "file_id": "bigint",
     "file_name": "string",
@@ -23,7 +26,11 @@ _BRONZE_TYPES = {
 
 
 def ingest_exports(
-    spark: SparkSession, landing: str, folder: str, files_per_batch: int = EXPORTS_PER_BATCH
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    files_per_batch: int = EXPORTS_PER_BATCH,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamJob:
     """Append the records of each export that lands in a folder to Bronze, exactly once.
 
@@ -31,13 +38,34 @@ def ingest_exports(
     table always has all trip columns, and keeps other cells in a map.
     """
     bronze = BatchLog(spark, f"{folder}/bronze", ddl(_BRONZE_TYPES))
-    arrivals = scan_texts(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(str(landing), "binaryFile", _FILE_SCHEMA)
+    url, is_small = F.col("_metadata.file_path").alias("url"), F.col("length") <= whole_file_bytes
+    small_files = files.where(is_small).select(url, F.col("content").cast("string"))
+    # A large file enters the stream as its path alone, so that many tasks can then read it.
+    large_files = files.where(~is_small).select("path")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with held(batch):
+            bronze.append(type_cells(trip_cells(_blocks_of(batch))), batch_id)
+
+    arrivals = small_files.unionByName(large_files, allowMissingColumns=True)
+    return StreamJob(arrivals, folder, write_batch, bronze.read)
 
-    def write_batch(texts: DataFrame, batch_id: int) -> None:
-        with held(texts):
-            bronze.append(type_cells(trip_cells(text_blocks(texts))), batch_id)
 
-    return StreamJob(arrivals, folder, write_batch, bronze.read)
+def _blocks_of(batch: DataFrame) -> DataFrame:
+    """The sheet blocks of a batch of files.
+
+    If one file's name looks like a pattern, as 'log [1].csv' does, Spark delivers all files of
+    its batch more than once. So each is taken only once here.
+    """
+    small_files = with_known(batch, "url").dropDuplicates(["url"])
+    blocks = content_blocks(small_files.select(*file_columns("url"), "content"))
+    large_files = with_known(batch, "path").select("path").distinct().collect()
+    if not large_files:
+        return blocks
+    lines = read_lines(batch.sparkSession, [escape_glob(row.path) for row in large_files])
+    return blocks.unionByName(line_blocks(lines))
 
 
 def records_per_file(bronze: DataFrame) -> DataFrame:

@@ -182,6 +182,25 @@ def test_held_out_trips_inform_no_model(spark):
     assert estimates == pytest.approx([10.0] * 5, rel=0.05)
 
 
+def test_an_area_settles_a_vague_activity_but_does_not_overrule_a_clear_one(spark):
+    def on_days(days: range, activity: str, area: str, group: str | None) -> list[dict]:
+        cells = {"production_activity": activity, "dumping_area": area, "material_group": group}
+        return [trip(operation_date=f"2026-07-{day}", **cells) for day in days]
+
+    trips = [
+        *on_days(range(1, 31), "GENERAL", "CRUSHER", "ORE"),
+        *on_days(range(1, 29), "GENERAL", "DUMP", "OVERBURDEN"),
+        *on_days(range(1, 2), "PIT CLEANING", "DUMP", "MUD"),
+        *on_days(range(1, 2), "GENERAL", "DUMP", None),
+        *on_days(range(1, 2), "PIT CLEANING", "DUMP", ""),
+    ]
+    filled = materials.backtest_and_fill(clean_trips(spark, trips), date(2026, 8, 1))
+    assert rows(filled, "production_activity", "estimated_group") == [
+        ("GENERAL", "OVERBURDEN"),
+        ("PIT CLEANING", "MUD"),
+    ]
+
+
 def test_the_forecast_learns_a_quiet_weekday(spark):
     start = date(2026, 9, 7)
     days = [start - timedelta(ago) for ago in range(1, 85)]

@@ -9,7 +9,7 @@ from pitledger.errors import UnusableInput
 from pitledger.layers import bronze
 from pitledger.schema import DISTANCE, TRIP_COLUMNS, VOLUME
 from pitledger.sources import xlsx
-from pitledger.sources.exports import read_exports, scan_texts, text_blocks
+from pitledger.sources.exports import read_exports, read_lines
 from pitledger.sources.sheets import FURTHER_CELLS, ROWS_PER_BLOCK, trip_cells
 from tests.support.compare import assert_same_rows, rows, values
 from tests.support.odd_tables import odd_trips
@@ -94,9 +94,9 @@ class TestExports:
         in_one_piece = rows(trip_cells(read_exports(spark, folder)).drop(FURTHER_CELLS))
 
         configure("spark.sql.files.maxPartitionBytes", 8192)
-        texts = scan_texts(spark.read, folder, whole_file_bytes=1000)
-        assert len(set(values(texts, "split"))) > 8
-        assert rows(trip_cells(text_blocks(texts)).drop(FURTHER_CELLS)) == in_one_piece
+        assert read_lines(spark, folder).rdd.getNumPartitions() > 8
+        blocks = read_exports(spark, folder, whole_file_bytes=1000)
+        assert rows(trip_cells(blocks).drop(FURTHER_CELLS)) == in_one_piece
 
 
 class TestWorkbooks:
@@ -126,11 +126,11 @@ class TestWorkbooks:
     def test_damaged_files_are_reported_and_stop_nothing(self, lake, tmp_path):
         whole = trip_workbook([trip(1)])
         broken_cell = trip_workbook([trip(2), trip(3, remarks=('t="s"', "<v>999</v>"))])
-        files = {"1.xlsx": whole, "2.xlsx": whole[:500], "3.xlsx": broken_cell, "4.xlsx": b""}
+        files = {"a 1%.xlsx": whole, "2.xlsx": whole[:500], "3.xlsx": broken_cell, "a 4%.xlsx": b""}
         counts = bronze.ingest_workbooks(land(tmp_path / "landing", files), lake, RUN)
 
         assert counts == {"records_read": 1, "files_unreadable": 3}
-        assert values(lake.bronze.read(RUN), "trip_ref") == [1]
+        assert rows(lake.bronze.read(RUN), "file_name", "trip_ref") == [("a 1%.xlsx", 1)]
         assert values(lake.quarantine("unreadable_files").read(RUN), "file_id") == [2, 3, 4]
 
     @pytest.mark.parametrize("files", [{}, {"1.xlsx": b""}, {"1.xlsx": trip_workbook([])}])

@@ -1,3 +1,5 @@
+from random import Random
+
 import numpy as np
 
 from pitledger.network import flows, networks
@@ -30,6 +32,26 @@ def test_the_fewest_legs_and_the_shortest_way_may_be_different_chains(spark):
     assert (found["S04"], found["S05"], found["S12"]) == ([4, 4.0], [2, 5.0], [1, 12.0])
 
 
+def test_chains_through_a_deep_network_with_loops_match_floyd_warshall(spark):
+    random, size = Random(0), 40
+    metres = np.full((size, size), np.inf)
+    for area in range(size):
+        for other in (area + 1, area + random.randint(2, 4), area - random.randint(1, 6)):
+            if 2 <= other < size:
+                metres[area, other] = random.randint(1, 9) * (other - area) ** 2
+    legs = [(str(a), str(b), metres[a, b]) for a, b in np.argwhere(metres < np.inf)]
+
+    counts = np.where(metres < np.inf, 1, np.inf)
+    for costs in (counts, metres):
+        for via in range(size):
+            np.minimum(costs, costs[:, [via]] + costs[[via], :], out=costs)
+    expected = [
+        (str(origin), str(area), int(counts[origin, area]), metres[origin, area])
+        for origin, area in np.argwhere(metres[:2] < np.inf)
+    ]
+    assert_same_rows(rows(flows.shortest_chains(hauls(spark, legs))), expected)
+
+
 def test_origin_shares_follow_ore_through_a_loop(spark):
     areas = "PQABJ"
     legs = [("P", "A", 3.0), ("Q", "B", 1.0), ("A", "B", 9.0), ("B", "A", 7.0), ("B", "J", 2.0)]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitledger.layers import sql as layers_sql
 from pitledger.layers.metrics import report_table
 from pitledger.streaming import layers, marts, snapshots, sql
-from pitledger.streaming.job import STATE_SETTINGS, StreamJob
+from pitledger.streaming.job import STREAM_SETTINGS, StreamJob
 from pitledger.streaming.shift_close import ShiftBooks
 from pitledger.streaming.sources import snapshot_stream, trip_stream
 from pitledger.streaming.tables import KeyedTable
@@ -72,7 +72,7 @@ def test_a_rejected_row_is_quarantined_once_however_often_it_comes(spark, tmp_pa
     assert values(layers.clean_trips(stream, f"{tmp_path}/job").catch_up(), "trip_ref") == [1]
     quarantine = layers.rejected_trips(spark, f"{tmp_path}/job").read()
     assert rows(quarantine, "trip_ref", "work_shift") == [(2, "day")]
-    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+    assert not any(spark.conf.get(name, None) for name in STREAM_SETTINGS)
 
 
 def test_each_export_is_ingested_once_even_if_its_content_was_seen(spark, tmp_path):
@@ -85,6 +85,13 @@ def test_each_export_is_ingested_once_even_if_its_content_was_seen(spark, tmp_pa
     assert rows(layers.records_per_file(bronze)) == [(1, 3, 1, 6.0), (3, 3, 1, 6.0)]
 
 
+def test_a_large_export_is_streamed_beside_small_ones(spark, tmp_path):
+    files = {"log [1] 100%.csv": export([trip()] * 50), "log [2] 100%.csv": export([trip()])}
+    landing = land(tmp_path / "landing", files)
+    job = layers.ingest_exports(spark, landing, f"{tmp_path}/job", whole_file_bytes=1000)
+    assert rows(layers.records_per_file(job.catch_up()), "file_id", "records") == [(1, 50), (2, 1)]
+
+
 def test_snapshots_may_land_in_any_order_and_twice(spark, odd_tables, tmp_path):
     trips = pq.read_table(odd_tables / "trip_snapshots.parquet").to_pylist()
 
