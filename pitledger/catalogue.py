@@ -1,29 +1,21 @@
 """All jobs that run on a folder of tables, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = (
-    "layers",
-    "warehouse",
-    "plans",
-    "quality",
-    "history",
-    "reports",
-    "network",
-    "estimates",
-    "streaming",
-)
+# These only read their tables, so they also run on what a daily run has stored.
+ANALYSES = ("quality", "history", "reports", "network", "estimates")
+PACKAGES = ("layers", "warehouse", "plans", *ANALYSES, "streaming")
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [import_module(f"pitledger.{package}.queries") for package in PACKAGES]
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
+    """The public functions of the packages' ``queries`` modules."""
+    modules = [import_module(f"pitledger.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

@@ -9,16 +9,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from pitledger.catalogue import all_queries
+from pitledger.catalogue import ANALYSES, PACKAGES, all_queries
 from pitledger.errors import PitledgerError
 from pitledger.plans import backfill
 from pitledger.plans.daily import SOURCE_FORMATS, STAGES, DailyRun
-from pitledger.session import build_session, object_store_settings
+from pitledger.session import build_session, object_store_settings, size_shuffles
+from pitledger.storage import files
 from pitledger.storage.lake import Lake
 from pitledger.streaming import layers, marts, snapshots
 from pitledger.streaming.job import StreamJob
 from pitledger.streaming.shift_close import ShiftBooks
 from pitledger.streaming.sources import snapshot_stream, trip_stream
+from pitledger.tables import StoredRun
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.database import DatabaseWarehouse
 from pitledger.warehouse.parquet import ParquetWarehouse
@@ -56,6 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(args: Namespace) -> None:
     """Take one run date's sheets through Bronze, Silver and Gold into the warehouse."""
     lake = Lake(_session(args), args.lake)
+    _prepare_for(lake.spark, args.source)
     run = DailyRun(
         args.source,
         lake,
@@ -74,9 +77,21 @@ def _run(args: Namespace) -> None:
 def _replay(args: Namespace) -> None:
     """Rebuild Silver, Gold and the warehouse from all stored Bronze snapshots."""
     lake = Lake(_session(args), args.lake)
+    _prepare_for(lake.spark, lake.bronze.folder)
     print(json.dumps(backfill.replay(lake, _warehouse(args, lake))))
 
 
+def _report(args: Namespace) -> None:
+    """Run checks, reports or estimates on a stored run, and keep their results in the lake."""
+    lake = Lake(_session(args), args.lake)
+    _prepare_for(lake.spark, lake.bronze.path(args.date))
+    run = StoredRun(lake, _warehouse(args, lake), args.date, args.source)
+    analyses = all_queries(ANALYSES)
+    for name in args.names:
+        rows = lake.report(name).write(analyses[name](lake.spark, run), args.date)
+        print(f"{rows} rows in {lake.report(name).path(args.date)}")
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     job = _stream_job(_session(args), args.job, args.landing, args.folder)
@@ -88,7 +103,9 @@ def _stream(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run one query on a folder of tables."""
-    result = all_queries()[args.name](_session(args), args.tables)
+    spark = _session(args)
+    _prepare_for(spark, args.tables)
+    result = all_queries()[args.name](spark, args.tables)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -96,15 +113,20 @@ def _query(args: Namespace) -> None:
 
 
 def _list(args: Namespace) -> None:
-    """List the queries."""
-    for name, query in all_queries().items():
-        print(f"{name:30}{query.__doc__.splitlines()[0].replace('``', '')}")
+    """List the queries, with their package and purpose."""
+    for package in PACKAGES:
+        for name, query in all_queries([package]).items():
+            print(f"{name:30}{package:11}{query.__doc__.splitlines()[0].replace('``', '')}")
 
 
 def _session(args: Namespace) -> SparkSession:
     return build_session("pitledger", args.s3_endpoint and object_store_settings(args.s3_endpoint))
 
 
+def _prepare_for(spark: SparkSession, input_path: str) -> None:
+    size_shuffles(spark, files.size(spark, input_path))
+
+
 def _warehouse(args: Namespace, lake: Lake) -> Warehouse:
     if args.warehouse is None:
         return ParquetWarehouse.within(lake)
@@ -132,13 +154,16 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    run, replay = command("run", _run), command("replay", _replay)
-    for loader in (run, replay):
-        loader.add_argument("--lake", required=True, help="the root folder of the snapshots")
-        loader.add_argument("--warehouse", help="a folder or a JDBC URL (default: within the lake)")
+    run = command("run", _run)
+    replay = command("replay", _replay)
+    report = command("report", _report)
+    for each in (run, replay, report):
+        each.add_argument("--lake", required=True, help="the root folder of the snapshots")
+        each.add_argument("--warehouse", help="a folder or a JDBC URL (default: within the lake)")
+    for each in (run, report):
+        each.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
 
     run.add_argument("--source", required=True, help="the folder of delivered sheets")
-    run.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
     run.add_argument("--format", choices=SOURCE_FORMATS, default=DailyRun.source_format)
     run.add_argument("--header-row", type=int, default=DailyRun.header_row, help="counted from 1")
     run.add_argument("--strict", action="store_true", help="fail on rows that a table can't take")
@@ -148,6 +173,9 @@ def _parser() -> ArgumentParser:
     extent.add_argument("--stage", choices=STAGES, help="run this stage alone")
     extent.add_argument("--resume", action="store_true", help="skip the stages that are finished")
 
+    report.add_argument("names", nargs="+", choices=all_queries(ANALYSES), metavar="name")
+    report.add_argument("--source", help="the folder of exports, for the checks that read those")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=["exports", "snapshots", *TRIP_STREAMS])
     stream.add_argument("--landing", required=True, help="the watched folder")

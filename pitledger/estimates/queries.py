@@ -1,4 +1,4 @@
-"""The estimates on a folder of tables."""
+"""The estimates, on a folder of tables or on a stored run."""
 
 from datetime import date, timedelta
 
@@ -8,65 +8,64 @@ from pitledger.estimates import audit, forecast, materials, segments, sketches,
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
 from pitledger.storage.lake import Lake
 from pitledger.storage.scratch import materialise
-from pitledger.tables import BRONZE_TRIPS_RUN, read_trips, read_trips_with_repeats
+from pitledger.tables import Tables, read_trips, read_trips_with_repeats, run_date_of
 
-# Models are tested on the snapshot's last month, and the forecast on its last two weeks.
-LAST_MONTH = BRONZE_TRIPS_RUN.replace(day=1)
-LAST_FORTNIGHT = BRONZE_TRIPS_RUN - timedelta(days=13)
 
-
-def approx_fleet_counts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def approx_fleet_counts(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Store daily sketches below ``out``, and count machines and people from those alone."""
     trips = read_trips(spark, tables, "operation_date", "material_group", *sketches.FLEET.values())
     stored = Lake(spark, out).gold("fleet_sketches")
-    stored.write_part(sketches.daily_fleet_sketches(trips), BRONZE_TRIPS_RUN)
-    return sketches.fleet_counts(stored.read(BRONZE_TRIPS_RUN))
+    stored.write_part(sketches.daily_fleet_sketches(trips), run_date_of(tables))
+    return sketches.fleet_counts(stored.read(run_date_of(tables)))
 
 
-def approx_distance_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_distance_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Typical and extreme hauling distances per month and material group."""
     trips = read_trips(spark, tables, "operation_date", "material_group", DISTANCE)
     return sketches.distance_quantiles(trips)
 
 
-def approx_busiest_routes(spark: SparkSession, tables: str) -> DataFrame:
+def approx_busiest_routes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The routes that carry at least half a percent of all trips."""
     return sketches.busiest_routes(read_trips(spark, tables, *ROUTE))
 
 
-def ticket_audit_sample(spark: SparkSession, tables: str) -> DataFrame:
+def ticket_audit_sample(spark: SparkSession, tables: Tables) -> DataFrame:
     """A repeatable sample of five tickets per supervisor and month."""
     return audit.sample_tickets(read_trips_with_repeats(spark, tables))
 
 
-def volume_estimates(spark: SparkSession, tables: str, test_from: date = LAST_MONTH) -> DataFrame:
-    """Estimated volumes for the trips without one, and for held-out trips as a test."""
+def volume_estimates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Estimated volumes for the trips without one, and for the run's own month as a test."""
     trips = materialise(read_trips(spark, tables, *volumes.INPUTS))
+    test_from = run_date_of(tables).replace(day=1)
     return volumes.backtest_and_fill(trips, test_from).drop("truck_code")
 
 
-def material_group_estimates(
-    spark: SparkSession, tables: str, test_from: date = LAST_MONTH
-) -> DataFrame:
-    """Estimated material groups for the trips without one, and for held-out trips as a test."""
+def material_group_estimates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Estimated materials for the trips without one, and for the run's own month as a test."""
     trips = materialise(read_trips(spark, tables, *materials.INPUTS))
+    test_from = run_date_of(tables).replace(day=1)
     return materials.backtest_and_fill(trips, test_from).drop("loading_area")
 
 
 def production_forecast(
-    spark: SparkSession, tables: str, start: date = LAST_FORTNIGHT
+    spark: SparkSession, tables: Tables, start: date | None = None
 ) -> DataFrame:
-    """Two weeks of daily volume for every loading area, beside what really happened."""
+    """Two weeks of daily volume for every loading area, beside what really happened.
+
+    Without a ``start``, these are the two weeks that end on the run date.
+    """
     trips = read_trips(spark, tables, "loading_area", "operation_date", VOLUME)
-    return forecast.forecast_volumes(trips, start)
+    return forecast.forecast_volumes(trips, start or run_date_of(tables) - timedelta(days=13))
 
 
-def truck_segments(spark: SparkSession, tables: str) -> DataFrame:
+def truck_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trucks in four duty profiles, by work rate, load size and hauling distance."""
     figures = segments.duty_figures(read_trips(spark, tables, *segments.INPUTS))
     return segments.segment_trucks(figures)
 
 
-def suspect_trip_scores(spark: SparkSession, tables: str) -> DataFrame:
+def suspect_trip_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """All trips, ranked by how likely they are mistyped or made up, with the reason."""
     return suspects.score_trips(materialise(read_trips(spark, tables, *suspects.INPUTS)))

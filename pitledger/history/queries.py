@@ -1,4 +1,4 @@
-"""The history of ``trip_snapshots`` in a folder of tables."""
+"""The history of ``trip_snapshots``, in a folder of tables or up to a stored run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,39 +9,39 @@ from pitledger.schema import RUN_DATE, VOLUME
 from pitledger.storage.lake import Lake
 from pitledger.storage.scratch import materialise
 from pitledger.storage.versions import VersionedTable
-from pitledger.tables import read_table
+from pitledger.tables import Tables, read_table
 
 
-def trip_version_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+def trip_version_history(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
     """Fold all snapshots into one table of rows with validity periods, stored below ``out``."""
     table = VersionedTable(spark, f"{Lake(spark, out).root}/history/trips")
     table.replace(versions.version_history(*_snapshots(spark, tables)))
     return table.read()
 
 
-def snapshot_changes(spark: SparkSession, tables: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The change log: per run, the tickets added, changed and removed."""
     snapshots, runs = _snapshots(spark, tables)
     return versions.ticket_changes(materialise(versions.version_history(snapshots, runs)), runs)
 
 
-def production_restatements(spark: SparkSession, tables: str) -> DataFrame:
+def production_restatements(spark: SparkSession, tables: Tables) -> DataFrame:
     """How late and corrected trips changed daily figures that an earlier run had reported."""
     snapshots, runs = _snapshots(spark, tables)
     trips = silver.clean(snapshots, [RUN_DATE, "operation_date", "material_group", VOLUME])
     return lateness.restatements(trips, runs)
 
 
-def late_entry_lag(spark: SparkSession, tables: str) -> DataFrame:
+def late_entry_lag(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many days tickets take to appear, and so when a day's figures can be trusted."""
     return lateness.entry_lag(*_snapshots(spark, tables))
 
 
-def snapshot_health(spark: SparkSession, tables: str) -> DataFrame:
+def snapshot_health(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each run's size and faults, with an alert where they are out of line with the run before."""
     return health.snapshot_health(read_table(spark, tables, "trip_snapshots"))
 
 
-def _snapshots(spark: SparkSession, tables: str) -> tuple[DataFrame, RunCalendar]:
+def _snapshots(spark: SparkSession, tables: Tables) -> tuple[DataFrame, RunCalendar]:
     snapshots = read_table(spark, tables, "trip_snapshots")
     return snapshots, RunCalendar(run_dates(snapshots))

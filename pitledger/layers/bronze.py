@@ -1,6 +1,7 @@
 """Bronze: one run's sheets as a raw snapshot, with every record and every column in use."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -84,13 +85,17 @@ def publish(blocks: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
     return {"records_read": filled["records"]}
 
 
+def with_all_trip_columns(
+    snapshot: DataFrame, types: Mapping[str, str] = RAW_TRIP_TYPES
+) -> DataFrame:
+    """The snapshot with nulls for the trip columns that it lacks because nobody filled them."""
+    absent = {name: kind for name, kind in types.items() if name not in snapshot.columns}
+    return snapshot.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def as_trips(snapshot: DataFrame) -> DataFrame:
-    """``file_id`` and all trip columns of a snapshot, null where it has left a column out."""
-    trip_columns = [
-        F.col(name) if name in snapshot.columns else F.lit(None).cast(kind).alias(name)
-        for name, kind in RAW_TRIP_TYPES.items()
-    ]
-    return snapshot.select("file_id", *trip_columns)
+    """``file_id`` and all trip columns of a snapshot."""
+    return with_all_trip_columns(snapshot).select("file_id", *TRIP_COLUMNS)
 
 
 def _further_headers(cells: DataFrame) -> list[str]:

@@ -20,7 +20,7 @@ def silver_trips(spark: SparkSession, tables: str, out: str | None = None) -> Da
 
 
 def silver_trips_nanos(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """The same for ``nano_trips``, whose date cells are counts of nanoseconds."""
+    """Clean ``nano_trips``, whose date cells count nanoseconds, into Silver, and return that."""
     lake = Lake(spark, out)
     silver.publish(read_table(spark, tables, "nano_trips"), lake, NANO_TRIPS_RUN)
     return lake.silver.read(NANO_TRIPS_RUN)

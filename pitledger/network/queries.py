@@ -1,22 +1,22 @@
-"""The haul network's jobs on a folder of tables."""
+"""The haul network's jobs, on a folder of tables or on a stored run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.network import flows, networks
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
-from pitledger.tables import read_trips
+from pitledger.tables import Tables, read_trips
 
 
-def haul_networks(spark: SparkSession, tables: str) -> DataFrame:
+def haul_networks(spark: SparkSession, tables: Tables) -> DataFrame:
     """All areas, split into networks between which no material ever moves."""
     return networks.haul_networks(read_trips(spark, tables, *ROUTE))
 
 
-def shortest_haul_chains(spark: SparkSession, tables: str) -> DataFrame:
+def shortest_haul_chains(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each pit, every area its material can reach, with the fewest hauls and least distance."""
     return flows.shortest_chains(read_trips(spark, tables, *ROUTE, DISTANCE))
 
 
-def stockpile_origin_shares(spark: SparkSession, tables: str) -> DataFrame:
+def stockpile_origin_shares(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ore in each stockpile, crusher and jetty, traced back to the pits it came from."""
     return flows.origin_shares(read_trips(spark, tables, *ROUTE, "material_group", VOLUME))

@@ -1,4 +1,4 @@
-"""The quality checks on a folder of tables."""
+"""The quality checks, on a folder of tables or on a stored run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,83 +6,83 @@ from pitledger.layers import gold
 from pitledger.quality import deliveries, distances, machines, names, raw, reconciliation, tickets
 from pitledger.schema import VOLUME
 from pitledger.storage.scratch import materialise
-from pitledger.tables import read_table, read_target, read_trips
+from pitledger.tables import Tables, read_table, read_target, read_trips
 from pitledger.warehouse.contracts import ROUTES
 
 
-def sheet_header_check(spark: SparkSession, tables: str) -> DataFrame:
+def sheet_header_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Validate each export before ingest: no header, columns missing, no records, sent twice."""
     return deliveries.check_headers(read_table(spark, tables, "sheet_exports"))
 
 
-def sheet_column_census(spark: SparkSession, tables: str) -> DataFrame:
+def sheet_column_census(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which columns the exports carry, how well they are filled, and which ones ingest drops."""
     return deliveries.column_census(read_table(spark, tables, "sheet_exports"))
 
 
-def bronze_column_profile(spark: SparkSession, tables: str) -> DataFrame:
+def bronze_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Nulls, distinct values, padding, length and skew of every raw column."""
     return raw.profile_columns(read_table(spark, tables, "bronze_trips"))
 
 
-def unreadable_dates(spark: SparkSession, tables: str) -> DataFrame:
+def unreadable_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """The patterns of date text that cleaning can't read, and the volume they carry."""
     return raw.unreadable_dates(read_table(spark, tables, "bronze_trips"))
 
 
-def double_counted_trips(spark: SparkSession, tables: str) -> DataFrame:
+def double_counted_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per day, the trips and the volume that the marts count twice."""
     return tickets.double_counted(read_trips(spark, tables))
 
 
-def latest_trip_entries(spark: SparkSession, tables: str) -> DataFrame:
+def latest_trip_entries(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each ticket reduced to its newest entry."""
     trips = read_trips(spark, tables, "trip_ref", "sample_updated_at", "sampling_status", VOLUME)
     return tickets.latest_entries(trips)
 
 
-def impossible_truck_cycles(spark: SparkSession, tables: str) -> DataFrame:
+def impossible_truck_cycles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The trips after which the truck was loaded again sooner than it could have returned."""
     return tickets.impossible_cycles(materialise(read_trips(spark, tables, *tickets.CYCLE_INPUTS)))
 
 
-def equipment_model_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+def equipment_model_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The excavator days that show several models, and the model that is likely right."""
     return machines.model_conflicts(read_trips(spark, tables, *gold.EQUIPMENT.groups))
 
 
-def code_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+def code_spelling_variants(spark: SparkSession, tables: Tables) -> DataFrame:
     """Machine codes typed in several ways, mapped to their usual spelling."""
     return machines.spelling_variants(read_trips(spark, tables, "truck_code", "excavator_code"))
 
 
-def repaired_equipment_mart(spark: SparkSession, tables: str) -> DataFrame:
+def repaired_equipment_mart(spark: SparkSession, tables: Tables) -> DataFrame:
     """The equipment mart with usual spellings and models, so that no key is repeated."""
     trips = materialise(read_trips(spark, tables, *gold.EQUIPMENT.inputs))
     return gold.EQUIPMENT.build(machines.repair(trips))
 
 
-def driver_name_clusters(spark: SparkSession, tables: str) -> DataFrame:
+def driver_name_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Truck drivers' names with their misspellings gathered under one usual name."""
     return names.name_clusters(read_trips(spark, tables, "driver_name", "truck_code"))
 
 
-def fill_missing_distance(spark: SparkSession, tables: str) -> DataFrame:
+def fill_missing_distance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Missing distances, filled from the same route's most recent known day."""
     return distances.fill_missing(read_trips(spark, tables, *distances.INPUTS))
 
 
-def route_distance_outliers(spark: SparkSession, tables: str) -> DataFrame:
+def route_distance_outliers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The trips whose distance is implausible for their route."""
     return distances.outliers(read_trips(spark, tables, *distances.INPUTS))
 
 
-def layer_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every Bronze row accounted for, per day, down to the trips that reach each table."""
     return reconciliation.reconcile_layers(read_table(spark, tables, "bronze_trips"))
 
 
-def warehouse_drift(spark: SparkSession, tables: str) -> DataFrame:
+def warehouse_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """Where the warehouse's route table differs from the current snapshot."""
     routes = gold.ROUTES.build(read_trips(spark, tables, *gold.ROUTES.inputs))
     return reconciliation.warehouse_drift(read_target(spark, tables, ROUTES), routes, ROUTES)

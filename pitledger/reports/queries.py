@@ -1,90 +1,90 @@
-"""The production reports on a folder of tables."""
+"""The production reports, on a folder of tables or on a stored run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.reports import excavators, loads, people, production, trucks
 from pitledger.schema import DISTANCE, LOAD_CLASS, ROUTE, VOLUME
-from pitledger.tables import read_trips, read_trips_with_repeats
+from pitledger.tables import Tables, read_trips, read_trips_with_repeats
 
 
-def production_rollup(spark: SparkSession, tables: str) -> DataFrame:
+def production_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly production with subtotals by material group and shift, and a grand total."""
     columns = ("operation_date", "material_group", "work_shift", "truck_code", VOLUME)
     return production.monthly_rollup(read_trips(spark, tables, *columns))
 
 
-def production_trend(spark: SparkSession, tables: str) -> DataFrame:
+def production_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each loading area's daily output with month-to-date, seven-day and last week's figures."""
     columns = ("loading_area", "operation_date", VOLUME)
     return production.daily_trend(read_trips(spark, tables, *columns))
 
 
-def stripping_ratio(spark: SparkSession, tables: str) -> DataFrame:
+def stripping_ratio(spark: SparkSession, tables: Tables) -> DataFrame:
     """Waste moved per unit of ore, by loading area and month, and to date."""
     columns = ("loading_area", "operation_date", "material_group", "production_activity", VOLUME)
     return production.stripping_ratio(read_trips(spark, tables, *columns))
 
 
-def route_haul_effort(spark: SparkSession, tables: str) -> DataFrame:
+def route_haul_effort(spark: SparkSession, tables: Tables) -> DataFrame:
     """Routes by volume times distance, with their cumulative share of all hauling."""
     return production.haul_effort(read_trips(spark, tables, *ROUTE, VOLUME, DISTANCE))
 
 
-def stockpile_balance(spark: SparkSession, tables: str) -> DataFrame:
+def stockpile_balance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily inflow, outflow and balance of every area that both receives and gives."""
     columns = (*ROUTE, "material_group", "operation_date", VOLUME)
     return production.stockpile_balance(read_trips(spark, tables, *columns))
 
 
-def top_excavators(spark: SparkSession, tables: str) -> DataFrame:
+def top_excavators(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten most productive excavators of each month and material group."""
     columns = ("operation_date", "material_group", "excavator_code", VOLUME)
     return excavators.top_producers(read_trips(spark, tables, *columns))
 
 
-def excavator_peak_hour(spark: SparkSession, tables: str) -> DataFrame:
+def excavator_peak_hour(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each excavator's best sixty minutes."""
     return excavators.peak_hour(read_trips(spark, tables, "excavator_code", "loaded_at", VOLUME))
 
 
-def excavator_idle_spells(spark: SparkSession, tables: str) -> DataFrame:
+def excavator_idle_spells(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stretches of three or more working days on which an excavator loaded nothing."""
     return excavators.idle_spells(read_trips_with_repeats(spark, tables))
 
 
-def shift_change_losses(spark: SparkSession, tables: str) -> DataFrame:
+def shift_change_losses(spark: SparkSession, tables: Tables) -> DataFrame:
     """How late each excavator starts loading in a shift, and how early it stops."""
     return excavators.shift_change_losses(read_trips_with_repeats(spark, tables))
 
 
-def truck_utilisation(spark: SparkSession, tables: str) -> DataFrame:
+def truck_utilisation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly use and output of each truck."""
     columns = ("operation_date", "truck_code", "work_shift", VOLUME, DISTANCE)
     return trucks.utilisation(read_trips(spark, tables, *columns))
 
 
-def truck_cycle_times(spark: SparkSession, tables: str) -> DataFrame:
+def truck_cycle_times(spark: SparkSession, tables: Tables) -> DataFrame:
     """Minutes per haul cycle on each route, from the gaps between a truck's loadings."""
     return trucks.cycle_times(read_trips(spark, tables, "truck_code", "loaded_at", *ROUTE))
 
 
-def supervisor_monthly_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+def supervisor_monthly_scorecard(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly results per supervisor, day against night."""
     columns = ("operation_date", "supervisor_name", "work_shift", "excavator_code", "truck_code")
     return people.supervisor_scorecard(read_trips(spark, tables, *columns, VOLUME))
 
 
-def driver_load_index(spark: SparkSession, tables: str) -> DataFrame:
+def driver_load_index(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each truck driver's loads against what is usual for the truck category and material."""
     return people.load_index(read_trips(spark, tables, "driver_name", *LOAD_CLASS, VOLUME))
 
 
-def load_size_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+def load_size_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """The spread of load sizes per truck category and material."""
     return loads.size_percentiles(read_trips(spark, tables, *LOAD_CLASS, VOLUME))
 
 
-def sampling_turnaround(spark: SparkSession, tables: str) -> DataFrame:
+def sampling_turnaround(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per material and sample status, its share of the volume and the hours it took to reach."""
     columns = ("material_code", "sampling_status", "sample_updated_at", "loaded_at", VOLUME)
     return loads.sampling_turnaround(read_trips(spark, tables, *columns))

@@ -20,6 +20,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Rows take several times their stored size, so this keeps a task's share at a few hundred MB.
+INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+# Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def object_store_settings(endpoint: str) -> dict[str, str]:
     """Settings that point ``s3a://`` paths at a self-hosted, S3-compatible store.
@@ -37,3 +43,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """A session with :data:`SETTINGS`, overridden by ``settings``; spark-submit adds the rest."""
     conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input; adaptive execution merges small ones.
+
+    A session that already asks for more, or that names its own starting number, is left alone.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > usual and spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, needed)

@@ -29,14 +29,18 @@ def read_exports(
     are split over many tasks, so one huge export is no slower than many small ones.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small_files = (
+    blocks = content_blocks(read_contents(spark, folder, is_small), header_row)
+    lines = read_lines(spark, str(folder)).where(~is_small)
+    return blocks if lines.isEmpty() else blocks.unionByName(line_blocks(lines, header_row))
+
+
+def read_contents(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
+    """One row per export of a folder: its ``file_id``, ``file_name`` and whole ``content``."""
+    return (
         spark.read.text(str(folder), wholetext=True)
-        .where(is_small)
+        .where(where)
         .select(*file_columns("_metadata.file_path"), F.col("value").alias("content"))
     )
-    blocks = content_blocks(small_files, header_row)
-    lines = read_lines(spark, str(folder)).where(~is_small)
-    return blocks if lines.isEmpty() else blocks.unionByName(line_blocks(lines, header_row))
 
 
 def split_content(files: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:

@@ -17,6 +17,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``; 0 if there is nothing."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0
+
+
 def empty_files(spark: SparkSession, folder: str, files_read: int) -> list[str]:
     """The URLs of a folder's files of no bytes, which Spark's readers skip without a word.
 

@@ -84,3 +84,7 @@ class Lake:
     def quarantine(self, name: str) -> Snapshots:
         """What each run set aside from the data set ``name``."""
         return Snapshots(self.spark, f"{self.root}/quarantine/{name}")
+
+    def report(self, name: str) -> Snapshots:
+        """What a check, report or estimate found for each run."""
+        return Snapshots(self.spark, f"{self.root}/reports/{name}")

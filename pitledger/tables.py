@@ -1,44 +1,93 @@
-"""A folder of Parquet tables named ``<table>.parquet``, each one file or a folder of files.
+"""What the functions of the ``queries`` modules read: named tables, from one of two places.
 
-The ``queries`` module of every package runs its jobs on such a folder.
+A folder holds them as ``<table>.parquet``, each one file or a folder of files. The checks, reports
+and estimates can also read them from what a daily run has stored.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitledger.errors import UnusableInput
 from pitledger.layers import silver
+from pitledger.layers.bronze import with_all_trip_columns
+from pitledger.schema import CLEAN_TRIP_TYPES, FILE_COLUMNS
+from pitledger.sources.exports import read_contents
+from pitledger.storage.lake import Lake
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract
 
-# The tables that hold a single snapshot don't carry its run date.
+# In a folder, the tables that hold a single snapshot don't carry its run date.
 BRONZE_TRIPS_RUN = date(2026, 9, 30)
 NANO_TRIPS_RUN = date(2026, 5, 31)
 
 
+@dataclass(frozen=True)
+class StoredRun:
+    """A lake as of one run date, its warehouse, and the ``source`` folder of that run's exports."""
+
+    lake: Lake
+    warehouse: Warehouse
+    run_date: date
+    source: str | None = None
+
+    def table(self, name: str) -> DataFrame:
+        """The run's Bronze snapshot, all snapshots up to it, or its exports."""
+        bronze = self.lake.bronze
+        if name == "bronze_trips":
+            return with_all_trip_columns(bronze.read(self.run_date)).drop(*FILE_COLUMNS)
+        if name == "trip_snapshots":
+            so_far = [run_date for run_date in bronze.finished() if run_date <= self.run_date]
+            return with_all_trip_columns(bronze.read_runs(so_far)).drop(*FILE_COLUMNS)
+        if name == "sheet_exports" and self.source:
+            return read_contents(self.lake.spark, self.source)
+        raise UnusableInput(f"a lake doesn't hold the table {name}")
+
+    def trips(self) -> DataFrame:
+        """The run's Silver snapshot."""
+        return with_all_trip_columns(self.lake.silver.read(self.run_date), CLEAN_TRIP_TYPES)
+
+
+Tables = str | StoredRun
+
+
 def table_path(tables: str, name: str) -> str:
-    """Where the named table lies."""
+    """Where the named table lies in a folder."""
     return f"{str(tables).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+def run_date_of(tables: Tables) -> date:
+    """The run date of ``bronze_trips``."""
+    return tables.run_date if isinstance(tables, StoredRun) else BRONZE_TRIPS_RUN
+
+
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """The named table."""
+    if isinstance(tables, StoredRun):
+        return tables.table(name)
     return spark.read.parquet(table_path(tables, name))
 
 
-def read_trips(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """The Silver trips of ``bronze_trips``, cleaned on the fly: the named columns, or all."""
+def read_trips(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
+    """The Silver trips: the named columns, or all. A folder's raw trips are cleaned on the fly."""
+    if isinstance(tables, StoredRun):
+        return tables.trips().select(*columns or ["*"])
     return silver.clean(read_table(spark, tables, "bronze_trips"), columns or None)
 
 
-def read_trips_with_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Like :func:`read_trips` but without its shuffle, for jobs that repeats can't affect."""
+def read_trips_with_repeats(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Like :func:`read_trips` but never with a shuffle, for jobs that repeats can't affect."""
+    if isinstance(tables, StoredRun):
+        return tables.trips()
     return silver.tidy(read_table(spark, tables, "bronze_trips"))
 
 
-def read_target(spark: SparkSession, tables: str, contract: TableContract) -> DataFrame:
-    """The table ``wh_<mart>``: a warehouse table as it stands before the run."""
+def read_target(spark: SparkSession, tables: Tables, contract: TableContract) -> DataFrame:
+    """A warehouse table. A folder holds it as ``wh_<mart>``, as it stood before the run."""
+    if isinstance(tables, StoredRun):
+        return tables.warehouse.read(contract)
     path = table_path(tables, f"wh_{contract.mart.table}")
     return spark.read.schema(contract.schema).parquet(path)
 
@@ -46,5 +95,5 @@ def read_target(spark: SparkSession, tables: str, contract: TableContract) -> Da
 def copy_targets(
     tables: str, warehouse: Warehouse, copied: Sequence[TableContract] = TABLES
 ) -> None:
-    """Start a warehouse from copies of the ``wh_*`` tables, which themselves never change."""
+    """Start a warehouse from copies of a folder's ``wh_*`` tables, which never change."""
     warehouse.adopt([(table, read_target(warehouse.spark, tables, table)) for table in copied])

@@ -17,6 +17,10 @@ from tests.support.compare import assert_same_rows, rows, run_sql, values
 from tests.support.odd_tables import odd_trips
 from tests.support.trips import clean_trips, trip
 
+# Where the trips begin that the models and the forecast are tested on.
+LAST_MONTH = date(2026, 9, 1)
+LAST_FORTNIGHT = date(2026, 9, 17)
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "sf0.1"])
 def tables(request, data_dir) -> str:
@@ -88,7 +92,7 @@ class TestAccuracy:
         assert position == pytest.approx(0.5, abs=1.5 / len(sample) ** 0.5)
 
     def test_volume_estimates_beat_the_mean_of_the_truck_category(self, spark, tables, trips):
-        training = before(trips[trips[VOLUME] > 0], queries.LAST_MONTH)
+        training = before(trips[trips[VOLUME] > 0], LAST_MONTH)
         result = with_named_nulls(queries.volume_estimates(spark, tables).toPandas())
         held_out = result[result.role == "test"]
         means = held_out.truck_category.map(training.groupby("truck_category")[VOLUME].mean())
@@ -104,7 +108,7 @@ class TestAccuracy:
 
     def test_material_estimates_keep_up_with_the_activity_alone(self, spark, tables, trips):
         unnamed = trips.material_group.isin(["<null>", ""])
-        training = before(trips[~unnamed], queries.LAST_MONTH)
+        training = before(trips[~unnamed], LAST_MONTH)
         usual = training.groupby("production_activity").material_group.agg(lambda g: g.mode()[0])
         result = with_named_nulls(queries.material_group_estimates(spark, tables).toPandas())
         held_out = result[result.role == "test"]
@@ -115,8 +119,8 @@ class TestAccuracy:
         assert set(result.estimated_group) <= set(training.material_group)
 
     def test_the_forecast_beats_the_plain_mean_given_enough_trips(self, spark, tables, trips):
-        training = before(trips[trips.loading_area.str.len() > 0], queries.LAST_FORTNIGHT)
-        days = (queries.LAST_FORTNIGHT - training.operation_date.min()).days
+        training = before(trips[trips.loading_area.str.len() > 0], LAST_FORTNIGHT)
+        days = (LAST_FORTNIGHT - training.operation_date.min()).days
         means = training.groupby("loading_area")[VOLUME].sum() / days
         result = queries.production_forecast(spark, tables).toPandas()
 
