@@ -27,25 +27,32 @@ def running_total(
     slices = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    # Only a slice's first and last group can reach into another, so this has at most two rows
+    # per slice, however many groups there are.
+    spanning = F.broadcast(
         sliced.groupBy(*slice_keys)
         .agg(F.sum(amount).alias("_amount"))
         .select(
             *slice_keys,
-            F.coalesce(F.sum("_amount").over(earlier_slices), F.lit(0)).alias("_offset"),
-            F.sum("_amount").over(all_slices).alias("total"),
+            F.sum("_amount").over(earlier_slices).alias("_offset"),
+            F.sum("_amount").over(all_slices).alias("_total"),
+            F.count("*").over(all_slices).alias("_slices"),
         )
+        .where(F.col("_slices") > 1)
     )
-    so_far = Window.partitionBy(*slice_keys).orderBy(*order)
-    within_slice = F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        lookup(sliced, offsets, slice_keys, "left")
-        .withColumn("running", F.col("_offset") + within_slice)
-        .drop("_slice", "_offset")
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lookup(sliced, spanning, slice_keys, "left").select(
+        *rows.columns,
+        (F.zeroifnull("_offset") + F.sum(amount).over(so_far)).alias("running"),
+        F.coalesce("_total", F.sum(amount).over(whole)).alias("total"),
     )
 
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "") -> DataFrame:
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """Per group and distinct non-null value: its ``occurrences``, ``running`` and ``total``.
 
     ``weight`` names a column that says how many values each row stands for.

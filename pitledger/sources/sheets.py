@@ -16,7 +16,8 @@ from pitledger.schema import DISTANCE, FILE_COLUMNS, TRIP_COLUMNS, VOLUME
 # Three title rows come first. Blank rows count.
 HEADER_ROW = 4
 
-ROWS_PER_BLOCK = 2000
+# Enough to make locating the columns cheap, and few enough that a batch of blocks stays small.
+ROWS_PER_BLOCK = 200
 
 # A map from name to text of the filled cells that aren't trip columns.
 FURTHER_CELLS = "further_cells"

@@ -38,21 +38,19 @@ class ShiftBooks:
         self.grace_micros = grace // timedelta(microseconds=1)
         self.published = BatchLog(spark, f"{folder}/published", _FIGURES)
         self.adjustments = BatchLog(spark, f"{folder}/adjustments", trips.schema)
-        self._open = BatchLog(spark, f"{folder}/open", _FIGURES)
-        self._clock = BatchLog(spark, f"{folder}/clock", "micros bigint")
+        self._open = BatchLog(spark, f"{folder}/open", f"{_FIGURES}, newest_load bigint")
         self.job = StreamJob(trips, folder, self.write_batch, self.statement)
 
     def write_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Book one batch of clean trips. Those without a date belong to no shift, and adjust."""
-        previous = [batch_id - 1] if batch_id else []
+        carried = self._open.read_parts([batch_id - 1] if batch_id else []).drop(BatchLog.column)
+        too_late = self._closed_by(carried) | F.isnull("operation_date")
         with held(trips):
-            before, now = self._advance_clock(trips, previous, batch_id)
-            too_late = self._is_closed(before) | F.isnull("operation_date")
             self.adjustments.append(trips.where(too_late), batch_id)
-            carried = self._open.read_parts(previous).drop(BatchLog.column)
             with held(_add_up(carried.unionByName(_as_figures(trips.where(~too_late))))) as figures:
-                self.published.append(figures.where(self._is_closed(now)), batch_id)
-                self._open.append(figures.where(~self._is_closed(now)), batch_id)
+                closed = self._closed_by(figures)
+                self.published.append(figures.where(closed).drop("newest_load"), batch_id)
+                self._open.append(figures.where(~closed), batch_id)
 
     def statement(self) -> DataFrame:
         """Per shift and material group: its trips and volume as published, open and late."""
@@ -69,29 +67,28 @@ class ShiftBooks:
         ]
         return stack(books, "book").groupBy(*SHIFT).agg(*amounts)
 
-    def _advance_clock(
-        self, trips: DataFrame, previous: list[int], batch_id: int
-    ) -> tuple[int | None, int | None]:
-        """The time before and after this batch.
+    def _closed_by(self, figures: DataFrame) -> Column:
+        """Whether a row's shift is closed at the time of the figures' newest loading.
 
-        Only loadings within their own shift move it, so a mistyped year can't close all books.
+        That loading's own shift is still open, so the time carries over from batch to batch.
         """
-        loadings = trips.where(micros_outside_shift() == 0).select(F.unix_micros("loaded_at"))
-        seen = self._clock.read_parts(previous).select("micros").union(loadings)
-        self._clock.append(seen.agg(F.max("micros").alias("micros")), batch_id)
-        readings = self._clock.read_parts([*previous, batch_id])
-        times = dict(readings.select(BatchLog.column, "micros").collect())
-        return times.get(batch_id - 1), times[batch_id]
-
-    def _is_closed(self, clock: int | None) -> Column:
-        return F.coalesce(shift_end_micros() + self.grace_micros <= F.lit(clock), F.lit(False))
+        (now,) = figures.agg(F.max("newest_load")).first()
+        return F.coalesce(shift_end_micros() + self.grace_micros < F.lit(now), F.lit(False))
 
 
 def _as_figures(trips: DataFrame) -> DataFrame:
-    return trips.select(*SHIFT, F.lit(1).alias("trips"), F.col(VOLUME).alias("volume_bcm"))
+    """Only a loading within its own shift tells the time, so a mistyped year closes no books."""
+    return trips.select(
+        *SHIFT,
+        F.lit(1).alias("trips"),
+        F.col(VOLUME).alias("volume_bcm"),
+        F.when(micros_outside_shift() == 0, F.unix_micros("loaded_at")).alias("newest_load"),
+    )
 
 
 def _add_up(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*SHIFT).agg(
-        F.sum("trips").alias("trips"), sum_or_zero("volume_bcm").alias("volume_bcm")
+        F.sum("trips").alias("trips"),
+        sum_or_zero("volume_bcm").alias("volume_bcm"),
+        F.max("newest_load").alias("newest_load"),
     )

@@ -1,6 +1,7 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
@@ -170,3 +171,5 @@ class TestCommandLine:
         cli.main(["list"])
         listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
         assert listed.keys() == all_queries().keys()
+        guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+        assert [name for name in listed if f"`{name}`" not in guide] == []
