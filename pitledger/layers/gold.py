@@ -27,6 +27,7 @@ MEASURES = {
     "total_trucks": (F.count_distinct, "truck_code"),
     "total_excavators": (F.count_distinct, "excavator_code"),
 }
+MACHINE_COUNTS = tuple(name for name, (how, _) in MEASURES.items() if how is F.count_distinct)
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,7 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
             F.count_if(silver.is_valid()).alias("silver_rows"),
         )
     }
-    for table in TABLES:
+    for table in map(TableContract.without_machine_counts, TABLES):
         screened = table.screen(table.mart.build(distinct.where(silver.is_valid())))
         tallies[table.mart.name] = screened.where(is_loadable()).select(
             "operation_date", F.col("total_trips").alias(f"{table.mart.name}_trips")

@@ -11,11 +11,13 @@ SETTINGS = {
     # Splitting a hot join key is worth it even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Nearly all trips are distinct, so an aggregation's small first-level map would only miss.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Snapshots written by pandas hold nanosecond timestamps. Spark can only read these as
     # plain counts, which cleaning then decodes.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Noting the Python line of every expression triples the time it takes to build a plan.
+    # Noting the Python line of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pitledger.functions.text import csv_cells
 from pitledger.operators.joins import lookup
 from pitledger.schema import FILE_COLUMNS
 from pitledger.sources.sheets import HEADER_ROW, ROWS_PER_BLOCK, file_columns
+from pitledger.storage.scratch import materialise
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -74,22 +75,26 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def line_blocks(lines: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """The sheet blocks of exports that are read line by line.
 
-    Lines are numbered within their split only, so no task sees more of a file than that. The
-    title lines and the header must therefore lie within the file's first split.
+    The title lines and the header lie in a file's first split, so only that one has its lines
+    numbered. The rest of the file merely looks up the header.
     """
-    in_split = Window.partitionBy("path", "split").orderBy("scan_order")
-    numbered = lines.select(
-        "value",
+    located = lines.select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("scan_order"),
-    ).withColumn("number", F.row_number().over(in_split))
-    line = F.regexp_replace("value", r"\r\z", "")
-    headers = numbered.where((F.col("split") == 0) & (F.col("number") == header_row)).select(
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    line, number = F.col("line"), F.col("number")
+    first_splits = (
+        located.where(F.col("offset") == 0)
+        .withColumn("scan_order", F.monotonically_increasing_id())
+        .withColumn("number", F.row_number().over(Window.partitionBy("path").orderBy("scan_order")))
+    )
+    headers = first_splits.where(number == header_row).select(
         "path", *file_columns("path"), _header(line, header_row).alias("header")
     )
-    body = numbered.where((F.col("split") > 0) | (F.col("number") > header_row))
-    return lookup(body, headers, ["path"]).select(
+    body = first_splits.where(number > header_row).select(*located.columns)
+    body = body.unionByName(located.where(F.col("offset") > 0))
+    return lookup(body, materialise(headers), ["path"]).select(
         *FILE_COLUMNS, "header", F.array(csv_cells(line)).alias("rows")
     )
 

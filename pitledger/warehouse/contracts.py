@@ -57,6 +57,14 @@ class TableContract:
         """The same table with the first and the last run date that loaded each key."""
         return replace(self, types={**self.types, **dict.fromkeys(RUN_LINEAGE, DAY)})
 
+    def without_machine_counts(self) -> "TableContract":
+        """The same table less its distinct counts, which are the costly part of its mart.
+
+        It refuses the same rows: no count of machines is too large unless ``total_trips`` is.
+        """
+        cheap = (name for name in self.mart.measures if name not in gold.MACHINE_COUNTS)
+        return replace(self, mart=replace(self.mart, measures=tuple(cheap)))
+
     def screen(self, rows: DataFrame) -> DataFrame:
         """Add the ``reasons`` why a mart row can't be loaded. Rows with ``dt`` are judged per run.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pitledger.concurrency import run_each, run_together
 from pitledger.layers import gold
 from pitledger.layers.metrics import report_table
-from pitledger.operators.columns import stack
 from pitledger.operators.runs import run_dates
 from pitledger.schema import DISTANCE, RUN_DATE, VOLUME
 from pitledger.storage.lake import Lake
@@ -24,7 +23,7 @@ from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract
 from pitledger.warehouse.corrections import apply_corrections, keyed_rows
 from pitledger.warehouse.database import DatabaseWarehouse, embedded_warehouse
-from pitledger.warehouse.load import load_run, table_totals
+from pitledger.warehouse.load import load_run, preview_violations, table_totals
 from pitledger.warehouse.parquet import ParquetWarehouse
 
 # What a clerk or the lab may correct on a ticket after it was first entered.
@@ -33,12 +32,7 @@ CORRECTABLE = (VOLUME, DISTANCE, "sampling_status", "sample_updated_at")
 
 def contract_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Count the mart rows that a load would quarantine, per mart, rule and column."""
-    trips = materialise(read_trips(spark, tables, *gold.MART_INPUTS))
-    violations = {
-        table.mart.name: contracts.count_violations(table.screen(table.mart.build(trips)))
-        for table in TABLES
-    }
-    return stack(violations, "mart")
+    return preview_violations(materialise(read_trips(spark, tables, *gold.MART_INPUTS)))
 
 
 def upsert_shift(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
