@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitledger.catalogue import all_queries
 from pitledger.concurrency import run_each
-from pitledger.estimates import audit, forecast, materials, queries, sketches, suspects, volumes
+from pitledger.estimates import audit, forecast, materials, sketches, suspects, volumes
 from pitledger.estimates.segments import FIGURES
 from pitledger.layers.sql import MONTH, WITH_TRIPS
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
@@ -17,6 +17,8 @@ from tests.support.compare import assert_same_rows, rows, run_sql, values
 from tests.support.odd_tables import odd_trips
 from tests.support.trips import clean_trips, trip
 
+QUERIES = all_queries(["estimates"])
+
 # Where the trips begin that the models and the forecast are tested on.
 LAST_MONTH = date(2026, 9, 1)
 LAST_FORTNIGHT = date(2026, 9, 17)
@@ -34,6 +36,13 @@ def trips(tables) -> pd.DataFrame:
     return with_named_nulls(table.to_pandas())
 
 
+@pytest.fixture(scope="module")
+def estimates(spark, tables) -> dict[str, pd.DataFrame]:
+    """The result of each query, by name."""
+    results = run_each(spark, lambda query: query(spark, tables).toPandas(), QUERIES.values())
+    return dict(zip(QUERIES, map(with_named_nulls, results)))
+
+
 def with_named_nulls(frame: pd.DataFrame) -> pd.DataFrame:
     groups = ("material_group", "truck_category", "production_activity")
     return frame.fillna({name: "<null>" for name in groups if name in frame})
@@ -45,11 +54,11 @@ def before(trips: pd.DataFrame, day: date) -> pd.DataFrame:
 
 
 class TestAccuracy:
-    def test_fleet_counts_are_within_five_percent(self, spark, tables, trips):
+    def test_fleet_counts_are_within_five_percent(self, estimates, trips):
         dated = trips.dropna(subset="month")
         periods = dict(list(dated.groupby(["material_group", "month"])))
         periods |= {(group, None): part for group, part in dated.groupby("material_group")}
-        counts = with_named_nulls(queries.approx_fleet_counts(spark, tables).toPandas())
+        counts = estimates["approx_fleet_counts"]
 
         assert len(counts) == len(periods)
         for line in counts.itertuples():
@@ -58,9 +67,9 @@ class TestAccuracy:
             for name, code in sketches.FLEET.items():
                 assert getattr(line, name) == pytest.approx(period[code].nunique(), 0.05, abs=2)
 
-    def test_distance_quantiles_are_within_half_a_percent_in_rank(self, spark, tables, trips):
+    def test_distance_quantiles_are_within_half_a_percent_in_rank(self, estimates, trips):
         groups = trips[trips[DISTANCE] > 0].groupby(["month", "material_group"])[DISTANCE]
-        found = with_named_nulls(queries.approx_distance_quantiles(spark, tables).toPandas())
+        found = estimates["approx_distance_quantiles"]
 
         assert len(found) == groups.ngroups
         for month, group, count, *quantiles in found.itertuples(index=False):
@@ -70,20 +79,20 @@ class TestAccuracy:
                 assert (distances < value).mean() <= fraction + 0.005
                 assert (distances <= value).mean() >= fraction - 0.005
 
-    def test_all_busy_routes_are_found_and_no_quiet_one(self, spark, tables, trips):
+    def test_all_busy_routes_are_found_and_no_quiet_one(self, estimates, trips):
         exact = trips.groupby(list(ROUTE)).size()
-        found = queries.approx_busiest_routes(spark, tables).toPandas().set_index(list(ROUTE))
+        found = estimates["approx_busiest_routes"].set_index(list(ROUTE))
 
         assert set(exact[exact >= 0.005 * exact.sum()].index) <= set(found.index)
         assert exact[found.index].min() >= 0.004 * exact.sum()
         assert (found.estimated_trips - exact[found.index]).abs().max() <= 0.001 * exact.sum()
 
-    def test_the_audit_draws_five_real_tickets_without_bias(self, spark, tables, trips):
+    def test_the_audit_draws_five_real_tickets_without_bias(self, estimates, trips):
         stratum = ["month", "supervisor_name"]
         tickets = trips[[*stratum, "trip_ref"]].dropna().drop_duplicates()
         by_stratum = tickets.groupby(stratum).trip_ref
         tickets = tickets.assign(place=by_stratum.rank(), exact=by_stratum.transform("size"))
-        sample = queries.ticket_audit_sample(spark, tables).toPandas().merge(tickets, how="left")
+        sample = estimates["ticket_audit_sample"].merge(tickets, how="left")
 
         assert sample.groupby(stratum).size().equals(by_stratum.size().clip(upper=5))
         assert (sample.tickets == sample.exact).all()
@@ -91,9 +100,9 @@ class TestAccuracy:
         position = ((sample.place - 0.5) / sample.tickets).mean()
         assert position == pytest.approx(0.5, abs=1.5 / len(sample) ** 0.5)
 
-    def test_volume_estimates_beat_the_mean_of_the_truck_category(self, spark, tables, trips):
+    def test_volume_estimates_beat_the_mean_of_the_truck_category(self, estimates, trips):
         training = before(trips[trips[VOLUME] > 0], LAST_MONTH)
-        result = with_named_nulls(queries.volume_estimates(spark, tables).toPandas())
+        result = estimates["volume_estimates"]
         held_out = result[result.role == "test"]
         means = held_out.truck_category.map(training.groupby("truck_category")[VOLUME].mean())
 
@@ -106,11 +115,11 @@ class TestAccuracy:
         assert sum(result.role == "fill") == trips[VOLUME].isna().sum()
         assert result.estimated_bcm.between(0, training[VOLUME].max()).all()
 
-    def test_material_estimates_keep_up_with_the_activity_alone(self, spark, tables, trips):
+    def test_material_estimates_keep_up_with_the_activity_alone(self, estimates, trips):
         unnamed = trips.material_group.isin(["<null>", ""])
         training = before(trips[~unnamed], LAST_MONTH)
         usual = training.groupby("production_activity").material_group.agg(lambda g: g.mode()[0])
-        result = with_named_nulls(queries.material_group_estimates(spark, tables).toPandas())
+        result = estimates["material_group_estimates"]
         held_out = result[result.role == "test"]
 
         baseline = (held_out.production_activity.map(usual) == held_out.material_group).mean()
@@ -118,11 +127,11 @@ class TestAccuracy:
         assert sum(result.role == "fill") == unnamed.sum()
         assert set(result.estimated_group) <= set(training.material_group)
 
-    def test_the_forecast_beats_the_plain_mean_given_enough_trips(self, spark, tables, trips):
+    def test_the_forecast_beats_the_plain_mean_given_enough_trips(self, estimates, trips):
         training = before(trips[trips.loading_area.str.len() > 0], LAST_FORTNIGHT)
         days = (LAST_FORTNIGHT - training.operation_date.min()).days
         means = training.groupby("loading_area")[VOLUME].sum() / days
-        result = queries.production_forecast(spark, tables).toPandas()
+        result = estimates["production_forecast"]
 
         def error(estimate: pd.Series) -> float:
             return ((estimate - result.actual_bcm) ** 2).sum()
@@ -132,26 +141,29 @@ class TestAccuracy:
         allowed = 1.0 if len(training) > 100_000 else 1.3
         assert error(result.forecast_bcm) < allowed * error(result.baseline_bcm)
 
-    def test_segments_explain_much_of_how_trucks_differ(self, spark, tables, trips):
+    def test_segments_explain_much_of_how_trucks_differ(self, estimates, trips):
         measured = trips[(trips[VOLUME] > 0) & (trips[DISTANCE] > 0)].dropna(subset="month")
         expected = [
             (code, len(own) / own.operation_date.nunique(), *own[[VOLUME, DISTANCE]].median())
             for code, own in measured.groupby("truck_code")
             if len(own) >= 10
         ]
-        result = queries.truck_segments(spark, tables)
-        assert_same_rows(rows(result.drop("segment")), expected)
+        trucks = estimates["truck_segments"]
+        assert_same_rows(list(trucks.drop(columns="segment").itertuples(index=False)), expected)
 
-        trucks = result.toPandas()
         figures = trucks[list(FIGURES)]
         spread_within = (figures - figures.groupby(trucks.segment).transform("mean")).var()
         assert (spread_within / figures.var()).mean() <= 0.6
         assert set(trucks.segment) <= {0, 1, 2, 3}
 
+    def test_every_trip_is_scored_and_ranked(self, estimates, trips):
+        scored = estimates["suspect_trip_scores"]
+        assert len(scored) == len(trips)
+        assert (scored.suspicion_rank == scored.score.rank(method="min", ascending=False)).all()
+        assert scored[scored[DISTANCE] <= 0].suspicion_rank.max() <= 0.05 * len(scored)
+
 
-@pytest.mark.parametrize(
-    "query", [query for query in all_queries().values() if query.__module__ == queries.__name__]
-)
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_odd_tables_give_rows_and_empty_tables_none(spark, odd_tables, empty_tables, query):
     folders = (odd_tables, empty_tables)
     odd, empty = run_each(spark, lambda folder: query(spark, folder).toArrow(), folders)

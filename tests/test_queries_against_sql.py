@@ -1,14 +1,15 @@
 """Every query whose result SQL can state, against DuckDB: on sample, odd and empty tables."""
 
+from concurrent.futures import Future
 from importlib import import_module
 
 import pytest
 
 from pitledger.catalogue import all_queries
-from pitledger.estimates import queries as estimates
+from pitledger.concurrency import attempt_each
 from pitledger.layers import sql as layers_sql
 from pitledger.streaming import sql as streaming_sql
-from tests.support.compare import assert_query_matches_sql
+from tests.support.compare import assert_matches_sql
 
 # Any other query's statement is named after it, in the ``sql`` module beside it.
 STATEMENTS = {
@@ -21,12 +22,27 @@ STATEMENTS = {
     "stream_snapshot_upsert": streaming_sql.NEWEST_ROUTE_FIGURES_SQL,
 }
 
+EXACT_QUERIES = [name for name in all_queries() if name not in all_queries(["estimates"])]
 
-@pytest.mark.parametrize(
-    "query", [query for query in all_queries().values() if query.__module__ != estimates.__name__]
-)
-def test_query_matches_its_statement(spark, data_dir, odd_tables, empty_tables, query):
-    beside = import_module(query.__module__.replace(".queries", ".sql"))
-    statement = STATEMENTS.get(query.__name__) or getattr(beside, f"{query.__name__.upper()}_SQL")
-    folders = (data_dir / "sf0.001", odd_tables, empty_tables)
-    assert_query_matches_sql(spark, query, statement, *folders)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_tables, empty_tables) -> dict[tuple, Future]:
+    """The outcomes of the selected tests. None of them fills the cores, so they run together."""
+    queries = all_queries()
+    folders = {"sample": data_dir / "sf0.001", "odd": odd_tables, "empty": empty_tables}
+
+    def compare(case: tuple[str, str]) -> None:
+        name, tables = case
+        beside = import_module(queries[name].__module__.replace(".queries", ".sql"))
+        statement = STATEMENTS.get(name) or getattr(beside, f"{name.upper()}_SQL")
+        assert_matches_sql(queries[name](spark, str(folders[tables])), statement, folders[tables])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    return dict(zip(cases, attempt_each(spark, compare, cases)))
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

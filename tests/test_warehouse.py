@@ -1,9 +1,11 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import ByteType
 
 from pitledger.errors import BrokenContract, UnfinishedData
 from pitledger.layers import gold
@@ -13,7 +15,7 @@ from pitledger.warehouse import queries
 from pitledger.warehouse.contracts import DAILY, EQUIPMENT, ROUTES, SHIFT, SUPERVISOR, TABLES
 from pitledger.warehouse.database import embedded_warehouse
 from pitledger.warehouse.dialects import dialect_for
-from pitledger.warehouse.load import load_run, table_totals
+from pitledger.warehouse.load import load_run, preview_violations, table_totals
 from pitledger.warehouse.parquet import ParquetWarehouse
 from pitledger.warehouse.strict import load_run_strictly
 from tests.support.compare import rows, values
@@ -58,6 +60,15 @@ class TestContracts:
         huge = mart.withColumn("total_trips", mart.total_trips * 2**31)
         assert values(SUPERVISOR.screen(huge), "reasons") == [["out_of_range:total_trips"]]
 
+    def test_a_preview_finds_machine_counts_that_do_not_fit(self, spark):
+        counts = dict.fromkeys(["total_trips", "total_excavators", "total_trucks"], ByteType())
+        narrow = replace(SUPERVISOR, types=SUPERVISOR.types | counts)
+        trips = clean_trips(spark, [trip(truck_code=f"DT-{number}") for number in range(128)])
+        assert rows(preview_violations(trips, [narrow])) == [
+            ("supervisor", "out_of_range", "total_trips", 1),
+            ("supervisor", "out_of_range", "total_trucks", 1),
+        ]
+
     def test_whole_metres_are_rounded_and_not_cut(self, spark):
         trips = [trip(distance=2.5, loading_area="A"), trip(distance=-2.5, loading_area="B")]
         conformed = ROUTES.conform(self.screened(spark, ROUTES, trips))
