@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on the session's Hadoop file systems."""
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -46,16 +47,32 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a marker or another note of a few bytes."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, so that it means the same outside Spark's readers."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def arrow_url(qualified_path: str) -> str:
+    """The URL under which PyArrow's file systems, in a task, find a :func:`qualified` path."""
+    return quote(re.sub("^s3a:", "s3:", qualified_path), safe=":/@")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, located = _locate(spark, path)
     stream = file_system.create(located, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a marker or another note of a few bytes."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a note made by :func:`write_text`."""
     file_system, located = _locate(spark, path)
@@ -66,6 +83,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any missing parents."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that goes when the application ends. An existing one is left alone."""
     file_system, located = _locate(spark, path)
@@ -74,6 +97,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         file_system.deleteOnExit(located)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made for intermediate results."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,7 +1,11 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,10 +14,16 @@ from pitledger.storage import files
 
 _APPLICATION_FOLDER = f"pitledger-{uuid4().hex}"
 
+# The folder of every table that materialise has returned. Nothing else is ever removed.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# The tables written so far by the innermost job that releases its steps.
+_STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that all executors reach. What is put there lasts until the application ends."""
-    parent = f"{_shared_folder(spark).rstrip('/')}/{_APPLICATION_FOLDER}"
+    parent = files.qualified(spark, f"{_shared_folder(spark).rstrip('/')}/{_APPLICATION_FOLDER}")
     files.make_temporary_folder(spark, parent)
     return f"{parent}/{purpose}-{uuid4().hex}"
 
@@ -27,7 +37,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    table = spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    _FOLDERS[table] = path
+    _STEPS.get([]).append(table)
+    return table
 
 
 def materialise_counting(rows: DataFrame, *counts: Column) -> tuple[DataFrame, dict]:
@@ -36,6 +49,33 @@ def materialise_counting(rows: DataFrame, *counts: Column) -> tuple[DataFrame, d
     return materialise(rows.observe(observed, *counts)), observed.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the folders of tables that :func:`materialise` returned; other tables are ignored."""
+    for table in tables:
+        if path := _FOLDERS.pop(table, None):
+            files.remove_temporary_folder(table.sparkSession, path)
+
+
+def releasing_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job of many steps so that only its result stays in the shared folder."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        steps, result = [], None
+        outer = _STEPS.set(steps)
+        try:
+            result = job(*arguments, **options)
+            if result not in _FOLDERS:
+                result = materialise(result)
+        finally:
+            _STEPS.reset(outer)
+            release(*(step for step in steps if step is not result))
+        _STEPS.get([]).extend(step for step in steps if step is result)
+        return result
+
+    return run
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,5 +83,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.split("[")[0] != "local":
         raise PitledgerError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitledger-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
