@@ -40,6 +40,8 @@ def pack_tiers(lengths: Iterable[int], tiers: Sequence[int]) -> dict[int, list[l
         packed[size] = _fill_gaps(_best_fit(own, size), stock, size)
         if shorter and packed[size] and _tokens(packed[size][-1]) < size:
             stock += packed[size].pop()
+    if stock:
+        packed[sizes[-1]].append(stock)
     return packed
 
 
