@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.llm import documents, tasks
-from pitledger.llm.ragged import Ragged, covered
+from pitledger.llm.ragged import covered
 from pitledger.llm.tokens import load_tokenizer, vocabulary_path
+from pitledger.operators.joins import lookup
+from pitledger.operators.running import running_total
+from pitledger.storage.scratch import materialise_counting
 
 # Conversations become Python objects this many at a time.
 LOT_CONVERSATIONS = 256
 
-_TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+# Far beyond a model's context. Encoding this much with offsets takes about 200 MB.
+PART_CHARS = 1 << 20
+
+# About what its markers add to a turn, which also bounds a part of empty turns.
+_MARKER_CHARS = 32
 
 
 @dataclass(frozen=True)
@@ -87,20 +94,26 @@ DEFAULT_TEMPLATE = ChatTemplate()
 
 
 def format_conversations(
-    turns: DataFrame, vocabulary: str | None = None, template: ChatTemplate = DEFAULT_TEMPLATE
+    turns: DataFrame,
+    vocabulary: str | None = None,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Per ``conv_id``: its rendered ``text``, its ``input_ids``, and their ``loss_mask``.
 
     Rows follow their ``turn``, null last, and ties follow ``role`` and ``text``. A repeated row is
     a further turn. A null role or text is empty, and rows without a ``conv_id`` make one
-    conversation. Other columns are ignored, and no rows give no conversations. Nothing is
-    truncated: a conversation is one row of the result, so it has to fit in a task's memory.
+    conversation. Other columns are ignored, and no rows give no conversations.
+
+    Nothing is truncated. A conversation of more than ``part_chars`` characters comes as several
+    rows with ascending ``part``, cut between turns; for all others that is null. Markers are tokens
+    of their own, so the parts in a row have just the ids and the mask of the whole.
     """
     path = vocabulary_path(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(path, template.markers)
-        for lot in _lots(batch):
+        for lot in tasks.slices(batch, LOT_CONVERSATIONS):
             texts, ids, masks = [], [], []
             for roles, contents in zip(lot["role"].to_pylist(), lot["text"].to_pylist()):
                 text, spans = template.render(zip(roles, contents))
@@ -109,56 +122,16 @@ def format_conversations(
                 ids.append(np.array(encoding.ids, np.int32))
                 masks.append(loss_mask(encoding.offsets, spans))
             columns = {"text": texts, "input_ids": ids, "loss_mask": masks}
-            yield pa.record_batch({"conv_id": lot["conv_id"]} | columns)
-
-    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
-    schema = "text string, input_ids array<int>, loss_mask array<boolean>"
-    return tasks.map_batches(
-        conversations.select("conv_id", "turns.role", "turns.text"),
-        encode,
-        f"conv_id {documents.type_of(turns, 'conv_id')}, {schema}",
-    )
-
-
-def read_back(
-    formatted: DataFrame, vocabulary: str | None = None, template: ChatTemplate = DEFAULT_TEMPLATE
-) -> DataFrame:
-    """What a model gets to see, decoded from the ids of :func:`format_conversations`.
+            yield pa.record_batch({"conv_id": lot["conv_id"], "part": lot["part"]} | columns)
 
-    Per ``conv_id``: its ``turns``, the unescaped ``loss_text`` under the mask, and the
-    ``formatted_chars`` of its whole text. The vocabulary must be lossless, as byte-level ones are.
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    gathered = _in_parts(turns, part_chars).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    schema = f"""
+        conv_id {documents.type_of(turns, "conv_id")}, part bigint, text string,
+        input_ids array<int>, loss_mask array<boolean>
     """
-    path = vocabulary_path(vocabulary)
-
-    def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path, template.markers)
-
-        def texts(ids: Ragged) -> list[str]:
-            rows = [ids[row].tolist() for row in range(len(ids))]
-            return tokenizer.decode_batch(rows, skip_special_tokens=False)
-
-        for lot in _lots(batch):
-            ids = Ragged.from_list(lot["input_ids"])
-            mask = lot["loss_mask"].flatten().to_numpy(zero_copy_only=False)
-            whole = texts(ids)
-            yield pa.record_batch(
-                {
-                    "conv_id": lot["conv_id"],
-                    "turns": pa.array(map(template.parse, whole), _TURNS),
-                    "loss_text": list(map(template.unescape, texts(ids.where(mask)))),
-                    "formatted_chars": list(map(len, whole)),
-                }
-            )
-
-    turns = "turns array<struct<role: string, text: string>>"
-    key = f"conv_id {documents.type_of(formatted, 'conv_id')}"
-    return tasks.map_batches(
-        formatted.select("conv_id", "input_ids", "loss_mask"),
-        decode,
-        f"{key}, {turns}, loss_text string, formatted_chars bigint",
-    )
+    conversations = gathered.select("conv_id", "part", "turns.role", "turns.text")
+    return tasks.map_batches(conversations, encode, schema)
 
 
 def loss_mask(token_spans: list[tuple[int, int]], trained: list[tuple[int, int]]) -> np.ndarray:
@@ -169,5 +142,18 @@ def loss_mask(token_spans: list[tuple[int, int]], trained: list[tuple[int, int]]
     return covered(first, stop, len(token_spans))
 
 
-def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, LOT_CONVERSATIONS) for at in range(0, len(batch), LOT_CONVERSATIONS))
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Parts follow from running sums over range partitions, so no task holds all of them."""
+    said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
+    turns = turns.select("conv_id", "turn", *said, F.lit(None).cast("bigint").alias("part"))
+    size = F.length("role") + F.length("text") + _MARKER_CHARS
+    sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
+    long, counts = materialise_counting(
+        sizes.where(F.col("size") > part_chars), F.count("*").alias("conversations")
+    )
+    if not counts["conversations"]:
+        return turns
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    summed = running_total(lookup(turns, long, ["conv_id"], "left_semi"), ["conv_id"], order, size)
+    cut = summed.withColumn("part", F.floor((F.col("running") - size) / part_chars))
+    return lookup(turns, long, ["conv_id"], "left_anti").union(cut.select(turns.columns))

@@ -28,7 +28,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _LOCK = Lock()
 _CONTEXTS_WITH_PACKAGE = WeakSet()
-_CLEANING_JOBS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_CLEANING_JOBS: WeakKeyDictionary[SparkSession, list[str | None]] = WeakKeyDictionary()
 
 
 def map_batches(
@@ -66,6 +66,11 @@ def lots(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of at most ``rows`` rows."""
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """``rows`` dealt over all cores if the table is small. A large table is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -82,13 +87,16 @@ def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """
     with _LOCK:
         earlier = _CLEANING_JOBS.setdefault(spark, [])
-        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP, None))
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
         with _LOCK:
-            spark.conf.set(_SHUFFLE_CLEANUP, earlier.pop())
+            if (setting := earlier.pop()) is None:
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, setting)
 
 
 def ship_package(spark: SparkSession) -> None:
