@@ -4,16 +4,20 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ta
 all that the stage before it kept. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.llm import jaccard, mixing, packing, quality, suffix_dedup, tasks
+from pitledger.session import build_session, size_shuffles
+from pitledger.storage import files
 from pitledger.storage.scratch import release, releasing_steps
-from pitledger.tables import read_table
+from pitledger.tables import read_table, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or a classifier trained on ``labels`` reject, null texts included."""
+    """Drop what the base rules or a classifier trained on ``labels`` reject, null texts too."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_good(tasks.spread(docs), model)
 
@@ -28,9 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated string of 200 bytes out of the texts. All rows stay, even if emptied."""
-    cut = suffix_dedup.remove_repeats(docs.select(F.struct("*").alias("document"), "doc_id", "text"))
-    changed = F.col("document").withField("text", F.col("text")).alias("document")
-    return _recounted(cut.select(changed).select("document.*"))
+    cut = suffix_dedup.remove_repeats(docs.select(F.struct("*").alias("given"), "doc_id", "text"))
+    changed = F.col("given").withField("text", F.col("text")).alias("changed")
+    return _recounted(cut.select(changed).select("changed.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +74,17 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new folder for the packed pieces")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    size_shuffles(spark, files.size(spark, table_path(args.tables, "documents")))
+    run(spark, args.tables).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

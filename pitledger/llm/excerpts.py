@@ -30,6 +30,9 @@ SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
 # Windows are hashed in blocks of this many, which stay in the processor's cache.
 BLOCK_WINDOWS = 1 << 15
 
+# Excerpts are cut this many at a time, however long their text is.
+BLOCK_EXCERPTS = 1 << 12
+
 _PLACE_SCHEMA = "id_hash bigint, text_hash bigint, start bigint, anchor bigint"
 
 
@@ -252,8 +255,11 @@ def _cut(batch: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
         symbols = windows.symbols(Ragged.from_binary(lot["text"]))
         rows = np.repeat(np.arange(len(lot)), lot["runs"].value_lengths().to_numpy())
         starts, anchors, sizes = (field.to_numpy() for field in lot["runs"].flatten().flatten())
-        excerpts = symbols.slices(symbols.offsets[rows] + starts, sizes)
-        yield _place_rows(lot, rows, start=starts, anchor=anchors, excerpt=excerpts.to_binary())
+        runs = _place_rows(lot, rows, start=starts, anchor=anchors)
+        for first in range(0, len(runs), BLOCK_EXCERPTS):
+            block = slice(first, first + BLOCK_EXCERPTS)
+            excerpts = symbols.slices(symbols.offsets[rows[block]] + starts[block], sizes[block])
+            yield runs[block].append_column("excerpt", excerpts.to_binary())
 
 
 def _place_rows(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:

@@ -68,7 +68,7 @@ class Element:
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """A block's ``text`` outside furniture, how much of it is no link, and the tags since the last."""
+    """A block's ``text`` outside furniture, how much of that is no link, and the tags up to it."""
 
     text: str
     plain_characters: int
@@ -183,18 +183,20 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 def _settle_furniture(elements: list[Element]) -> None:
     """Pass the mark down, except from a wrapper around the title and most of the page's text.
 
-    An article's own header isn't furniture for the headings in it.
+    Nor is the article with the title furniture, whatever its classes, or a headline in its header.
     """
     page, *inner = elements
     for element in reversed(inner):
         element.parent.characters += element.characters
         element.parent.holds_title |= element.holds_title
     for element in inner:
-        parent = element.parent
-        wrapper = element.holds_title and 2 * element.characters > page.characters
-        own = element.furniture and not (wrapper and element.tag != "header")
-        headline = element.tag in HEADINGS and parent.tag == "header" and parent.article
-        element.furniture = own or (parent.parent if headline else parent).furniture
+        tag, parent = element.tag, element.parent
+        large = tag == "article" or (tag != "header" and 2 * element.characters > page.characters)
+        own = element.furniture and not (element.holds_title and large)
+        in_article = parent.article and parent.article.tag == "article"
+        headline = in_article and (tag == "h1" or (tag in HEADINGS and parent.tag == "header"))
+        around = (parent.article if tag == "h1" else parent.parent) if headline else parent
+        element.furniture = own or around.furniture
 
 
 def _finish(line: _RawLine) -> Line:

@@ -99,7 +99,8 @@ def _classes(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFra
     linked = sets.select("node", *_SET).join(components, "node").join(firsts, list(_SET))
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
     headed = lookup(linked, heads, ["component"]).select(*_SET, "head")
-    return lookup(members, firsts.drop("size").join(headed, list(_SET), "left"), _SET, "left").select(
+    per_set = firsts.drop("size").join(headed, list(_SET), "left")
+    return lookup(members, per_set, _SET, "left").select(
         "doc_id",
         "size",
         F.coalesce("head", "first", _rank()).alias("head"),
@@ -120,7 +121,8 @@ def _sets_that_may_link(docs: DataFrame, similarity: Similarity) -> tuple[DataFr
     texts = tasks.spread(docs).select(
         "doc_id", *documents.key(), documents.utf8("text").alias("text")
     )
-    sampled = materialise(_shingled(texts, similarity, 1 - similarity.percent / 100 + _SAMPLE_MARGIN))
+    share = 1 - similarity.percent / 100 + _SAMPLE_MARGIN
+    sampled = materialise(_shingled(texts, similarity, share))
     members = materialise(sampled.drop("shingles"))
     own_shingles = (
         sampled.select(*_SET, F.explode("shingles").alias("shingle"))
@@ -242,7 +244,8 @@ def _compare_neighbours(
         .distinct()
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("one.tiles") - 1)))
         .withColumn("lowest", F.expr("if(one.group = other.group, tile, 0)"))
-        .selectExpr("one.group", "tile", "other.group", "explode(sequence(lowest, other.tiles - 1))")
+        .withColumn("other_tile", F.explode(F.sequence("lowest", F.col("other.tiles") - 1)))
+        .select("one.group", "tile", "other.group", "other_tile")
     )
     return _compare(pairs, tiled, sets, similarity, spanning)
 

@@ -25,7 +25,7 @@ MAX_EPOCHS = 2
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
-    """A ``weight`` for each ``source``: the cycle, repeated over the sources in order, null last."""
+    """A ``weight`` for each ``source``: the cycle, repeated over them in order, null last."""
     sources = docs.select("source").distinct()
     ranked = running_total(sources, [], [F.asc_nulls_last("source")], F.lit(1))
     place = ((F.col("running") - 1) % len(cycle)).cast("int")

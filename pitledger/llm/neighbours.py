@@ -125,8 +125,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Components beyond the index's dimension meet only zeros, so they are left out."""
     rows = Ragged.from_list(vectors)
     lengths = np.minimum(rows.lengths, dimension)
-    matrix = np.zeros((len(rows), dimension))
-    matrix[np.arange(dimension) < lengths[:, None]] = rows.values[ranges(rows.offsets[:-1], lengths)]
+    matrix, filled = np.zeros((len(rows), dimension)), np.arange(dimension) < lengths[:, None]
+    matrix[filled] = rows.values[ranges(rows.offsets[:-1], lengths)]
     return matrix
 
 
@@ -159,8 +159,7 @@ def _probe(
                 break
         return np.array(visited, np.int32)
 
-    for start in range(0, len(batch), BLOCK_QUERIES):
-        block = batch.slice(start, BLOCK_QUERIES)
+    for block in tasks.slices(batch, BLOCK_QUERIES):
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], quantiser.dimension)
         visits = [visit(query) for query in vectors]
         cells = np.concatenate(visits)

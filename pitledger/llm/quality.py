@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pitledger.llm import documents, tasks, words
 from pitledger.llm.logistic import SparseRows, fit_calibrated, sigmoid
 from pitledger.llm.ragged import Ragged, covered
+from pitledger.storage.scratch import materialise, release
 
 # The base rules: a text fails with fewer words, or with more of them in repeated windows.
 MIN_WORDS = 10
@@ -44,6 +45,10 @@ _VERDICT_FIELDS = {
 }
 VERDICT_COLUMNS = tuple(_VERDICT_FIELDS)
 
+_BLOCK_SCHEMA = """
+    block bigint, good array<boolean>, lengths array<int>, features binary, amounts binary
+"""
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -68,7 +73,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     ignored, and of several for one id the lowest counts. Texts that fail the base rules are left
     out, since the classifier never decides on them. Without labels, it keeps everything.
     """
-    chosen = (
+    chosen = materialise(
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id")
@@ -83,8 +88,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
         .agg(F.min("text").alias("text"))
         .withColumn("block", F.pmod("draw", F.lit(max_rows // 256 + 1)))
     )
-    schema = "block bigint, good array<boolean>, lengths array<int>, features binary, amounts binary"
-    table = tasks.map_groups(sample, "block", _training_block, schema).toArrow()
+    table = tasks.map_groups(sample, "block", _training_block, _BLOCK_SCHEMA).toArrow()
+    release(chosen)
 
     blocks, good = [], []
     for row in np.argsort(table["block"].to_numpy()):
@@ -128,7 +133,7 @@ def judge(
 
     fields = ", ".join(f"{name}: {kind}" for name, kind in _VERDICT_FIELDS.items())
     verdict = tasks.text_function(verdicts, f"struct<{fields}>", documents.utf8("text"))
-    judged = docs.drop(*VERDICT_COLUMNS).select(F.struct("*").alias("row"), verdict.alias("verdict"))
+    judged = docs.drop(*VERDICT_COLUMNS).select(F.struct("*"), verdict).toDF("row", "verdict")
     return judged.select("row.*", "verdict.*")
 
 

@@ -17,7 +17,7 @@ KMEANS_ITERATIONS = 15
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Two codebooks of equally many centroids. Centroids ``i`` and ``j`` make cell ``i * n + j``."""
+    """Two codebooks of ``n`` centroids each. Centroids ``i`` and ``j`` make cell ``i * n + j``."""
 
     front: np.ndarray
     back: np.ndarray
