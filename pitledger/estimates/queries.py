@@ -15,7 +15,7 @@ def approx_fleet_counts(spark: SparkSession, tables: Tables, out: str | None = N
     """Store daily sketches below ``out``, and count machines and people from those alone."""
     trips = read_trips(spark, tables, "operation_date", "material_group", *sketches.FLEET.values())
     stored = Lake(spark, out).gold("fleet_sketches")
-    stored.write_part(sketches.daily_fleet_sketches(trips), run_date_of(tables))
+    stored.replace(sketches.daily_fleet_sketches(trips), run_date_of(tables))
     return sketches.fleet_counts(stored.read(run_date_of(tables)))
 
 

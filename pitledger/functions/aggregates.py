@@ -3,6 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Typed figures have at most six decimal places.
+_MILLION = 1e6
+
+
+def exact_sum(measure: str) -> Column:
+    """The double nearest to the sum of the figures as they were typed, in whatever order.
+
+    A plain sum of doubles gathers noise that depends on the partitioning, and that decides
+    half-way cases when it is rounded. Here whole units and millionths are added apart. Both are
+    whole numbers, which doubles add without error, and far faster than decimals would. Figures
+    with more places, or of any size, still count in full.
+    """
+    return _exact_quotient(measure, F.lit(1))
+
+
+def exact_mean(measure: str) -> Column:
+    """The mean of the non-null figures, from their :func:`exact_sum`."""
+    return _exact_quotient(measure, F.count(measure))
+
 
 def sum_or_zero(measure: str, where: Column | None = None) -> Column:
     """The sum over the rows that satisfy ``where``, with nulls and absence counting as 0."""
@@ -17,3 +36,14 @@ def commonest(value: str, weight: str) -> Column:
     """
     candidate = F.struct((-F.col(weight)).alias("rarity"), F.col(value).alias("value"))
     return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]
+
+
+def _exact_quotient(measure: str, divisor: Column) -> Column:
+    value, whole = F.col(measure), F.rint(measure)
+    fraction = (value - whole) * _MILLION
+    as_typed = (whole * _MILLION + F.rint(fraction)) / _MILLION == value
+    units, millionths = F.sum(whole), F.sum(F.when(as_typed, F.rint(fraction)).otherwise(fraction))
+    # Below a billion, the whole total in millionths is exact too, and only the division rounds.
+    return F.when(
+        F.abs(units) < 1e9, F.try_divide(units * _MILLION + millionths, divisor * _MILLION)
+    ).otherwise(F.try_divide(units + millionths / _MILLION, divisor))

@@ -63,6 +63,15 @@ def as_date(value: Column, stored_as: DataType) -> Column:
     return parse_date(value.cast("string"))
 
 
+def as_sheet_text(value: Column, stored_as: DataType) -> Column:
+    """The same inputs as the text of a UTC time, with any fraction down to nanoseconds."""
+    micros = F.pmod(F.unix_micros(as_instant(value, stored_as)), F.lit(MICROS_PER_DAY))
+    nanos = F.pmod(value if isinstance(stored_as, LongType) else micros * 1000, F.lit(10**9))
+    units = [floor_div(micros, unit) % 60 for unit in (MICROS_PER_HOUR, MICROS_PER_MINUTE, 10**6)]
+    clock = F.regexp_replace(F.format_string(" %02d:%02d:%02d.%09d", *units, nanos), r"\.?0+$", "")
+    return F.concat(as_date(value, stored_as).cast("string"), clock)
+
+
 def hour_start(instant: str) -> Column:
     """The start of the UTC clock hour that holds the instant."""
     micros = F.unix_micros(instant)

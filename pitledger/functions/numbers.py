@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 _NUMBER_TEXT = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,3})?\s*$"
 
-# A floating-point sum is off in its last digits, by an amount that depends on the order of its
-# terms. Cutting figures to nine places first keeps that noise from deciding a half-way case.
-_NOISE_FREE = "decimal(38,9)"
+# Casting a double gives its shortest decimal form, so 2.675 is a half-way case although the
+# nearest double lies below it. This type holds any figure that a table can take.
+_AS_WRITTEN = "decimal(38,9)"
 
 
 def parse_number(text: Column) -> Column:
@@ -18,13 +18,13 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """The whole number that text spells, also as spreadsheets save it: '12.0' or '4.1E11'."""
-    exact = F.when(text.rlike(_NUMBER_TEXT), text.try_cast(_NOISE_FREE))
+    exact = F.when(text.rlike(_NUMBER_TEXT), text.try_cast(_AS_WRITTEN))
     return F.coalesce(text.try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint")))
 
 
 def round_half_away(figure: Column, places: int) -> Column:
     """A decimal rounded half away from zero; null if no decimal is large enough to hold it."""
-    return F.round(figure.try_cast(_NOISE_FREE), places)
+    return F.round(figure.try_cast(_AS_WRITTEN), places)
 
 
 def comparable(total: Column) -> Column:

@@ -1,34 +1,46 @@
 """Bronze: one run's sheets as a raw snapshot, with every record and every column in use."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pitledger.concurrency import run_together
 from pitledger.errors import UnusableInput
+from pitledger.functions.dates import as_instant, as_sheet_text
 from pitledger.schema import FILE_COLUMNS, RAW_TRIP_TYPES, RUN_DATE, TRIP_COLUMNS
 from pitledger.sources.exports import read_exports
-from pitledger.sources.sheets import FURTHER_CELLS, HEADER_ROW, trip_cells, type_cells
+from pitledger.sources.sheets import (
+    FURTHER_CELLS,
+    HEADER_ROW,
+    skipped_files,
+    trip_cells,
+    type_cells,
+)
 from pitledger.sources.workbooks import read_workbooks
+from pitledger.storage import files
 from pitledger.storage.lake import Lake
-from pitledger.storage.scratch import materialise_counting
 
 log = logging.getLogger(__name__)
 
-# More names than this mean that records are being taken for headers, and the input is refused.
-MAX_FURTHER_COLUMNS = 2000
-
-# Names that a sheet's own columns can't take in a snapshot, in any case.
-_RESERVED_NAMES = (*TRIP_COLUMNS, *FILE_COLUMNS, RUN_DATE, "copies")
-
 
 def ingest_exports(
     folder: str, lake: Lake, run_date: date, header_row: int = HEADER_ROW
 ) -> dict[str, int]:
-    """Store a folder of comma-separated exports as the run's Bronze snapshot; return its counts."""
-    return publish(read_exports(lake.spark, folder, header_row), lake, run_date)
+    """Store a folder of comma-separated exports as the run's Bronze snapshot; return its counts.
+
+    Empty and hidden files are listed in the run's ``unreadable_files`` quarantine.
+    """
+    counts, failures = run_together(
+        lake.spark,
+        lambda: publish(read_exports(lake.spark, folder, header_row), lake, run_date),
+        lambda: _report_unreadable(skipped_files(lake.spark, folder), lake, run_date),
+    )
+    return counts | failures
 
 
 def ingest_workbooks(
@@ -40,11 +52,12 @@ def ingest_workbooks(
     run's ``unreadable_files`` quarantine.
     """
     blocks, unreadable = read_workbooks(lake.spark, folder, header_row)
-    report = lake.quarantine("unreadable_files")
-    failures = report.write(unreadable, run_date)
-    if failures:
-        log.warning("%d workbook(s) can't be opened, see %s", failures, report.path(run_date))
-    return {**publish(blocks, lake, run_date), "files_unreadable": failures}
+    counts, failures = run_together(
+        lake.spark,
+        lambda: publish(blocks, lake, run_date),
+        lambda: _report_unreadable(unreadable, lake, run_date),
+    )
+    return counts | failures
 
 
 def ingest_parquet(path: str, lake: Lake, run_date: date) -> dict[str, int]:
@@ -57,32 +70,48 @@ def ingest_parquet(path: str, lake: Lake, run_date: date) -> dict[str, int]:
         records = records.where(F.col(RUN_DATE) == run_date).drop(RUN_DATE)
     if records.isEmpty():
         raise UnusableInput(f"the snapshot for run {run_date} holds no record")
-    return {"records_read": lake.bronze.write(records, run_date)}
+    return store(records, lake, run_date)
+
+
+def store(records: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
+    """Make raw rows the run's snapshot, all or nothing. A failure names the run and is logged."""
+    with _reporting_failure(run_date):
+        return {"records_read": lake.bronze.write(records, run_date)}
 
 
 def publish(blocks: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
     """Write the records of sheet blocks, without the columns that no record fills.
 
-    Which columns those are is known only once all files are read. So the records are staged,
-    and counted on the way, and the sheets are parsed just once. An input without records is
-    refused before the earlier snapshot is touched.
+    Which columns those are is known only once all files are read. So the records are counted as
+    they are written, and written a second time only if a column turns out to be empty. An input
+    without records is refused, and the earlier snapshot stays.
     """
-    cells, filled = materialise_counting(
-        trip_cells(blocks),
-        F.count("*").alias("records"),
-        *(F.count(name).alias(name) for name in TRIP_COLUMNS),
+    revisions, observed = lake.bronze.revisions(run_date), Observation()
+    columns = (*TRIP_COLUMNS, FURTHER_CELLS)
+    cells = trip_cells(blocks).observe(
+        observed, F.count("*").alias("records"), *(F.count(name).alias(name) for name in columns)
     )
-    if not filled["records"]:
+    with _reporting_failure(run_date):
+        staged = revisions.stage(type_cells(cells))
+        records, unused = observed.get["records"], [c for c in columns if not observed.get[c]]
+        if unused:
+            if records:
+                revisions.replace(revisions.read_staged(staged).drop(*unused))
+            files.remove_own(lake.spark, revisions.path(staged))
+        else:
+            revisions.finish(staged)
+    if not records:
         raise UnusableInput(f"the sheets for run {run_date} hold no record")
+    log.info("Bronze %s: %d records read", run_date, records)
+    return {"records_read": records}
 
-    further = [
-        F.try_element_at(FURTHER_CELLS, F.lit(header)).alias(name)
-        for header, name in _column_names(_further_headers(cells)).items()
-    ]
-    used = [name for name in TRIP_COLUMNS if filled[name]]
-    lake.bronze.write_part(type_cells(cells).select(*FILE_COLUMNS, *used, *further), run_date)
-    log.info("Bronze %s: %d records read", run_date, filled["records"])
-    return {"records_read": filled["records"]}
+
+def read_history(lake: Lake, run_dates: Sequence[date]) -> DataFrame:
+    """The raw rows of several runs with ``dt``, in the usual types even where theirs drifted."""
+    groups = lake.bronze.runs_by_schema(run_dates) or [run_dates]
+    runs = [with_all_trip_columns(_in_raw_types(lake.bronze.read_runs(days))) for days in groups]
+    history = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
+    return history.drop(*FILE_COLUMNS)
 
 
 def with_all_trip_columns(
@@ -98,22 +127,36 @@ def as_trips(snapshot: DataFrame) -> DataFrame:
     return with_all_trip_columns(snapshot).select("file_id", *TRIP_COLUMNS)
 
 
-def _further_headers(cells: DataFrame) -> list[str]:
-    names = cells.select(F.explode(F.map_keys(FURTHER_CELLS)).alias("name")).distinct()
-    found = names.orderBy("name").take(MAX_FURTHER_COLUMNS + 1)
-    if len(found) > MAX_FURTHER_COLUMNS:
-        raise UnusableInput(f"over {MAX_FURTHER_COLUMNS} column names: is the header row right?")
-    return [row["name"] for row in found]
-
-
-def _column_names(headers: list[str]) -> dict[str, str]:
-    """Each header's column name: itself, plus underscores if Spark would take it for another."""
-    taken = set(_RESERVED_NAMES)
-    names = {}
-    for header in headers:
-        name = header
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names[header] = name
-    return names
+def _in_raw_types(snapshot: DataFrame) -> DataFrame:
+    converted = {}
+    for field in snapshot.schema:
+        value, kind = F.col(field.name), RAW_TRIP_TYPES.get(field.name)
+        if kind in (None, field.dataType.simpleString()):
+            continue
+        if field.name == "operation_date":
+            value = F.regexp_replace(as_sheet_text(value, field.dataType), " 00:00:00$", "")
+        elif field.name == "sample_updated_at":
+            value = as_sheet_text(value, field.dataType)
+        elif field.name == "loaded_at":
+            value = as_instant(value, field.dataType)
+        converted[field.name] = value.try_cast(kind)
+    return snapshot.withColumns(converted)
+
+
+def _report_unreadable(unreadable: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
+    report = lake.quarantine("unreadable_files")
+    failures = report.write(unreadable, run_date)
+    if failures:
+        log.warning("%d file(s) can't be read, see %s", failures, report.path(run_date))
+    return {"files_unreadable": failures}
+
+
+@contextmanager
+def _reporting_failure(run_date: date) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        message = f"The Bronze write of run {run_date} broke off; any earlier snapshot stays"
+        log.error(message)
+        error.add_note(message)
+        raise

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitledger.concurrency import run_each
+from pitledger.functions.aggregates import exact_mean, exact_sum
 from pitledger.operators.columns import require_columns
 from pitledger.schema import DISTANCE, ROUTE, VOLUME
 from pitledger.storage.lake import Lake
@@ -18,11 +19,11 @@ log = logging.getLogger(__name__)
 # Each measure's aggregate and input. A trip without a volume counts as a trip but is left out
 # of the mean, so a mean need not be the total over the trips. Distinct counts are exact.
 MEASURES = {
-    "total_volume_bcm": (F.sum, VOLUME),
+    "total_volume_bcm": (exact_sum, VOLUME),
     "total_trips": (F.count, "*"),
-    "avg_volume_per_trip": (F.avg, VOLUME),
-    "total_distance_m": (F.sum, DISTANCE),
-    "avg_hauling_distance_m": (F.avg, DISTANCE),
+    "avg_volume_per_trip": (exact_mean, VOLUME),
+    "total_distance_m": (exact_sum, DISTANCE),
+    "avg_hauling_distance_m": (exact_mean, DISTANCE),
     "total_trucks_used": (F.count_distinct, "truck_code"),
     "total_trucks": (F.count_distinct, "truck_code"),
     "total_excavators": (F.count_distinct, "excavator_code"),
@@ -100,7 +101,7 @@ def publish(
         rows = mart.build(trips).observe(
             observed, F.count("*").alias("rows"), F.sum("total_trips").alias("trips")
         )
-        lake.gold(mart.table).write_part(rows, run_date)
+        lake.gold(mart.table).replace(rows, run_date)
         return observed.get
 
     written = run_each(lake.spark, write, marts)

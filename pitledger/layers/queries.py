@@ -9,28 +9,28 @@ from pitledger.operators.columns import stack
 from pitledger.operators.runs import run_dates
 from pitledger.schema import RUN_DATE, VOLUME
 from pitledger.storage.lake import Lake
-from pitledger.tables import BRONZE_TRIPS_RUN, NANO_TRIPS_RUN, read_table, read_trips
+from pitledger.tables import NANO_TRIPS_RUN, read_table, read_trips, run_date_of
 
 
 def silver_trips(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Clean ``bronze_trips`` into its run's Silver snapshot, and return that."""
     lake = Lake(spark, out)
-    silver.publish(read_table(spark, tables, "bronze_trips"), lake, BRONZE_TRIPS_RUN)
-    return lake.silver.read(BRONZE_TRIPS_RUN)
+    silver.publish(read_table(spark, tables, "bronze_trips"), lake, run_date_of(tables))
+    return lake.silver.read(run_date_of(tables))
 
 
 def silver_trips_nanos(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Clean ``nano_trips``, whose date cells count nanoseconds, into Silver, and return that."""
-    lake = Lake(spark, out)
-    silver.publish(read_table(spark, tables, "nano_trips"), lake, NANO_TRIPS_RUN)
-    return lake.silver.read(NANO_TRIPS_RUN)
+    lake, run_date = Lake(spark, out), run_date_of(tables, NANO_TRIPS_RUN)
+    silver.publish(read_table(spark, tables, "nano_trips"), lake, run_date)
+    return lake.silver.read(run_date)
 
 
 def rejected_trips(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Quarantine the trips with a negative volume, as they were typed, and return them."""
     lake = Lake(spark, out)
-    silver.publish_rejected(read_table(spark, tables, "bronze_trips"), lake, BRONZE_TRIPS_RUN)
-    return lake.quarantine("rejected_trips").read(BRONZE_TRIPS_RUN)
+    silver.publish_rejected(read_table(spark, tables, "bronze_trips"), lake, run_date_of(tables))
+    return lake.quarantine("rejected_trips").read(run_date_of(tables))
 
 
 def mart_shift(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def gold_marts(spark: SparkSession, tables: str, out: str | None = None) -> Data
     _publish_silver_and_gold(tables, lake)
     totals = ("operation_date", "total_trips", "total_volume_bcm")
     published = {
-        mart.name: lake.gold(mart.table).read(BRONZE_TRIPS_RUN).select(*totals)
+        mart.name: lake.gold(mart.table).read(run_date_of(tables)).select(*totals)
         for mart in gold.MARTS
     }
     return (
@@ -96,7 +96,7 @@ def snapshot_overwrite(spark: SparkSession, tables: str, out: str | None = None)
     bronze = Lake(spark, out).bronze
     if dates:
         bronze.write_runs(snapshots, dates)
-        bronze.write_part(read_table(spark, tables, "bronze_trips"), dates[-1])
+        bronze.replace(read_table(spark, tables, "bronze_trips"), dates[-1])
         snapshots = bronze.read_runs()
     return snapshots.groupBy(RUN_DATE).agg(
         F.count("*").alias("row_count"),
@@ -109,13 +109,13 @@ def _published_mart(
     spark: SparkSession, tables: str, out: str | None, mart: gold.Mart
 ) -> DataFrame:
     lake = Lake(spark, out)
-    gold.publish(read_trips(spark, tables, *mart.inputs), lake, BRONZE_TRIPS_RUN, [mart])
-    return lake.gold(mart.table).read(BRONZE_TRIPS_RUN)
+    gold.publish(read_trips(spark, tables, *mart.inputs), lake, run_date_of(tables), [mart])
+    return lake.gold(mart.table).read(run_date_of(tables))
 
 
 def _publish_silver_and_gold(tables: str, lake: Lake) -> dict[str, dict[str, int]]:
     bronze = read_table(lake.spark, tables, "bronze_trips")
     return {
-        "silver": silver.publish(bronze, lake, BRONZE_TRIPS_RUN),
-        "gold": gold.publish(lake.silver.read(BRONZE_TRIPS_RUN), lake, BRONZE_TRIPS_RUN),
+        "silver": silver.publish(bronze, lake, run_date_of(tables)),
+        "gold": gold.publish(lake.silver.read(run_date_of(tables)), lake, run_date_of(tables)),
     }

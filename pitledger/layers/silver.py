@@ -15,7 +15,7 @@ from pitledger.functions.dates import as_date, as_instant
 from pitledger.functions.text import label
 from pitledger.operators.columns import require_columns
 from pitledger.operators.repeats import COPIES, count_copies, drop_repeats
-from pitledger.schema import FILE_COLUMNS, LABELS, UNKNOWN_DRIVER, VOLUME
+from pitledger.schema import FILE_COLUMNS, LABELS, RUN_DATE, UNKNOWN_DRIVER, VOLUME
 from pitledger.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -92,6 +92,16 @@ def rejected(bronze: DataFrame) -> DataFrame:
     return count_copies(raw).withColumnRenamed(COPIES, "copies")
 
 
+def run_totals(snapshots: DataFrame) -> DataFrame:
+    """Per run of raw rows with ``dt``: their number, and the trips and volume left by cleaning."""
+    distinct = count_copies(snapshots.drop(*FILE_COLUMNS), [RUN_DATE, VOLUME])
+    return distinct.groupBy(RUN_DATE).agg(
+        F.sum(COPIES).alias("bronze_rows"),
+        F.count_if(is_valid()).alias("silver_rows"),
+        F.sum(F.when(is_valid(), F.col(VOLUME))).alias("volume_bcm"),
+    )
+
+
 def publish(bronze: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
     """Write the run's Silver snapshot and return its row counts, in one scan and one shuffle.
 
@@ -107,11 +117,11 @@ def publish(bronze: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
         F.count_if(is_rejected()).alias("rows_rejected"),
         F.count_if(is_valid()).alias("rows_written"),
     )
-    lake.silver.write_part(tidy(distinct.drop(COPIES)), run_date)
+    lake.silver.replace(tidy(distinct.drop(COPIES)), run_date)
     log.info("Silver %s: %s", run_date, observed.get)
     return observed.get
 
 
 def publish_rejected(bronze: DataFrame, lake: Lake, run_date: date) -> None:
     """Put the run's rejected rows in the ``rejected_trips`` quarantine, for clerks to correct."""
-    lake.quarantine("rejected_trips").write_part(rejected(bronze), run_date)
+    lake.quarantine("rejected_trips").replace(rejected(bronze), run_date)

@@ -1,6 +1,6 @@
 """Silver and Gold, stated a second time in DuckDB SQL. The tests compare the two."""
 
-from pitledger.schema import LABELS
+from pitledger.schema import DISTANCE, LABELS, VOLUME
 
 
 def date_sql(text: str) -> str:
@@ -57,8 +57,18 @@ REJECTED_TRIPS_SQL = """
 SELECT *, count(*) AS copies FROM bronze_trips WHERE production_volume_bcm < 0 GROUP BY ALL
 """
 
-_MEAN_LOAD = "avg(production_volume_bcm) AS avg_volume_per_trip"
-_DISTANCE = "sum(hauling_distance_m) AS total_distance_m"
+
+def _total(measure: str) -> str:
+    """Figures are added as the decimals that were typed."""
+    return f"sum({measure}::VARCHAR::DECIMAL(38, 12))::VARCHAR::DOUBLE"
+
+
+def _mean(measure: str) -> str:
+    return f"{_total(measure)} / count({measure})"
+
+
+_MEAN_LOAD = f"{_mean(VOLUME)} AS avg_volume_per_trip"
+_DISTANCE = f"{_total(DISTANCE)} AS total_distance_m"
 _MARTS = {
     "shift": ("work_shift, material_group", f"{_MEAN_LOAD}, {_DISTANCE}"),
     "daily": ("material_group", f"{_MEAN_LOAD}, {_DISTANCE}"),
@@ -68,7 +78,7 @@ _MARTS = {
     ),
     "route": (
         "loading_area, dumping_area, material_group",
-        f"avg(hauling_distance_m) AS avg_hauling_distance_m, {_DISTANCE}",
+        f"{_mean(DISTANCE)} AS avg_hauling_distance_m, {_DISTANCE}",
     ),
     "supervisor": (
         "supervisor_name",
@@ -84,7 +94,7 @@ def mart_sql(name: str, by: str = "") -> str:
     groups, measures = _MARTS[name]
     return f"""
     SELECT {by and by + ","} operation_date, {groups},
-           sum(production_volume_bcm) AS total_volume_bcm, count(*) AS total_trips, {measures}
+           {_total(VOLUME)} AS total_volume_bcm, count(*) AS total_trips, {measures}
     FROM trips GROUP BY ALL
     """
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from pitledger.operators.columns import with_known
 from pitledger.operators.joins import lookup
 
-ACTIONS = ("inserted", "updated", "kept")
-
 # Screening adds this array of 'rule:column' texts. It is empty for a row that may be loaded.
 REASONS = "reasons"
 

@@ -12,6 +12,9 @@ LOAD_CLASS = ("truck_category", "material_group")
 # The date of the run that took a snapshot. It is unrelated to any trip's operation date.
 RUN_DATE = "dt"
 
+# When a delivery of trips arrived. A system sets it, so it can be trusted where typed times can't.
+ENTERED_AT = "entered_at"
+
 # A trip as Bronze holds it. The two dates are still the text that the clerk typed.
 RAW_TRIP_TYPES = {
     "trip_ref": "bigint",

@@ -5,13 +5,16 @@ and some of its ``rows`` (arrays of cell texts). Every file has a header of its
 are located once per block, by name.
 """
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.functions.dates import parse_instant
 from pitledger.functions.numbers import parse_number, parse_whole_number
 from pitledger.functions.text import is_filled, null_if_missing
 from pitledger.schema import DISTANCE, FILE_COLUMNS, TRIP_COLUMNS, VOLUME
+from pitledger.storage import files
+from pitledger.storage.parts import MARKER
 
 # Three title rows come first. Blank rows count.
 HEADER_ROW = 4
@@ -19,16 +22,36 @@ HEADER_ROW = 4
 # Enough to make locating the columns cheap, and few enough that a batch of blocks stays small.
 ROWS_PER_BLOCK = 200
 
-# A map from name to text of the filled cells that aren't trip columns.
+# The filled cells that aren't trip columns, sorted by name; null if a record has none. However
+# many names the sheets bring, they stay one column, and rows can still be compared by it.
 FURTHER_CELLS = "further_cells"
+FURTHER_CELLS_TYPE = "array<struct<name: string, value: string>>"
 
+EMPTY_FILE = "empty file"
+HIDDEN_FILE = "skipped because its name begins with _ or ."
 
-def file_columns(path: str) -> list[Column]:
-    """``file_id`` and ``file_name`` from a file's URL. The id is the first number in the name."""
-    encoded = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    name = F.url_decode(encoded)
-    number = F.regexp_extract(name, r"^-\d+|\d+", 0).try_cast("bigint")
-    return [number.alias("file_id"), name.alias("file_name")]
+
+def file_columns(url: str) -> list[Column]:
+    """``file_id`` and ``file_name`` from a file's URL."""
+    encoded = F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))
+    return _identified(F.url_decode(encoded))
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty and hidden files that Spark's readers pass over without a word, with ``error``."""
+    listed = spark.read.load(str(folder), "binaryFile")
+    read = listed.select(*file_columns("_metadata.file_path"))
+    empty = files.listed_files(listed).select(*file_columns("url")).exceptAll(read)
+    names = (path.rpartition("/")[2] for path in files.find(spark, str(folder), "[_.]*"))
+    hidden = pa.table({"name": pa.array([name for name in names if name != MARKER], pa.string())})
+    return empty.withColumn("error", F.lit(EMPTY_FILE)).union(
+        spark.createDataFrame(hidden).select(*_identified(F.col("name")), F.lit(HIDDEN_FILE))
+    )
+
+
+def further_cell(name: str) -> Column:
+    """A record's cell under a header that isn't a trip column, such as ``weather``, or null."""
+    return F.get(F.filter(FURTHER_CELLS, lambda cell: cell["name"] == name), 0)["value"]
 
 
 def is_record(cells: Column) -> Column:
@@ -52,7 +75,7 @@ def trip_cells(blocks: DataFrame) -> DataFrame:
     def values_at(places: str) -> Column:
         return F.transform(places, lambda place: null_if_missing(F.get("cells", place)))
 
-    further_names = F.array_except("header", F.lit(["", *TRIP_COLUMNS]))
+    further_names = F.sort_array(F.array_except("header", F.lit(["", *TRIP_COLUMNS])))
     located = blocks.withColumns(
         {
             "trip_places": places_of(F.lit(list(TRIP_COLUMNS))),
@@ -60,14 +83,15 @@ def trip_cells(blocks: DataFrame) -> DataFrame:
             "further_places": places_of(further_names),
         }
     )
-    further = F.map_from_arrays("further_names", values_at("further_places"))
+    named = F.arrays_zip("further_names", values_at("further_places")).cast(FURTHER_CELLS_TYPE)
     return (
         records(located)
         .withColumn("trip", values_at("trip_places"))
+        .withColumn("further", F.filter(named, lambda cell: cell["value"].isNotNull()))
         .select(
             *FILE_COLUMNS,
             *(F.get("trip", index).alias(name) for index, name in enumerate(TRIP_COLUMNS)),
-            F.map_filter(further, lambda _, value: value.isNotNull()).alias(FURTHER_CELLS),
+            F.when(F.size("further") > 0, F.col("further")).alias(FURTHER_CELLS),
         )
     )
 
@@ -82,3 +106,9 @@ def type_cells(cells: DataFrame) -> DataFrame:
             "loaded_at": parse_instant(F.col("loaded_at")),
         }
     )
+
+
+def _identified(name: Column) -> list[Column]:
+    """A file named just by a number, as ``17.csv``, has that id; any other a hash of its name."""
+    number = F.regexp_extract(name, r"^(0|-?[1-9]\d*)\.(?:csv|xlsx)\z", 1).try_cast("bigint")
+    return [F.coalesce(number, F.xxhash64(name)).alias("file_id"), name.alias("file_name")]

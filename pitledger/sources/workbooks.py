@@ -6,17 +6,17 @@ that follows is shared with the text exports.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitledger.operators.columns import with_known
 from pitledger.sources import xlsx
-from pitledger.sources.sheets import HEADER_ROW, ROWS_PER_BLOCK, file_columns
-from pitledger.storage.files import empty_files
+from pitledger.sources.sheets import HEADER_ROW, ROWS_PER_BLOCK, file_columns, skipped_files
 from pitledger.storage.scratch import materialise
 
 # The cell reader travels with the task, so executors don't need this package installed.
@@ -40,36 +40,33 @@ def read_workbooks(
     A damaged file gives no rows at all, even if its first rows could be read.
     """
 
-    def blocks_of(content: bytes) -> list[dict]:
+    def blocks_of(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        header = []
+        for rows in batched(xlsx.first_sheet(content), ROWS_PER_BLOCK):
+            header = dict(rows).get(header_row, header)
+            if body := [cells for number, cells in rows if number > header_row]:
+                block = {"path": path, "header": header, "rows": body}
+                yield pa.RecordBatch.from_pylist([block], _OPENED)
+
+    def open_file(path: str, content: bytes) -> list[pa.RecordBatch]:
         try:
-            sheet = xlsx.first_sheet(content)
+            return list(blocks_of(path, content))
         except MemoryError:
             raise
         except Exception as error:
-            return [{"error": f"{type(error).__name__}: {error}"}]
-        body = [cells for number, cells in sheet.items() if number > header_row]
-        return [
-            {"header": sheet.get(header_row, []), "rows": body[start : start + ROWS_PER_BLOCK]}
-            for start in range(0, len(body), ROWS_PER_BLOCK)
-        ]
+            failure = {"path": path, "error": f"{type(error).__name__}: {error}"}
+            return [pa.RecordBatch.from_pylist([failure], _OPENED)]
 
     def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                for block in blocks_of(content.as_py()):
-                    yield pa.RecordBatch.from_pylist([{"path": path.as_py(), **block}], _OPENED)
+                yield from open_file(path.as_py(), content.as_py())
 
-    observed = Observation()
-    files = (
-        spark.read.load(str(folder), "binaryFile")
-        .select(F.col("_metadata.file_path").alias("path"), "content")
-        .observe(observed, F.count("*").alias("files"))
-    )
-    opened = materialise(files.mapInArrow(open_files, from_arrow_schema(_OPENED)))
-    skipped = empty_files(spark, str(folder), observed.get["files"])
-    empty = pa.Table.from_pylist([{"path": url, "error": "empty file"} for url in skipped], _OPENED)
-    failed = with_known(opened, "error").unionByName(spark.createDataFrame(empty))
+    files = spark.read.load(str(folder), "binaryFile")
+    contents = files.select(F.col("_metadata.file_path").alias("path"), "content")
+    opened = materialise(contents.mapInArrow(open_files, from_arrow_schema(_OPENED)))
+    failed = with_known(opened, "error").select(*file_columns("path"), "error")
     return (
         opened.where(F.isnull("error")).select(*file_columns("path"), "header", "rows"),
-        failed.select(*file_columns("path"), "error"),
+        failed.unionByName(skipped_files(spark, folder)),
     )

@@ -14,20 +14,22 @@ _BUILT_IN_DATE_FORMATS = {*range(14, 23), 45, 46, 47}
 # Parts of a custom number format that are shown as they are: "text", [colour] and \c.
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+_TIME_ALONE = re.compile(r"T?\d\d:")
 
-def first_sheet(content: bytes) -> dict[int, list[str]]:
-    """The first sheet's rows by their number, from 1.
+
+def first_sheet(content: bytes) -> Iterator[tuple[int, list[str]]]:
+    """The first sheet's rows, one at a time, each with its number from 1.
 
     Empty cells and error cells are empty text. A cell formatted as a date reads
     ``yyyy-MM-dd HH:mm:ss``, to the nearest second.
     """
     with ZipFile(BytesIO(content)) as archive:
         workbook = _Workbook(archive)
-        rows, number = {}, 0
+        number = 0
         for row in _elements(archive, workbook.first_sheet_part, "row"):
             number = int(row.get("r", number + 1))
-            rows[number] = workbook.row_texts(row)
-        return rows
+            yield number, workbook.row_texts(row)
 
 
 class _Workbook:
@@ -69,7 +71,19 @@ class _Workbook:
             return "TRUE" if value == "1" else "FALSE"
         if kind == "n" and cell.get("s", "0") in self.date_styles:
             return self._date_text(float(value))
-        return value
+        if kind == "d":
+            return self._iso_date_text(value)
+        return _unescaped(value)
+
+    def _iso_date_text(self, value: str) -> str:
+        """A time of day alone lies on day zero, as it does in a numeric cell."""
+        dated = f"{self.day_zero:%F}T{value.lstrip('T')}" if _TIME_ALONE.match(value) else value
+        try:
+            moment = datetime.fromisoformat(dated)
+            in_utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
+        except (ValueError, OverflowError):
+            return value
+        return self._date_text((in_utc - self.day_zero) / timedelta(days=1))
 
     def _date_text(self, days: float) -> str:
         try:
@@ -96,7 +110,15 @@ def _text(item: Element) -> str:
         for piece in item
         if piece.tag.endswith(("}t", "}r"))
     )
-    return "".join(filter(None, pieces))
+    return "".join(map(_unescaped, filter(None, pieces)))
+
+
+def _unescaped(text: str) -> str:
+    """Text with its ``_xHHHH_`` escapes decoded. Two of them may make one character."""
+    if "_x" not in text:
+        return text
+    units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _date_styles(archive: ZipFile, part: str | None) -> set[str]:

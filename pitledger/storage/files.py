@@ -3,7 +3,10 @@
 import re
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The folders that this process has made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -13,9 +16,23 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern."""
+    """The paths below ``folder`` that match a glob pattern, fetched from the JVM in one piece."""
     file_system, located = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+    if not (matches := file_system.globStatus(located)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return _as_sequence(spark, paths).mkString("\0").split("\0")
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``url`` of each file that a reader has listed, even of the empty ones that it skips.
+
+    The reader's own list stays in the JVM, so this costs no call per file.
+    """
+    spark = rows.sparkSession
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    urls = spark._jsparkSession.createDataset(_as_sequence(spark, rows._jdf.inputFiles()), text)
+    return DataFrame(urls.toDF(), spark).toDF("url")
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -24,24 +41,6 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength() if file_system.exists(located) else 0
 
 
-def empty_files(spark: SparkSession, folder: str, files_read: int) -> list[str]:
-    """The URLs of a folder's files of no bytes, which Spark's readers skip without a word.
-
-    The files are gone through only if the folder holds more than a reader has found.
-    """
-    file_system, located = _locate(spark, folder)
-    if not file_system.isDirectory(located):
-        return []
-    if file_system.getContentSummary(located).getFileCount() == files_read:
-        return []
-    empty = (status.getPath() for status in file_system.listStatus(located) if not status.getLen())
-    return [
-        path.toUri().toString()
-        for path in empty
-        if file_system.isFile(path) and not path.getName().startswith(("_", "."))
-    ]
-
-
 def escape_glob(path: str) -> str:
     """``path`` in the form that Spark's readers, which expand patterns, take literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -95,14 +94,30 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if not file_system.exists(located):
         file_system.mkdirs(located)
         file_system.deleteOnExit(located)
+        _OWN_FOLDERS.add(qualified(spark, path))
 
 
-def remove_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this application made for intermediate results."""
+def claim(spark: SparkSession, path: str) -> None:
+    """Note that this process is about to make a folder. One that exists can't be claimed."""
+    if not exists(spark, path):
+        _OWN_FOLDERS.add(qualified(spark, path))
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this process has made it, and tell whether it has."""
+    names = qualified(spark, path).split("/")
+    if _OWN_FOLDERS.isdisjoint("/".join(names[: depth + 1]) for depth in range(len(names))):
+        return False
     file_system, located = _locate(spark, path)
     file_system.delete(located, True)
+    _OWN_FOLDERS.discard("/".join(names))
+    return True
+
+
+def _as_sequence(spark: SparkSession, java_array):
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(java_array)
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

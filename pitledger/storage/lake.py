@@ -1,5 +1,6 @@
 """The lake: for every layer, one full snapshot per run date."""
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
@@ -8,25 +9,69 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.concurrency import run_each
+from pitledger.errors import UnfinishedData
 from pitledger.schema import RUN_DATE
-from pitledger.storage.parts import Parts
+from pitledger.storage import files
+from pitledger.storage.parts import MARKER, parquet_reader
 from pitledger.storage.scratch import scratch_path
+from pitledger.storage.versions import VersionedTable
 
+# A revision with this marker holds no rows, and hides the revisions before it.
+_WITHDRAWN = "_EXPIRED"
 
-class Snapshots(Parts):
-    """The snapshots of one data set, under ``dt=<run date>``.
 
-    Each holds the whole sheet as it then stood, so adding up several counts trips twice.
+class Revisions(VersionedTable):
+    """The writes of one run's snapshot."""
+
+    column = "revision"
+
+
+class Snapshots:
+    """The snapshots of one data set, under ``dt=<run date>/revision=<number>``.
+
+    Each holds the whole sheet as it then stood, so adding up several counts trips twice. A
+    repeated run writes a new revision beside the old one, and one marker file then switches to
+    it. So readers get all of the old snapshot or all of the new, whenever a write breaks off, and
+    on an object store too.
     """
 
-    column = RUN_DATE
-    column_type = "date"
-    parse_id = date.fromisoformat
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def path(self, run_date: date) -> str:
+        """The folder of one run's revisions."""
+        return f"{self.folder}/{RUN_DATE}={date.fromisoformat(str(run_date))}"
+
+    def revisions(self, run_date: date) -> Revisions:
+        """The writes of one run, for a job that looks at its snapshot before it finishes it."""
+        return Revisions(self.spark, self.path(run_date))
+
+    def current(self, run_dates: Sequence[date] | None = None) -> dict[date, int]:
+        """The revision that readers get, for the given runs or all, in date order."""
+        days = "*" if run_dates is None else f"{{{','.join(map(str, run_dates))}}}"
+        pattern = f"{RUN_DATE}={days}/{Revisions.column}=*/{{{MARKER},{_WITHDRAWN}}}"
+        markers = sorted(map(_parse_marker, files.find(self.spark, self.folder, pattern)))
+        newest = {day: (revision, marker) for day, revision, marker in markers}
+        return {day: revision for day, (revision, marker) in newest.items() if marker == MARKER}
+
+    def finished(self) -> list[date]:
+        """The dates of the runs that can be read, in order."""
+        return list(self.current())
+
+    def started(self) -> list[date]:
+        """The dates of all runs that were ever begun, in order."""
+        folders = files.find(self.spark, self.folder, f"{RUN_DATE}=*")
+        return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
+    def replace(self, rows: DataFrame, run_date: date) -> None:
+        """Store ``rows`` in place of this run date's earlier snapshot. No other run is touched."""
+        self.revisions(run_date).replace(rows)
 
     def write(self, rows: DataFrame, run_date: date) -> int:
-        """Store ``rows`` in place of this run date's earlier snapshot; return their number."""
+        """:meth:`replace`, which also returns the number of rows."""
         observed = Observation()
-        self.write_part(rows.observe(observed, F.count("*").alias("rows")), run_date)
+        self.replace(rows.observe(observed, F.count("*").alias("rows")), run_date)
         return observed.get["rows"]
 
     def write_runs(self, rows: DataFrame, run_dates: Sequence[date]) -> None:
@@ -34,39 +79,67 @@ class Snapshots(Parts):
 
         A run date without rows gets an empty snapshot, so nothing older shows through.
         """
+        runs = {run_date: self.revisions(run_date) for run_date in run_dates}
+        revision = max((run.next_version() for run in runs.values()), default=1)
+        for run in runs.values():
+            files.claim(self.spark, run.path(revision))
         observed = Observation()
         (
             rows.where(F.col(RUN_DATE).isin(list(run_dates)))
             .observe(observed, F.collect_set(RUN_DATE).alias("written"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN_DATE)
+            .withColumn(Revisions.column, F.lit(revision))
+            .write.mode("append")
+            .partitionBy(RUN_DATE, Revisions.column)
             .parquet(self.folder)
         )
-        written = set(observed.get["written"])
-        for run_date in run_dates:
-            if run_date in written:
-                self.finish(run_date)
+        for run_date, run in runs.items():
+            if run_date in observed.get["written"]:
+                run.finish(revision)
             else:
-                self.write_part(rows.drop(RUN_DATE).limit(0), run_date)
+                run.write_part(rows.drop(RUN_DATE).limit(0), revision)
 
     def read(self, run_date: date) -> DataFrame:
         """One run's rows, without ``dt``."""
-        return self.read_part(run_date)
+        return parquet_reader(self.spark).parquet(*self._current_paths([run_date]))
 
     def read_runs(self, run_dates: Sequence[date] | None = None) -> DataFrame:
         """The rows of the given runs, or of all finished ones, with ``dt`` as a date."""
-        return self.read_parts(self.finished() if run_dates is None else run_dates)
-
-    def runs_by_schema(self) -> list[list[date]]:
-        """The finished runs, in groups that have the same columns and can be read together."""
-        run_dates = self.finished()
+        paths = self._current_paths(run_dates)
+        reader = parquet_reader(self.spark).option("basePath", self.folder)
+        rows = reader.parquet(*paths, mergeSchema=len(paths) > 1).drop(Revisions.column)
+        return rows.withColumn(RUN_DATE, F.col(RUN_DATE).cast("date"))
+
+    def runs_by_schema(self, run_dates: Sequence[date] | None = None) -> list[list[date]]:
+        """The given runs, or all, in groups that have the same columns and can be read together."""
+        run_dates = self.finished() if run_dates is None else run_dates
         schemas = run_each(self.spark, lambda run_date: self.read(run_date).dtypes, run_dates)
         groups = defaultdict(list)
         for run_date, schema in zip(run_dates, schemas):
             groups[tuple(schema)].append(run_date)
         return list(groups.values())
 
+    def withdraw(self, run_dates: Sequence[date]) -> None:
+        """Take runs out of the data set, each with one marker file. Their files are superseded."""
+        for run_date in self.current(run_dates):
+            run = self.revisions(run_date)
+            files.write_text(self.spark, f"{run.path(run.next_version())}/{_WITHDRAWN}")
+
+    def superseded(self, run_date: date) -> list[str]:
+        """The folders of a run that a later revision has replaced or withdrawn."""
+        run, pattern = self.revisions(run_date), f"{Revisions.column}=*/{_WITHDRAWN}"
+        withdrawn = [_parse_marker(path)[1] for path in files.find(self.spark, run.folder, pattern)]
+        newest = max(run.finished() + withdrawn, default=0)
+        return [run.path(old) for old in run.started() if old < newest and old not in withdrawn]
+
+    def _current_paths(self, run_dates: Sequence[date] | None) -> list[str]:
+        current = self.current(run_dates)
+        for run_date in run_dates or ():
+            if date.fromisoformat(str(run_date)) not in current:
+                raise UnfinishedData(f"{self.path(run_date)} is absent or only half written")
+        if not current:
+            raise UnfinishedData(f"nothing has been written to {self.folder}")
+        return [files.escape_glob(self.revisions(day).path(current[day])) for day in current]
+
 
 class Lake:
     """The folder layout below one root. Without a root, the lake is a scratch folder."""
@@ -76,6 +149,7 @@ class Lake:
         self.root = str(root or scratch_path(spark, "lake")).rstrip("/")
         self.bronze = Snapshots(spark, f"{self.root}/bronze/trips")
         self.silver = Snapshots(spark, f"{self.root}/silver/trips")
+        self.archive = Snapshots(spark, f"{self.root}/archive/trips")
 
     def gold(self, table: str) -> Snapshots:
         """The snapshots of one mart."""
@@ -88,3 +162,22 @@ class Lake:
     def report(self, name: str) -> Snapshots:
         """What a check, report or estimate found for each run."""
         return Snapshots(self.spark, f"{self.root}/reports/{name}")
+
+    def write_note(self, run_date: date, name: str, content: dict | None) -> None:
+        """Keep a few figures about a run. ``None`` takes an earlier note back."""
+        text = "" if content is None else json.dumps(content)
+        files.write_text(self.spark, self._note_path(run_date, name), text)
+
+    def read_note(self, run_date: date, name: str) -> dict | None:
+        """What :meth:`write_note` has kept, if anything."""
+        path = self._note_path(run_date, name)
+        text = files.exists(self.spark, path) and files.read_text(self.spark, path)
+        return json.loads(text) if text else None
+
+    def _note_path(self, run_date: date, name: str) -> str:
+        return f"{self.root}/runs/{run_date}/{name}.json"
+
+
+def _parse_marker(path: str) -> tuple[date, int, str]:
+    day, revision, marker = (name.rpartition("=")[2] for name in path.split("/")[-3:])
+    return date.fromisoformat(day), int(revision), marker

@@ -9,23 +9,26 @@ from pyspark.sql.types import StructType
 from pitledger.errors import UnfinishedData
 from pitledger.storage import files
 
-_MARKER = "_SUCCESS"
+MARKER = "_SUCCESS"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Ancient dates, which mistyped cells produce, are read back as they were written.
 _CALENDAR_OPTIONS = {"datetimeRebaseMode": "CORRECTED", "int96RebaseMode": "CORRECTED"}
 
 
+def parquet_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for what this library has written."""
+    return spark.read.options(**_CALENDAR_OPTIONS)
+
+
 class Parts:
-    """A folder of parts named ``<column>=<id>``: snapshots, table versions or stream batches.
+    """A folder of parts named ``<column>=<number>``: table versions or stream batches.
 
     A part is finished when it holds Spark's ``_SUCCESS`` marker. Whatever a stopped job leaves
-    behind lacks the marker, so it is never read. Subclasses name the column and type its ids.
+    behind lacks the marker, so it is never read. Subclasses name the column.
     """
 
     column: str
-    column_type = "bigint"
-    parse_id = int
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.spark = spark
@@ -34,12 +37,12 @@ class Parts:
 
     def path(self, part) -> str:
         """The folder of one part."""
-        return f"{self.folder}/{self.column}={self.parse_id(str(part))}"
+        return f"{self.folder}/{self.column}={int(part)}"
 
     def finished(self) -> list:
         """The ids of the finished parts, in order."""
-        markers = files.find(self.spark, self.folder, f"{self.column}=*/{_MARKER}")
-        return self._ids([marker.removesuffix(f"/{_MARKER}") for marker in markers])
+        markers = files.find(self.spark, self.folder, f"{self.column}=*/{MARKER}")
+        return self._ids([marker.removesuffix(f"/{MARKER}") for marker in markers])
 
     def started(self) -> list:
         """The ids of all parts, finished or not, in order."""
@@ -47,30 +50,35 @@ class Parts:
 
     def is_finished(self, part) -> bool:
         """Whether the part can be read."""
-        return files.exists(self.spark, f"{self.path(part)}/{_MARKER}")
+        return files.exists(self.spark, f"{self.path(part)}/{MARKER}")
 
     def write_part(self, rows: DataFrame, part, *, finish: bool = True) -> None:
         """Write one part, in place of an earlier one with this id. No other part is touched."""
+        files.claim(self.spark, self.path(part))
         rows.write.mode("overwrite").option(_MARKER_OPTION, finish).parquet(self.path(part))
 
     def finish(self, part) -> None:
         """Make a written part count. Creating its one marker file is atomic."""
-        files.write_text(self.spark, f"{self.path(part)}/{_MARKER}")
+        files.write_text(self.spark, f"{self.path(part)}/{MARKER}")
 
     def read_part(self, part) -> DataFrame:
         """The rows of one finished part, without its id."""
         return self._reader().parquet(*self._finished_paths([part]))
 
+    def read_staged(self, part) -> DataFrame:
+        """The rows of a part that the caller has written but not finished."""
+        return self._reader().parquet(files.escape_glob(self.path(part)))
+
     def read_parts(self, parts: Sequence) -> DataFrame:
         """The rows of several finished parts, each with its id in a last column."""
         if not parts:
-            return self._no_rows().withColumn(self.column, F.lit(None).cast(self.column_type))
+            return self._no_rows().withColumn(self.column, F.lit(None).cast("bigint"))
         reader = self._reader().options(basePath=self.folder, mergeSchema=len(parts) > 1)
         rows = reader.parquet(*self._finished_paths(parts))
-        return rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
+        return rows.withColumn(self.column, F.col(self.column).cast("bigint"))
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.options(**_CALENDAR_OPTIONS)
+        reader = parquet_reader(self.spark)
         return reader.schema(self.schema) if self.schema else reader
 
     def _no_rows(self) -> DataFrame:
@@ -85,4 +93,4 @@ class Parts:
         return [files.escape_glob(self.path(part)) for part in parts]
 
     def _ids(self, paths: list[str]) -> list:
-        return sorted(self.parse_id(path.rpartition("=")[2]) for path in paths)
+        return sorted(int(path.rpartition("=")[2]) for path in paths)

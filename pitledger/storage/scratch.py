@@ -14,7 +14,7 @@ from pitledger.storage import files
 
 _APPLICATION_FOLDER = f"pitledger-{uuid4().hex}"
 
-# The folder of every table that materialise has returned. Nothing else is ever removed.
+# The folder of every table that materialise has returned.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # The tables written so far by the innermost job that releases its steps.
@@ -53,7 +53,7 @@ def release(*tables: DataFrame) -> None:
     """Free the folders of tables that :func:`materialise` returned; other tables are ignored."""
     for table in tables:
         if path := _FOLDERS.pop(table, None):
-            files.remove_temporary_folder(table.sparkSession, path)
+            files.remove_own(table.sparkSession, path)
 
 
 def releasing_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

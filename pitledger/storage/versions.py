@@ -1,35 +1,131 @@
-"""A table that changes whole or not at all."""
+"""Tables that change whole or not at all. Each expects one writer at a time."""
 
-from pyspark.sql import DataFrame
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from pitledger.storage import files
 from pitledger.storage.parts import Parts
 
+DATE = "operation_date"
+
+_MANIFEST = "_manifest.json"
+
+
+class _Versions(Parts):
+    column = "version"
+
+    def next_version(self) -> int:
+        """A number that no version has, finished or not."""
+        return max(self.started(), default=0) + 1
+
 
-class VersionedTable(Parts):
-    """A table whose content is its newest finished version. It expects one writer at a time.
+class VersionedTable(_Versions):
+    """A table whose content is its newest finished version.
 
     A change is written beside the current version and then finished with one marker file. So a
     job can read the table that it replaces, a failed job leaves the table as it was, and a
-    reader keeps the version it started on. Versions are never removed here.
+    reader keeps the version it started on.
     """
 
-    column = "version"
-
     def read(self) -> DataFrame:
         """The table as it now stands."""
         return self.read_parts(self.finished()[-1:]).drop(self.column)
 
     def stage(self, rows: DataFrame) -> int:
         """Write the next version. Readers don't see it until it is passed to ``finish``."""
-        version = max(self.started(), default=0) + 1
+        version = self.next_version()
         self.write_part(rows, version, finish=False)
         return version
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        self.finish(self.stage(rows))
+        self.write_part(rows, self.next_version())
 
     def superseded(self) -> list[str]:
         """The folders older than the current version, for a retention job to expire."""
         current = max(self.finished(), default=0)
         return [self.path(version) for version in self.started() if version < current]
+
+
+@dataclass(frozen=True)
+class StagedDates:
+    """A written version of a :class:`DatedTable`: its dates, and what was counted on the way."""
+
+    version: int
+    dates: list[str]
+    counts: dict[str, int]
+
+
+class DatedTable(_Versions):
+    """A table of which a change rewrites only the operation dates that it brings.
+
+    A version holds all rows of some dates, none of them null. Its manifest names the version in
+    which each date of the table now lies, and carries the writer's running ``totals``. As with a
+    :class:`VersionedTable`, one marker file commits it.
+    """
+
+    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """The table as it now stands, or just some of its dates, as :func:`dates_of` gives them."""
+        owners, held = self._manifest()["dates"], defaultdict(list)
+        for day in owners if dates is None else owners.keys() & set(dates):
+            held[owners[day]].append(f"DATE '{day}'")
+        scans = [
+            self.read_part(version).where(f"{DATE} IN ({', '.join(days)})")
+            for version, days in held.items()
+        ]
+        return reduce(DataFrame.union, scans) if scans else self._no_rows()
+
+    def totals(self) -> dict[str, int]:
+        """What the last commit noted about the whole table."""
+        return self._manifest()["totals"]
+
+    def stage(self, rows: DataFrame, *counts: Column) -> StagedDates:
+        """Write all rows of some dates. Further columns serve only the named aggregates ``counts``.
+
+        Rows are clustered by date, so a large date gets files of its own and scans skip the rest.
+        The tasks that write also count, which Spark does once even if an executor is lost.
+        """
+        version, observed = self.next_version(), Observation()
+        dates = F.collect_set(DATE).cast("array<string>").alias("dates")
+        clustered = rows.hint("rebalance", DATE).sortWithinPartitions(DATE)
+        counted = clustered.observe(observed, dates, *counts).select(self.schema.names)
+        self.write_part(counted, version, finish=False)
+        figures = dict(observed.get)
+        return StagedDates(version, figures.pop("dates"), figures)
+
+    def commit(
+        self, staged: StagedDates, totals: Mapping | None = None, whole: bool = False
+    ) -> None:
+        """Make a staged version the holder of its dates. Others stay, unless it is ``whole``."""
+        version, earlier = staged.version, {} if whole else self._manifest()["dates"]
+        owners = earlier | dict.fromkeys(staged.dates, version)
+        manifest = json.dumps({"dates": owners, "totals": dict(totals or {})})
+        files.write_text(self.spark, f"{self.path(version)}/{_MANIFEST}", manifest)
+        self.finish(version)
+
+    def superseded(self, commits_ago: int = 0) -> list[str]:
+        """The folders of the versions that hold no date now, nor did so many commits ago."""
+        commits = self.finished()
+        if len(commits) <= commits_ago:
+            return []
+        then = commits[-1 - commits_ago]
+        in_use = set(self._manifest(then)["dates"].values())
+        return [self.path(old) for old in self.started() if old < then and old not in in_use]
+
+    def _manifest(self, version: int | None = None) -> dict:
+        version = version or max(self.finished(), default=None)
+        if version is None:
+            return {"dates": {}, "totals": {}}
+        return json.loads(files.read_text(self.spark, f"{self.path(version)}/{_MANIFEST}"))
+
+
+def dates_of(rows: DataFrame) -> list[str]:
+    """The operation dates of ``rows`` as text. The calendar bounds their number."""
+    days = rows.select(DATE).distinct().select(F.col(DATE).cast("string"))
+    return [day for (day,) in days.collect()]

@@ -7,21 +7,27 @@ from pitledger.layers import silver
 from pitledger.operators.columns import with_known
 from pitledger.schema import RAW_TRIP_TYPES, VOLUME, ddl
 from pitledger.sources.exports import WHOLE_FILE_BYTES, content_blocks, line_blocks, read_lines
-from pitledger.sources.sheets import FURTHER_CELLS, file_columns, trip_cells, type_cells
-from pitledger.storage.files import escape_glob
+from pitledger.sources.sheets import (
+    FURTHER_CELLS,
+    FURTHER_CELLS_TYPE,
+    file_columns,
+    trip_cells,
+    type_cells,
+)
+from pitledger.storage.files import escape_glob, qualified
 from pitledger.streaming.job import StreamJob, held
 from pitledger.streaming.repeats import first_arrivals
 from pitledger.streaming.tables import BatchLog
 
-# Exports are small, so a batch takes many more of them than it would take Parquet files.
-EXPORTS_PER_BATCH = 50_000
+# A backlog is worked off in batches of at most this size, which is also all that a batch caches.
+BYTES_PER_BATCH = 4 << 30
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BRONZE_TYPES = {
     "file_id": "bigint",
     "file_name": "string",
     **RAW_TRIP_TYPES,
-    FURTHER_CELLS: "map<string,string>",
+    FURTHER_CELLS: FURTHER_CELLS_TYPE,
 }
 
 
@@ -29,17 +35,21 @@ def ingest_exports(
     spark: SparkSession,
     landing: str,
     folder: str,
-    files_per_batch: int = EXPORTS_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> StreamJob:
     """Append the records of each export that lands in a folder to Bronze, exactly once.
 
     Files must land whole, by a move or an upload. As later files may bring any column, the
-    table always has all trip columns, and keeps other cells in a map.
+    table always has all trip columns and the further cells.
     """
     bronze = BatchLog(spark, f"{folder}/bronze", ddl(_BRONZE_TYPES))
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # Without the recursive lookup, one name that looks like a pattern, as 'log [1].csv' does, makes
+    # Spark deliver every file of its batch twice. Files in subfolders are then left out again.
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, recursiveFileLookup=True)
+    depth = qualified(spark, str(landing)).rstrip("/").count("/") + 1
     files = reader.load(str(landing), "binaryFile", _FILE_SCHEMA)
+    files = files.where(F.regexp_count("path", F.lit("/")) == depth)
     url, is_small = F.col("_metadata.file_path").alias("url"), F.col("length") <= whole_file_bytes
     small_files = files.where(is_small).select(url, F.col("content").cast("string"))
     # A large file enters the stream as its path alone, so that many tasks can then read it.
@@ -47,21 +57,16 @@ def ingest_exports(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with held(batch):
-            bronze.append(type_cells(trip_cells(_blocks_of(batch))), batch_id)
+            bronze.append(type_cells(trip_cells(blocks_of_batch(batch))), batch_id)
 
     arrivals = small_files.unionByName(large_files, allowMissingColumns=True)
     return StreamJob(arrivals, folder, write_batch, bronze.read)
 
 
-def _blocks_of(batch: DataFrame) -> DataFrame:
-    """The sheet blocks of a batch of files.
-
-    If one file's name looks like a pattern, as 'log [1].csv' does, Spark delivers all files of
-    its batch more than once. So each is taken only once here.
-    """
-    small_files = with_known(batch, "url").dropDuplicates(["url"])
-    blocks = content_blocks(small_files.select(*file_columns("url"), "content"))
-    large_files = with_known(batch, "path").select("path").distinct().collect()
+def blocks_of_batch(batch: DataFrame) -> DataFrame:
+    """The sheet blocks of a batch of files. The content of small ones is never shuffled."""
+    blocks = content_blocks(with_known(batch, "url").select(*file_columns("url"), "content"))
+    large_files = with_known(batch, "path").select("path").collect()
     if not large_files:
         return blocks
     lines = read_lines(batch.sparkSession, [escape_glob(row.path) for row in large_files])

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pitledger.layers import silver
 from pitledger.operators.columns import quoted
 from pitledger.operators.repeats import DIGEST, digest
+from pitledger.schema import ENTERED_AT
 
 
-def first_arrivals(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def first_arrivals(
+    rows: DataFrame, keep: Sequence[str] | None = None, ignore: Sequence[str] = ()
+) -> DataFrame:
     """Each distinct row once: all its columns, or those in ``keep``. The state holds its digest.
 
     Unlike a batch, a stream doesn't collapse copies before it shuffles them, and all copies of a
-    row meet in one task. So each task first thins them out to one per Arrow batch.
+    row meet in one task. So each task first thins them out to one per Arrow batch. Columns in
+    ``ignore`` don't tell rows apart.
     """
     key = list(DIGEST)
 
@@ -26,10 +30,10 @@ def first_arrivals(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFr
             yield batch.take(firsts["place_min"].combine_chunks())
 
     kept = map(quoted, dict.fromkeys(keep or rows.columns))
-    digested = rows.select(*kept, *digest(rows.columns))
+    digested = rows.select(*kept, *digest(rows.drop(*ignore).columns))
     return digested.mapInArrow(thin_out, digested.schema).dropDuplicates(key).drop(*key)
 
 
 def new_trips(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The Silver trips of a raw stream, each as it first arrives: the named columns, or all."""
-    return silver.standardise(first_arrivals(raw.where(silver.is_valid()), columns))
+    return silver.standardise(first_arrivals(raw.where(silver.is_valid()), columns, [ENTERED_AT]))

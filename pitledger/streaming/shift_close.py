@@ -14,7 +14,7 @@ from pitledger.functions.aggregates import sum_or_zero
 from pitledger.functions.shifts import micros_outside_shift, shift_end_micros
 from pitledger.layers import gold
 from pitledger.operators.columns import stack
-from pitledger.schema import VOLUME
+from pitledger.schema import ENTERED_AT, VOLUME
 from pitledger.streaming.job import StreamJob, held
 from pitledger.streaming.repeats import new_trips
 from pitledger.streaming.tables import BatchLog
@@ -30,11 +30,14 @@ class ShiftBooks:
     """The ``published`` shifts, the late trips in ``adjustments``, and the shifts still open.
 
     Every clean trip is in exactly one of the three. A batch reads only what the batch before it
-    left, so taking it again after a stop writes the same rows.
+    left, so taking it again after a stop writes the same rows. A trip was delivered at its
+    ``entered_at``, or without that column at the time that Spark has logged for its batch.
     """
 
     def __init__(self, raw: DataFrame, folder: str, grace: timedelta = timedelta(hours=12)):
         spark, trips = raw.sparkSession, new_trips(raw)
+        if ENTERED_AT not in trips.columns:
+            trips = trips.withColumn(ENTERED_AT, F.current_timestamp())
         self.grace_micros = grace // timedelta(microseconds=1)
         self.published = BatchLog(spark, f"{folder}/published", _FIGURES)
         self.adjustments = BatchLog(spark, f"{folder}/adjustments", trips.schema)
@@ -77,12 +80,16 @@ class ShiftBooks:
 
 
 def _as_figures(trips: DataFrame) -> DataFrame:
-    """Only a loading within its own shift tells the time, so a mistyped year closes no books."""
+    """Only a loading within its own shift, and not after its delivery, tells the time.
+
+    So a mistyped year closes no books, even if it stands in both cells. The trip is still booked.
+    """
+    credible = (micros_outside_shift() == 0) & (F.col("loaded_at") <= F.col(ENTERED_AT))
     return trips.select(
         *SHIFT,
         F.lit(1).alias("trips"),
         F.col(VOLUME).alias("volume_bcm"),
-        F.when(micros_outside_shift() == 0, F.unix_micros("loaded_at")).alias("newest_load"),
+        F.when(credible, F.unix_micros("loaded_at")).alias("newest_load"),
     )
 
 

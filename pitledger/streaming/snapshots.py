@@ -1,33 +1,47 @@
 """Loading whole snapshots as they land, in whatever order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.layers import silver
+from pitledger.operators.runs import run_dates
 from pitledger.operators.upsert import is_loadable
 from pitledger.schema import RUN_DATE
-from pitledger.storage.versions import VersionedTable
+from pitledger.storage import files
+from pitledger.storage.lake import Snapshots
+from pitledger.storage.versions import DatedTable, dates_of
 from pitledger.streaming.job import StreamJob, held
-from pitledger.streaming.tables import BatchLog
 from pitledger.warehouse.contracts import ROUTES
 
+# A reader has this many batches' time before the job frees the version that it began on.
+GRACE_BATCHES = 3
+
+
+def quarantined_routes(spark: SparkSession, folder: str) -> Snapshots:
+    """Per run date, the mart rows that the :func:`load_routes` job in ``folder`` has refused."""
+    return Snapshots(spark, f"{folder}/quarantine")
+
 
 def load_routes(snapshots: DataFrame, folder: str) -> StreamJob:
     """Keep the route table as if the snapshots had been loaded one by one in date order.
 
     Each row remembers the ``last_run`` that loaded it, and only a newer run replaces it. So a
-    delayed older snapshot only adds the keys that no newer one has brought.
+    delayed older snapshot only adds the keys that no newer one has brought. A batch rewrites just
+    the operation dates that it brings, and a run delivered again replaces its own quarantine.
     """
     spark, mart = snapshots.sparkSession, ROUTES.mart
-    table = VersionedTable(spark, f"{folder}/table", ROUTES.schema.add("last_run", "date"))
-    quarantine = BatchLog(spark, f"{folder}/quarantine")
+    table = DatedTable(spark, f"{folder}/table", ROUTES.schema.add("last_run", "date"))
+    quarantine = quarantined_routes(spark, folder)
 
     def write_batch(raw: DataFrame, batch_id: int) -> None:
         trips = silver.clean(raw, [RUN_DATE, *mart.inputs])
         with held(ROUTES.screen(mart.build(trips, by=[RUN_DATE]))) as screened:
-            quarantine.append(screened.where(~is_loadable()), batch_id)
+            quarantine.write_runs(screened.where(~is_loadable()), run_dates(screened))
             updates = ROUTES.conform(screened).withColumnRenamed(RUN_DATE, "last_run")
-            table.replace(_newest_per_key(table.read(), updates))
+            if dates := dates_of(updates):
+                table.commit(table.stage(_newest_per_key(table.read(dates), updates)))
+        for unused in table.superseded(GRACE_BATCHES):
+            files.remove_own(spark, unused)
 
     return StreamJob(snapshots, folder, write_batch, table.read)
 

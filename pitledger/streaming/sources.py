@@ -1,8 +1,9 @@
 """Streams of raw trips."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitledger.schema import RAW_TRIP_TYPES, RUN_DATE, ddl
+from pitledger.schema import ENTERED_AT, RAW_TRIP_TYPES, RUN_DATE, ddl
 from pitledger.storage.files import escape_glob
 
 # A backlog is worked off in batches of at most this many files.
@@ -17,6 +18,15 @@ def trip_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(path))
 
 
+def entry_stream(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A :func:`trip_stream` with ``entered_at``: the row's own, or else the time of its file."""
+    reader = spark.readStream.schema(ddl(RAW_TRIP_TYPES | {ENTERED_AT: "timestamp"}))
+    trips = reader.option("maxFilesPerTrigger", files_per_batch).parquet(_as_pattern(path))
+    return trips.withColumn(ENTERED_AT, F.coalesce(ENTERED_AT, "_metadata.file_modification_time"))
+
+
 def snapshot_stream(spark: SparkSession, path: str) -> DataFrame:
     """Raw snapshots with their ``dt``. A batch takes all new files, so it never cuts a snapshot."""
     return spark.readStream.schema(ddl({RUN_DATE: "date"} | RAW_TRIP_TYPES)).parquet(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitledger.storage import files
 from pitledger.storage.parts import Parts
 
 
@@ -34,7 +35,8 @@ class KeyedTable:
 
     A batch is stored as it comes, and reading takes each key's newest row. Every ``fold_after``
     batches these are folded into a new base, so a key never has more rows than that to choose
-    from. A row that fails ``keep`` removes its key.
+    from. A row that fails ``keep`` removes its key. What one fold replaces stays for readers until
+    the next, which frees it if this application wrote it.
     """
 
     def __init__(
@@ -57,6 +59,8 @@ class KeyedTable:
         self.changes.append(rows, batch_id)
         _, pending = self._current_parts()
         if len(pending) >= self.fold_after:
+            for unused in self.superseded():
+                files.remove_own(self.changes.spark, unused)
             self.bases.write_part(self.read(), pending[-1])
 
     def read(self) -> DataFrame:

@@ -9,17 +9,20 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitledger.errors import UnusableInput
 from pitledger.layers import silver
-from pitledger.layers.bronze import with_all_trip_columns
+from pitledger.layers.bronze import read_history, with_all_trip_columns
 from pitledger.schema import CLEAN_TRIP_TYPES, FILE_COLUMNS
 from pitledger.sources.exports import read_contents
+from pitledger.sources.sheets import EMPTY_FILE, skipped_files
+from pitledger.storage import files
 from pitledger.storage.lake import Lake
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract
 
-# In a folder, the tables that hold a single snapshot don't carry its run date.
+# The tables that hold a single snapshot don't carry its run date. A plain folder gets these.
 BRONZE_TRIPS_RUN = date(2026, 9, 30)
 NANO_TRIPS_RUN = date(2026, 5, 31)
 
@@ -34,23 +37,42 @@ class StoredRun:
     source: str | None = None
 
     def table(self, name: str) -> DataFrame:
-        """The run's Bronze snapshot, all snapshots up to it, or its exports."""
-        bronze = self.lake.bronze
+        """The run's Bronze snapshot, all snapshots up to it, or its exports, null if hidden.
+
+        Any other table, such as the shift roster, is looked for in the lake's folder ``tables``.
+        """
+        bronze, spark = self.lake.bronze, self.lake.spark
         if name == "bronze_trips":
             return with_all_trip_columns(bronze.read(self.run_date)).drop(*FILE_COLUMNS)
         if name == "trip_snapshots":
             so_far = [run_date for run_date in bronze.finished() if run_date <= self.run_date]
-            return with_all_trip_columns(bronze.read_runs(so_far)).drop(*FILE_COLUMNS)
+            return read_history(self.lake, so_far)
         if name == "sheet_exports" and self.source:
-            return read_contents(self.lake.spark, self.source)
-        raise UnusableInput(f"a lake doesn't hold the table {name}")
+            content = F.when(F.col("error") == EMPTY_FILE, "").alias("content")
+            skipped = skipped_files(spark, self.source).select(*FILE_COLUMNS, content)
+            return read_contents(spark, self.source).unionByName(skipped)
+        supplied = table_path(f"{self.lake.root}/tables", name)
+        if not files.exists(spark, supplied):
+            raise UnusableInput(f"the lake doesn't hold the table {name}: {supplied} is absent")
+        return spark.read.parquet(files.escape_glob(supplied))
 
     def trips(self) -> DataFrame:
         """The run's Silver snapshot."""
         return with_all_trip_columns(self.lake.silver.read(self.run_date), CLEAN_TRIP_TYPES)
 
 
-Tables = str | StoredRun
+@dataclass(frozen=True)
+class DatedFolder:
+    """A folder of tables and the run date of its snapshot. It stands wherever a path may."""
+
+    path: str
+    run_date: date
+
+    def __str__(self) -> str:
+        return str(self.path)
+
+
+Tables = str | DatedFolder | StoredRun
 
 
 def table_path(tables: str, name: str) -> str:
@@ -58,9 +80,9 @@ def table_path(tables: str, name: str) -> str:
     return f"{str(tables).rstrip('/')}/{name}.parquet"
 
 
-def run_date_of(tables: Tables) -> date:
-    """The run date of ``bronze_trips``."""
-    return tables.run_date if isinstance(tables, StoredRun) else BRONZE_TRIPS_RUN
+def run_date_of(tables: Tables, default: date = BRONZE_TRIPS_RUN) -> date:
+    """The run date of a table that holds a single snapshot."""
+    return tables.run_date if isinstance(tables, (DatedFolder, StoredRun)) else default
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitledger.concurrency import attempt_each
+from pitledger.functions.aggregates import sum_or_zero
 from pitledger.warehouse.contracts import TableContract
 
 TableRows = tuple[TableContract, DataFrame]
@@ -37,6 +39,10 @@ class Warehouse(ABC):
     def stage(self, contract: TableContract, updates: DataFrame) -> StagedUpsert:
         """Prepare the upsert of typed rows with unique, non-null keys."""
 
+    def size(self, contract: TableContract) -> tuple[int, int]:
+        """A table's number of rows and the sum of their trips."""
+        return tuple(self.read(contract).agg(F.count("*"), sum_or_zero("total_trips")).first())
+
     def adopt(self, tables: Sequence[TableRows]) -> None:
         """Start new tables from rows that already keep their contracts."""
         self.create_missing([contract for contract, _ in tables])

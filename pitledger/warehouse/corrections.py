@@ -17,7 +17,7 @@ def keyed_rows(
 ) -> DataFrame:
     """The distinct rows that their key identifies. The others are quarantined, with reasons."""
     screened = screen(materialise(drop_repeats(rows)), key)
-    quarantine.write_part(screened.where(~is_loadable()), run_date)
+    quarantine.replace(screened.where(~is_loadable()), run_date)
     return screened.where(is_loadable()).drop(REASONS)
 
 

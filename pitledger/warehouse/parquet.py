@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitledger.concurrency import run_each
-from pitledger.operators.upsert import ACTIONS, upsert
+from pitledger.functions.aggregates import sum_or_zero
+from pitledger.operators.upsert import upsert
 from pitledger.storage.lake import Lake
-from pitledger.storage.versions import VersionedTable
+from pitledger.storage.versions import DatedTable, dates_of
 from pitledger.warehouse.base import StagedUpsert, TableRows, Warehouse
 from pitledger.warehouse.contracts import TableContract
 
 
 class ParquetWarehouse(Warehouse):
-    """An upsert is one full outer join, written as the table's next version."""
+    """An upsert is one full outer join over the dates that it brings; no other date is touched."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -25,33 +26,45 @@ class ParquetWarehouse(Warehouse):
         """The warehouse that lies beside the layers, below the lake's root."""
         return cls(lake.spark, f"{lake.root}/warehouse")
 
-    def table(self, contract: TableContract) -> VersionedTable:
+    def table(self, contract: TableContract) -> DatedTable:
         """The stored versions of one table."""
-        return VersionedTable(self.spark, f"{self.folder}/{contract.mart.table}", contract.schema)
+        return DatedTable(self.spark, f"{self.folder}/{contract.mart.table}", contract.schema)
 
     def adopt(self, tables: Sequence[TableRows]) -> None:
         def copy(contract: TableContract, rows: DataFrame) -> None:
-            self.table(contract).replace(rows.to(contract.schema))
+            table = self.table(contract)
+            totals = F.count("*").alias("rows"), sum_or_zero("total_trips").alias("trips")
+            staged = table.stage(rows.to(contract.schema), *totals)
+            table.commit(staged, staged.counts, whole=True)
 
         run_each(self.spark, lambda table: copy(*table), tables)
 
     def create_missing(self, contracts: Sequence[TableContract]) -> None:
-        missing = [table for table in map(self.table, contracts) if not table.finished()]
-        run_each(self.spark, lambda table: table.replace(table.read()), missing)
+        missing = [contract for contract in contracts if not self.table(contract).finished()]
+        self.adopt([(contract, self.read(contract)) for contract in missing])
 
     def read(self, contract: TableContract) -> DataFrame:
         return self.table(contract).read()
 
+    def size(self, contract: TableContract) -> tuple[int, int]:
+        totals = self.table(contract).totals()
+        return totals.get("rows", 0), totals.get("trips", 0)
+
     def stage(self, contract: TableContract, updates: DataFrame) -> StagedUpsert:
         table = self.table(contract)
-        observed = Observation()
-        merged = upsert(table.read(), updates, contract.key, contract.update_columns).observe(
-            observed, *(F.count_if(F.col("action") == action).alias(action) for action in ACTIONS)
+        stored = table.read(dates_of(updates)).withColumn("former_trips", F.col("total_trips"))
+        brought = updates.withColumn("former_trips", F.lit(0))
+        staged = table.stage(
+            upsert(stored, brought, contract.key, contract.update_columns),
+            *(F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated")),
+            (sum_or_zero("total_trips") - sum_or_zero("former_trips")).alias("more_trips"),
         )
-        version = table.stage(merged.drop("action"))
 
         def commit() -> dict[str, int]:
-            table.finish(version)
-            return observed.get
+            rows, trips = self.size(contract)
+            inserted, updated = staged.counts["inserted"], staged.counts["updated"]
+            totals = {"rows": rows + inserted, "trips": trips + staged.counts["more_trips"]}
+            table.commit(staged, totals)
+            return {"inserted": inserted, "updated": updated, "kept": rows - updated}
 
         return StagedUpsert(commit)

@@ -17,7 +17,7 @@ from pitledger.schema import DISTANCE, RUN_DATE, VOLUME
 from pitledger.storage.lake import Lake
 from pitledger.storage.scratch import materialise
 from pitledger.storage.versions import VersionedTable
-from pitledger.tables import BRONZE_TRIPS_RUN, copy_targets, read_table, read_trips
+from pitledger.tables import copy_targets, read_table, read_trips, run_date_of
 from pitledger.warehouse import contracts
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract
@@ -129,14 +129,14 @@ def _load(
     tables: str, lake: Lake, warehouse: Warehouse, loaded: Sequence[TableContract] = TABLES
 ) -> dict[str, dict[str, int]]:
     """Publish the marts of ``bronze_trips`` while the warehouse is filled, then load them."""
-    marts = [table.mart for table in loaded]
+    marts, run_date = [table.mart for table in loaded], run_date_of(tables)
 
     def publish_marts() -> None:
         trips = read_trips(lake.spark, tables, *(name for mart in marts for name in mart.inputs))
-        gold.publish(materialise(trips) if len(marts) > 1 else trips, lake, BRONZE_TRIPS_RUN, marts)
+        gold.publish(materialise(trips) if len(marts) > 1 else trips, lake, run_date, marts)
 
     run_together(lake.spark, publish_marts, lambda: copy_targets(tables, warehouse, loaded))
-    return load_run(lake, warehouse, BRONZE_TRIPS_RUN, loaded)
+    return load_run(lake, warehouse, run_date, loaded)
 
 
 def _loaded_table(

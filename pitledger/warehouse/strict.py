@@ -19,7 +19,6 @@ from pitledger.schema import RUN_DATE
 from pitledger.storage.lake import Lake
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.contracts import TABLES, TableContract, count_violations
-from pitledger.warehouse.load import table_totals
 
 log = logging.getLogger(__name__)
 
@@ -81,15 +80,13 @@ def load_runs_strictly(lake: Lake, warehouse: Warehouse, run_dates: Sequence[dat
         return report_table(lake.spark, [], _REPORT_SCHEMA)
 
     runs = CheckedRuns(lake, run_dates)
-    sizes = {table.mart.name: (0, 0) for table in TABLES}
     report = []
     for run_date in sorted(run_dates):
         try:
             runs.commit(warehouse, run_date)
         except BrokenContract as failure:
             log.error("%s", failure)
-        for line in table_totals(warehouse).collect():
-            sizes[line.mart] = (line.table_rows, line.total_trips or 0)
+        sizes = {table.mart.name: warehouse.size(table) for table in TABLES}
         committed = ["committed"] * len(runs.sound_tables(run_date))
         statuses = chain(committed, ["rolled_back"], repeat("skipped"))
         report += [(run_date, mart, status, *sizes[mart]) for mart, status in zip(sizes, statuses)]

@@ -6,11 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitledger.errors import UnusableInput
-from pitledger.layers import bronze
+from pitledger.layers import bronze, silver
 from pitledger.schema import DISTANCE, TRIP_COLUMNS, VOLUME
 from pitledger.sources import xlsx
 from pitledger.sources.exports import read_exports, read_lines
-from pitledger.sources.sheets import FURTHER_CELLS, ROWS_PER_BLOCK, trip_cells
+from pitledger.sources.sheets import (
+    EMPTY_FILE,
+    FURTHER_CELLS,
+    HIDDEN_FILE,
+    ROWS_PER_BLOCK,
+    further_cell,
+    trip_cells,
+)
 from tests.support.compare import assert_same_rows, rows, values
 from tests.support.odd_tables import odd_trips
 from tests.support.trips import RUN, as_arrow, export, land, trip
@@ -45,7 +52,7 @@ class TestExports:
 
     def test_the_first_of_two_equal_header_names_counts(self, lake, tmp_path):
         snapshot = ingested(lake, tmp_path, {"1.csv": TITLES + "remarks,x,remarks,x\na,b,c,d"})
-        assert rows(snapshot, "remarks", "x") == [("a", "b")]
+        assert rows(snapshot.select("remarks", further_cell("x"))) == [("a", "b")]
 
     def test_unreadable_numbers_are_null_but_keep_their_record_and_column(self, lake, tmp_path):
         snapshot = ingested(lake, tmp_path, {"1.csv": export([trip(volume="12,5")], [VOLUME])})
@@ -57,21 +64,31 @@ class TestExports:
             "2.csv": TITLES + "weather,trip_ref\nrain,2\n",
         }
         snapshot = ingested(lake, tmp_path, files)
-        assert snapshot.columns == ["file_id", "file_name", "trip_ref", "weather"]
-        assert rows(snapshot) == [(1, "1.csv", 1, None), (2, "2.csv", 2, "rain")]
+        assert snapshot.columns == ["file_id", "file_name", "trip_ref", FURTHER_CELLS]
+        with_weather = snapshot.withColumn(FURTHER_CELLS, further_cell("weather"))
+        assert rows(with_weather) == [(1, "1.csv", 1, None), (2, "2.csv", 2, "rain")]
         assert bronze.as_trips(snapshot).columns == ["file_id", *TRIP_COLUMNS]
 
-    def test_awkward_header_names_get_columns_of_their_own(self, lake, tmp_path):
-        content = TITLES + "remarks,Remarks,dt,no. (`x`)\na,b,c,d"
+    def test_further_cells_are_sorted_by_name_however_awkward_that_is(self, lake, tmp_path):
+        content = TITLES + "remarks,no. (`x`),dt,Remarks\na,b,c,d"
         record = ingested(lake, tmp_path, {"log 7 + 100%.csv": content}).first()
-        assert record.asDict() == {
-            "file_id": 7,
-            "file_name": "log 7 + 100%.csv",
-            "remarks": "a",
-            "Remarks_": "b",
-            "dt_": "c",
-            "no. (`x`)": "d",
-        }
+        assert (record.file_name, record.remarks) == ("log 7 + 100%.csv", "a")
+        assert record[FURTHER_CELLS] == [("Remarks", "d"), ("dt", "c"), ("no. (`x`)", "b")]
+
+    def test_every_file_name_gets_an_id_of_its_own(self, lake, tmp_path):
+        names = ["2026-09-29 north.csv", "2026-09-30 north.csv", "south.csv", "7.csv", "07.csv"]
+        ids = values(ingested(lake, tmp_path, dict.fromkeys(names, export([trip()]))), "file_id")
+        assert len(set(ids) - {None}) == len(names) and 7 in ids
+
+    def test_empty_and_hidden_files_are_reported(self, lake, tmp_path):
+        sheet = export([trip()])
+        files = {"1.csv": sheet, "_2.csv": sheet, ".3.csv": sheet, "4 %.csv": "", "_SUCCESS": ""}
+        assert values(ingested(lake, tmp_path, files), "file_id") == [1]
+        assert rows(lake.quarantine("unreadable_files").read(RUN), "file_name", "error") == [
+            (".3.csv", HIDDEN_FILE),
+            ("4 %.csv", EMPTY_FILE),
+            ("_2.csv", HIDDEN_FILE),
+        ]
 
     def test_the_header_may_stand_in_another_line(self, lake, tmp_path):
         snapshot = ingested(lake, tmp_path, {"1.csv": "\ufefftrip_ref\n5"}, header_row=1)
@@ -83,10 +100,20 @@ class TestExports:
             ingested(lake, tmp_path, {"1.csv": export([]) + ",,\n", "2.csv": "cut o", "3.csv": ""})
         assert rows(lake.bronze.read(RUN)) == [(0,)]
 
-    def test_records_that_are_taken_for_headers_are_refused(self, lake, tmp_path):
-        line = ",".join(map(str, range(bronze.MAX_FURTHER_COLUMNS + 1)))
-        with pytest.raises(UnusableInput, match="header row"):
-            ingested(lake, tmp_path, {"1.csv": f"{TITLES}{line}\n{line}"})
+    def test_any_number_of_header_names_is_ingested_beside_good_files(self, lake, tmp_path):
+        wide = ",".join(f"column {number}" for number in range(2500))
+        weathers = [trip(weather=weather) for weather in ("rain", "dry", "dry")]
+        files = {"0.csv": export(weathers, [*TRIP_COLUMNS, "weather"])}
+        files["1.csv"] = f"{TITLES}{wide}\n{wide}"
+        for number in range(2, 502):
+            sheet = export([trip(number, truck_code=f"DT-{number}")] * 2)
+            files[f"{number}.csv"] = sheet.removeprefix("Haul trip log\n")
+        snapshot = ingested(lake, tmp_path, files)
+
+        assert snapshot.count() == 3 + 1 + 500
+        assert values(snapshot.where(further_cell("column 2499").isNotNull()), "file_id") == [1]
+        cleaned = silver.clean(bronze.with_all_trip_columns(snapshot.where("file_id = 0")))
+        assert rows(cleaned.select(further_cell("weather"))) == [("dry",), ("rain",)]
 
     def test_a_large_file_gives_the_same_records_from_many_tasks(self, spark, configure, tmp_path):
         files = {"1.csv": export(odd_trips(300), line_end="\r\n"), "2.csv": export([trip()])}
@@ -112,16 +139,21 @@ class TestWorkbooks:
             ('t="b"', "<v>1</v>"): "TRUE",
             ('t="str"', "<f>A1</f><v>computed</v>"): "computed",
             ('t="inlineStr"', "<is><r><t>two </t></r><r><t>runs</t></r></is>"): "two runs",
+            ('t="d" s="1"', "<v>2026-07-31T09:14:59.6</v>"): "2026-07-31 09:15:00",
+            ('t="d"', "<v>2026-07-31T09:15:00+02:00</v>"): "2026-07-31 07:15:00",
+            ('t="d"', "<v>2026-07-31</v>"): "2026-07-31 00:00:00",
+            ('t="d"', "<v>09:15:00</v>"): "1899-12-30 09:15:00",
+            "a_x000D_b _x005F_x000D_ _xD835__xDCB5_": "a\rb _x000D_ 𝒵",
         }
-        assert xlsx.first_sheet(workbook([list(cells)])) == {1: list(cells.values())}
+        assert dict(xlsx.first_sheet(workbook([list(cells)]))) == {1: list(cells.values())}
 
     def test_omitted_rows_and_cells_keep_the_others_in_place(self):
-        sheet = xlsx.first_sheet(workbook([[], [], [*[None] * 27, "x"]]))
+        sheet = dict(xlsx.first_sheet(workbook([[], [], [*[None] * 27, "x"]])))
         assert sheet == {3: [*[""] * 27, "x"]}
 
     def test_days_may_count_from_1904(self):
         content = workbook([[('s="1"', "<v>1.5</v>")]], settings='date1904="1"')
-        assert xlsx.first_sheet(content) == {1: ["1904-01-02 12:00:00"]}
+        assert dict(xlsx.first_sheet(content)) == {1: ["1904-01-02 12:00:00"]}
 
     def test_damaged_files_are_reported_and_stop_nothing(self, lake, tmp_path):
         whole = trip_workbook([trip(1)])
@@ -131,7 +163,7 @@ class TestWorkbooks:
 
         assert counts == {"records_read": 1, "files_unreadable": 3}
         assert rows(lake.bronze.read(RUN), "file_name", "trip_ref") == [("a 1%.xlsx", 1)]
-        assert values(lake.quarantine("unreadable_files").read(RUN), "file_id") == [2, 3, 4]
+        assert values(lake.quarantine("unreadable_files").read(RUN), "file_name") == [*files][1:]
 
     @pytest.mark.parametrize("files", [{}, {"1.xlsx": b""}, {"1.xlsx": trip_workbook([])}])
     def test_a_folder_without_records_is_refused(self, lake, tmp_path, files):

@@ -6,12 +6,19 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitledger.concurrency import run_together
 from pitledger.errors import PitledgerError, UnfinishedData
+from pitledger.storage import files
 from pitledger.storage.lake import Snapshots
-from pitledger.storage.scratch import materialise_counting, scratch_path
-from pitledger.storage.versions import VersionedTable
+from pitledger.storage.scratch import (
+    materialise,
+    materialise_counting,
+    releasing_steps,
+    scratch_path,
+)
+from pitledger.storage.versions import DatedTable, VersionedTable
 from tests.support.compare import rows, values
 
 MONDAY, TUESDAY, FRIDAY = date(2026, 6, 1), date(2026, 6, 2), date(2026, 6, 5)
@@ -38,12 +45,33 @@ class TestSnapshots:
 
     def test_a_half_written_snapshot_is_never_read(self, spark, lake):
         lake.bronze.write(spark.range(1), MONDAY)
-        lake.bronze.write_part(spark.range(3), TUESDAY, finish=False)
+        lake.bronze.revisions(TUESDAY).stage(spark.range(3))
         assert values(lake.bronze.read_runs(), "dt") == [MONDAY]
         for run_date in (TUESDAY, FRIDAY):
             with pytest.raises(UnfinishedData):
                 lake.bronze.read(run_date)
 
+    def test_a_failed_rewrite_leaves_the_old_snapshot_readable(self, spark, lake):
+        lake.bronze.write(spark.range(2), MONDAY)
+        reader = lake.bronze.read(MONDAY)
+        with pytest.raises(PySparkException):
+            lake.bronze.write(failing_rows(spark), MONDAY)
+        with pytest.raises(PySparkException):
+            lake.bronze.write_runs(failing_rows(spark).withColumn("dt", F.lit(MONDAY)), [MONDAY])
+        assert rows(lake.bronze.read_runs()) == [(0, MONDAY), (1, MONDAY)]
+
+        lake.bronze.write_runs(spark.range(7, 8).withColumn("dt", F.lit(MONDAY)), [MONDAY])
+        assert values(lake.bronze.read(MONDAY), "id") == [7]
+        assert values(reader, "id") == [0, 1]
+        assert lake.bronze.superseded(MONDAY)[0] == lake.bronze.revisions(MONDAY).path(1)
+
+    def test_a_withdrawn_run_is_gone_until_it_is_written_again(self, spark, lake):
+        lake.bronze.write(spark.range(1), MONDAY)
+        lake.bronze.withdraw([MONDAY, TUESDAY])
+        assert lake.bronze.finished() == []
+        lake.bronze.write(spark.range(2), MONDAY)
+        assert values(lake.bronze.read(MONDAY), "id") == [0, 1]
+
     def test_a_run_that_lost_all_its_rows_becomes_empty(self, spark, lake):
         for run_date in (MONDAY, TUESDAY, FRIDAY):
             lake.silver.write(spark.range(1), run_date)
@@ -87,7 +115,42 @@ class TestVersionedTable:
         assert values(table.read(), "id") == [0, 1]
 
 
+class TestDatedTable:
+    def commit(self, table: DatedTable, *lines: tuple) -> None:
+        table.commit(table.stage(table.spark.createDataFrame(list(lines), table.schema)))
+
+    def test_each_date_is_read_from_the_last_version_that_brought_it(self, spark, tmp_path):
+        table = DatedTable(spark, tmp_path, StructType.fromDDL("operation_date date, n int"))
+        self.commit(table, (MONDAY, 1), (MONDAY, 2), (TUESDAY, 3))
+        self.commit(table, (MONDAY, 4), (FRIDAY, 5))
+        table.stage(table.read().withColumn("n", F.lit(0)))
+        assert rows(table.read()) == [(MONDAY, 4), (TUESDAY, 3), (FRIDAY, 5)]
+        assert rows(table.read([str(TUESDAY), "2030-01-01"])) == [(TUESDAY, 3)]
+        assert table.superseded() == []
+
+        self.commit(table, (TUESDAY, 6))
+        assert table.superseded() == [table.path(1), table.path(3)]
+        assert table.superseded(commits_ago=1) == []
+
+
 class TestScratch:
+    def test_a_job_that_releases_its_steps_leaves_only_its_input_and_result(self, spark):
+        steps = []
+
+        @releasing_steps
+        def doubled_twice(numbers):
+            steps.append(materialise(numbers.selectExpr("id * 2 AS id")))
+            return steps[0].selectExpr("id * 2 AS id")
+
+        given = materialise(spark.range(2))
+        assert values(doubled_twice(given), "id") == [0, 4]
+        assert values(given, "id") == [0, 1]
+        assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+
+    def test_a_folder_that_was_there_before_is_never_removed(self, spark, tmp_path):
+        files.claim(spark, str(tmp_path))
+        assert not files.remove_own(spark, str(tmp_path)) and tmp_path.exists()
+
     def test_materialised_rows_are_read_from_files(self, spark):
         stored, counts = materialise_counting(spark.range(3), F.sum("id").alias("total"))
         assert counts == {"total": 3}
@@ -96,7 +159,7 @@ class TestScratch:
     def test_scratch_paths_lie_in_the_folder_that_the_session_names(self, spark, tmp_path):
         conf = {"spark.checkpoint.dir": str(tmp_path)}
         session = Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf=conf)
-        assert Path(scratch_path(session, "step")).is_relative_to(tmp_path)
+        assert scratch_path(session, "step").startswith(f"file:{tmp_path}/")
 
     def test_a_cluster_must_name_a_shared_folder(self):
         context = Mock(master="yarn", getCheckpointDir=lambda: None)

@@ -14,10 +14,11 @@ from pitledger.layers.metrics import report_table
 from pitledger.streaming import layers, marts, snapshots, sql
 from pitledger.streaming.job import STREAM_SETTINGS, StreamJob
 from pitledger.streaming.shift_close import ShiftBooks
-from pitledger.streaming.sources import snapshot_stream, trip_stream
+from pitledger.streaming.sources import entry_stream, snapshot_stream, trip_stream
 from pitledger.streaming.tables import KeyedTable
 from tests.support.compare import assert_matches_sql, rows, values
-from tests.support.trips import deliver, export, land, trip
+from tests.support.plans import plan
+from tests.support.trips import RUN, deliver, export, land, trip
 
 
 @pytest.fixture(autouse=True)
@@ -77,9 +78,9 @@ def test_a_rejected_row_is_quarantined_once_however_often_it_comes(spark, tmp_pa
 
 def test_each_export_is_ingested_once_even_if_its_content_was_seen(spark, tmp_path):
     content = export([trip(1), trip(2, "12,5"), trip(3, -4.0)])
-    landing = land(tmp_path / "landing", {"log 1.csv": content, "log 2.csv": "cut o"})
+    landing = land(tmp_path / "landing", {"1.csv": content, "2.csv": "cut o"})
     stop_before_the_commit(layers.ingest_exports(spark, landing, f"{tmp_path}/job"))
-    land(tmp_path / "landing", {"log 3.csv": content})
+    land(tmp_path / "landing", {"3.csv": content})
 
     bronze = layers.ingest_exports(spark, landing, f"{tmp_path}/job").catch_up()
     assert rows(layers.records_per_file(bronze)) == [(1, 3, 1, 6.0), (3, 3, 1, 6.0)]
@@ -88,8 +89,22 @@ def test_each_export_is_ingested_once_even_if_its_content_was_seen(spark, tmp_pa
 def test_a_large_export_is_streamed_beside_small_ones(spark, tmp_path):
     files = {"log [1] 100%.csv": export([trip()] * 50), "log [2] 100%.csv": export([trip()])}
     landing = land(tmp_path / "landing", files)
+    land(tmp_path / "landing" / "uploading", {"3.csv": export([trip()])})
     job = layers.ingest_exports(spark, landing, f"{tmp_path}/job", whole_file_bytes=1000)
-    assert rows(layers.records_per_file(job.catch_up()), "file_id", "records") == [(1, 50), (2, 1)]
+    assert rows(job.catch_up().groupBy("file_name").count()) == list(zip(files, [50, 1]))
+
+
+def test_small_exports_come_in_batches_of_bounded_bytes_and_are_not_shuffled(spark, tmp_path):
+    sheet, plans = export([trip()]), []
+    landing = land(tmp_path / "landing", {f"log [{number}].csv": sheet for number in range(4)})
+    job = layers.ingest_exports(spark, landing, f"{tmp_path}/job", bytes_per_batch=2 * len(sheet))
+
+    def write_and_note_the_plan(batch, batch_id):
+        plans.append(plan(layers.blocks_of_batch(batch)))
+        job.write_batch(batch, batch_id)
+
+    assert replace(job, write_batch=write_and_note_the_plan).catch_up().count() == 4
+    assert len(plans) == 2 and not any("Exchange" in text or "Sort" in text for text in plans)
 
 
 def test_snapshots_may_land_in_any_order_and_twice(spark, odd_tables, tmp_path):
@@ -106,6 +121,35 @@ def test_snapshots_may_land_in_any_order_and_twice(spark, odd_tables, tmp_path):
     assert_matches_sql(table, sql.NEWEST_ROUTE_FIGURES_SQL, odd_tables)
 
 
+def test_a_snapshot_that_comes_again_changes_no_quarantine_and_no_other_date(spark, tmp_path):
+    first = [trip(dt=RUN), trip(dt=RUN, loading_area=None)]
+    second = [trip(dt=date(2026, 10, 1), operation_date="2026-07-02")]
+    for snapshot in (first, first, second):
+        deliver(tmp_path / "landing", snapshot)
+        stream = snapshot_stream(spark, tmp_path / "landing")
+        table = snapshots.load_routes(stream, f"{tmp_path}/job").catch_up()
+
+    assert snapshots.quarantined_routes(spark, f"{tmp_path}/job").read_runs().count() == 1
+    assert table.count() == 2
+    assert spark.read.parquet(f"{tmp_path}/job/table/version=3").count() == 1
+
+
+@pytest.mark.parametrize("stream", [entry_stream, trip_stream])
+def test_a_year_mistyped_in_both_cells_closes_no_shift(spark, tmp_path, stream):
+    mistyped = trip(2, operation_date="2062-07-01", loaded_at=datetime(2062, 7, 1, 9))
+    next_week = trip(4, operation_date="2026-07-08", loaded_at=datetime(2026, 7, 8, 9))
+    for delivery in ([trip(1), mistyped], [trip(3), next_week]):
+        deliver(tmp_path / "landing", delivery)
+        books = ShiftBooks(stream(spark, tmp_path / "landing"), f"{tmp_path}/job")
+        statement = books.job.catch_up()
+
+    assert rows(statement, "operation_date", "published_trips", "open_trips", "late_trips") == [
+        (date(2026, 7, 1), 2, 0, 0),
+        (date(2026, 7, 8), 0, 1, 0),
+        (date(2062, 7, 1), 0, 1, 0),
+    ]
+
+
 def test_a_closed_shift_is_published_once_and_later_trips_adjust_it(spark, tmp_path):
     def loaded(ref: int, day: int, hour: int, **cells) -> dict:
         time = datetime(2026, 7, day, hour)
@@ -113,7 +157,7 @@ def test_a_closed_shift_is_published_once_and_later_trips_adjust_it(spark, tmp_p
 
     def books_after(*trips: dict) -> ShiftBooks:
         deliver(tmp_path / "landing", list(trips))
-        return ShiftBooks(trip_stream(spark, tmp_path / "landing"), f"{tmp_path}/job")
+        return ShiftBooks(entry_stream(spark, tmp_path / "landing"), f"{tmp_path}/job")
 
     books = books_after(loaded(1, 1, 8), loaded(2, 1, 9, loaded_at=datetime(2062, 7, 1, 9)))
     books.job.catch_up()
@@ -141,3 +185,6 @@ def test_folding_a_keyed_table_keeps_its_newest_rows_and_its_removals(spark, tmp
 
     assert rows(table.read()) == [("a", 2), (None, 3)]
     assert table.superseded() == [table.changes.path(0), table.changes.path(1)]
+    table.upsert(report_table(spark, [("c", 1)], schema), 3)
+    assert table.changes.started() == [2, 3]
+    assert rows(table.read()) == [("a", 2), ("c", 1), (None, 3)]

@@ -1,6 +1,8 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -11,6 +13,7 @@ from pitledger.errors import BrokenContract, UnfinishedData
 from pitledger.layers import gold
 from pitledger.schema import VOLUME
 from pitledger.storage.lake import Lake
+from pitledger.storage.versions import DatedTable
 from pitledger.warehouse import queries
 from pitledger.warehouse.contracts import DAILY, EQUIPMENT, ROUTES, SHIFT, SUPERVISOR, TABLES
 from pitledger.warehouse.database import embedded_warehouse
@@ -74,6 +77,13 @@ class TestContracts:
         conformed = ROUTES.conform(self.screened(spark, ROUTES, trips))
         assert values(conformed, "total_distance_m") == [-3, 3]
 
+    @pytest.mark.parametrize("partitions", [1, 2, 4, 16])
+    def test_half_way_sums_round_up_whatever_the_partitioning(self, spark, partitions):
+        trips = clean_trips(spark, [trip(volume=3210.301, distance=3210.3)] * 305)
+        mart = gold.ROUTES.build(trips.repartition(partitions))
+        (loaded,) = ROUTES.conform(ROUTES.screen(mart)).collect()
+        assert (loaded.total_volume_bcm, loaded.total_distance_m) == (Decimal("979141.81"), 979142)
+
     def test_a_row_is_given_every_rule_that_it_breaks(self, spark):
         bad = trip(operation_date=None, work_shift="é" * 51, material_group="é" * 100, distance=1e8)
         assert values(self.screened(spark, SHIFT, [bad]), "reasons") == [
@@ -111,6 +121,20 @@ class TestLoad:
         assert load(lake, warehouse, [], DAILY) == {"loaded": 0, "quarantined": 0}
         assert warehouse.table(DAILY).started() == versions
 
+    def test_an_update_of_one_date_writes_that_date_alone(self, spark, lake):
+        warehouse = ParquetWarehouse.within(lake)
+        load(lake, warehouse, [trip(operation_date=f"2026-07-{day}") for day in (1, 2, 3)], DAILY)
+        table = warehouse.table(DAILY)
+        stored = {path: path.stat().st_mtime_ns for path in Path(table.folder).rglob("*.parquet")}
+
+        counts = load(lake, warehouse, [trip(), trip(2), trip(material_group="MUD")], DAILY)
+        assert (counts["inserted"], counts["updated"], counts["kept"]) == (1, 1, 2)
+        assert values(table.read_part(table.finished()[-1]), "operation_date") == [DAY, DAY]
+        assert stored == {path: path.stat().st_mtime_ns for path in stored}
+        assert values(warehouse.read(DAILY), "total_trips") == [1, 1, 1, 2]
+        with patch.object(DatedTable, "read", side_effect=AssertionError("scanned")):
+            assert warehouse.size(DAILY) == (4, 5)
+
     def test_no_table_changes_unless_all_marts_can_be_checked(self, lake):
         warehouse = ParquetWarehouse.within(lake)
         publish(lake, [trip()], TABLES[:-1])
