@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pitledger.network.networks import between_named_areas
 from pitledger.operators.joins import lookup
 from pitledger.schema import DISTANCE, ORE, VOLUME
-from pitledger.storage.scratch import materialise, materialise_counting
+from pitledger.storage.scratch import materialise, materialise_counting, release, releasing_steps
 
 # Steps chain into one plan; after this many, the state is written and the lineage cut.
 STEPS_PER_WRITE = 5
 
 
+@releasing_steps
 def shortest_chains(trips: DataFrame) -> DataFrame:
     """Per origin and area that it reaches: the ``fewest_legs`` and the ``shortest_m`` of any chain.
 
@@ -40,8 +41,9 @@ def shortest_chains(trips: DataFrame) -> DataFrame:
             explored = _extend_chains(explored, moves)
         known = best.withColumns({"known": F.lit(True), "improved": F.lit(False)})
         merged = _best_chains(known.unionByName(explored.withColumn("known", F.lit(False))))
-        best, counts = materialise_counting(merged, F.count_if("improved").alias("improved"))
-        improving = counts["improved"] > 0
+        better, counts = materialise_counting(merged, F.count_if("improved").alias("improved"))
+        release(best)
+        best, improving = better, counts["improved"] > 0
     return best.where(F.col("fewest_legs") > 0).drop("improved")
 
 
@@ -75,6 +77,7 @@ def _best_chains(chains: DataFrame) -> DataFrame:
     )
 
 
+@releasing_steps
 def origin_shares(trips: DataFrame, steps: int = 20) -> DataFrame:
     """Per area that receives ore, the ``share`` of it that came from each origin.
 
@@ -90,7 +93,7 @@ def origin_shares(trips: DataFrame, steps: int = 20) -> DataFrame:
         .select("area", "next_area", (F.col("sent") / F.col("received")).alias("weight"))
         .unionByName(origins.toDF("area", "next_area").withColumn("weight", F.lit(1.0)))
     )
-    shares = origins.withColumn("share", F.lit(1.0))
+    shares = written = origins.withColumn("share", F.lit(1.0))
     for step in range(1, steps + 1):
         shares = (
             lookup(shares, mixing, ["area"])
@@ -99,6 +102,8 @@ def origin_shares(trips: DataFrame, steps: int = 20) -> DataFrame:
         )
         if step % STEPS_PER_WRITE == 0:
             shares = materialise(shares)
+            release(written)
+            written = shares
     return shares.where((F.col("area") != F.col("origin")) & (F.col("share") > 0))
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.operators.joins import substitute
-from pitledger.storage.scratch import materialise, materialise_counting
+from pitledger.storage.scratch import materialise, materialise_counting, release, releasing_steps
 
 # A task looks at this many Arrow batches of links at a time: by default, a million links.
 BATCHES_PER_LOT = 100
 
 
+@releasing_steps
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected ``links`` of two columns, one row per ``node`` with its ``component``.
 
@@ -33,8 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining:
         moves = materialise(_moves(links, seed=len(passes)))
         passes.append(moves)
-        links, counts = materialise_counting(_contract(links, moves), F.count("*").alias("links"))
-        remaining = counts["links"] > 0
+        fewer, counts = materialise_counting(_contract(links, moves), F.count("*").alias("links"))
+        release(links)
+        links, remaining = fewer, counts["links"] > 0
 
     components = passes.pop()
     for moves in reversed(passes):
