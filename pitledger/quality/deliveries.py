@@ -14,9 +14,9 @@ from pitledger.storage.scratch import materialise
 def check_headers(exports: DataFrame) -> DataFrame:
     """Per file: its ``status``, its records, the required columns it lacks, and what it copies.
 
-    The status is the first that applies of ``no_header``, ``missing_columns``, ``no_records``
-    and ``ok``. ``copy_of`` is the lowest id of another file with the same content; contents are
-    compared by SHA-256, so they never cross a shuffle.
+    The status is the first that applies of ``skipped`` (the content is null), ``no_header``,
+    ``missing_columns``, ``no_records`` and ``ok``. ``copy_of`` is the lowest id of another file
+    with the same content; contents are compared by SHA-256, so they never cross a shuffle.
     """
     lacking = F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "header")
     facts = materialise(
@@ -30,7 +30,8 @@ def check_headers(exports: DataFrame) -> DataFrame:
     )
     originals = facts.groupBy("checksum").agg(F.min("file_id").alias("original"))
     status = (
-        F.when(F.col("columns") == 0, "no_header")
+        F.when(F.isnull("checksum"), "skipped")
+        .when(F.col("columns") == 0, "no_header")
         .when(F.col("missing_columns") != "", "missing_columns")
         .when(F.col("records") == 0, "no_records")
         .otherwise("ok")
@@ -38,9 +39,9 @@ def check_headers(exports: DataFrame) -> DataFrame:
     return lookup(facts, originals, ["checksum"]).select(
         "file_id",
         status.alias("status"),
-        F.col("records").cast("bigint"),
+        F.zeroifnull("records").cast("bigint").alias("records"),
         "missing_columns",
-        F.nullif("original", "file_id").alias("copy_of"),
+        F.when(F.isnotnull("checksum"), F.nullif("original", "file_id")).alias("copy_of"),
     )
 
 

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitledger.layers import gold
-from pitledger.quality import deliveries, distances, machines, names, raw, reconciliation, tickets
+from pitledger.quality import (
+    deliveries,
+    distances,
+    machines,
+    names,
+    raw,
+    reconciliation,
+    roster,
+    tickets,
+)
 from pitledger.schema import VOLUME
 from pitledger.storage.scratch import materialise
 from pitledger.tables import Tables, read_table, read_target, read_trips
@@ -46,6 +55,12 @@ def impossible_truck_cycles(spark: SparkSession, tables: Tables) -> DataFrame:
     return tickets.impossible_cycles(materialise(read_trips(spark, tables, *tickets.CYCLE_INPUTS)))
 
 
+def rostered_trip_shifts(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each trip of ``trip_entries`` in the shift of ``shift_roster`` in which it was loaded."""
+    trips = roster.distinct_entries(read_table(spark, tables, "trip_entries"))
+    return roster.place_in_shifts(trips, read_table(spark, tables, "shift_roster"))
+
+
 def equipment_model_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The excavator days that show several models, and the model that is likely right."""
     return machines.model_conflicts(read_trips(spark, tables, *gold.EQUIPMENT.groups))

@@ -1,6 +1,13 @@
 """The quality checks, stated a second time in DuckDB SQL. The tests compare the two."""
 
-from pitledger.layers.sql import MART_NAMES, WITH_TRIPS, date_sql, instant_sql, union_all
+from pitledger.layers.sql import (
+    MART_NAMES,
+    WITH_TRIPS,
+    date_sql,
+    instant_sql,
+    silver_sql,
+    union_all,
+)
 from pitledger.schema import RAW_TRIP_TYPES, REQUIRED_COLUMNS
 from pitledger.sources.sql import EXPORT_HEADERS_SQL, EXPORT_RECORDS_SQL, MARKERS_SQL
 from pitledger.warehouse.sql import key_sql, loadable_sql
@@ -84,11 +91,38 @@ QUALIFY 1 = row_number() OVER (PARTITION BY trip_ref ORDER BY sample_updated_at
 
 IMPOSSIBLE_TRUCK_CYCLES_SQL = f"""{WITH_TRIPS},
 cycles AS (
-    SELECT t.*, epoch_us(n.loaded_at) - epoch_us(t.loaded_at) AS gap
-    FROM trips t ASOF JOIN trips n ON t.truck_code = n.truck_code AND t.loaded_at < n.loaded_at)
+    SELECT t.*, CASE
+        WHEN EXISTS (
+            FROM trips o WHERE o.truck_code = t.truck_code AND o.loaded_at = t.loaded_at
+                AND o.trip_ref <> t.trip_ref) THEN 0
+        ELSE epoch_us(n.loaded_at) - epoch_us(t.loaded_at) END AS gap
+    FROM trips t
+    ASOF LEFT JOIN trips n ON t.truck_code = n.truck_code AND t.loaded_at < n.loaded_at)
 SELECT trip_ref, truck_code, loaded_at, hauling_distance_m, gap / 60e6 AS cycle_minutes,
-       2 * hauling_distance_m * 3.6e6 / gap AS speed_kmh
-FROM cycles WHERE cycle_minutes <= 120 AND speed_kmh > 60
+       2 * hauling_distance_m * 3.6e6 / nullif(gap, 0) AS speed_kmh
+FROM cycles WHERE gap = 0 OR speed_kmh > 60
+"""
+
+_FIRST_ENTRIES = """(
+    SELECT min(entry_id) AS entry_id, * EXCLUDE (entry_id, entered_at) FROM trip_entries
+    GROUP BY ALL)"""
+
+ROSTERED_TRIP_SHIFTS_SQL = f"""
+SELECT entry_id, t.site_id, loaded_at, t.operation_date, t.work_shift,
+       r.operation_date AS rostered_date, r.work_shift AS rostered_shift,
+       CASE WHEN r.site_id IS NULL THEN 'unplaced'
+            WHEN t.operation_date <> rostered_date
+                OR t.work_shift <> '' AND t.work_shift <> rostered_shift THEN 'differs'
+            WHEN t.operation_date IS NULL OR coalesce(t.work_shift, '') = '' THEN 'recovered'
+            ELSE 'agrees' END AS status
+FROM ({silver_sql(_FIRST_ENTRIES)}) t
+LEFT JOIN shift_roster r ON r.site_id = t.site_id
+    AND epoch_us(starts_at) <= epoch_us(loaded_at) AND epoch_us(loaded_at) < epoch_us(ends_at)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY entry_id
+    ORDER BY if(r.operation_date = t.operation_date, 1, 0)
+        + if(r.work_shift = t.work_shift, 1, 0) DESC,
+        starts_at DESC, r.operation_date DESC, r.work_shift)
 """
 
 EQUIPMENT_MODEL_CONFLICTS_SQL = f"""{WITH_TRIPS},

@@ -8,7 +8,7 @@ from pitledger.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from pitledger.operators.columns import with_known
 from pitledger.operators.joins import lookup
 from pitledger.operators.repeats import COPIES, count_copies
-from pitledger.operators.timeline import with_gap_to_next
+from pitledger.operators.timeline import with_next_instant
 from pitledger.schema import DISTANCE, VOLUME
 
 CYCLE_INPUTS = ("trip_ref", "truck_code", "loaded_at", DISTANCE)
@@ -63,16 +63,20 @@ def latest_entries(trips: DataFrame) -> DataFrame:
 def impossible_cycles(trips: DataFrame, top_speed_kmh: float = 60) -> DataFrame:
     """The trips whose truck was loaded again before it could have driven there and back.
 
-    Either the ticket is invented, or its truck, time or distance is mistyped. Only a next
-    loading within two hours counts. ``trips`` is read twice and should be a stored table.
+    Either the ticket is invented, or its truck, time or distance is mistyped. Different tickets of
+    one truck at the same instant are all reported, with a cycle of 0 and no speed. ``trips`` is
+    read several times and should be a stored table.
     """
     loading = ["truck_code", "at"]
     timed = with_known(trips.withColumn("at", F.unix_micros("loaded_at")), *loading)
-    gaps = with_gap_to_next(timed.select(*loading).distinct(), *loading, 2 * MICROS_PER_HOUR)
+    several_tickets = F.min("trip_ref") < F.max("trip_ref")
+    instants = timed.groupBy(*loading).agg(several_tickets.alias("simultaneous"))
+    gap = F.when(F.col("simultaneous"), 0).otherwise(F.col("next") - F.col("at"))
+    gaps = with_next_instant(instants, *loading).select(*loading, gap.alias("gap"))
     minutes = F.col("gap") / MICROS_PER_MINUTE
-    speed = 2 * F.col(DISTANCE) * (MICROS_PER_HOUR / 1000) / F.col("gap")
+    speed = F.try_divide(2 * F.col(DISTANCE) * (MICROS_PER_HOUR / 1000), "gap")
     return (
         lookup(timed, gaps, loading)
-        .where(speed > top_speed_kmh)
+        .where((F.col("gap") == 0) | (speed > top_speed_kmh))
         .select(*CYCLE_INPUTS, minutes.alias("cycle_minutes"), speed.alias("speed_kmh"))
     )

@@ -3,7 +3,7 @@
 All values are made up for the tests, and the faults in them are deliberate.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -96,6 +96,8 @@ def _odd_tables() -> dict[str, pa.Table]:
         "trip_snapshots": _snapshots(),
         "nano_trips": _nano_trips(),
         "sheet_exports": _exports(),
+        "trip_entries": _entries(),
+        "shift_roster": _roster(),
         **{f"wh_{table.mart.table}": _stored_rows(table) for table in TABLES},
     }
 
@@ -138,6 +140,42 @@ def _exports() -> pa.Table:
     )
 
 
+def _entries() -> pa.Table:
+    """A log of three sites, in which rows come again later or from another site."""
+    random, table = Random(5), as_arrow(odd_trips(200, seed=5))
+    numbers = range(len(table))
+    log = {
+        "entry_id": random.sample(numbers, len(table)),
+        "site_id": random.choices([1, 1, 2, 3], k=len(table)),
+        "entered_at": [datetime(2026, 7, 10, tzinfo=UTC) + timedelta(hours=n) for n in numbers],
+    }
+    return pa.table(log | dict(zip(table.column_names, table.columns)))
+
+
+def _roster() -> pa.Table:
+    """Shifts that leave gaps, overlap, begin together, last for days or end before they begin."""
+    hours = {
+        (1, "DAY"): (6, 20),
+        (1, "NIGHT"): (18, 29),
+        (2, "DAY"): (-2, 10),
+        (2, "NIGHT"): (-2, 60),
+        (2, ""): (7, 12),
+        (2, "LATE"): (12, 9),
+    }
+    shifts = [
+        {
+            "site_id": site,
+            "operation_date": day.date(),
+            "work_shift": shift,
+            "starts_at": day + timedelta(hours=start),
+            "ends_at": day + timedelta(hours=end),
+        }
+        for day in (datetime.fromisoformat(f"{day}T00Z") for day in _DAYS[:-1])
+        for (site, shift), (start, end) in hours.items()
+    ]
+    return pa.Table.from_pylist(shifts)
+
+
 def _stored_rows(contract: TableContract) -> pa.Table:
     """Keys that a load brings and keys that it doesn't, some with null measures."""
     choices = {

@@ -1,8 +1,19 @@
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from pitledger.layers import gold
 from pitledger.layers.metrics import report_table
-from pitledger.quality import deliveries, distances, machines, names, raw, reconciliation, tickets
+from pitledger.quality import (
+    deliveries,
+    distances,
+    machines,
+    names,
+    raw,
+    reconciliation,
+    roster,
+    tickets,
+)
 from pitledger.schema import REQUIRED_COLUMNS, TRIP_COLUMNS, VOLUME
 from tests.support.compare import rows
 from tests.support.trips import clean_trips, export, raw_trips, trip
@@ -78,6 +89,52 @@ def test_a_truck_cannot_be_back_sooner_than_its_top_speed_allows(spark):
     assert rows(found, "trip_ref", "cycle_minutes", "speed_kmh") == [(1, 5, 120), (3, 1, 600)]
 
 
+def test_an_impossible_cycle_may_last_any_time_or_none(spark):
+    def loaded(ref: int, truck: str, minutes: int, metres: float) -> dict:
+        at = datetime(2026, 7, 1, 23) + timedelta(minutes=minutes)
+        return trip(ref, distance=metres, truck_code=truck, loaded_at=at)
+
+    trips = [
+        *(loaded(1, "A", 0, 90_750), loaded(2, "A", 121, 1000)),
+        *(loaded(3, "B", 0, 5e6), loaded(4, "B", 6000, 1000)),
+        *(loaded(5, "C", 0, 1000), loaded(6, "C", 0, None)),
+        *(loaded(7, "D", 0, 1000), loaded(7, "D", 0, 1000)),
+    ]
+    found = tickets.impossible_cycles(clean_trips(spark, trips))
+    assert rows(found, "trip_ref", "cycle_minutes", "speed_kmh") == [
+        (1, 121, 90),
+        (3, 6000, 100),
+        (5, 0, None),
+        (6, 0, None),
+    ]
+
+
+def test_a_trip_is_placed_in_the_rostered_shift_that_suits_it_best(spark):
+    def at(hour: int) -> datetime:
+        return datetime(2026, 7, 1, hour, tzinfo=UTC)
+
+    shifts = [(1, DAY, "DAY", at(6), at(19)), (1, DAY, "NIGHT", at(18), at(23))]
+    schema = ["site_id", "operation_date", "work_shift", "starts_at", "ends_at"]
+    trips = [
+        trip(1, loaded_at=at(18)),
+        trip(2, loaded_at=at(18), work_shift=" "),
+        trip(3, loaded_at=at(19)),
+        trip(4, loaded_at=at(6), operation_date="see note"),
+        trip(5, loaded_at=at(23)),
+        trip(6, loaded_at=None),
+    ]
+    entered = clean_trips(spark, trips).withColumn("site_id", F.lit(1))
+    placed = roster.place_in_shifts(entered, spark.createDataFrame(shifts, schema))
+    assert rows(placed, "trip_ref", "rostered_shift", "status") == [
+        (1, "DAY", "agrees"),
+        (2, "NIGHT", "recovered"),
+        (3, "NIGHT", "differs"),
+        (4, "DAY", "recovered"),
+        (5, None, "unplaced"),
+        (6, None, "unplaced"),
+    ]
+
+
 def test_repaired_machines_have_one_spelling_and_one_model(spark):
     trips = [
         *[trip()] * 2,
