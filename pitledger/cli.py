@@ -1,26 +1,28 @@
 """The command line. A scheduler starts ``run`` once a day, as one task or as one per stage."""
 
+import inspect
 import json
 import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from pitledger.catalogue import ANALYSES, PACKAGES, all_queries
 from pitledger.errors import PitledgerError
-from pitledger.plans import backfill
-from pitledger.plans.daily import SOURCE_FORMATS, STAGES, DailyRun
-from pitledger.session import build_session, object_store_settings, size_shuffles
+from pitledger.plans import backfill, retention
+from pitledger.plans.daily import HEALTH_POLICIES, SOURCE_FORMATS, STAGES, DailyRun
+from pitledger.session import build_session, object_store_settings, s3a_connector, size_shuffles
 from pitledger.storage import files
 from pitledger.storage.lake import Lake
 from pitledger.streaming import layers, marts, snapshots
 from pitledger.streaming.job import StreamJob
 from pitledger.streaming.shift_close import ShiftBooks
-from pitledger.streaming.sources import snapshot_stream, trip_stream
-from pitledger.tables import StoredRun
+from pitledger.streaming.sources import entry_stream, snapshot_stream, trip_stream
+from pitledger.tables import DatedFolder, StoredRun
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.database import DatabaseWarehouse
 from pitledger.warehouse.parquet import ParquetWarehouse
@@ -35,7 +37,6 @@ TRIP_STREAMS = {
     "hours": marts.hourly_output,
     "open-samples": marts.open_samples,
     "truck-sessions": marts.truck_sessions,
-    "shift-close": lambda trips, folder: ShiftBooks(trips, folder).job,
 }
 
 # A database's login comes from the environment, so that it never shows in a process list.
@@ -67,6 +68,7 @@ def _run(args: Namespace) -> None:
         source_format=args.format,
         header_row=args.header_row,
         strict=args.strict,
+        if_unhealthy=args.if_unhealthy,
         retries=args.retries,
         retry_delay=args.retry_delay,
     )
@@ -81,6 +83,13 @@ def _replay(args: Namespace) -> None:
     print(json.dumps(backfill.replay(lake, _warehouse(args, lake))))
 
 
+def _expire(args: Namespace) -> None:
+    """Archive and withdraw all but the latest runs, and list the folders that can be deleted."""
+    lake = Lake(_session(args), args.lake)
+    _prepare_for(lake.spark, lake.bronze.folder)
+    print(json.dumps(asdict(retention.expire_runs(lake, args.keep)), default=str))
+
+
 def _report(args: Namespace) -> None:
     """Run checks, reports or estimates on a stored run, and keep their results in the lake."""
     lake = Lake(_session(args), args.lake)
@@ -105,7 +114,11 @@ def _query(args: Namespace) -> None:
     """Run one query on a folder of tables."""
     spark = _session(args)
     _prepare_for(spark, args.tables)
-    result = all_queries()[args.name](spark, args.tables)
+    query, options = all_queries()[args.name], {"out": args.out} if args.out else {}
+    if options and "out" not in inspect.signature(query).parameters:
+        raise PitledgerError(f"{args.name} stores no tables; keep its result with --save")
+    tables = DatedFolder(args.tables, args.date) if args.date else args.tables
+    result = query(spark, tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -120,7 +133,9 @@ def _list(args: Namespace) -> None:
 
 
 def _session(args: Namespace) -> SparkSession:
-    return build_session("pitledger", args.s3_endpoint and object_store_settings(args.s3_endpoint))
+    connector = s3a_connector() if args.s3_connector == "auto" else args.s3_connector
+    store = object_store_settings(args.s3_endpoint, args.s3_bucket, connector=connector)
+    return build_session("pitledger", store)
 
 
 def _prepare_for(spark: SparkSession, input_path: str) -> None:
@@ -141,12 +156,16 @@ def _stream_job(spark: SparkSession, name: str, landing: str, folder: str) -> St
         return layers.ingest_exports(spark, landing, folder)
     if name == "snapshots":
         return snapshots.load_routes(snapshot_stream(spark, landing), folder)
+    if name == "shift-close":
+        return ShiftBooks(entry_stream(spark, landing), folder).job
     return TRIP_STREAMS[name](trip_stream(spark, landing), folder)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("pitledger", description="From haul-trip sheets to production tables.")
     parser.add_argument("--s3-endpoint", help="the self-hosted store that s3a:// paths lie in")
+    parser.add_argument("--s3-bucket", help="the one bucket that lies there (default: all)")
+    parser.add_argument("--s3-connector", help="its package or jars, or 'auto' to fetch it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
@@ -167,6 +186,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--format", choices=SOURCE_FORMATS, default=DailyRun.source_format)
     run.add_argument("--header-row", type=int, default=DailyRun.header_row, help="counted from 1")
     run.add_argument("--strict", action="store_true", help="fail on rows that a table can't take")
+    run.add_argument("--if-unhealthy", choices=HEALTH_POLICIES, default=DailyRun.if_unhealthy)
     run.add_argument("--retries", type=int, default=DailyRun.retries, help="for each stage")
     run.add_argument("--retry-delay", type=_seconds, default=DailyRun.retry_delay, help="seconds")
     extent = run.add_mutually_exclusive_group()
@@ -176,8 +196,12 @@ def _parser() -> ArgumentParser:
     report.add_argument("names", nargs="+", choices=all_queries(ANALYSES), metavar="name")
     report.add_argument("--source", help="the folder of exports, for the checks that read those")
 
+    expire = command("expire", _expire)
+    expire.add_argument("--lake", required=True, help="the root folder of the snapshots")
+    expire.add_argument("--keep", type=int, default=retention.KEPT_RUNS, help="how many runs")
+
     stream = command("stream", _stream)
-    stream.add_argument("job", choices=["exports", "snapshots", *TRIP_STREAMS])
+    stream.add_argument("job", choices=["exports", "snapshots", "shift-close", *TRIP_STREAMS])
     stream.add_argument("--landing", required=True, help="the watched folder")
     stream.add_argument("--folder", required=True, help="where the checkpoint and tables are kept")
     stream.add_argument("--every", help="as in '1 minute' (default: catch up and stop)")
@@ -185,6 +209,8 @@ def _parser() -> ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--tables", required=True, help="the folder of <table>.parquet inputs")
+    query.add_argument("--date", type=date.fromisoformat, help="the run date of the snapshot")
+    query.add_argument("--out", help="where the query keeps what it stores (default: nowhere)")
     query.add_argument("--save", help="a new folder for the result (default: show its first rows)")
 
     command("list", _list)

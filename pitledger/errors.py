@@ -24,6 +24,15 @@ class UnfinishedData(PitledgerError):
     """A stored snapshot or table is absent, or its write never finished."""
 
 
+class UnhealthySnapshot(PitledgerError):
+    """A snapshot looks cut off or changed beside the last healthy one."""
+
+    def __init__(self, run_date: date, alerts: Sequence[str]):
+        super().__init__(f"the snapshot of run {run_date} is out of line in {', '.join(alerts)}")
+        self.run_date = run_date
+        self.alerts = list(alerts)
+
+
 class BrokenContract(PitledgerError):
     """A strict load met a mart with rows that its table can't take."""
 

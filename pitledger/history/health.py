@@ -1,40 +1,83 @@
-"""Spotting a snapshot that shouldn't be loaded, by holding it against the run before."""
+"""Spotting a snapshot that shouldn't be loaded, by holding it against the last healthy run."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection, Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitledger.layers import gold, silver
+from pitledger.layers import bronze, silver
+from pitledger.layers.metrics import report_table
 from pitledger.schema import RUN_DATE, VOLUME
+from pitledger.storage.lake import Lake
+from pitledger.warehouse.contracts import TABLES
 
 # A sheet only grows, but for a few deleted trips. Losing this share means that it was cut off.
 SHRINKAGE = 0.05
 
-# A fault whose share of the rows rises by this much overnight points to a changed sheet.
+# A fault whose share of the rows rises by this much points to a changed sheet.
 FAULT_JUMP = 0.01
 
+SHARES = ("rejected_share", "unmeasured_share", "unkeyed_share")
+
+Figures = dict[str, float]
+
 
 def snapshot_health(snapshots: DataFrame) -> DataFrame:
     """Per run: its raw rows, the share of them with each fault, and the ``alerts`` that it raises.
 
     An upsert overwrites good figures with those of a damaged snapshot, so this is worth a look
-    before a load. It is one scan without a shuffle of trips; the window sees one row per run.
+    before a load. It is one scan without a shuffle of trips, and one row per run is collected.
     """
-    keys = dict.fromkeys(name for mart in gold.MARTS for name in mart.groups)
-    faults = {
-        "rejected": silver.is_rejected(),
-        "unmeasured": F.isnull(VOLUME),
-        "unkeyed": F.greatest(*map(F.isnull, keys)),
+    runs = measure(snapshots)
+    lines = [(day, *runs[day].values(), ",".join(raised)) for day, raised in alerts(runs).items()]
+    shares = ", ".join(f"{name} double" for name in SHARES)
+    schema = f"{RUN_DATE} date, row_count bigint, {shares}, alerts string"
+    return report_table(snapshots.sparkSession, lines, schema)
+
+
+def check_run(lake: Lake, run_date: date, accept: bool = False) -> list[str]:
+    """The alerts of a stored run. With ``accept`` it has none, and later runs are held against it.
+
+    Each snapshot's figures are noted in the lake, so a day's check scans only the new snapshot.
+    """
+    notes = {
+        day: f"health-{revision}"
+        for day, revision in lake.bronze.current().items()
+        if day <= run_date
     }
-    shares = {f"{name}_share": F.count_if(fault) / F.count("*") for name, fault in faults.items()}
-
-    def before(name: str) -> Column:
-        return F.lag(name).over(Window.orderBy(RUN_DATE))
-
-    alerts = [F.when(F.col("row_count") < (1 - SHRINKAGE) * before("row_count"), "row_count")]
-    alerts += [F.when(F.col(name) > before(name) + FAULT_JUMP, name) for name in shares]
-    return (
-        silver.type_dates(snapshots)
-        .groupBy(RUN_DATE)
-        .agg(F.count("*").alias("row_count"), *(shares[name].alias(name) for name in shares))
-        .withColumn("alerts", F.concat_ws(",", *alerts))
-    )
+    if run_date not in notes or len(notes) == 1:
+        return []
+    runs = {day: lake.read_note(day, name) for day, name in notes.items()}
+    if unmeasured := [day for day in runs if runs[day] is None]:
+        measured = measure(bronze.read_history(lake, unmeasured))
+        for day in unmeasured:
+            runs[day] = measured.get(day, dict.fromkeys(("row_count", *SHARES), 0))
+            lake.write_note(day, notes[day], runs[day])
+    if accept:
+        runs[run_date]["accepted"] = True
+        lake.write_note(run_date, notes[run_date], runs[run_date])
+    return alerts(runs, [day for day in runs if runs[day].get("accepted")])[run_date]
+
+
+def measure(snapshots: DataFrame) -> dict[date, Figures]:
+    """Each run's ``row_count`` and :data:`SHARES`. A row is unkeyed if a table's key is null."""
+    keys = dict.fromkeys(name for table in TABLES for name in table.key)
+    faults = silver.is_rejected(), F.isnull(VOLUME), F.greatest(*map(F.isnull, keys))
+    shares = [(F.count_if(fault) / F.count("*")).alias(name) for name, fault in zip(SHARES, faults)]
+    runs = silver.type_dates(snapshots).groupBy(RUN_DATE).agg(F.count("*"), *shares)
+    return {day: dict(zip(("row_count", *SHARES), figures)) for day, *figures in runs.collect()}
+
+
+def alerts(runs: Mapping[date, Figures], accepted: Collection[date] = ()) -> dict[date, list[str]]:
+    """Per run, the figures that are out of line with the last run that raised no alert."""
+    raised, healthy = {}, None
+    for day in sorted(runs):
+        figures, raised[day] = runs[day], []
+        if healthy and day not in accepted:
+            if figures["row_count"] < (1 - SHRINKAGE) * healthy["row_count"]:
+                raised[day].append("row_count")
+            raised[day] += [name for name in SHARES if figures[name] > healthy[name] + FAULT_JUMP]
+        if not raised[day]:
+            healthy = figures
+    return raised

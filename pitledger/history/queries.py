@@ -38,7 +38,7 @@ def late_entry_lag(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def snapshot_health(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each run's size and faults, with an alert where they are out of line with the run before."""
+    """Each run's size and faults, with an alert where they stray from the last healthy run."""
     return health.snapshot_health(read_table(spark, tables, "trip_snapshots"))
 
 

@@ -58,19 +58,28 @@ FROM first_seen WHERE dated IS NOT NULL AND dt > (SELECT min(dt) FROM trip_snaps
 GROUP BY lag_days
 """
 
+_RUN_FIGURES = f"""
+SELECT dt, count(*) AS row_count,
+       count(*) FILTER (production_volume_bcm < 0) / count(*) AS rejected_share,
+       count(*) FILTER (production_volume_bcm IS NULL) / count(*) AS unmeasured_share,
+       count(*) FILTER ({date_sql("operation_date")} || work_shift || material_group
+           || excavator_code || loading_area || dumping_area || supervisor_name IS NULL)
+           / count(*) AS unkeyed_share,
+       row_number() OVER (ORDER BY dt) AS run
+FROM trip_snapshots GROUP BY dt
+"""
+
 SNAPSHOT_HEALTH_SQL = f"""
-WITH runs AS (
-    SELECT dt, count(*) AS row_count,
-           count(*) FILTER (production_volume_bcm < 0) / count(*) AS rejected_share,
-           count(*) FILTER (production_volume_bcm IS NULL) / count(*) AS unmeasured_share,
-           count(*) FILTER ({date_sql("operation_date")} || work_shift || material_group
-               || excavator_code || excavator_model || loading_area || dumping_area
-               || supervisor_name IS NULL) / count(*) AS unkeyed_share
-    FROM trip_snapshots GROUP BY dt)
-SELECT r.*, concat_ws(',',
-           if(r.row_count < 0.95 * p.row_count, 'row_count', NULL),
-           if(r.rejected_share > p.rejected_share + 0.01, 'rejected_share', NULL),
-           if(r.unmeasured_share > p.unmeasured_share + 0.01, 'unmeasured_share', NULL),
-           if(r.unkeyed_share > p.unkeyed_share + 0.01, 'unkeyed_share', NULL)) AS alerts
-FROM runs r ASOF LEFT JOIN runs p ON r.dt > p.dt
+WITH RECURSIVE runs AS MATERIALIZED ({_RUN_FIGURES}),
+judged AS (
+    SELECT 1::BIGINT AS run, '' AS alerts, 1::BIGINT AS healthy
+    UNION ALL
+    SELECT r.run, concat_ws(',',
+               if(r.row_count < 0.95 * p.row_count, 'row_count', NULL),
+               if(r.rejected_share > p.rejected_share + 0.01, 'rejected_share', NULL),
+               if(r.unmeasured_share > p.unmeasured_share + 0.01, 'unmeasured_share', NULL),
+               if(r.unkeyed_share > p.unkeyed_share + 0.01, 'unkeyed_share', NULL)) AS raised,
+           if(raised = '', r.run, p.run)
+    FROM judged JOIN runs r ON r.run = judged.run + 1 JOIN runs p ON p.run = judged.healthy)
+SELECT * EXCLUDE (run, healthy) FROM runs JOIN judged USING (run)
 """

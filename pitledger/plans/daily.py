@@ -4,7 +4,6 @@ Stages share nothing but the snapshots of their run date. Each replaces its own
 be started alone, retried or repeated without losing or doubling anything.
 """
 
-import json
 import logging
 import time
 from collections.abc import Callable
@@ -13,10 +12,10 @@ from datetime import date, timedelta
 from itertools import count
 
 from pitledger.concurrency import run_together
-from pitledger.errors import PitledgerError, StageFailed
+from pitledger.errors import PitledgerError, StageFailed, UnhealthySnapshot
+from pitledger.history import health
 from pitledger.layers import bronze, gold, silver
 from pitledger.sources.sheets import HEADER_ROW
-from pitledger.storage import files
 from pitledger.storage.lake import Lake
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.load import load_run
@@ -26,6 +25,7 @@ log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold", "load")
 SOURCE_FORMATS = ("csv", "xlsx", "parquet")
+HEALTH_POLICIES = ("report", "stop", "accept")
 
 Counts = dict[str, int]
 
@@ -36,6 +36,10 @@ class DailyRun:
 
     Mart rows that their table can't take are quarantined, or fail the load if it is ``strict``.
     ``on_failure`` is called once when a stage has failed for good; hook alerts to it.
+
+    Before the load, the snapshot is held against the last healthy run. ``if_unhealthy`` says what
+    to do if it looks cut off or changed: ``report`` it to the log and to ``on_unhealthy`` and load
+    it, ``stop`` with the warehouse untouched, or ``accept`` it as the measure for later runs.
     """
 
     source: str
@@ -48,10 +52,14 @@ class DailyRun:
     retries: int = 3
     retry_delay: timedelta = timedelta(minutes=5)
     on_failure: Callable[[StageFailed], None] | None = None
+    if_unhealthy: str = "report"
+    on_unhealthy: Callable[[UnhealthySnapshot], None] | None = None
 
     def __post_init__(self):
         if self.source_format not in SOURCE_FORMATS:
             raise ValueError(f"the source format must be one of {', '.join(SOURCE_FORMATS)}")
+        if self.if_unhealthy not in HEALTH_POLICIES:
+            raise ValueError(f"if_unhealthy must be one of {', '.join(HEALTH_POLICIES)}")
 
     def run(self, resume: bool = False) -> dict[str, Counts]:
         """Run the stages in order and return their row counts. A failed stage stops the rest.
@@ -67,20 +75,18 @@ class DailyRun:
     def run_stage(self, stage: str) -> Counts:
         """Run one stage on what the stage before it wrote, and return its row counts."""
         for outdated in reversed(STAGES[STAGES.index(stage) :]):
-            self._note(outdated, None)
+            self.lake.write_note(self.run_date, outdated, None)
         counts = self._with_retries(stage)
-        self._note(stage, counts)
+        self.lake.write_note(self.run_date, stage, counts)
         return counts
 
     def finished_stages(self) -> dict[str, Counts]:
         """The leading stages that are finished, and not outdated by a restart of an earlier one."""
         finished = {}
         for stage in STAGES:
-            path = self._note_path(stage)
-            noted = files.exists(self.lake.spark, path) and files.read_text(self.lake.spark, path)
-            if not noted:
+            if (counts := self.lake.read_note(self.run_date, stage)) is None:
                 break
-            finished[stage] = json.loads(noted)
+            finished[stage] = counts
         return finished
 
     def _ingest(self) -> Counts:
@@ -101,7 +107,17 @@ class DailyRun:
     def _build_marts(self) -> Counts:
         return gold.publish(self.lake.silver.read(self.run_date), self.lake, self.run_date)
 
+    def _guard_load(self) -> None:
+        if alerts := health.check_run(self.lake, self.run_date, self.if_unhealthy == "accept"):
+            finding = UnhealthySnapshot(self.run_date, alerts)
+            log.warning("%s", finding)
+            if self.on_unhealthy:
+                self.on_unhealthy(finding)
+            if self.if_unhealthy == "stop":
+                raise finding
+
     def _load(self) -> Counts:
+        self._guard_load()
         load = load_run_strictly if self.strict else load_run
         loaded = load(self.lake, self.warehouse, self.run_date)
         return {f"{mart}_{name}": rows for mart in loaded for name, rows in loaded[mart].items()}
@@ -124,11 +140,3 @@ class DailyRun:
         if self.on_failure:
             self.on_failure(failure)
         return failure
-
-    def _note(self, stage: str, counts: Counts | None) -> None:
-        """Keep a finished stage's counts in the lake. An empty note stands for unfinished."""
-        text = "" if counts is None else json.dumps(counts)
-        files.write_text(self.lake.spark, self._note_path(stage), text)
-
-    def _note_path(self, stage: str) -> str:
-        return f"{self.lake.root}/runs/{self.run_date}/{stage}.json"

@@ -11,9 +11,10 @@ from pitledger.operators.columns import stack
 from pitledger.operators.runs import run_dates
 from pitledger.plans.backfill import rebuild_runs
 from pitledger.plans.refresh import DatedMart, on_dates
+from pitledger.plans.retention import KEPT_RUNS, expire_runs, holdings
 from pitledger.schema import RUN_DATE
 from pitledger.storage.lake import Lake
-from pitledger.tables import BRONZE_TRIPS_RUN, NANO_TRIPS_RUN, read_table
+from pitledger.tables import NANO_TRIPS_RUN, read_table, run_date_of
 from pitledger.warehouse.contracts import EQUIPMENT, TABLES
 from pitledger.warehouse.load import load_runs
 from pitledger.warehouse.parquet import ParquetWarehouse
@@ -48,7 +49,7 @@ def mixed_snapshot_backfill(spark: SparkSession, tables: str, out: str | None =
     runs = {
         "nano_trips": [NANO_TRIPS_RUN],
         "trip_snapshots": run_dates(read_table(spark, tables, "trip_snapshots")),
-        "bronze_trips": [BRONZE_TRIPS_RUN],
+        "bronze_trips": [run_date_of(tables)],
     }
 
     def backfill(source: str) -> tuple[str, DataFrame]:
@@ -86,6 +87,20 @@ def incremental_route_refresh(
     return mart.read().withColumn("refreshed", on_dates(refreshed))
 
 
+def snapshot_retention(
+    spark: SparkSession, tables: str, out: str | None = None, keep: int = KEPT_RUNS
+) -> DataFrame:
+    """Store all layers of each run of ``trip_snapshots``, then expire all but the latest runs.
+
+    Returns what the lake and its archive then hold for each run.
+    """
+    lake = Lake(spark, out)
+    dates = _rebuild_snapshots(tables, lake)
+    lake.bronze.write_runs(read_table(spark, tables, "trip_snapshots"), dates)
+    expire_runs(lake, keep)
+    return holdings(lake)
+
+
 def _rebuild_snapshots(tables: str, lake: Lake) -> list[date]:
     snapshots = read_table(lake.spark, tables, "trip_snapshots")
     dates = run_dates(snapshots)

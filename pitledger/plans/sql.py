@@ -70,3 +70,13 @@ SELECT * EXCLUDE (dt),
            AS refreshed
 FROM ({mart_sql("route", "dt")}) m WHERE dt = (SELECT dt FROM latest)
 """
+
+SNAPSHOT_RETENTION_SQL = f"""{WITH_RUNS},
+last_held AS (SELECT max(dt) AS dt, * EXCLUDE (dt) FROM trip_snapshots GROUP BY ALL),
+judged AS (SELECT dt, run > (SELECT count(*) FROM runs) - 3 AS kept FROM runs)
+SELECT dt, if(kept, 'kept', 'expired') AS status,
+       (SELECT count(*) FROM trip_snapshots s WHERE s.dt = r.dt AND kept) AS bronze_rows,
+       (SELECT count(*) FROM trips s WHERE s.dt = r.dt AND kept) AS silver_rows,
+       (SELECT count(*) FROM last_held s WHERE s.dt = r.dt AND NOT kept) AS archived_rows
+FROM judged r
+"""

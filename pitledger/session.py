@@ -1,10 +1,15 @@
 """Session settings. Every job takes its session from the caller; this builds a suitable one."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
+import pyspark
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from pitledger.errors import PitledgerError
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,16 +34,37 @@ INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 200_000
 
 
-def object_store_settings(endpoint: str) -> dict[str, str]:
-    """Settings that point ``s3a://`` paths at a self-hosted, S3-compatible store.
+def s3a_connector() -> str:
+    """The Maven coordinates of the S3A connector that matches this installation's Hadoop."""
+    home = Path(os.environ.get("SPARK_HOME") or pyspark.__path__[0])
+    for jar in home.glob("jars/hadoop-client-api-*.jar"):
+        return f"org.apache.hadoop:hadoop-aws:{jar.stem.removeprefix('hadoop-client-api-')}"
+    raise PitledgerError(f"{home} holds no Hadoop client: name the connector to use")
+
+
+def object_store_settings(
+    endpoint: str | None = None,
+    bucket: str | None = None,
+    keys: tuple[str, str] | None = None,
+    connector: str | None = None,
+) -> dict[str, str]:
+    """Settings under which a new session reaches ``s3a://`` paths.
 
-    Credentials are left to the connector's own providers, so they never show in a session's
-    configuration.
+    ``endpoint`` names a self-hosted, S3-compatible store, and ``keys`` are its access key and its
+    secret key. Both hold for one ``bucket``, or without one for all. Without keys, the connector
+    asks its own providers, such as ``AWS_ACCESS_KEY_ID``. ``connector`` is a package for Spark to
+    fetch, as :func:`s3a_connector` gives it, or jars separated by commas; leave it out where the
+    cluster has the connector already.
     """
-    return {
-        "spark.hadoop.fs.s3a.endpoint": endpoint,
-        "spark.hadoop.fs.s3a.path.style.access": "true",
-    }
+    prefix = f"spark.hadoop.fs.s3a.bucket.{bucket}" if bucket else "spark.hadoop.fs.s3a"
+    access = dict(zip(("access.key", "secret.key"), keys or ()))
+    if endpoint:
+        access |= {"endpoint": endpoint, "path.style.access": "true"}
+        access["connection.ssl.enabled"] = str(not endpoint.startswith("http://")).lower()
+    settings = {f"{prefix}.{name}": value for name, value in access.items()}
+    if connector:
+        settings["spark.jars" if connector.endswith(".jar") else "spark.jars.packages"] = connector
+    return settings
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

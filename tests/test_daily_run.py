@@ -1,18 +1,19 @@
 import json
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pitledger import cli
 from pitledger.catalogue import all_queries
 from pitledger.errors import BrokenContract, MissingColumns, StageFailed, UnfinishedData
-from pitledger.layers import gold, silver
+from pitledger.layers import bronze, gold, silver
 from pitledger.plans.daily import STAGES, DailyRun
 from pitledger.storage.lake import Lake, Snapshots
-from pitledger.storage.versions import VersionedTable
+from pitledger.storage.versions import DatedTable
 from pitledger.warehouse.contracts import DAILY, TABLES
 from pitledger.warehouse.database import embedded_warehouse
 from pitledger.warehouse.load import table_totals
@@ -62,7 +63,7 @@ def failing_for(table: str, owner: type, method: str):
 def test_a_run_takes_the_sheets_to_the_warehouse_and_accounts_for_every_row(run):
     counts = run.run()
 
-    assert counts["bronze"] == {"records_read": 8}
+    assert counts["bronze"] == {"records_read": 8, "files_unreadable": 0}
     assert list(counts["silver"].values()) == [8, 4, 1, 3]
     assert counts["gold"]["rows_read"] == 3
     assert (counts["load"]["shift_inserted"], counts["load"]["supervisor_quarantined"]) == (2, 1)
@@ -74,12 +75,12 @@ def test_a_run_takes_the_sheets_to_the_warehouse_and_accounts_for_every_row(run)
 def test_stopping_resuming_and_repeating_ends_as_one_undisturbed_run(spark, run, tmp_path):
     run = replace(run, retries=0)
     run.warehouse.create_missing(TABLES)
-    with failing_for(gold.ROUTES.table, Snapshots, "write_part"), pytest.raises(StageFailed):
+    with failing_for(gold.ROUTES.table, Snapshots, "replace"), pytest.raises(StageFailed):
         run.run()
     assert list(run.finished_stages()) == ["bronze", "silver"]
 
     with patch.object(silver, "publish", side_effect=AssertionError("cleaned again")):
-        with failing_for(gold.EQUIPMENT.table, VersionedTable, "finish"):
+        with failing_for(gold.EQUIPMENT.table, DatedTable, "finish"):
             with pytest.raises(StageFailed, match="stage load"):
                 run.run(resume=True)
         assert values(table_totals(run.warehouse), "mart") == ["daily", "shift"]
@@ -137,6 +138,25 @@ def test_a_strict_run_fails_on_a_row_that_its_table_cannot_take(run):
     assert failure.value.__cause__.mart == "supervisor"
 
 
+def test_a_cut_off_sheet_is_stopped_or_reported_until_it_is_accepted(run, tmp_path):
+    run.run()
+    cut_off = replace(
+        run,
+        source=land(tmp_path / "cut", {"1.csv": export(TRIPS[:1])}),
+        run_date=RUN + timedelta(1),
+        on_unhealthy=Mock(),
+    )
+    with pytest.raises(StageFailed, match="stage load") as failure:
+        replace(cut_off, if_unhealthy="stop").run()
+    assert failure.value.__cause__.alerts == ["row_count"]
+    assert values(run.warehouse.read(DAILY), "total_trips") == [3]
+
+    for policy in ("report", "accept", "stop"):
+        replace(cut_off, if_unhealthy=policy).run_stage("load")
+    assert cut_off.on_unhealthy.call_count == 2
+    assert values(run.warehouse.read(DAILY), "total_trips") == [1]
+
+
 @pytest.mark.usefixtures("spark")
 class TestCommandLine:
     def test_workbooks_reach_a_database_stage_by_stage(self, spark, lake, tmp_path, capsys):
@@ -148,8 +168,12 @@ class TestCommandLine:
                 assert list(json.loads(capsys.readouterr().out)) == [stage]
             assert values(database.read(DAILY), "total_volume_bcm") == [60]
 
-    def test_a_lost_warehouse_is_replayed_from_bronze(self, run):
+    def test_a_lost_warehouse_is_replayed_even_after_a_failed_rewrite(self, run, caplog):
         run.run_stage("bronze")
+        with pytest.raises(PySparkException):
+            breaking = run.lake.bronze.read(RUN).where("assert_true(trip_ref < 4) IS NULL")
+            bronze.store(breaking, run.lake, RUN)
+        assert f"run {RUN} broke off" in caplog.text
         assert cli.main(["replay", "--lake", run.lake.root]) == 0
         assert values(run.warehouse.read(DAILY), "total_volume_bcm") == [60]
 
@@ -162,6 +186,14 @@ class TestCommandLine:
         assert cli.main(f"query mart_daily --tables {tmp_path} --save {tmp_path}/out".split()) == 0
         assert values(spark.read.parquet(f"{tmp_path}/out"), "total_trips") == [3]
 
+    def test_a_query_publishes_under_the_given_folder_and_date(self, lake, tmp_path):
+        deliver(tmp_path / "bronze_trips.parquet", TRIPS)
+        options = f"--tables {tmp_path} --out {lake.root} --date 2027-01-02".split()
+        assert cli.main(["query", "mart_daily", *options]) == 0
+        published = lake.gold(gold.DAILY.table).read_runs()
+        assert rows(published, "dt", "total_trips") == [(date(2027, 1, 2), 3)]
+        assert cli.main(["query", "stripping_ratio", *options]) == 1
+
     def test_a_stream_catches_up_and_shows_its_table(self, tmp_path, capsys):
         deliver(tmp_path / "in", TRIPS)
         cli.main(f"stream shifts --landing {tmp_path}/in --folder {tmp_path}/job".split())

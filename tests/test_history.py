@@ -69,13 +69,15 @@ def test_a_lag_counts_from_the_first_snapshot_that_holds_the_ticket(spark):
     assert rows(lateness.entry_lag(*snapshots(spark, runs))) == [(1, 1, 0.5), (5, 1, 1.0)]
 
 
-def test_a_cut_off_sheet_and_a_changed_date_format_raise_alerts(spark):
+def test_every_run_is_held_against_the_last_healthy_one(spark):
     sheet = [trip(ref) for ref in range(10)]
     retyped = [row | {"operation_date": "01/07/2026"} for row in sheet]
-    raw, _ = snapshots(spark, {1: sheet, 2: sheet[:5], 3: sheet, 4: retyped})
+    modelless = [row | {"excavator_model": None} for row in sheet]
+    raw, _ = snapshots(spark, {1: sheet, 2: sheet[:4], 3: sheet[:4], 4: modelless, 5: retyped})
     assert rows(health.snapshot_health(raw), "dt", "alerts") == [
         (day(1), ""),
         (day(2), "row_count"),
-        (day(3), ""),
-        (day(4), "unkeyed_share"),
+        (day(3), "row_count"),
+        (day(4), ""),
+        (day(5), "unkeyed_share"),
     ]

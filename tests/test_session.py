@@ -1,6 +1,11 @@
 import pytest
 
-from pitledger.session import MAX_SHUFFLE_PARTITIONS, size_shuffles
+from pitledger.session import (
+    MAX_SHUFFLE_PARTITIONS,
+    object_store_settings,
+    s3a_connector,
+    size_shuffles,
+)
 
 SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 TERABYTE = 2**40
@@ -21,3 +26,24 @@ def test_a_number_that_the_session_names_is_kept(spark):
     session.conf.set(SETTING, 500)
     size_shuffles(session, TERABYTE)
     assert session.conf.get(SETTING) == "500"
+
+
+def test_a_self_hosted_store_is_set_up_for_one_bucket():
+    # The address and the keys are made up for the test.
+    settings = object_store_settings("http://store.example:9000", "mine", ("id", "secret"), "a.jar")
+    assert settings == {
+        "spark.hadoop.fs.s3a.bucket.mine.endpoint": "http://store.example:9000",
+        "spark.hadoop.fs.s3a.bucket.mine.path.style.access": "true",
+        "spark.hadoop.fs.s3a.bucket.mine.connection.ssl.enabled": "false",
+        "spark.hadoop.fs.s3a.bucket.mine.access.key": "id",
+        "spark.hadoop.fs.s3a.bucket.mine.secret.key": "secret",
+        "spark.jars": "a.jar",
+    }
+    assert object_store_settings() == {}
+
+
+def test_the_connector_matches_the_hadoop_that_spark_runs(spark):
+    version = spark._jvm.org.apache.hadoop.util.VersionInfo.getVersion()
+    assert object_store_settings(connector=s3a_connector()) == {
+        "spark.jars.packages": f"org.apache.hadoop:hadoop-aws:{version}"
+    }

@@ -1,8 +1,10 @@
 """Checks and reports on what the daily run has stored."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitledger import cli
 from pitledger.catalogue import ANALYSES, all_queries
@@ -11,33 +13,39 @@ from pitledger.errors import UnusableInput
 from pitledger.plans.daily import DailyRun
 from pitledger.quality import queries as quality
 from pitledger.reports import queries as reports
-from pitledger.schema import TRIP_COLUMNS
+from pitledger.schema import DISTANCE, TRIP_COLUMNS
 from pitledger.storage.lake import Lake
 from pitledger.tables import StoredRun, read_table, read_target, table_path
 from pitledger.warehouse.contracts import ROUTES
 from pitledger.warehouse.parquet import ParquetWarehouse
 from tests.support.compare import assert_same_table, values
 from tests.support.odd_tables import odd_trips
-from tests.support.trips import RUN, export, land
+from tests.support.trips import RUN, export, land, raw_trips, trip
+
+HISTORY = all_queries(["history"])
+MOMENT = "1969-12-31 23:59:59.99999999"
+ROSTER = {"trip_entries.parquet", "shift_roster.parquet"}
 
 
 @pytest.fixture(scope="module")
-def stored(spark, tmp_path_factory) -> StoredRun:
-    """The second of three runs, over sheets that have no remarks."""
+def stored(spark, odd_tables, tmp_path_factory) -> StoredRun:
+    """The second of three runs, over sheets that have the weather but no remarks."""
     folder, trips = tmp_path_factory.mktemp("stored"), odd_trips(150)
     lake = Lake(spark, folder / "lake")
     warehouse = ParquetWarehouse.within(lake)
     for days in (-1, 1, 0):
-        sheet = export(trips[: 120 + 30 * days], TRIP_COLUMNS[:-1])
+        typed = [trips[0] | {"weather": "rain"}, *trips[1 : 120 + 30 * days]]
+        sheet = export(typed, [*TRIP_COLUMNS[:-1], "weather"])
         source = land(folder / "landing", {"1.csv": sheet})
-        run = DailyRun(source, lake, warehouse, RUN + timedelta(days))
+        run = DailyRun(source, lake, warehouse, RUN + timedelta(days), retries=0)
         run.run_stage("bronze")
     run.run(resume=True)
+    land(folder / "lake" / "tables", {name: (odd_tables / name).read_bytes() for name in ROSTER})
     return StoredRun(lake, warehouse, RUN, source)
 
 
 def test_every_analysis_gives_what_it_gives_on_a_folder_of_the_same_rows(spark, stored, tmp_path):
-    for name in ("bronze_trips", "trip_snapshots", "sheet_exports"):
+    for name in ("bronze_trips", "trip_snapshots", "sheet_exports", "trip_entries", "shift_roster"):
         read_table(spark, stored, name).write.parquet(table_path(tmp_path, name))
     read_target(spark, stored, ROUTES).write.parquet(table_path(tmp_path, "wh_route_summary"))
     estimates = all_queries(["estimates"])
@@ -70,6 +78,29 @@ def test_checks_of_exports_need_their_folder(spark, stored):
         quality.sheet_header_check(spark, StoredRun(stored.lake, stored.warehouse, RUN))
 
 
+def test_the_header_check_has_a_row_for_every_delivered_file(spark, stored, tmp_path):
+    sheet = export([trip()])
+    files = {"2026-09-29 north.csv": sheet, "2026-09-30 north.csv": sheet, "a.csv": "", "_b": sheet}
+    checked = quality.sheet_header_check(spark, replace(stored, source=land(tmp_path, files)))
+    assert values(checked, "status") == ["no_header", "ok", "ok", "skipped"]
+    assert checked.where("copy_of IS NOT NULL").count() == 1
+
+
+def test_history_spans_runs_whose_types_drifted(spark, lake):
+    typed = raw_trips(spark, [trip(operation_date="1970-01-02", sample_updated_at=MOMENT)])
+    nanos = {"operation_date": 86_400 * 10**9, "sample_updated_at": -10, DISTANCE: 1000}
+    counted = typed.withColumns({name: F.lit(n).cast("bigint") for name, n in nanos.items()})
+    lake.bronze.write(counted, RUN - timedelta(1))
+    lake.bronze.write(typed, RUN)
+
+    run = StoredRun(lake, ParquetWarehouse.within(lake), RUN)
+    sizes = run_each(spark, lambda query: query(spark, run).count(), HISTORY.values())
+    assert {name: size for name, size in zip(HISTORY, sizes) if size} == {
+        "snapshot_health": 2,
+        "trip_version_history": 1,
+    }
+
+
 def test_the_command_keeps_each_result_under_the_run_date(stored):
     names = ["layer_reconciliation", "snapshot_health"]
     assert cli.main(["report", *names, "--lake", stored.lake.root, "--date", str(RUN)]) == 0
