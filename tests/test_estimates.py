@@ -11,8 +11,11 @@ from pitledger.catalogue import all_queries
 from pitledger.concurrency import run_each
 from pitledger.estimates import audit, forecast, materials, sketches, suspects, volumes
 from pitledger.estimates.segments import FIGURES
+from pitledger.layers import silver
 from pitledger.layers.sql import MONTH, WITH_TRIPS
-from pitledger.schema import DISTANCE, ROUTE, VOLUME
+from pitledger.schema import DISTANCE, ROUTE, TRIP_COLUMNS, VOLUME
+from pitledger.storage.scratch import materialise
+from pitledger.tables import read_table
 from tests.support.compare import assert_same_rows, rows, run_sql, values
 from tests.support.odd_tables import odd_trips
 from tests.support.trips import clean_trips, trip
@@ -244,3 +247,15 @@ def test_planted_faults_rank_first_each_for_its_own_reason(spark):
     assert scored.count() == 206
     worst = rows(scored.where("suspicion_rank <= 5"), "trip_ref", "main_reason")
     assert worst == list(enumerate(planted, 1))
+
+
+def test_tickets_that_auditors_found_wrong_outrank_sound_ones(spark, data_dir):
+    tables = data_dir / "sf0.1"
+    entries = read_table(spark, tables, "trip_entries").select(*TRIP_COLUMNS)
+    scored = suspects.score_trips(materialise(silver.clean(entries, suspects.INPUTS)))
+    audited = scored.join(read_table(spark, tables, "ticket_audits"), "trip_ref").toPandas()
+
+    sound = np.sort(audited.score[audited.finding == "OK"])
+    audited["outranked"] = sound.searchsorted(audited.score) / len(sound)
+    per_finding = audited.groupby("finding").outranked.mean().drop("OK")
+    assert per_finding.min() > 0.85 and per_finding.mean() > 0.92
