@@ -18,6 +18,7 @@ from pitledger.plans.daily import HEALTH_POLICIES, SOURCE_FORMATS, STAGES, Daily
 from pitledger.session import build_session, object_store_settings, s3a_connector, size_shuffles
 from pitledger.storage import files
 from pitledger.storage.lake import Lake
+from pitledger.storage.scratch import temporary_steps
 from pitledger.streaming import layers, marts, snapshots
 from pitledger.streaming.job import StreamJob
 from pitledger.streaming.shift_close import ShiftBooks
@@ -87,7 +88,8 @@ def _expire(args: Namespace) -> None:
     """Archive and withdraw all but the latest runs, and list the folders that can be deleted."""
     lake = Lake(_session(args), args.lake)
     _prepare_for(lake.spark, lake.bronze.folder)
-    print(json.dumps(asdict(retention.expire_runs(lake, args.keep)), default=str))
+    expiry = retention.expire_runs(lake, args.keep)
+    print(json.dumps(asdict(expiry) | {"superseded": retention.superseded(lake)}, default=str))
 
 
 def _report(args: Namespace) -> None:
@@ -97,7 +99,8 @@ def _report(args: Namespace) -> None:
     run = StoredRun(lake, _warehouse(args, lake), args.date, args.source)
     analyses = all_queries(ANALYSES)
     for name in args.names:
-        rows = lake.report(name).write(analyses[name](lake.spark, run), args.date)
+        with temporary_steps():
+            rows = lake.report(name).write(analyses[name](lake.spark, run), args.date)
         print(f"{rows} rows in {lake.report(name).path(args.date)}")
 
 

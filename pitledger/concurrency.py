@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,10 @@ def attempt_each(
     attempt. The jobs inherit the caller's job group, so cancelling it cancels them.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
 
 
 def run_each(

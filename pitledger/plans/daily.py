@@ -17,6 +17,7 @@ from pitledger.history import health
 from pitledger.layers import bronze, gold, silver
 from pitledger.sources.sheets import HEADER_ROW
 from pitledger.storage.lake import Lake
+from pitledger.storage.scratch import temporary_steps
 from pitledger.warehouse.base import Warehouse
 from pitledger.warehouse.load import load_run
 from pitledger.warehouse.strict import load_run_strictly
@@ -127,7 +128,8 @@ class DailyRun:
         work = dict(zip(STAGES, (self._ingest, self._clean, self._build_marts, self._load)))[stage]
         for attempt in count(1):
             try:
-                return work()
+                with temporary_steps():
+                    return work()
             except Exception as error:
                 if attempt > self.retries or isinstance(error, PitledgerError):
                     raise self._give_up(stage, attempt, error) from error

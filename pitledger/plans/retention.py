@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pitledger.operators.columns import quoted
 from pitledger.schema import RUN_DATE
 from pitledger.storage import files
 from pitledger.storage.lake import Lake, Snapshots
+from pitledger.warehouse.contracts import TABLES
+from pitledger.warehouse.parquet import ParquetWarehouse
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +53,7 @@ def expire_runs(lake: Lake, keep: int = KEPT_RUNS) -> Expiry:
 
     archived = [run_date for run_date in lake.archive.finished() if run_date not in kept]
     to_delete = []
-    for layer in (*(lake.gold(mart.table) for mart in gold.MARTS), lake.silver, lake.bronze):
+    for layer in _layers(lake):
         layer.withdraw(expiring)
         unused = (folder for run_date in archived for folder in layer.superseded(run_date))
         to_delete += [folder for folder in unused if not files.remove_own(lake.spark, folder)]
@@ -58,6 +61,13 @@ def expire_runs(lake: Lake, keep: int = KEPT_RUNS) -> Expiry:
     return Expiry(expiring, to_delete)
 
 
+def superseded(lake: Lake) -> list[str]:
+    """The replaced revisions of the kept runs, and the unused versions of the lake's warehouse."""
+    revisions = (layer.superseded(day) for layer in _layers(lake) for day in layer.finished())
+    versions = (ParquetWarehouse.within(lake).table(table).superseded() for table in TABLES)
+    return list(chain(*revisions, *versions))
+
+
 def holdings(lake: Lake) -> DataFrame:
     """Per run: whether it is ``kept`` or ``expired``, and its Bronze, Silver and archived rows."""
 
@@ -75,3 +85,7 @@ def holdings(lake: Lake) -> DataFrame:
     ]
     schema = "dt date, status string, bronze_rows bigint, silver_rows bigint, archived_rows bigint"
     return report_table(lake.spark, lines, schema)
+
+
+def _layers(lake: Lake) -> list[Snapshots]:
+    return [*(lake.gold(mart.table) for mart in gold.MARTS), lake.silver, lake.bronze]

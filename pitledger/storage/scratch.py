@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
@@ -17,7 +18,7 @@ _APPLICATION_FOLDER = f"pitledger-{uuid4().hex}"
 # The folder of every table that materialise has returned.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-# The tables written so far by the innermost job that releases its steps.
+# The tables written so far within the innermost block of temporary steps.
 _STEPS: ContextVar[list[DataFrame]] = ContextVar("steps")
 
 
@@ -56,21 +57,28 @@ def release(*tables: DataFrame) -> None:
             files.remove_own(table.sparkSession, path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[list[DataFrame]]:
+    """When the block ends, free what it has materialised and left in the yielded list."""
+    outer = _STEPS.set(steps := [])
+    try:
+        yield steps
+    finally:
+        _STEPS.reset(outer)
+        release(*steps)
+
+
 def releasing_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a job of many steps so that only its result stays in the shared folder."""
 
     @wraps(job)
     def run(*arguments, **options) -> DataFrame:
-        steps, result = [], None
-        outer = _STEPS.set(steps)
-        try:
+        with temporary_steps() as steps:
             result = job(*arguments, **options)
-            if result not in _FOLDERS:
+            if result not in steps:
                 result = materialise(result)
-        finally:
-            _STEPS.reset(outer)
-            release(*(step for step in steps if step is not result))
-        _STEPS.get([]).extend(step for step in steps if step is result)
+            steps.remove(result)
+        _STEPS.get([]).append(result)
         return result
 
     return run

@@ -15,6 +15,7 @@ from pitledger.sources.sheets import (
     type_cells,
 )
 from pitledger.storage.files import escape_glob, qualified
+from pitledger.storage.scratch import temporary_steps
 from pitledger.streaming.job import StreamJob, held
 from pitledger.streaming.repeats import first_arrivals
 from pitledger.streaming.tables import BatchLog
@@ -56,7 +57,7 @@ def ingest_exports(
     large_files = files.where(~is_small).select("path")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with held(batch):
+        with held(batch), temporary_steps():
             bronze.append(type_cells(trip_cells(blocks_of_batch(batch))), batch_id)
 
     arrivals = small_files.unionByName(large_files, allowMissingColumns=True)

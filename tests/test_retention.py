@@ -54,9 +54,12 @@ def test_a_stopped_expiry_is_finished_without_losing_or_doubling_rows(filled):
 
 
 def test_folders_that_others_wrote_are_listed_and_not_deleted(spark, filled, tmp_path, capsys):
+    filled.bronze.replace(filled.bronze.read(LAST), LAST)
     inherited = Lake(spark, shutil.copytree(filled.root, tmp_path / "inherited"))
     assert cli.main(["expire", "--lake", inherited.root, "--keep", "1"]) == 0
 
     assert rows(holdings(inherited)) == HELD_AFTER
     left = {str(path.parent) for day in (FIRST, SECOND) for path in data_files(inherited, day)}
-    assert set(json.loads(capsys.readouterr().out)["to_delete"]) == left and len(left) == 6
+    listed = json.loads(capsys.readouterr().out)
+    assert set(listed["to_delete"]) == left and len(left) == 6
+    assert listed["superseded"] == [inherited.bronze.revisions(LAST).path(1)]
