@@ -1,6 +1,7 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 import struct
 from functools import lru_cache
 
@@ -20,9 +21,11 @@ _LONGEST_REMEMBERED_BYTES = 48
 # The first bytes of all white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+_BETWEEN, _BEFORE = 1, 2
+
 
 def vocabulary_path(path: str | None = None) -> str:
-    """``path``, or the default vocabulary in ``TOKENIZER_DIR``. Executors must find it there too."""
+    """``path``, or the default vocabulary in ``TOKENIZER_DIR``. Executors need it there too."""
     if path:
         return str(path)
     if "TOKENIZER_DIR" not in os.environ:
@@ -45,24 +48,23 @@ def load_tokenizer(path: str, special_tokens: tuple[str, ...] = ()) -> Tokenizer
 class Encoder:
     """Gives the same ids as the tokenizer, but runs it only once for each distinct word.
 
-    A byte-level tokenizer always begins a new token at a space before a visible character, and
-    what it makes of either side doesn't depend on the other. So texts are cut into stretches at
-    such spaces. With any other kind of tokenizer, a stretch is a whole text.
+    A byte-level tokenizer always begins a new token at certain places, such as the space before a
+    word and the punctuation after it, and what it makes of either side doesn't depend on the
+    other. So texts are cut into stretches there. With any other tokenizer, a stretch is a text.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._opens_stretch = _bytes_that_open_a_stretch(tokenizer)
+        self._cuts = _cuts_by_byte_pair(tokenizer).ravel()
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text, as unsigned 32-bit numbers, without added special tokens."""
-        spaces = np.flatnonzero(texts.values[:-1] == 0x20)
-        is_bound = np.zeros(len(texts.values) + 1, bool)
-        is_bound[spaces] = self._opens_stretch[texts.values[spaces + 1]]
-        is_bound[texts.offsets[1:] - 1] = False
-        is_bound[texts.offsets] = True
-        bounds = np.flatnonzero(is_bound)
+        content = texts.values
+        cuts = np.zeros(len(content) + 1, np.uint8)
+        cuts[1:-1] = self._cuts.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        cuts[texts.offsets] = _BETWEEN
+        bounds = np.flatnonzero((cuts == _BETWEEN) | (np.roll(cuts, -1) == _BEFORE))
 
         stretches = Ragged(texts.values, bounds).to_binary().dictionary_encode()
         distinct_ids = pa.array(self._ids(stretches.dictionary), pa.large_binary())
@@ -96,15 +98,25 @@ def load_encoder(path: str) -> Encoder:
     return Encoder(load_tokenizer(path))
 
 
-def _bytes_that_open_a_stretch(tokenizer: Tokenizer) -> np.ndarray:
+def _cuts_by_byte_pair(tokenizer: Tokenizer) -> np.ndarray:
+    """For every two bytes in a row, whether a text may be cut between them or before the first."""
+    cuts = np.zeros((256, 256), np.uint8)
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    cuttable = (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
-    )
-    opens = (np.arange(256) > 0x20) & cuttable
-    opens[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return opens
+    if (
+        tokenizer.normalizer is not None
+        or not isinstance(splitter, pre_tokenizers.ByteLevel)
+        or not splitter.use_regex
+        or splitter.add_prefix_space
+        or any(token.lstrip or token.rstrip or token.single_word for token in added)
+        or any(" " in token.content for token in added)
+    ):
+        return cuts
+
+    alphanumeric, punctuation = string.ascii_letters + string.digits, string.punctuation
+    for left, right in (alphanumeric, punctuation), (alphanumeric + punctuation, string.whitespace):
+        cuts[np.ix_(list(left.encode()), list(right.encode()))] = _BETWEEN
+    cuts[0x20, [byte for byte in range(0x21, 0x100) if byte not in _SPACE_LEADS]] = _BEFORE
+    for token in added:
+        spelling = list(f" {token.content}".encode())
+        cuts[spelling[:-1], spelling[1:]] = 0
+    return cuts
