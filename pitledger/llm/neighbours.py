@@ -57,11 +57,13 @@ def build_index(
     recall: float = TARGET_RECALL,
     sample_rows: int = SAMPLE_ROWS,
     shard_rows: int = SHARD_ROWS,
+    max_centroids: int = MAX_CENTROIDS,
 ) -> MultiIndex:
     """Index every row. At most ``sample_rows``, drawn by hash, train the codebooks.
 
     On that sample, brute force also shows how far a search must go to find ``recall`` of the
-    ``k`` nearest. Clustered vectors need few cells; vectors without structure need many.
+    ``k`` nearest. Clustered vectors need few cells; vectors without structure need many. The
+    sizes of the cells, at most ``max_centroids`` squared, are collected and broadcast.
     """
     rows, found = materialise_counting(
         _usable(vectors), F.count("*").alias("rows"), F.max(F.size("embedding")).alias("dimension")
@@ -69,7 +71,7 @@ def build_index(
     drawn = rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toArrow()
     sample = _matrix(drawn["embedding"], max(found["dimension"] or 0, 2))
     sample = sample if len(sample) else np.ones((1, 2))
-    centroids = min(math.isqrt(found["rows"] // CELL_ROWS) + 1, MAX_CENTROIDS)
+    centroids = min(math.isqrt(found["rows"] // CELL_ROWS) + 1, max_centroids)
     quantiser = Quantiser.fit(sample, centroids)
 
     def file(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -162,13 +164,14 @@ def _probe(
     for block in tasks.slices(batch, BLOCK_QUERIES):
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], quantiser.dimension)
         visits = [visit(query) for query in vectors]
-        cells = np.concatenate(visits)
-        visitors = np.repeat(np.arange(len(block)), list(map(len, visits)))
-        shards = ranges(first_shard[cells], shard_count[cells])
-        visitors, cells = np.repeat([visitors, cells], shard_count[cells], axis=1)
-        for shard, own in _grouped(shards):
+        visitors = np.repeat(np.arange(len(block), dtype=np.int16), list(map(len, visits)))
+        by_cell = np.argsort(cells := np.concatenate(visits))
+        cells, visitors, distinct = cells[by_cell], visitors[by_cell], np.unique(cells)
+        for shard in np.unique(ranges(first_shard[distinct], shard_count[distinct])):
+            held = ends.searchsorted([shard * shard_rows, (shard + 1) * shard_rows - 1], "right")
+            own = slice(*cells.searchsorted(np.array([held[0], held[1] + 1], cells.dtype)))
             present, counts = np.unique(visitors[own], return_counts=True)
-            visited = Ragged.of_lengths(cells[own].astype(np.int32), counts).to_list()
+            visited = Ragged.of_lengths(cells[own][np.argsort(visitors[own])], counts).to_list()
             yield pa.record_batch(
                 {
                     "shard": [shard],
