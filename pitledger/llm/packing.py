@@ -6,8 +6,9 @@ task, so token ids never cross the network. The result doesn't depend on the inp
 and a repeated task gives the same sequences again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pitledger.llm import documents, tasks
 from pitledger.llm.ragged import Ragged
 from pitledger.llm.tiers import balance_steps, pack_tiers
-from pitledger.llm.tokens import load_encoder, vocabulary_path
+from pitledger.llm.tokens import Encoder, load_encoder, vocabulary_path
 
 TIERS = (128, 512, 2048)
 STEP_TOKENS = 16_384
@@ -56,7 +57,7 @@ def pack(
         raise ValueError("packing needs at least one tier, and every tier must hold a token")
     kernel = partial(
         _pack_pool,
-        vocabulary=vocabulary_path(vocabulary),
+        encoder=partial(load_encoder, vocabulary_path(vocabulary), uuid4().hex),
         tiers=tuple(tiers),
         step_tokens=step_tokens,
         end_id=end_id,
@@ -94,10 +95,14 @@ def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
 
 
 def _pack_pool(
-    pool: pa.Table, vocabulary: str, tiers: tuple[int, ...], step_tokens: int, end_id: int
+    pool: pa.Table,
+    encoder: Callable[[], Encoder],
+    tiers: tuple[int, ...],
+    step_tokens: int,
+    end_id: int,
 ) -> pa.Table:
     pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    ids = load_encoder(vocabulary).encode(Ragged.from_binary(pool["text"]))
+    ids = encoder().encode(Ragged.from_binary(pool["text"]))
     ids = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
     doc_tokens = ids.lengths.tolist()
 

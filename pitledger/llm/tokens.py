@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from pitledger.errors import PitledgerError
@@ -14,8 +15,8 @@ from pitledger.llm.ragged import Ragged
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers the ids of this many short stretches, in about 100 MB.
-REMEMBERED_STRETCHES = 690_000
+# A worker remembers the ids of short stretches in this much memory: about a million of them.
+REMEMBERED_BYTES = 40 << 20
 _LONGEST_REMEMBERED_BYTES = 48
 
 # The first bytes of all white space characters beyond ASCII.
@@ -56,7 +57,7 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._cuts = _cuts_by_byte_pair(tokenizer).ravel()
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.schema({"stretch": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each UTF-8 text, as unsigned 32-bit numbers, without added special tokens."""
@@ -67,34 +68,33 @@ class Encoder:
         bounds = np.flatnonzero((cuts == _BETWEEN) | (np.roll(cuts, -1) == _BEFORE))
 
         stretches = Ragged(texts.values, bounds).to_binary().dictionary_encode()
-        distinct_ids = pa.array(self._ids(stretches.dictionary), pa.large_binary())
-        ids = Ragged.from_binary(distinct_ids.take(stretches.indices), "<u4")
+        ids = Ragged.from_binary(self._ids(stretches.dictionary).take(stretches.indices), "<u4")
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _ids(self, distinct: pa.Array) -> list[bytes]:
-        stretches = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, stretches))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        if len(self._remembered) + len(unknown) > REMEMBERED_STRETCHES:
-            self._forget_rare()
-        for place in unknown:
-            stretch = stretches[place]
-            text = stretch.decode(errors="replace")
-            found = self._tokenizer.encode(text, add_special_tokens=False).ids
-            ids[place] = struct.pack(f"<{len(found)}I", *found)
-            if len(stretch) <= _LONGEST_REMEMBERED_BYTES:
-                self._remembered[stretch] = ids[place]
-        return ids
-
-    def _forget_rare(self) -> None:
-        """Frequent words turn up early, so the newest entries are the rarest."""
-        while len(self._remembered) > REMEMBERED_STRETCHES * 3 // 4:
-            self._remembered.popitem()
+    def _ids(self, distinct: pa.Array) -> pa.Array:
+        """Frequent words turn up early, so once the memory is full it just stays as it is."""
+        places = pc.index_in(self._remembered["stretch"], distinct)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        stretches = distinct.take(unknown)
+        ids = [self._run(stretch) for stretch in stretches.to_numpy(zero_copy_only=False)]
+        new = pa.table([stretches, ids], schema=self._remembered.schema)
+        found = pa.concat_tables([self._remembered.filter(places.is_valid()), new])
+
+        if self._remembered.nbytes < REMEMBERED_BYTES:
+            short = pc.less_equal(pc.binary_length(new["stretch"]), _LONGEST_REMEMBERED_BYTES)
+            grown = pa.concat_tables([self._remembered, new.filter(short)])
+            self._remembered = grown.combine_chunks() if grown["ids"].num_chunks > 99 else grown
+        return found["ids"].combine_chunks().take(np.argsort(np.r_[known, unknown]))
+
+    def _run(self, stretch: bytes) -> bytes:
+        ids = self._tokenizer.encode(stretch.decode(errors="replace"), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
-def load_encoder(path: str) -> Encoder:
-    """The process's encoder for a vocabulary file, which remembers words from task to task."""
+def load_encoder(path: str, job: str = "") -> Encoder:
+    """The process's encoder. It remembers words from task to task, until another job begins."""
     return Encoder(load_tokenizer(path))
 
 
