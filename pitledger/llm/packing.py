@@ -26,6 +26,7 @@ END_ID = 1
 
 # A pool leaves at most one sequence unfilled: with this much text, about one in a thousand.
 POOL_BYTES = 4 << 20
+POOLS_PER_TASK = 128
 
 # Each document also counts for this much, which bounds the rows of a pool of empty texts.
 _DOCUMENT_BYTES = 64
@@ -90,8 +91,11 @@ def _pooled(texts: DataFrame, pool_bytes: int) -> DataFrame:
         counted = texts.groupBy("doc_id", "text").count()
         texts = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
         draw = F.xxhash64("doc_id", "text", "copy")
-    pool = F.pmod(draw, F.lit((total or 0) // pool_bytes + 1))
-    return texts.select("doc_id", "text", pool.alias("pool"))
+    pools = (total or 0) // pool_bytes + 1
+    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pooled = texts.select("doc_id", "text", F.pmod(draw, F.lit(pools)).cast("int").alias("pool"))
+    # Pools are equally large, so dealing them out in turn evens the tasks, as hashing would not.
+    return pooled.repartitionById(min(pools, max(usual, pools // POOLS_PER_TASK)), "pool")
 
 
 def _pack_pool(

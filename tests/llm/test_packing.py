@@ -10,8 +10,10 @@ from tokenizers import Tokenizer
 from pitledger.llm import packing, tiers
 from pitledger.llm.tiers import Piece
 from pitledger.llm.tokens import Encoder, load_encoder, vocabulary_path
+from pitledger.tables import read_table
 from tests.llm.corpus import documents, prose, ragged, with_clashing_columns
 from tests.support.compare import rows
+from tests.support.plans import plan
 
 AWKWARD = [*"a7é語я!'\x1c \n\u00a0\u2003", "  ", "'s", "<|", "<|endoftext|>"]
 
@@ -113,3 +115,9 @@ def test_sequences_are_assembled_in_order_and_padded(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert packing.pack(documents(spark, [])).collect() == []
+
+
+def test_texts_are_shuffled_once_and_token_ids_never(spark, data_dir):
+    pieces = packing.pack(read_table(spark, data_dir / "sf0.1", "documents"))
+    above, below = plan(pieces).split("FlatMapGroupsInArrow")
+    assert (above.count("Exchange"), below.count("Exchange")) == (0, 1)
