@@ -19,6 +19,9 @@ STREAM_SETTINGS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
+# A reader has this many batches' time before a job frees the version that it began on.
+GRACE_BATCHES = 3
+
 # Starting a job changes the session's settings for a moment, so jobs start one at a time.
 _STARTING = Lock()
 

@@ -15,7 +15,8 @@ from pitledger.functions.shifts import micros_outside_shift, shift_end_micros
 from pitledger.layers import gold
 from pitledger.operators.columns import stack
 from pitledger.schema import ENTERED_AT, VOLUME
-from pitledger.streaming.job import StreamJob, held
+from pitledger.storage import files
+from pitledger.streaming.job import GRACE_BATCHES, StreamJob, held
 from pitledger.streaming.repeats import new_trips
 from pitledger.streaming.tables import BatchLog
 
@@ -54,10 +55,11 @@ class ShiftBooks:
                 closed = self._closed_by(figures)
                 self.published.append(figures.where(closed).drop("newest_load"), batch_id)
                 self._open.append(figures.where(~closed), batch_id)
+        files.remove_own(trips.sparkSession, self._open.path(batch_id - 1 - GRACE_BATCHES))
 
     def statement(self) -> DataFrame:
         """Per shift and material group: its trips and volume as published, open and late."""
-        booked = self._open.finished()
+        booked = range(max(self._open.finished(), default=-1) + 1)
         books = {
             "published": self.published.read_parts(booked),
             "open": self._open.read_parts(booked[-1:]),

@@ -10,12 +10,9 @@ from pitledger.schema import RUN_DATE
 from pitledger.storage import files
 from pitledger.storage.lake import Snapshots
 from pitledger.storage.versions import DatedTable, dates_of
-from pitledger.streaming.job import StreamJob, held
+from pitledger.streaming.job import GRACE_BATCHES, StreamJob, held
 from pitledger.warehouse.contracts import ROUTES
 
-# A reader has this many batches' time before the job frees the version that it began on.
-GRACE_BATCHES = 3
-
 
 def quarantined_routes(spark: SparkSession, folder: str) -> Snapshots:
     """Per run date, the mart rows that the :func:`load_routes` job in ``folder`` has refused."""
