@@ -88,14 +88,13 @@ class DatedTable(_Versions):
     def stage(self, rows: DataFrame, *counts: Column) -> StagedDates:
         """Write all rows of some dates. Further columns serve only the named aggregates ``counts``.
 
-        Rows are clustered by date, so a large date gets files of its own and scans skip the rest.
+        Each file is sorted by date, so a scan for some dates skips the pages of the others.
         The tasks that write also count, which Spark does once even if an executor is lost.
         """
         version, observed = self.next_version(), Observation()
         dates = F.collect_set(DATE).cast("array<string>").alias("dates")
-        clustered = rows.hint("rebalance", DATE).sortWithinPartitions(DATE)
-        counted = clustered.observe(observed, dates, *counts).select(self.schema.names)
-        self.write_part(counted, version, finish=False)
+        counted = rows.observe(observed, dates, *counts).select(self.schema.names)
+        self.write_part(counted.sortWithinPartitions(DATE), version, finish=False)
         figures = dict(observed.get)
         return StagedDates(version, figures.pop("dates"), figures)
 

@@ -12,6 +12,7 @@ from pitledger.functions.aggregates import sum_or_zero
 from pitledger.warehouse.contracts import TableContract
 
 TableRows = tuple[TableContract, DataFrame]
+DatedRows = tuple[TableContract, DataFrame, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,13 @@ class Warehouse(ABC):
         """A table's committed rows."""
 
     @abstractmethod
-    def stage(self, contract: TableContract, updates: DataFrame) -> StagedUpsert:
-        """Prepare the upsert of typed rows with unique, non-null keys."""
+    def stage(
+        self, contract: TableContract, updates: DataFrame, dates: Sequence[str] | None = None
+    ) -> StagedUpsert:
+        """Prepare the upsert of typed rows with unique, non-null keys.
+
+        A caller that already knows all their operation ``dates`` may save a pass by giving them.
+        """
 
     def size(self, contract: TableContract) -> tuple[int, int]:
         """A table's number of rows and the sum of their trips."""
@@ -48,7 +54,9 @@ class Warehouse(ABC):
         self.create_missing([contract for contract, _ in tables])
         self.upsert_in_order(tables)
 
-    def upsert_in_order(self, updates: Sequence[TableRows]) -> dict[str, dict[str, int]]:
+    def upsert_in_order(
+        self, updates: Sequence[TableRows | DatedRows]
+    ) -> dict[str, dict[str, int]]:
         """Stage all upserts side by side, then commit them one by one; return counts per mart.
 
         At the first table that fails, the error is raised. The tables before it stay committed,
@@ -58,7 +66,7 @@ class Warehouse(ABC):
         try:
             return {
                 contract.mart.name: outcome.result().commit()
-                for (contract, _), outcome in zip(updates, outcomes)
+                for (contract, *_), outcome in zip(updates, outcomes)
             }
         finally:
             for outcome in outcomes:

@@ -50,9 +50,12 @@ class ParquetWarehouse(Warehouse):
         totals = self.table(contract).totals()
         return totals.get("rows", 0), totals.get("trips", 0)
 
-    def stage(self, contract: TableContract, updates: DataFrame) -> StagedUpsert:
+    def stage(
+        self, contract: TableContract, updates: DataFrame, dates: Sequence[str] | None = None
+    ) -> StagedUpsert:
         table = self.table(contract)
-        stored = table.read(dates_of(updates)).withColumn("former_trips", F.col("total_trips"))
+        stored = table.read(dates or dates_of(updates))
+        stored = stored.withColumn("former_trips", F.col("total_trips"))
         brought = updates.withColumn("former_trips", F.lit(0))
         staged = table.stage(
             upsert(stored, brought, contract.key, contract.update_columns),
