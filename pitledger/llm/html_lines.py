@@ -16,6 +16,8 @@ BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+WHOLE_PAGE = frozenset({"body", "html"})
+CONTAINERS = WHOLE_PAGE | {"article", "center", "div", "form", "main", "section", "td"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FORMATTING = frozenset("b big em font i s strike strong tt u".split())
 NOT_SHOWN_AS_TEXT = frozenset(
@@ -45,20 +47,29 @@ FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 
+# Eight digits are already beyond all code points, and thousands would fail the conversion.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z!?/]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[A-Za-z]*\d+[A-Za-z]\w*")
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, and what it inherits: its ``block``, and the ``article`` or main part around."""
+    """An element, and the nearest of several kinds that it is or lies in.
+
+    A ``division`` is a ``container`` other than a section of another, and an ``article`` may also
+    be the page's main part.
+    """
 
     tag: str
     parent: Self | None = None
     classes: str = ""
     block: Self | None = None
     article: Self | None = None
+    container: Self | None = None
+    division: Self | None = None
     linked: bool = False
     hidden: bool = False
     furniture: bool = False
@@ -85,8 +96,10 @@ class _RawLine:
 def page_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines of a page, and its elements with parents first. Broken markup is tolerated."""
     parser = _LineParser()
-    parser.feed(html)
-    parser.close()
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+    # Browsers drop a tag or comment that never ends. Closing would retry it at every later "<".
+    if not _UNFINISHED_MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_line()
     _settle_furniture(parser.elements)
     return [_finish(line) for line in parser.lines], parser.elements
@@ -96,7 +109,7 @@ class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__()
         root = Element("html")
-        root.block = root
+        root.block = root.container = root.division = root
         self.elements, self.lines = [root], []
         self._open, self._open_tags = [root], Counter()
         self._line, self._after_break = _RawLine(), False
@@ -159,6 +172,9 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     role = attributes.get("role")
     if tag in BLOCKS:
         element.block = element
+    subsection = tag == "section" and parent.container.tag not in WHOLE_PAGE
+    element.container = element if tag in CONTAINERS else parent.container
+    element.division = element if tag in CONTAINERS and not subsection else parent.division
     if tag in ("article", "main") or role == "main":
         if not parent.article or parent.article.tag != "article":
             element.article = element

@@ -8,6 +8,7 @@ short paragraphs that no ratio can tell from a menu entry.
 """
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.llm import documents, tasks
-from pitledger.llm.html_lines import HEADINGS, Element, Line, page_lines
+from pitledger.llm.html_lines import HEADINGS, WHOLE_PAGE, Element, Line, page_lines
 
 # The standard deviation of the Gaussian, in lines.
 SMOOTHING_LINES = 1.5
@@ -27,8 +28,6 @@ OUTSIDE_WEIGHT = 0.1
 MIN_PLAIN_SHARE = 0.25
 
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
-_WHOLE_PAGE = frozenset({"body", "html"})
-_CONTAINERS = _WHOLE_PAGE | {"article", "center", "div", "form", "main", "section", "td"}
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -97,14 +96,14 @@ def _ratios(lines: list[Line]) -> np.ndarray:
     return np.where(marked, ratios, OUTSIDE_WEIGHT * ratios) if ratios[marked].any() else ratios
 
 
-def _region(dense: list[Line], elements: list[Element]):
+def _region(dense: list[Line], elements: list[Element]) -> Callable[[Line, bool], bool]:
     """A test for the lines in the element with the most dense text, or in its dense likes."""
     masses = Counter()
     for line in dense:
         masses[_container(line)] += line.plain_characters
     best = max(masses, key=lambda at: (at.article is not None, _is_titled(at), masses[at]))
-    if best.tag in _WHOLE_PAGE:
-        return lambda line, is_dense: is_dense or _nearest_container(line.block) is best
+    if best.tag in WHOLE_PAGE:
+        return lambda line, is_dense: is_dense or line.block.container is best
 
     held = {element for element in masses if element is best or _alike(element, best)}
     for element in elements:
@@ -118,24 +117,14 @@ def _container(line: Line) -> Element:
     block = line.block
     if block.article and block.article.tag == "article":
         return block.article
-    container = _nearest_container(block)
-    if container is block and block.parent and block.characters < 1.25 * len(line.text):
-        container = block if block is block.article else _nearest_container(block.parent)
-    while container.tag == "section":
-        if (outer := _nearest_container(container.parent)).tag in _WHOLE_PAGE:
-            break
-        container = outer
-    return container
-
-
-def _nearest_container(element: Element) -> Element:
-    while element.tag not in _CONTAINERS:
-        element = element.parent
-    return element
+    alone = block.container is block and block.characters < 1.25 * len(line.text)
+    if alone and block.parent and block is not block.article:
+        return block.parent.division
+    return block.division
 
 
 def _is_titled(container: Element) -> bool:
-    return container.holds_title and container.tag not in _WHOLE_PAGE
+    return container.holds_title and container.tag not in WHOLE_PAGE
 
 
 def _alike(one: Element, other: Element) -> bool:

@@ -80,6 +80,15 @@ def test_no_markup_is_too_broken(html):
     assert text == text.strip()
 
 
+@pytest.mark.parametrize("rest", ["<a " * 100_000, "<!--" * 100_000], ids=["tag", "comment"])
+def test_markup_that_never_ends_is_dropped(rest):
+    assert main_text(f"<p>kept{rest}") == "kept"
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert main_text(f"&#{'9' * 5000};&#{'0' * 5000}65; <") == "\ufffdA <"
+
+
 def test_odd_rows_each_get_a_result(spark):
     long, deep = "<div>" + PARAGRAPHS[0] * 3000, "<div>" * 20_000 + "bottom"
     lines = [(1, None), (2, ""), (3, MENU), (4, long), (5, deep), (None, "plain"), (None, "plain")]
