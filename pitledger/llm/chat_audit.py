@@ -88,6 +88,7 @@ def digests(decoded: DataFrame) -> DataFrame:
         for lot in batched(totals, LOT_CONVERSATIONS):
             yield pa.RecordBatch.from_pylist(list(lot), schema)
 
+    tasks.ship_package(decoded.sparkSession)
     parts = summed.where("part IS NOT NULL").repartition("conv_id")
     in_order = parts.sortWithinPartitions("conv_id", "part")
     return whole.union(in_order.mapInArrow(join_parts, whole.schema))

@@ -22,6 +22,7 @@ _LONGEST_REMEMBERED_BYTES = 48
 # The first bytes of all white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Where two bytes in a row allow a cut: between them, or before the first.
 _BETWEEN, _BEFORE = 1, 2
 
 

@@ -1,4 +1,4 @@
-"""Each corpus query on the sample tables, against plain Python."""
+"""Each corpus query on the sample tables, against plain Python or DuckDB."""
 
 import base64
 import hashlib
@@ -8,18 +8,19 @@ import struct
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from pitledger.llm import queries
+from pitledger.llm import queries, sql
 from pitledger.llm.tokens import vocabulary_path
 from tests.llm.corpus import repeated_spans_by_brute_force, words_of
 from tests.llm.test_jaccard import classes_by_brute_force
 from tests.llm.test_mixing import targets_by_resharing
 from tests.llm.test_neighbours import recall_by_brute_force
 from tests.llm.test_quality import statistics_by_brute_force
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,19 @@ def sha256(content: bytes) -> str:
     return hashlib.sha256(content).hexdigest()
 
 
+@pytest.mark.parametrize(
+    "name", ["similar_document_classes", "archived_pages", "repeated_bytes", "repeated_words"]
+)
+def test_a_query_matches_its_statement_with_nulls_and_copies(spark, tables, tmp_path, name):
+    for table, key, content in ("documents", "doc_id", "text"), ("pages", "page_id", "html"):
+        given = list(column(tables, table, key, content).values())
+        odd = {key: range(-4, len(given)), content: [None, "", "two words", given[3], *given]}
+        odd["url"] = ["http://example.org/"] * len(odd[key])
+        pq.write_table(pa.table(odd), tmp_path / f"{table}.parquet")
+    result = getattr(queries, name)(spark, str(tmp_path))
+    assert_matches_sql(result, getattr(sql, f"{name.upper()}_SQL"), tmp_path)
+
+
 def test_nearest_neighbours(spark, tables):
     vectors = column(tables, "embeddings", "vec_id", "embedding")
     found = rows(queries.nearest_neighbours(spark, tables))
