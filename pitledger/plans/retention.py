@@ -12,6 +12,7 @@ from pitledger.concurrency import run_each
 from pitledger.layers import bronze, gold
 from pitledger.layers.metrics import report_table
 from pitledger.operators.columns import quoted
+from pitledger.operators.repeats import DIGEST, digest
 from pitledger.schema import RUN_DATE
 from pitledger.storage import files
 from pitledger.storage.lake import Lake, Snapshots
@@ -46,10 +47,7 @@ def expire_runs(lake: Lake, keep: int = KEPT_RUNS) -> Expiry:
     runs = lake.bronze.finished()
     expiring, kept = runs[:-keep], runs[-keep:]
     if expiring:
-        history = bronze.read_history(lake, runs)
-        values = [quoted(name) for name in history.columns if name != RUN_DATE]
-        last_held = history.groupBy(*values).agg(F.max(RUN_DATE).alias(RUN_DATE))
-        lake.archive.write_runs(last_held, expiring)
+        lake.archive.write_runs(_last_held(lake, runs, expiring), expiring)
 
     archived = [run_date for run_date in lake.archive.finished() if run_date not in kept]
     to_delete = []
@@ -87,5 +85,24 @@ def holdings(lake: Lake) -> DataFrame:
     return report_table(lake.spark, lines, schema)
 
 
+def _last_held(lake: Lake, runs: list[date], expiring: list[date]) -> DataFrame:
+    """The expiring runs' distinct rows, each with the last ``dt`` of all runs that holds it.
+
+    Kept runs cross the shuffle as digests. A run that expires again keeps what it had archived.
+    """
+    history = bronze.read_history(lake, runs)
+    if again := list(lake.archive.current(expiring)):
+        history = history.unionByName(lake.archive.read_runs(again), allowMissingColumns=True)
+    names = history.drop(RUN_DATE).columns
+    row = F.when(F.col(RUN_DATE) <= expiring[-1], F.struct(*map(quoted, names)))
+    return (
+        history.select(RUN_DATE, row.alias("row"), *digest(names))
+        .groupBy(*DIGEST)
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.max(RUN_DATE).alias(RUN_DATE))
+        .where(F.isnotnull("row"))
+        .select("row.*", RUN_DATE)
+    )
+
+
 def _layers(lake: Lake) -> list[Snapshots]:
     return [*(lake.gold(mart.table) for mart in gold.MARTS), lake.silver, lake.bronze]

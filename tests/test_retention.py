@@ -63,3 +63,10 @@ def test_folders_that_others_wrote_are_listed_and_not_deleted(spark, filled, tmp
     listed = json.loads(capsys.readouterr().out)
     assert set(listed["to_delete"]) == left and len(left) == 6
     assert listed["superseded"] == [inherited.bronze.revisions(LAST).path(1)]
+
+
+def test_a_run_that_is_repeated_after_its_expiry_adds_to_its_archive(spark, filled):
+    expire_runs(filled, keep=2)
+    filled.bronze.write(raw_trips(spark, [trip(9)]), FIRST)
+    expire_runs(filled, keep=2)
+    assert rows(filled.archive.read_runs(), "dt", "trip_ref") == [(FIRST, 1), (FIRST, 9)]
