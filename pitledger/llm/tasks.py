@@ -35,16 +35,27 @@ def map_batches(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The batches that ``kernel`` yields for each Arrow batch of ``rows``."""
+
+    def compute(batches):
+        with _returning_memory():
+            for batch in batches:
+                yield from kernel(batch)
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (out for one in batches for out in kernel(one)), schema)
+    return rows.mapInArrow(compute, schema)
 
 
 def map_groups(
     rows: DataFrame, key: str, kernel: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """The result of ``kernel`` for each group of ``rows``. The caller bounds the groups' size."""
+
+    def compute(group):
+        with _returning_memory():
+            return kernel(group)
+
     ship_package(rows.sparkSession)
-    return rows.groupBy(key).applyInArrow(lambda group: kernel(group), schema)
+    return rows.groupBy(key).applyInArrow(compute, schema)
 
 
 def text_function(kernel: Callable[..., pa.Array], result_type: str, *inputs: Column) -> Column:
@@ -52,7 +63,8 @@ def text_function(kernel: Callable[..., pa.Array], result_type: str, *inputs: Co
 
     def compute(*arrays):
         batch = pa.record_batch(list(arrays), names=[str(number) for number in range(len(arrays))])
-        return pa.concat_arrays([kernel(*lot.columns) for lot in lots(batch, "0")])
+        with _returning_memory():
+            return pa.concat_arrays([kernel(*lot.columns) for lot in lots(batch, "0")])
 
     ship_package(SparkSession.active())
     return F.arrow_udf(compute, result_type)(*inputs)
@@ -113,3 +125,16 @@ def ship_package(spark: SparkSession) -> None:
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _CONTEXTS_WITH_PACKAGE.add(context)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Workers outlive their tasks, and would keep their peak memory while the JVM needs it."""
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
