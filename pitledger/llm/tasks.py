@@ -135,6 +135,7 @@ def _returning_memory() -> Iterator[None]:
     try:
         yield
     finally:
-        pa.set_memory_pool(usual)
-        usual.release_unused()
-        system.release_unused()
+        for pool in system, usual:
+            # PyArrow releases the memory of the default pool, whichever pool is asked.
+            pa.set_memory_pool(pool)
+            pool.release_unused()
