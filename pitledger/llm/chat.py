@@ -9,23 +9,25 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.llm import documents, tasks
-from pitledger.llm.ragged import covered
-from pitledger.llm.tokens import load_tokenizer, vocabulary_path
+from pitledger.llm.ragged import Ragged, covered
+from pitledger.llm.tokens import Encoder, load_encoder, vocabulary_path
 from pitledger.operators.joins import lookup
 from pitledger.operators.running import running_total
 from pitledger.storage.scratch import materialise_counting
 
-# Conversations become Python objects this many at a time.
-LOT_CONVERSATIONS = 256
+# Conversations are rendered and encoded in lots of about this many characters.
+LOT_CHARS = 1 << 21
 
-# Far beyond a model's context. Encoding this much with offsets takes about 200 MB.
+# Far beyond a model's context.
 PART_CHARS = 1 << 20
 
 # About what its markers add to a turn, which also bounds a part of empty turns.
@@ -109,44 +111,62 @@ def format_conversations(
     rows with ascending ``part``, cut between turns; for all others that is null. Markers are tokens
     of their own, so the parts in a row have just the ids and the mask of the whole.
     """
-    path = vocabulary_path(vocabulary)
+    path, job = vocabulary_path(vocabulary), uuid4().hex
 
     def encode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path, template.markers)
-        for lot in tasks.slices(batch, LOT_CONVERSATIONS):
-            texts, ids, masks = [], [], []
-            for roles, contents in zip(lot["role"].to_pylist(), lot["text"].to_pylist()):
-                text, spans = template.render(zip(roles, contents))
-                encoding = tokenizer.encode(text, add_special_tokens=False)
-                texts.append(text)
-                ids.append(np.array(encoding.ids, np.int32))
-                masks.append(loss_mask(encoding.offsets, spans))
-            columns = {"text": texts, "input_ids": ids, "loss_mask": masks}
-            yield pa.record_batch({"conv_id": lot["conv_id"], "part": lot["part"]} | columns)
+        encoder = load_encoder(path, job, template.markers)
+        for lot in tasks.lots_by_size(batch, batch["size"], LOT_CHARS):
+            yield _formatted(lot, template, encoder)
 
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    gathered = _in_parts(turns, part_chars).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = _in_parts(turns, part_chars).groupBy("conv_id", "part")
+    gathered = parts.agg(in_order.alias("turns"), F.sum(_turn_size()).alias("size"))
     schema = f"""
         conv_id {documents.type_of(turns, "conv_id")}, part bigint, text string,
         input_ids array<int>, loss_mask array<boolean>
     """
-    conversations = gathered.select("conv_id", "part", "turns.role", "turns.text")
+    conversations = gathered.select("conv_id", "part", "size", "turns.role", "turns.text")
     return tasks.map_batches(conversations, encode, schema)
 
 
-def loss_mask(token_spans: list[tuple[int, int]], trained: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens overlap a trained span. Both lists hold ascending pairs of start and end."""
-    token_starts, token_ends = np.array(token_spans, np.int64).reshape(-1, 2).T
+def loss_mask(token_spans: ArrayLike, trained: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens overlap a trained span. Both hold ascending pairs of start and end."""
+    token_starts, token_ends = np.asarray(token_spans, np.int64).reshape(-1, 2).T
     starts, ends = np.array([span for span in trained if span[0] < span[1]]).reshape(-1, 2).T
     first, stop = np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)
     return covered(first, stop, len(token_spans))
 
 
+def _formatted(lot: pa.RecordBatch, template: ChatTemplate, encoder: Encoder) -> pa.RecordBatch:
+    """Spans count the characters of the whole lot, so that one search serves all conversations."""
+    rendered, trained, position = [], [], 0
+    for roles, contents in zip(lot["role"].to_pylist(), lot["text"].to_pylist()):
+        text, spans = template.render(zip(roles, contents))
+        rendered.append(text)
+        trained += [(position + start, position + end) for start, end in spans]
+        position += len(text)
+    texts = pa.array(rendered, pa.string())
+    ids, token_spans = encoder.encode_with_offsets(texts)
+    return pa.record_batch(
+        {
+            "conv_id": lot["conv_id"],
+            "part": lot["part"],
+            "text": texts,
+            "input_ids": Ragged(ids.values.astype(np.int32), ids.offsets).to_list(),
+            "loss_mask": Ragged(loss_mask(token_spans, trained), ids.offsets).to_list(),
+        }
+    )
+
+
+def _turn_size() -> Column:
+    return F.length("role") + F.length("text") + _MARKER_CHARS
+
+
 def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     """Parts follow from running sums over range partitions, so no task holds all of them."""
     said = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     turns = turns.select("conv_id", "turn", *said, F.lit(None).cast("bigint").alias("part"))
-    size = F.length("role") + F.length("text") + _MARKER_CHARS
+    size = _turn_size()
     sizes = turns.groupBy("conv_id").agg(F.sum(size).alias("size"))
     long, counts = materialise_counting(
         sizes.where(F.col("size") > part_chars), F.count("*").alias("conversations")

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pitledger.llm import documents, tasks
-from pitledger.llm.chat import DEFAULT_TEMPLATE, LOT_CONVERSATIONS, ChatTemplate
+from pitledger.llm import documents, tasks, tokens
+from pitledger.llm.chat import DEFAULT_TEMPLATE, ChatTemplate
 from pitledger.llm.ragged import Ragged
-from pitledger.llm.tokens import load_tokenizer, vocabulary_path
 from pitledger.storage.scratch import materialise
 
+# Ids are decoded, and the digests of cut conversations are passed on, this many at a time.
+LOT_TOKENS = 1 << 19
+LOT_CONVERSATIONS = 256
+
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _DIGESTS = ("turns_sha256", "loss_sha256")
@@ -29,22 +32,17 @@ def read_back(
     It gives its ``turns``, the unescaped ``loss_text`` under the mask, and the ``formatted_chars``
     of its whole text. The vocabulary must be lossless, as byte-level ones are.
     """
-    path, named = vocabulary_path(vocabulary), ("conv_id", "part")
+    path, named = tokens.vocabulary_path(vocabulary), ("conv_id", "part")
 
     def decode(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(path, template.markers)
-
-        def texts(ids: Ragged) -> list[str]:
-            rows = (ids[row].tolist() for row in range(len(ids)))
-            return [tokenizer.decode(row, skip_special_tokens=False) for row in rows]
-
-        for lot in tasks.slices(batch, LOT_CONVERSATIONS):
+        tokenizer = tokens.load_tokenizer(path, template.markers)
+        for lot in tasks.lots_by_size(batch, batch["input_ids"].value_lengths(), LOT_TOKENS):
             ids = Ragged.from_list(lot["input_ids"])
             mask = lot["loss_mask"].flatten().to_numpy(zero_copy_only=False)
-            whole = texts(ids)
+            whole, trained = (tokens.decode(tokenizer, some) for some in (ids, ids.where(mask)))
             decoded = {
                 "turns": pa.array(map(template.parse, whole), _TURNS),
-                "loss_text": list(map(template.unescape, texts(ids.where(mask)))),
+                "loss_text": list(map(template.unescape, trained)),
                 "formatted_chars": list(map(len, whole)),
             }
             yield pa.record_batch({name: lot[name] for name in named} | decoded)

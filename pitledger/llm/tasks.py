@@ -72,8 +72,13 @@ def text_function(kernel: Callable[..., pa.Array], result_type: str, *inputs: Co
 
 def lots(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices with about :data:`LOT_BYTES` in a column. No row is ever cut."""
-    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
-    _, starts = np.unique((np.cumsum(sizes) - sizes) // LOT_BYTES, return_index=True)
+    return lots_by_size(batch, pc.binary_length(batch[column]).fill_null(0), LOT_BYTES)
+
+
+def lots_by_size(batch: pa.RecordBatch, sizes: pa.Array, lot_size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose rows' ``sizes`` add up to less than ``lot_size`` and one row."""
+    sizes = sizes.to_numpy().astype(np.int64)
+    _, starts = np.unique((np.cumsum(sizes) - sizes) // lot_size, return_index=True)
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
         yield batch.slice(start, end - start)
 

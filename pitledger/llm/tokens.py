@@ -1,4 +1,4 @@
-"""Token ids from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids and their offsets, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
 import string
@@ -8,10 +8,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pitledger.errors import PitledgerError
 from pitledger.llm.ragged import Ragged
+from pitledger.llm.words import is_continuation
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -72,6 +73,32 @@ class Encoder:
         ids = Ragged.from_binary(self._ids(stretches.dictionary).take(stretches.indices), "<u4")
         return Ragged(ids.values, ids.offsets[np.searchsorted(bounds, texts.offsets)])
 
+    def encode_with_offsets(self, texts: pa.StringArray) -> tuple[Ragged, np.ndarray]:
+        """The ids of each text, and each token's start and end in the characters of all in a row.
+
+        A token that holds only some bytes of a character spans that whole character.
+        """
+        if (spellings := _spellings(self._tokenizer)) is None:
+            return self._run_with_offsets(texts.to_pylist())
+        content = Ragged.from_binary(texts)
+        ids = self.encode(content)
+        sizes = pc.binary_length(spellings).to_numpy().take(ids.values)
+        ends, inner = np.cumsum(sizes), np.flatnonzero(is_continuation(content.values))
+        starts = ends - sizes
+        spans = starts - inner.searchsorted(starts, "right"), ends - inner.searchsorted(ends)
+        return ids, np.column_stack(spans)
+
+    def _run_with_offsets(self, texts: list[str]) -> tuple[Ragged, np.ndarray]:
+        ids, spans, lengths, position = [], [], [], 0
+        for text in texts:
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            spans += [(position + start, position + end) for start, end in encoding.offsets]
+            lengths.append(len(encoding))
+            position += len(text)
+        spans = np.array(spans, np.int64).reshape(-1, 2)
+        return Ragged.of_lengths(np.array(ids, "<u4"), lengths), spans
+
     def _ids(self, distinct: pa.Array) -> pa.Array:
         """Frequent words turn up early, so once the memory is full it just stays as it is."""
         places = pc.index_in(self._remembered["stretch"], distinct)
@@ -94,22 +121,61 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(path: str, job: str = "") -> Encoder:
+def load_encoder(path: str, job: str = "", special_tokens: tuple[str, ...] = ()) -> Encoder:
     """The process's encoder. It remembers words from task to task, until another job begins."""
-    return Encoder(load_tokenizer(path))
+    return Encoder(load_tokenizer(path, special_tokens))
+
+
+def decode(tokenizer: Tokenizer, ids: Ragged) -> list[str]:
+    """The text of each row of ids, with its special tokens. Broken characters become U+FFFD."""
+    if (spellings := _spellings(tokenizer)) is None:
+        return tokenizer.decode_batch(ids.to_list().to_pylist(), skip_special_tokens=False)
+    spelt = Ragged.from_binary(spellings.take(ids.values))
+    texts = Ragged(spelt.values, spelt.offsets[ids.offsets]).to_binary()
+    return [text.decode(errors="replace") for text in texts.to_pylist()]
+
+
+@lru_cache(maxsize=2)
+def _spellings(tokenizer: Tokenizer) -> pa.Array | None:
+    """The bytes that each id stands for, or None unless a text's tokens spell just that text."""
+    model, alphabet = tokenizer.model, set(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    if (
+        not _sees_plain_bytes(tokenizer)
+        or not isinstance(model, models.BPE)
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or not alphabet <= vocabulary.keys()
+    ):
+        return None
+
+    # Printable bytes are written as themselves, and the others as the characters from U+0100 on.
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), 256))
+    by_id = {id_: word.translate(unprintable).encode("latin-1") for word, id_ in vocabulary.items()}
+    for id_, token in tokenizer.get_added_tokens_decoder().items():
+        by_id[id_] = token.content.encode()
+    return pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 1)], pa.binary())
+
+
+def _sees_plain_bytes(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer splits the bytes of a text without adding, changing or dropping any."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and not splitter.add_prefix_space
+        and not any(token.lstrip or token.rstrip for token in added)
+    )
 
 
 def _cuts_by_byte_pair(tokenizer: Tokenizer) -> np.ndarray:
     """For every two bytes in a row, whether a text may be cut between them or before the first."""
     cuts = np.zeros((256, 256), np.uint8)
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    added = tokenizer.get_added_tokens_decoder().values()
     if (
-        tokenizer.normalizer is not None
-        or not isinstance(splitter, pre_tokenizers.ByteLevel)
-        or not splitter.use_regex
-        or splitter.add_prefix_space
-        or any(token.lstrip or token.rstrip or token.single_word for token in added)
-        or any(" " in token.content for token in added)
+        not _sees_plain_bytes(tokenizer)
+        or not tokenizer.pre_tokenizer.use_regex
+        or any(token.single_word or " " in token.content for token in added)
     ):
         return cuts
 
