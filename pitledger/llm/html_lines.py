@@ -47,11 +47,25 @@ FURNITURE_WORDS = frozenset(
     sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 
+# The words by which a header's name says that it heads the article and not the site.
+ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+
+# The headings that announce furniture, where no name marks it.
+FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?comments( \(\d+\))?|\d+ (comment|repl(y|ies)|responses?)"
+    r"|leave a (comment|reply)|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+
+# A form with a heading and this share of a page's text wraps the page, as some frameworks do it.
+WRAPPING_FORM_SHARE = 0.9
+
 # Eight digits are already beyond all code points, and thousands would fail the conversion.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z!?/]")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z\d])[A-Za-z]*+\d++[A-Za-z][A-Za-z\d]*")
+_LAYOUT_OPTION = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,7 +74,7 @@ class Element:
     """An element, and the nearest of several kinds that it is or lies in.
 
     A ``division`` is a ``container`` other than a section of another, and an ``article`` may also
-    be the page's main part.
+    be the page's main part. The header of either ``heads_article``.
     """
 
     tag: str
@@ -72,9 +86,12 @@ class Element:
     division: Self | None = None
     linked: bool = False
     hidden: bool = False
+    code: bool = False
     furniture: bool = False
+    heads_article: bool = False
     characters: int = 0
     holds_title: bool = False
+    holds_heading: bool = False
 
 
 @dataclass(frozen=True, slots=True)
@@ -101,6 +118,7 @@ def page_lines(html: str) -> tuple[list[Line], list[Element]]:
     if not _UNFINISHED_MARKUP.match(parser.rawdata):
         parser.close()
     parser.end_line()
+    _mark_announced_furniture(parser.lines, parser.elements)
     _settle_furniture(parser.elements)
     return [_finish(line) for line in parser.lines], parser.elements
 
@@ -181,42 +199,85 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     element.holds_title = tag in ("h1", "main")
     element.linked = parent.linked or (tag == "a" and "href" in attributes)
     element.hidden = parent.hidden or tag in NOT_SHOWN_AS_TEXT or _is_hidden(attributes)
-    element.furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES
-    if tag not in ("html", "body", "main") and ("class" in attributes or "id" in attributes):
-        # A heading's id is usually made from its own words.
-        names = f"{element.classes} {'' if tag in HEADINGS else attributes.get('id') or ''}"
-        words = _NAME_WORDS.findall(_GENERATED_NAME.sub("", names))
-        element.furniture |= not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    element.code = parent.code or tag in ("code", "pre")
+    # Within code, classes name the kinds of its tokens, such as "comment".
+    named = attributes and not parent.code and tag not in ("html", "body", "main")
+    words = _name_words(tag, attributes) if named else set()
+    marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES
+    element.furniture = marked or not FURNITURE_WORDS.isdisjoint(words)
+    if tag == "header" or "header" in words:
+        element.heads_article = bool(parent.article or words & ARTICLE_WORDS)
     return element
 
 
+def _name_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that say what an element is, without generated names and those like "has-menu"."""
+    # A heading's id is usually made from its own words, and a long label is a sentence.
+    keys = ["class"] if tag in HEADINGS else ["class", "id", "itemprop"]
+    if tag in CONTAINERS and (attributes.get("aria-label") or "").count(" ") < 2:
+        keys.append("aria-label")
+    if not (names := " ".join(filter(None, map(attributes.get, keys)))):
+        return set()
+    telling = _LAYOUT_OPTION.sub("", _GENERATED_NAME.sub("", names))
+    words = set(map(str.lower, _NAME_WORDS.findall(telling)))
+    return words - {"header"} if tag in HEADINGS and "site" not in words else words
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     style = attributes.get("style")
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return hidden or bool(style and _HIDING_STYLE.search(style))
 
 
-def _settle_furniture(elements: list[Element]) -> None:
-    """Pass the mark down, except from a wrapper around the title and most of the page's text.
+def _mark_announced_furniture(lines: list[_RawLine], elements: list[Element]) -> None:
+    """Mark a heading such as "3 comments", and its siblings up to the next one of its rank."""
+    announcing = {
+        block
+        for line in lines
+        if (block := line.pieces[0][1].block).tag in HEADINGS
+        and FURNITURE_HEADING.fullmatch(_joined(line.pieces))
+    }
+    open_ranks = {}
+    for element in elements if announcing else ():
+        tag, parent = element.tag, element.parent
+        if tag in HEADINGS and tag <= open_ranks.get(parent, ""):
+            del open_ranks[parent]
+        if element in announcing and tag != "h1":
+            open_ranks.setdefault(parent, tag)
+        element.furniture |= parent in open_ranks
 
-    Nor is the article with the title furniture, whatever its classes, or a headline in its header.
-    """
+
+def _settle_furniture(elements: list[Element]) -> None:
+    """Pass the mark down, except from what wraps the article, and to the article's headline."""
     page, *inner = elements
     for element in reversed(inner):
         element.parent.characters += element.characters
         element.parent.holds_title |= element.holds_title
+        element.parent.holds_heading |= element.holds_heading or element.tag in HEADINGS
     for element in inner:
-        tag, parent = element.tag, element.parent
-        large = tag == "article" or (tag != "header" and 2 * element.characters > page.characters)
-        own = element.furniture and not (element.holds_title and large)
-        in_article = parent.article and parent.article.tag == "article"
-        headline = in_article and (tag == "h1" or (tag in HEADINGS and parent.tag == "header"))
-        around = (parent.article if tag == "h1" else parent.parent) if headline else parent
-        element.furniture = own or around.furniture
+        around = parent = element.parent
+        if element.tag == "h1" and parent.article and parent.article.tag == "article":
+            around = parent.article
+        elif element.tag in HEADINGS and parent.heads_article:
+            around = parent.parent
+        element.furniture = around.furniture or (element.furniture and not _wraps(element, page))
+
+
+def _wraps(element: Element, page: Element) -> bool:
+    """Whether an element holds the article, whatever its tag and names say."""
+    share = element.characters / max(page.characters, 1)
+    if element.tag == "form" and element.holds_heading and share > WRAPPING_FORM_SHARE:
+        return True
+    large = element.tag == "article" or (element.tag != "header" and share > 0.5)
+    return element.holds_title and large
+
+
+def _joined(pieces: list[tuple[str, Element]]) -> str:
+    return " ".join("".join(text for text, _ in pieces).split())
 
 
 def _finish(line: _RawLine) -> Line:
     shown = [(text, element) for text, element in line.pieces if not element.furniture]
-    text = " ".join("".join(text for text, _ in shown).split())
+    text = _joined(shown)
     linked = sum(len(text) for text, element in shown if element.linked)
     return Line(text, max(len(text) - linked, 0), line.tags, line.pieces[0][1].block)

@@ -8,7 +8,7 @@ short paragraphs that no ratio can tell from a menu entry.
 """
 
 from collections import Counter
-from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +61,8 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     # Smoothing also lifts the lines beside an article, so a dense line must be so on its own too.
     density = np.minimum(ratios, smoothed)
     threshold = min(cluster_threshold(smoothed), density.max())
-    dense = density >= threshold
-    inside = _region([line for line, is_dense in zip(lines, dense) if is_dense], elements)
-
-    kept = [
-        number
-        for number, line in enumerate(lines)
-        if line.text and inside(line, dense[number]) and not _is_menu_entry(line)
-    ]
+    region = _region(lines, (density >= threshold).tolist(), elements)
+    kept = [number for number in region if lines[number].text and not _is_menu_entry(lines[number])]
     return "\n\n".join(lines[number].text for number in _with_headings(kept, lines))
 
 
@@ -96,20 +90,50 @@ def _ratios(lines: list[Line]) -> np.ndarray:
     return np.where(marked, ratios, OUTSIDE_WEIGHT * ratios) if ratios[marked].any() else ratios
 
 
-def _region(dense: list[Line], elements: list[Element]) -> Callable[[Line, bool], bool]:
-    """A test for the lines in the element with the most dense text, or in its dense likes."""
+def _region(lines: list[Line], dense: list[bool], elements: list[Element]) -> list[int]:
+    """The lines in the element with the most dense text, and in the article's other parts.
+
+    Parts are its likes, or, if the title stands above it in the same frame, all containers beside
+    it. A dense part counts whole; of a sparse one only prose counts, and only before the last.
+    """
     masses = Counter()
-    for line in dense:
+    for line in compress(lines, dense):
         masses[_container(line)] += line.plain_characters
     best = max(masses, key=lambda at: (at.article is not None, _is_titled(at), masses[at]))
     if best.tag in WHOLE_PAGE:
-        return lambda line, is_dense: is_dense or line.block.container is best
+        return [at for at, line in enumerate(lines) if dense[at] or line.block.container is best]
 
     held = {element for element in masses if element is best or _alike(element, best)}
+    if (title := _title_above(best, lines)) is not None:
+        below = map(_container, compress(lines[title:], dense[title:]))
+        held.update(element for element in below if element.parent is best.parent)
     for element in elements:
         if element.parent in held:
             held.add(element)
-    return lambda line, _: line.block in held
+    inside = [number for number, line in enumerate(lines) if line.block in held or number == title]
+
+    def is_part(container: Element) -> bool:
+        if title is None:
+            return _kind(container) == _kind(best)
+        return container is lines[title].block.container or container.parent is best.parent
+
+    between = ((number, lines[number].block) for number in range(inside[0], inside[-1]))
+    short = (at for at, block in between if block.tag in _PROSE and is_part(block.container))
+    return sorted({*inside, *short})
+
+
+def _title_above(part: Element, lines: list[Line]) -> int | None:
+    """The line of a title that stands before an untitled part, directly in its container."""
+    frame = part.parent.container
+    if part.holds_title or part.tag == "article" or frame.tag in WHOLE_PAGE:
+        return None
+    title = None
+    for number, line in enumerate(lines):
+        if _container(line) is part:
+            break
+        if line.block.tag == "h1" and line.block.container is frame and line.plain_characters:
+            title = number
+    return title
 
 
 def _container(line: Line) -> Element:
@@ -127,10 +151,13 @@ def _is_titled(container: Element) -> bool:
     return container.holds_title and container.tag not in WHOLE_PAGE
 
 
+def _kind(container: Element) -> tuple:
+    return container.parent, container.tag, container.classes
+
+
 def _alike(one: Element, other: Element) -> bool:
     """Whether two containers look like parts of one article, as on both sides of an advert."""
-    same = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
-    return same and (bool(one.classes) or one.tag in ("article", "section"))
+    return _kind(one) == _kind(other) and (bool(one.classes) or one.tag in ("article", "section"))
 
 
 def _is_menu_entry(line: Line) -> bool:
@@ -138,10 +165,10 @@ def _is_menu_entry(line: Line) -> bool:
 
 
 def _with_headings(kept: list[int], lines: list[Line]) -> list[int]:
-    """Add the headings that stand directly above kept lines, though outside their container."""
+    """Add the headings directly above kept lines, though outside their container, up to a title."""
     numbers = set(kept)
     for number in kept:
-        while number and number - 1 not in numbers:
+        while number and number - 1 not in numbers and lines[number].block.tag != "h1":
             number -= 1
             if lines[number].block.tag not in HEADINGS or not lines[number].plain_characters:
                 break

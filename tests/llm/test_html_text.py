@@ -17,6 +17,13 @@ PARAGRAPHS = [f"<p>{block}</p>" for block in BLOCKS[1:]]
 BODY = "\n".join(PARAGRAPHS)
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(2, n)}</a></li>' for n in range(6)) + "</ul>"
 REMARK = prose(25, 3)
+COMMENT = f"<div><b>Kim</b><p>{prose(900, 4)}</p></div>"
+
+
+def wrapped(wrapper: str) -> str:
+    """Each paragraph in a copy of ``wrapper``, which may use its number."""
+    return "".join(wrapper.format(text, number=number) for number, text in enumerate(PARAGRAPHS))
+
 
 LAYOUTS = {
     "semantic tags": f"""<head><title>t</title><script>var t = "</p>";</script></head><body>
@@ -41,6 +48,21 @@ LAYOUTS = {
     "a title outside": f"<form><div>{MENU}</div>{TITLE}<div>{BODY}</div><div>Imprint</div></form>",
     "no container": f"{MENU}{TITLE}{BODY}<div>Imprint</div>",
     "unclosed tags": f"<article>{TITLE}<p><b>{'<br><p>'.join(BLOCKS[1:])}</article><footer>x",
+    "a lead above the body": f"""<div>{MENU}</div><div>{TITLE}{PARAGRAPHS[0]}{PARAGRAPHS[1]}
+        <div>{"".join(PARAGRAPHS[2:])}</div></div><div>Imprint</div>""",
+    "nameless parts": f"""<main><div><p>{prose(90, 6)}</p></div>{TITLE}
+        <div>{"".join(PARAGRAPHS[:2])}</div><div>{"".join(PARAGRAPHS[2:])}</div></main>""",
+    "comments under a heading": f"<div>{TITLE}{BODY}</div><div><h3>1 comment</h3>{COMMENT}</div>",
+    "comments in the article": f"<article>{TITLE}{BODY}<h2>Comments</h2><h3>Kim</h3>{COMMENT}",
+    "labels and properties": f"""<article aria-label="An ad for salt">{TITLE}{BODY}
+        <div aria-label="Advertisement">{REMARK}</div><p itemprop="comment">{REMARK}""",
+    "layout options": f"""<div class="content has-sidebar">{TITLE}{BODY}</div>
+        <div id="comments">{COMMENT}</div>""",
+    "a form around all": f"<form><div>{MENU}</div><div><h2>{BLOCKS[0]}</h2>{BODY}</div></form>",
+    "a named header": f"""<div class="header"><h1>Site</h1></div>
+        <div><div class="entry-header">{TITLE}</div><div class="entry-text">{BODY}</div></div>""",
+    "a site name in the main part": f"<main><header><h1>Site</h1></header><article>{TITLE}{BODY}",
+    "a header in the main part": f"<header>Site</header><main><header>{TITLE}</header>{BODY}",
 }
 
 
@@ -49,6 +71,25 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["<div>{}</div>", '<div class="block">{}</div>', '<div class="c-{number}">{}</div>']
+)
+def test_paragraphs_in_containers_of_their_own_make_one_article(wrapper):
+    parts = wrapped(wrapper) + wrapper.format(PARAGRAPHS[0], number=9)
+    found = main_text(f"<div>{MENU}</div><div>{TITLE}{parts}</div><div>Imprint</div>")
+    assert found == f"{ARTICLE}\n\n{BLOCKS[1]}"
+
+
+def test_announced_furniture_ends_at_the_next_heading_of_its_rank():
+    html = f"<article>{TITLE}{BODY}<h2>Related posts</h2><p>{REMARK}<h2>More</h2><p>Text."
+    assert main_text(html) == f"{ARTICLE}\n\nMore\n\nText."
+
+
+def test_names_of_headings_and_of_highlighted_code_mark_no_furniture():
+    more = '<h2 class="section-header">Use</h2><pre>x = 1 <span class="comment"># one</span></pre>'
+    assert main_text(f"<div>{TITLE}{BODY}{more}</div>") == f"{ARTICLE}\n\nUse\n\nx = 1 # one"
+
+
 def test_a_tiny_article_wins_over_longer_furniture():
     assert main_text(f'<div class="ad">{REMARK}</div><article>Hi</article><nav>{MENU}') == "Hi"
 
