@@ -42,11 +42,15 @@ BLOCK_QUERIES = 256
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The codebooks, the size of each cell, the written shards, and how much a search visits."""
+    """The codebooks, the size of each cell, the written shards, and how much a search visits.
+
+    ``repeated_ids`` has the number of ``repeats`` of each ``vec_id`` with several entries.
+    """
 
     quantiser: Quantiser
     cell_sizes: np.ndarray
     shards: DataFrame
+    repeated_ids: DataFrame
     shard_rows: int
     visited_share: float
 
@@ -83,22 +87,26 @@ def build_index(
     counted = entries.groupBy("cell").count().toArrow()
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     shards = materialise(_lay_out(entries, sizes, shard_rows))
+    repeats = entries.groupBy("vec_id").agg((F.count("*") - 1).alias("repeats"))
+    repeated_ids = materialise(repeats.where("repeats > 0"))
     release(rows, entries)
     share = quantiser.share_for_recall(sample, CALIBRATION_QUERIES, k, recall)
-    return MultiIndex(quantiser, sizes, shards, shard_rows, share)
+    return MultiIndex(quantiser, sizes, shards, repeated_ids, shard_rows, share)
 
 
 def search(index: MultiIndex, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Entries with the query's own id are left out. Scores are inner products in double precision,
-    and ties go to the smaller id. An empty index or no queries give no rows.
+    Entries with the query's own id are left out, and the search goes further for each of them.
+    Scores are inner products in double precision, and ties go to the smaller id. An empty index or
+    no queries give no rows.
     """
     wanted = max(math.ceil(index.visited_share * index.cell_sizes.sum()), k + 1)
     probe = partial(_probe, index.quantiser, index.cell_sizes, index.shard_rows, wanted)
     distinct = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     schema = "shard bigint, ids array<bigint>, vectors binary, visits array<array<int>>"
-    blocks = tasks.map_batches(distinct, probe, schema)
+    counted = distinct.join(index.repeated_ids, "vec_id", "left").fillna({"repeats": 0})
+    blocks = tasks.map_batches(counted, probe, schema)
     found = tasks.map_batches(
         lookup(blocks, index.shards, ["shard"]),
         partial(_rerank, dimension=index.quantiser.dimension, k=k),
@@ -152,8 +160,8 @@ def _probe(
     first_shard = (ends - sizes) // shard_rows
     shard_count = (ends - 1) // shard_rows - first_shard + 1
 
-    def visit(query: np.ndarray) -> np.ndarray:
-        visited, missing = [], wanted
+    def visit(query: np.ndarray, repeats: int) -> np.ndarray:
+        visited, missing = [], wanted + repeats
         for cell in filter(size_of.__getitem__, quantiser.traverse(query)):
             visited.append(cell)
             missing -= size_of[cell]
@@ -163,7 +171,7 @@ def _probe(
 
     for block in tasks.slices(batch, BLOCK_QUERIES):
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], quantiser.dimension)
-        visits = [visit(query) for query in vectors]
+        visits = list(map(visit, vectors, block["repeats"].to_pylist()))
         visitors = np.repeat(np.arange(len(block), dtype=np.int16), list(map(len, visits)))
         by_cell = np.argsort(cells := np.concatenate(visits))
         cells, visitors, distinct = cells[by_cell], visitors[by_cell], np.unique(cells)

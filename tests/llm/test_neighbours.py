@@ -86,3 +86,15 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_an_empty_index_finds_nothing(spark):
     index = neighbours.build_index(table(spark, []))
     assert neighbours.search(index, table(spark, [[1.0, 2.0, 3.0]])).collect() == []
+
+
+def test_a_query_whose_own_row_is_a_third_of_the_table_still_gets_its_neighbours(spark):
+    random = np.random.default_rng(5)
+    points = random.normal(size=(20, 16)).repeat(30, axis=0) + random.normal(0, 0.1, (600, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    ids = [*range(600), *[0] * 300]
+    vectors = table(spark, points[ids].astype(np.float32), ids)
+
+    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 0"))
+    nearest = 1 + np.argsort(-(points[1:] @ points[0]))[:20]
+    assert [row.vec_id for row in found.orderBy("rank").collect()] == nearest.tolist()
