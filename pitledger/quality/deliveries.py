@@ -1,4 +1,7 @@
-"""Checks of export files, given as a table of ``file_id``, ``file_name`` and ``content``."""
+"""Checks of export files, given as a table of ``file_id``, ``file_name`` and ``content``.
+
+Files that are too large for one task come as ``lines`` instead, with the same results.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,25 +9,25 @@ from pyspark.sql import functions as F
 from pitledger.functions.text import MISSING_MARKERS, csv_cells, is_filled
 from pitledger.operators.joins import lookup
 from pitledger.schema import REQUIRED_COLUMNS
-from pitledger.sources.exports import content_blocks, split_content
+from pitledger.sources.exports import content_blocks, line_blocks, line_checksums, split_content
 from pitledger.sources.sheets import is_record, places_of, records
 from pitledger.storage.scratch import materialise
 
 
-def check_headers(exports: DataFrame) -> DataFrame:
+def check_headers(exports: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Per file: its ``status``, its records, the required columns it lacks, and what it copies.
 
     The status is the first that applies of ``skipped`` (the content is null), ``no_header``,
     ``missing_columns``, ``no_records`` and ``ok``. ``copy_of`` is the lowest id of another file
-    with the same content; contents are compared by SHA-256, so they never cross a shuffle.
+    with the same content; contents are compared by checksums, so they never cross a shuffle.
     """
     lacking = F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "header")
     facts = materialise(
-        split_content(exports.withColumn("checksum", F.sha2("content", 256))).select(
+        _summaries(exports, lines).select(
             "file_id",
             "checksum",
+            "records",
             F.size("header").alias("columns"),
-            F.size(F.filter("body", lambda line: is_record(csv_cells(line)))).alias("records"),
             F.array_join(lacking, ",").alias("missing_columns"),
         )
     )
@@ -45,11 +48,17 @@ def check_headers(exports: DataFrame) -> DataFrame:
     )
 
 
-def column_census(exports: DataFrame) -> DataFrame:
+def column_census(exports: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Per header name: the files that have it, and its filled, empty and marked-missing cells.
 
     ``dropped`` tells that no cell is filled, so that Bronze leaves the column out.
     """
+    blocks, headers = content_blocks(exports), split_content(exports).select("file_id", "header")
+    if lines is not None:
+        large = line_blocks(lines)
+        blocks = blocks.unionByName(large)
+        headers = headers.union(large.select(headers.columns).distinct())
+
     names = F.array_except("header", F.lit([""]))
     places = F.map_from_arrays(names, places_of(names))
     cell = F.get("cells", "place")
@@ -61,18 +70,29 @@ def column_census(exports: DataFrame) -> DataFrame:
     # For a plain explode, Spark would push a test for emptiness down to the scan, and split each
     # file anew for every header name in it.
     cells = (
-        records(content_blocks(exports).withColumn("places", places))
+        records(blocks.withColumn("places", places))
         .select("cells", F.explode_outer("places").alias("column_name", "place"))
         .select("column_name", kind.alias("kind"))
     )
-    headers = split_content(exports).select(
-        F.explode(names).alias("column_name"), F.lit("files").alias("kind")
-    )
+    named = headers.select(F.explode(names).alias("column_name"), F.lit("files").alias("kind"))
     kinds = ("files", "filled_cells", "empty_cells", "marker_cells")
     return (
-        headers.unionByName(cells)
+        named.unionByName(cells)
         .groupBy("column_name")
         .agg(*(F.count_if(F.col("kind") == name).alias(name) for name in kinds))
         .where(F.col("files") > 0)
         .withColumn("dropped", F.col("filled_cells") == 0)
     )
+
+
+def _summaries(exports: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Per file: its ``checksum``, its ``header``, empty if absent, and its ``records``."""
+    filled = F.size(F.filter("body", lambda line: is_record(csv_cells(line))))
+    whole = split_content(exports.withColumn("checksum", F.sha2("content", 256)))
+    small = whole.select("file_id", "checksum", "header", filled.alias("records"))
+    if lines is None:
+        return small
+    in_blocks = F.sum(F.size(F.filter("rows", is_record))).alias("records")
+    counted = line_blocks(lines).groupBy("file_id", "header").agg(in_blocks)
+    large = line_checksums(lines).join(counted, "file_id", "left")
+    return small.unionByName(large.withColumn("header", F.coalesce("header", F.array())))

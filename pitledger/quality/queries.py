@@ -15,18 +15,18 @@ from pitledger.quality import (
 )
 from pitledger.schema import VOLUME
 from pitledger.storage.scratch import materialise
-from pitledger.tables import Tables, read_table, read_target, read_trips
+from pitledger.tables import Tables, read_deliveries, read_table, read_target, read_trips
 from pitledger.warehouse.contracts import ROUTES
 
 
 def sheet_header_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Validate each export before ingest: no header, columns missing, no records, sent twice."""
-    return deliveries.check_headers(read_table(spark, tables, "sheet_exports"))
+    return deliveries.check_headers(*read_deliveries(spark, tables))
 
 
 def sheet_column_census(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which columns the exports carry, how well they are filled, and which ones ingest drops."""
-    return deliveries.column_census(read_table(spark, tables, "sheet_exports"))
+    return deliveries.column_census(*read_deliveries(spark, tables))
 
 
 def bronze_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:

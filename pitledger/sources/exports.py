@@ -24,15 +24,23 @@ def read_exports(
     header_row: int = HEADER_ROW,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The sheet blocks of all exports in a folder.
+    """The sheet blocks of all exports in a folder, read by :func:`read_by_size`."""
+    contents, lines = read_by_size(spark, folder, whole_file_bytes)
+    blocks = content_blocks(contents, header_row)
+    return blocks if lines is None else blocks.unionByName(line_blocks(lines, header_row))
+
+
+def read_by_size(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> tuple[DataFrame, DataFrame | None]:
+    """The contents of a folder's small exports, and the lines of the large ones, if it has any.
 
     Files up to ``whole_file_bytes`` are read in one piece, which needs no shuffle. Larger ones
     are split over many tasks, so one huge export is no slower than many small ones.
     """
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    blocks = content_blocks(read_contents(spark, folder, is_small), header_row)
     lines = read_lines(spark, str(folder)).where(~is_small)
-    return blocks if lines.isEmpty() else blocks.unionByName(line_blocks(lines, header_row))
+    return read_contents(spark, folder, is_small), None if lines.isEmpty() else lines
 
 
 def read_contents(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
@@ -76,7 +84,8 @@ def line_blocks(lines: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """The sheet blocks of exports that are read line by line.
 
     The title lines and the header lie in a file's first split, so only that one has its lines
-    numbered. The rest of the file merely looks up the header.
+    numbered. The rest of the file merely looks up the header. Every file with a header gives at
+    least one block, which may hold no record.
     """
     located = lines.select(
         F.col("_metadata.file_path").alias("path"),
@@ -92,13 +101,36 @@ def line_blocks(lines: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     headers = first_splits.where(number == header_row).select(
         "path", *file_columns("path"), _header(line, header_row).alias("header")
     )
-    body = first_splits.where(number > header_row).select(*located.columns)
+    below_header = F.when(number > header_row, line).otherwise("").alias("line")
+    body = first_splits.where(number >= header_row).select("path", "offset", below_header)
     body = body.unionByName(located.where(F.col("offset") > 0))
     return lookup(body, materialise(headers), ["path"]).select(
         *FILE_COLUMNS, "header", F.array(csv_cells(line)).alias("rows")
     )
 
 
+def line_checksums(lines: DataFrame) -> DataFrame:
+    """A ``checksum`` for each ``file_id`` of exports that are read line by line.
+
+    One scan splits files of equal size alike, so a line is hashed with its split and its number
+    there. Only hashes are shuffled, and the checksums of different scans can't be compared.
+    """
+    hashed = lines.select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.xxhash64("value").alias("line"),
+    ).withColumn("scan_order", F.monotonically_increasing_id())
+    in_split = Window.partitionBy("file_path", "file_block_start").orderBy("scan_order")
+    placed = F.xxhash64("file_size", "file_block_start", F.row_number().over(in_split), "line")
+    return (
+        hashed.withColumn("line", placed)
+        .groupBy("file_path")
+        .agg(F.hex(F.bit_xor("line")).alias("checksum"))
+        .select(file_columns("file_path")[0], "checksum")
+    )
+
+
 def _header(line: Column, number: int) -> Column:
     names = F.ltrim(line, F.lit(_BYTE_ORDER_MARK)) if number == 1 else line
     return F.when(names != "", csv_cells(names)).otherwise(F.array())

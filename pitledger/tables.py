@@ -15,7 +15,7 @@ from pitledger.errors import UnusableInput
 from pitledger.layers import silver
 from pitledger.layers.bronze import read_history, with_all_trip_columns
 from pitledger.schema import CLEAN_TRIP_TYPES, FILE_COLUMNS
-from pitledger.sources.exports import read_contents
+from pitledger.sources.exports import WHOLE_FILE_BYTES, read_by_size
 from pitledger.sources.sheets import EMPTY_FILE, skipped_files
 from pitledger.storage import files
 from pitledger.storage.lake import Lake
@@ -35,9 +35,10 @@ class StoredRun:
     warehouse: Warehouse
     run_date: date
     source: str | None = None
+    whole_file_bytes: int = WHOLE_FILE_BYTES
 
     def table(self, name: str) -> DataFrame:
-        """The run's Bronze snapshot, all snapshots up to it, or its exports, null if hidden.
+        """The run's Bronze snapshot, or all snapshots up to it.
 
         Any other table, such as the shift roster, is looked for in the lake's folder ``tables``.
         """
@@ -47,10 +48,6 @@ class StoredRun:
         if name == "trip_snapshots":
             so_far = [run_date for run_date in bronze.finished() if run_date <= self.run_date]
             return read_history(self.lake, so_far)
-        if name == "sheet_exports" and self.source:
-            content = F.when(F.col("error") == EMPTY_FILE, "").alias("content")
-            skipped = skipped_files(spark, self.source).select(*FILE_COLUMNS, content)
-            return read_contents(spark, self.source).unionByName(skipped)
         supplied = table_path(f"{self.lake.root}/tables", name)
         if not files.exists(spark, supplied):
             raise UnusableInput(f"the lake doesn't hold the table {name}: {supplied} is absent")
@@ -92,6 +89,16 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def read_deliveries(spark: SparkSession, tables: Tables) -> tuple[DataFrame, DataFrame | None]:
+    """The exports that come whole, null if hidden, and the lines of any too large for that."""
+    if not (isinstance(tables, StoredRun) and tables.source):
+        return read_table(spark, tables, "sheet_exports"), None
+    contents, lines = read_by_size(spark, tables.source, tables.whole_file_bytes)
+    content = F.when(F.col("error") == EMPTY_FILE, "").alias("content")
+    skipped = skipped_files(spark, tables.source).select(*FILE_COLUMNS, content)
+    return contents.unionByName(skipped), lines
+
+
 def read_trips(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
     """The Silver trips: the named columns, or all. A folder's raw trips are cleaned on the fly."""
     if isinstance(tables, StoredRun):

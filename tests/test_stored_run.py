@@ -18,7 +18,7 @@ from pitledger.storage.lake import Lake
 from pitledger.tables import StoredRun, read_table, read_target, table_path
 from pitledger.warehouse.contracts import ROUTES
 from pitledger.warehouse.parquet import ParquetWarehouse
-from tests.support.compare import assert_same_table, values
+from tests.support.compare import assert_same_table, rows, values
 from tests.support.odd_tables import odd_trips
 from tests.support.trips import RUN, export, land, raw_trips, trip
 
@@ -86,6 +86,27 @@ def test_the_header_check_has_a_row_for_every_delivered_file(spark, stored, tmp_
     assert checked.where("copy_of IS NOT NULL").count() == 1
 
 
+def test_large_exports_are_checked_in_splits_with_the_same_results(
+    spark, stored, tmp_path, configure
+):
+    trips = [trip(trip_ref=number) for number in range(100, 200)]
+    sheet, reordered = export(trips), export([*trips[:-2], trips[-1], trips[-2]])
+    contents = [sheet, sheet, reordered, sheet + "\n", export([]), "no header " * 9, "\n\n\na\nNA"]
+    source = land(tmp_path, {f"{number}.csv": text for number, text in enumerate(contents)})
+    whole, split = (replace(stored, source=source, whole_file_bytes=size) for size in (10**6, 50))
+    configure("spark.sql.files.maxPartitionBytes", 4096)
+
+    assert rows(quality.sheet_header_check(spark, split), "file_id", "records", "copy_of") == [
+        (0, 100, None),
+        (1, 100, 0),
+        (2, 100, None),
+        (3, 100, None),
+        *((number, 0, None) for number in (4, 5, 6)),
+    ]
+    for check in quality.sheet_header_check, quality.sheet_column_census:
+        assert rows(check(spark, split)) == rows(check(spark, whole))
+
+
 def test_history_spans_runs_whose_types_drifted(spark, lake):
     typed = raw_trips(spark, [trip(operation_date="1970-01-02", sample_updated_at=MOMENT)])
     nanos = {"operation_date": 86_400 * 10**9, "sample_updated_at": -10, DISTANCE: 1000}
