@@ -15,7 +15,7 @@ from pitledger.errors import UnusableInput
 from pitledger.layers import silver
 from pitledger.layers.bronze import read_history, with_all_trip_columns
 from pitledger.schema import CLEAN_TRIP_TYPES, FILE_COLUMNS
-from pitledger.sources.exports import WHOLE_FILE_BYTES, read_by_size
+from pitledger.sources.exports import WHOLE_FILE_BYTES, read_by_size, read_contents
 from pitledger.sources.sheets import EMPTY_FILE, skipped_files
 from pitledger.storage import files
 from pitledger.storage.lake import Lake
@@ -38,7 +38,7 @@ class StoredRun:
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
     def table(self, name: str) -> DataFrame:
-        """The run's Bronze snapshot, or all snapshots up to it.
+        """The run's Bronze snapshot, all snapshots up to it, or its exports, null if hidden.
 
         Any other table, such as the shift roster, is looked for in the lake's folder ``tables``.
         """
@@ -48,6 +48,8 @@ class StoredRun:
         if name == "trip_snapshots":
             so_far = [run_date for run_date in bronze.finished() if run_date <= self.run_date]
             return read_history(self.lake, so_far)
+        if name == "sheet_exports" and self.source:
+            return _with_skipped(read_contents(spark, self.source), self.source)
         supplied = table_path(f"{self.lake.root}/tables", name)
         if not files.exists(spark, supplied):
             raise UnusableInput(f"the lake doesn't hold the table {name}: {supplied} is absent")
@@ -94,9 +96,7 @@ def read_deliveries(spark: SparkSession, tables: Tables) -> tuple[DataFrame, Dat
     if not (isinstance(tables, StoredRun) and tables.source):
         return read_table(spark, tables, "sheet_exports"), None
     contents, lines = read_by_size(spark, tables.source, tables.whole_file_bytes)
-    content = F.when(F.col("error") == EMPTY_FILE, "").alias("content")
-    skipped = skipped_files(spark, tables.source).select(*FILE_COLUMNS, content)
-    return contents.unionByName(skipped), lines
+    return _with_skipped(contents, tables.source), lines
 
 
 def read_trips(spark: SparkSession, tables: Tables, *columns: str) -> DataFrame:
@@ -126,3 +126,9 @@ def copy_targets(
 ) -> None:
     """Start a warehouse from copies of a folder's ``wh_*`` tables, which never change."""
     warehouse.adopt([(table, read_target(warehouse.spark, tables, table)) for table in copied])
+
+
+def _with_skipped(contents: DataFrame, folder: str) -> DataFrame:
+    content = F.when(F.col("error") == EMPTY_FILE, "").alias("content")
+    skipped = skipped_files(contents.sparkSession, folder).select(*FILE_COLUMNS, content)
+    return contents.unionByName(skipped)
