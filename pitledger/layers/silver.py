gold_marts: shuffle Silver by day and excavator

Symptom: gold_marts shuffled 494 MB to publish Silver and five marts from 0.06 GB of trips (2.1 million rows).
Evidence: Dropping repeats hashed the whole row (321 MB). That scattered each day's trips over all Silver files, so the marts could sum up little before their own shuffles (173 MB).
Fix: Shuffle by day and excavator, still comparing whole rows. A scan of those two columns finds crowded partitions, whose rows take the whole-row shuffle as before, so hot keys and hot copies stay spread. Nothing is broadcast.
Effect: at 1 GB of input CPU 944 -> 881 s, shuffle 5.83 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.14 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 772 -> 738 MB; at 6 GB of input CPU 4612 -> 3312 s, shuffle 38.41 -> 18.79 GB, spill 24.20 -> 10.51 GB, read 10.21 -> 11.69 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 1192 -> 872 MB; with hot keys, at 1 GB of input CPU 988 -> 853 s, shuffle 5.97 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.20 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 772 -> 705 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitledger.functions.dates import as_date, as_instant
 from pitledger.functions.text import label
 from pitledger.operators.columns import require_columns
-from pitledger.operators.repeats import COPIES, count_copies, drop_repeats
+from pitledger.operators.repeats import COPIES, count_copies, count_copies_clustered, drop_repeats
 from pitledger.schema import FILE_COLUMNS, LABELS, RUN_DATE, UNKNOWN_DRIVER, VOLUME
 from pitledger.storage.lake import Lake
 
@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 DATE_COLUMNS = {"operation_date": as_date, "sample_updated_at": as_instant}
 CLEANED_COLUMNS = ("driver_name", VOLUME, *LABELS, *DATE_COLUMNS)
 
+# The trips that one excavator loads in a day share few trucks, routes and supervisors. Stored in
+# one file, they are summed up by the task that reads them, whichever mart it works on.
+CLUSTER_COLUMNS = ("operation_date", "excavator_code")
+
 
 def is_rejected() -> Column:
     """A volume below zero is the one fault that keeps a trip out of Silver."""
@@ -103,14 +107,15 @@ def run_totals(snapshots: DataFrame) -> DataFrame:
 
 
 def publish(bronze: DataFrame, lake: Lake, run_date: date) -> dict[str, int]:
-    """Write the run's Silver snapshot and return its row counts, in one scan and one shuffle.
+    """Write the run's Silver snapshot and return its row counts. Each row is shuffled once.
 
     The counts are taken after the shuffle, by the tasks that write. Spark counts each of those
     once, whereas it may run a task before the shuffle again when an executor is lost.
     """
     require_columns(bronze, CLEANED_COLUMNS)
+    key = [name for name in CLUSTER_COLUMNS if name in bronze.columns]
     observed = Observation()
-    distinct = count_copies(bronze.drop(*FILE_COLUMNS)).observe(
+    distinct = count_copies_clustered(bronze.drop(*FILE_COLUMNS), key).observe(
         observed,
         F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows_read"),
         F.count("*").alias("rows_distinct"),

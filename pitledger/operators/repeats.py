@@ -6,10 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitledger.operators.columns import quoted
+from pitledger.session import MAX_SHUFFLE_PARTITIONS, shuffle_partitions
 
 COPIES = "_copies"
 DIGEST = ("_digest_1", "_digest_2")
 
+# After a shuffle by key, one task runs both halves of the aggregate and fills two hash maps. To
+# need no more memory, it gets a third of a usual partition on average, and at most half of one.
+TASKS_PER_PARTITION = 3
+MAX_SKEW = 1.5
+
+# Fewer rows than about this don't repay a task and a file of their own.
+MIN_ROWS_PER_TASK = 50_000
+
 
 def digest(names: Sequence[str]) -> list[Column]:
     """A 128-bit digest of the named columns, as the two columns of :data:`DIGEST`.
@@ -37,6 +46,29 @@ def count_copies(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFram
     return rows.groupBy(*identity).agg(F.count("*").alias(COPIES)).drop(*DIGEST)
 
 
+def count_copies_clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of :func:`count_copies`, with those that agree in ``key`` in one partition.
+
+    Copies agree in any key, so they still meet. Rows that are alike compress better in the
+    shuffle, and later groupings by similar columns collapse them before they shuffle.
+
+    A shuffle by key can be skewed, and doesn't collapse copies first. So a scan of the key
+    columns counts each partition's rows, and those of a crowded one are spread by the whole row
+    instead. ``rows`` should therefore be a stored table.
+    """
+    columns = [quoted(name) for name in key]
+    slots = min(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SHUFFLE_PARTITIONS)
+    slot = F.pmod(F.hash(*columns), F.lit(slots))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    total = sum(sizes.values())
+    tasks = min(slots, total // MIN_ROWS_PER_TASK + 1)
+    crowded = [number for number, size in sizes.items() if size > MAX_SKEW * total / tasks]
+    if not crowded:
+        return count_copies(rows.repartition(tasks, *columns))
+    clustered = count_copies(rows.where(~slot.isin(crowded)).repartition(tasks, *columns))
+    return clustered.union(count_copies(rows.where(slot.isin(crowded))))
+
+
 def drop_repeats(rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct row; see :func:`count_copies` for ``keep``."""
     return count_copies(rows, keep).drop(COPIES)

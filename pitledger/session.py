@@ -33,6 +33,8 @@ INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
 # Beyond this, keeping track of a shuffle's blocks costs more than letting its tasks spill.
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def s3a_connector() -> str:
     """The Maven coordinates of the S3A connector that matches this installation's Hadoop."""
@@ -78,8 +80,13 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
     A session that already asks for more, or that names its own starting number, is left alone.
     """
-    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if needed > usual and spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, needed)
+    if needed > usual and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(_INITIAL_PARTITIONS, usual))

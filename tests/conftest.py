@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from pitledger.operators import repeats
 from pitledger.session import build_session
 from pitledger.storage.lake import Lake
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
@@ -41,6 +42,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_clusters(monkeypatch):
+    """Lets even a few rows be clustered into many partitions, as large data would be."""
+    monkeypatch.setattr(repeats, "MIN_ROWS_PER_TASK", 1)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables in several sizes."""

@@ -1,6 +1,6 @@
 from collections import defaultdict
 from datetime import date
-from itertools import accumulate
+from itertools import accumulate, product
 from random import Random
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitledger.layers.metrics import report_table as table
 from pitledger.operators.components import connected_components
 from pitledger.operators.joins import lookup, substitute
-from pitledger.operators.repeats import count_copies, drop_repeats
+from pitledger.operators.repeats import count_copies, count_copies_clustered, drop_repeats
 from pitledger.operators.running import distribution, quantile, rank_descending, running_total
 from pitledger.operators.runs import RunCalendar, collapse_runs
 from pitledger.operators.timeline import with_gap_to_next
@@ -37,6 +37,14 @@ class TestRepeats:
         given = table(spark, [(1, *pair) for pair in cells * 2], "k int, `x.1` string, y string")
         assert values(drop_repeats(given, ["k"]), "k") == [1] * len(cells)
 
+    @pytest.mark.parametrize("key", [["k.1"], ["k.1", "x"], ["y"]], ids=str)
+    @pytest.mark.parametrize("copies", [0, 1, 50])
+    def test_clustering_changes_no_row_and_no_count(self, spark, small_clusters, key, copies):
+        cells = list(product(["a", "A", "a ", "", None], ["a", None], [0.0, -0.0, 1.5, None]))
+        given = table(spark, (cells + cells[-1:] * copies) * copies, "k string, x string, y double")
+        given = given.withColumnRenamed("k", "k.1")
+        assert rows(count_copies_clustered(given, key)) == rows(count_copies(given))
+
 
 class TestJoins:
     def test_a_null_key_finds_its_own_row(self, spark):

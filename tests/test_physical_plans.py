@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pitledger.estimates import queries as estimates
 from pitledger.layers import gold, silver
 from pitledger.operators.joins import lookup
+from pitledger.operators.repeats import COPIES, count_copies_clustered
 from pitledger.reports import queries as reports
+from pitledger.session import INPUT_BYTES_PER_PARTITION, size_shuffles
 from pitledger.sources.exports import content_blocks
 from pitledger.sources.sheets import trip_cells, type_cells
 from pitledger.tables import read_table, read_trips
+from tests.support.compare import values
 from tests.support.plans import final_plan, plan
-from tests.support.trips import RUN
+from tests.support.trips import RUN, raw_trips, trip
 
 
 def columns_read(text: str) -> int:
@@ -32,6 +35,52 @@ def test_unused_columns_cross_the_shuffle_as_a_digest(spark, odd_tables):
     assert len(re.findall("#", re.search(r"hashpartitioning\(.*?\)", text).group())) == 3
 
 
+def test_silver_stores_the_day_of_an_excavator_in_one_file(spark, lake):
+    cells = {
+        "trip_ref": F.col("id"),
+        "operation_date": F.format_string("2026-07-%02d", F.col("id") % 31 + 1),
+        "excavator_code": F.format_string("EX-%d", F.col("id") % 100),
+    }
+    raw = spark.range(150_000).crossJoin(raw_trips(spark, [trip()])).withColumns(cells).drop("id")
+    silver.publish(raw, lake, RUN)
+
+    stored = lake.silver.read(RUN).withColumn("file", F.col("_metadata.file_name"))
+    days = stored.groupBy("operation_date", "excavator_code")
+    assert len(stored.inputFiles()) > 1
+    assert values(days.agg(F.count_distinct("file").alias("files")), "files") == [1] * 3100
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(10, 30), (20, 60)])
+def test_clustering_takes_one_shuffle_that_grows_with_the_input(spark, small_clusters, size, tasks):
+    session = spark.newSession()
+    size_shuffles(session, size * INPUT_BYTES_PER_PARTITION)
+    given = session.range(60_000).withColumn("k", F.col("id") % 20_000)
+    _, below = plan(count_copies_clustered(given, ["k"])).split("Exchange")
+    assert re.match(rf" hashpartitioning\(k#\w+, {tasks}\)", below)
+
+
+def test_a_few_rows_are_clustered_by_one_task(spark):
+    assert count_copies_clustered(spark.range(100), ["id"]).rdd.getNumPartitions() == 1
+
+
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_key_is_spread_while_others_are_clustered(spark, configure, small_clusters, hot):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    key = F.when(F.col("id") % 3 == 0, hot).otherwise(F.col("id") % 6000)
+    distinct = count_copies_clustered(spark.range(60_000).withColumn("k", key), ["k"])
+
+    dealt = distinct.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(dealt) == 60_000 and dealt.task.value_counts().max() < 4000
+    assert (dealt.groupby("k").task.nunique() == 1).mean() > 0.9
+
+
+def test_copies_of_a_hot_row_collapse_before_they_are_shuffled(spark, small_clusters):
+    given = spark.range(60_000).select(F.greatest("id", F.lit(20_000)).alias("k"))
+    distinct = count_copies_clustered(given, ["k"])
+    assert "partial_count" in plan(distinct).rpartition("Exchange")[2]
+    assert values(distinct.where("k = 20000"), COPIES) == [20_001]
+
+
 def test_marts_read_only_their_own_columns(spark, odd_tables, lake):
     silver.publish(read_table(spark, odd_tables, "bronze_trips"), lake, RUN)
     for mart in gold.MARTS:
